@@ -5,7 +5,6 @@ from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from formlearn.codebook import Codebook
 from formlearn.functions.answers import answer, is_missing, rating, selected_options, terms
@@ -23,8 +22,7 @@ def typed_survey_columns(present: Collection[str], missing_tokens: Sequence[str]
     """The survey columns among `present`, converted from CSV strings to their types."""
     typed = {name: answer(name, missing_tokens) for name in SURVEY_COLUMNS if name in present}
     if "student_id" in typed:
-        digits = F.regexp_extract(typed["student_id"], r"\A[0-9]{1,18}\z", 0)
-        typed["student_id"] = digits.try_cast("bigint")
+        typed["student_id"] = typed["student_id"].try_cast("bigint")
     return [value.alias(name) for name, value in typed.items()]
 
 

@@ -90,7 +90,7 @@ class CellIndex:
         )
 
     def _visit(self, visits: DataFrame, name: str) -> DataFrame:
-        """Per visitor, a list `name` of its k nearest rows over all the cells that it visits."""
+        """Per visitor, a sorted list `name` of its k nearest rows in the cells that it visits."""
         k, width = self._k, self._width
 
         def compare(visitors: pa.Table, members: pa.Table) -> pa.Table:
@@ -113,7 +113,7 @@ class CellIndex:
         )
         nearest = top_per_group(hits, ["visitor"], ["squared_distance", "row_id"], k)
         neighbour = F.struct("squared_distance", "row_id", "label")
-        return nearest.groupBy("visitor").agg(F.collect_list(neighbour).alias(name))
+        return nearest.groupBy("visitor").agg(F.sort_array(F.collect_list(neighbour)).alias(name))
 
     def _route(self, bounded: DataFrame, max_cells: int | None) -> DataFrame:
         """Add `other_cells`: where each query still has to look."""

@@ -40,5 +40,5 @@ def replay_exports(job: StreamJob, archive: DataFrame) -> DataFrame:
     inbox = f"{job.path}/inbox"
     for part in deliveries(archive, "file_id"):
         exports.land_exports(part, inbox)
-        job.catch_up(exports.stream_exports(job.spark, inbox, FILES_PER_BATCH))
+        job.catch_up(exports.stream_exports(job.spark, inbox))
     return job.read()
