@@ -1,6 +1,6 @@
 """Reading single answers: missing values, ratings, multi-selects and free text."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,10 +21,19 @@ def answer(column: str, missing_tokens: Sequence[str]) -> Column:
     return F.expr(_answer_sql(column, missing_tokens))
 
 
+def _missing_sql(column: str, missing_tokens: Sequence[str]) -> str:
+    name = sql_name(column)
+    return f"({name} IS NULL OR {sql_in(name, missing_tokens)})"
+
+
 def is_missing(column: str, missing_tokens: Sequence[str]) -> Column:
     """Whether `column` is null or spells "no value"; never null itself."""
-    name = sql_name(column)
-    return F.expr(f"{name} IS NULL OR {sql_in(name, missing_tokens)}")
+    return F.expr(_missing_sql(column, missing_tokens))
+
+
+def none_missing(tokens_by_column: Mapping[str, Sequence[str]]) -> Column:
+    """Whether all the given columns have a value."""
+    return F.expr(" AND ".join(f"NOT {_missing_sql(*entry)}" for entry in tokens_by_column.items()))
 
 
 def rating(column: str, missing_tokens: Sequence[str]) -> Column:

@@ -10,11 +10,8 @@ from formlearn.functions.literals import int_array
 
 def by_question(values: Mapping[str, Column], name: str) -> Column:
     """A generator of one row `(question, name)` per entry of `values`."""
-    entries = [
-        F.struct(F.lit(question).alias("question"), value.alias(name))
-        for question, value in values.items()
-    ]
-    return F.inline(F.array(*entries))
+    cells = [cell for question, value in values.items() for cell in (F.lit(question), value)]
+    return F.stack(F.lit(len(values)), *cells).alias("question", name)
 
 
 def pick(vector: str, positions: Sequence[int]) -> Column:

@@ -1,13 +1,18 @@
 """From raw forms to typed, complete and parsed ones."""
 
 from collections.abc import Collection, Iterable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 
 from formlearn.codebook import Codebook
-from formlearn.functions.answers import answer, is_missing, rating, selected_options, terms
+from formlearn.functions.answers import (
+    answer,
+    is_missing,
+    none_missing,
+    rating,
+    selected_options,
+    terms,
+)
 from formlearn.schema import MULTISELECTS, RATINGS, SURVEY_COLUMNS
 
 
@@ -26,18 +31,20 @@ def typed_survey_columns(present: Collection[str], missing_tokens: Sequence[str]
     return [value.alias(name) for name, value in typed.items()]
 
 
+def _tokens_by_column(forms: DataFrame, missing_tokens: Sequence[str]) -> dict[str, Sequence[str]]:
+    """Only strings can spell "no value"."""
+    return {name: missing_tokens if kind == "string" else () for name, kind in forms.dtypes}
+
+
 def missing_flags(forms: DataFrame, missing_tokens: Sequence[str]) -> dict[str, Column]:
-    """For each column, whether its value is missing. Only strings can spell "no value"."""
-    return {
-        name: is_missing(name, missing_tokens if kind == "string" else ())
-        for name, kind in forms.dtypes
-    }
+    """For each column, whether its value is missing."""
+    tokens = _tokens_by_column(forms, missing_tokens)
+    return {name: is_missing(name, tokens[name]) for name in forms.columns}
 
 
 def drop_incomplete(forms: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:
     """Keep the forms that have a value in every column, whether or not a model will use it."""
-    flags = missing_flags(forms, missing_tokens).values()
-    return forms.where(reduce(and_, [~flag for flag in flags]))
+    return forms.where(none_missing(_tokens_by_column(forms, missing_tokens)))
 
 
 def labelled(forms: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:

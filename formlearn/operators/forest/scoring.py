@@ -5,8 +5,9 @@ partitioned: rows are sent to the branches that they reach, tier by tier, and th
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ MAX_BROADCAST_BYTES = 192 * 2**20
 
 _BYTES_PER_NODE = 56
 _WALKS_PER_STEP = 2**16
-_LANE_BYTES = 64 * 2**20
+_LANE_BYTES = 256 * 2**20
 _OUTCOME_FIELDS = "cut_no int, prediction string, probability double, n_trees int"
 _ENTRIES_FIELD = "entries array<struct<tree_id: bigint, node_no: bigint>>"
 
@@ -81,20 +82,42 @@ def _predict_in_place(shared: Broadcast, rows: DataFrame, ballot: Ballot, width:
     return rows.mapInArrow(score, f"{rows.drop('features').schema.toDDL()}, {_OUTCOME_FIELDS}")
 
 
+class _Tier(NamedTuple):
+    """Branches that start at one depth, and the block of a branch by its tree and top node."""
+
+    nodes: DataFrame
+    block_of: Callable[[Column, Column], Column]
+
+
+def _tiers(nodes: DataFrame, block_nodes: int) -> list[_Tier]:
+    """The forest in blocks of about `block_nodes`. Trees that fit a block aren't taken apart."""
+    largest_tree = nodes.groupBy("tree_id").count().agg(F.max("count")).first()[0]
+    if trees_per_block := block_nodes // largest_tree:
+        whole_trees = nodes.withColumn("branch_no", F.lit(1))
+        return [_Tier(whole_trees, lambda tree_id, _: F.floor((tree_id - 1) / trees_per_block))]
+
+    def hashed_into(n_blocks: int) -> Callable[[Column, Column], Column]:
+        return lambda tree_id, branch_no: F.pmod(F.xxhash64(tree_id, branch_no), F.lit(n_blocks))
+
+    tier = F.expr(f"depth div {BRANCH_HEIGHT}")
+    return [
+        _Tier(nodes.where(tier == tier_no), hashed_into(math.ceil(n_nodes / block_nodes)))
+        for tier_no, n_nodes in sorted(nodes.groupBy(tier).count().collect())
+    ]
+
+
 def _predict_by_tier(forest: Forest, rows: DataFrame, ballot: Ballot, block_nodes: int) -> DataFrame:
-    nodes, kept = forest.nodes, rows.drop("features").schema
+    kept = rows.drop("features").schema
     numbered = rows.withColumn("visitor", F.monotonically_increasing_id())
     started = materialize(_start_at_roots(numbered, ballot, forest))
 
-    tier = F.expr(f"depth div {BRANCH_HEIGHT}")
     walkers, partial_votes = started, []
-    for tier_no, n_nodes in sorted(nodes.groupBy(tier).count().collect()):
-        n_blocks = math.ceil(n_nodes / block_nodes)
-        walked = _walk_tier(walkers, nodes.where(tier == tier_no), n_blocks, ballot, forest)
-        partial_votes.append(walked.select("visitor", "votes"))
-        onward = walked.where("size(entries) > 0").groupBy("visitor")
-        entries = onward.agg(F.flatten(F.collect_list("entries")).alias("entries"))
-        walkers = materialize(entries.join(started.select("visitor", "vector"), "visitor"))
+    for tier in _tiers(forest.nodes, block_nodes):
+        if partial_votes:
+            onward = partial_votes[-1].where("size(entries) > 0").groupBy("visitor")
+            entries = onward.agg(F.flatten(F.collect_list("entries")).alias("entries"))
+            walkers = materialize(entries.join(started.select("visitor", "vector"), "visitor"))
+        partial_votes.append(_walk_tier(walkers, tier, ballot, forest))
 
     # A row has at most one list of votes per tree and tier.
     by_row = reduce(DataFrame.unionByName, partial_votes).groupBy("visitor")
@@ -136,14 +159,9 @@ def _start_at_roots(rows: DataFrame, ballot: Ballot, forest: Forest) -> DataFram
     return rows.mapInArrow(start, f"{kept}, vector binary, {_ENTRIES_FIELD}")
 
 
-def _walk_tier(
-    walkers: DataFrame, nodes: DataFrame, n_blocks: int, ballot: Ballot, forest: Forest
-) -> DataFrame:
+def _walk_tier(walkers: DataFrame, tier: _Tier, ballot: Ballot, forest: Forest) -> DataFrame:
     """Walk one tier of branches: per row and block, its `votes` and the next tier's `entries`."""
-    width = forest.width
-
-    def block_of(tree_id: Column, branch_no: Column) -> Column:
-        return F.pmod(F.xxhash64(tree_id, branch_no), F.lit(n_blocks))
+    width, (nodes, block_of) = forest.width, tier
 
     def entry_block(entry: Column) -> Column:
         return block_of(entry["tree_id"], entry["node_no"])

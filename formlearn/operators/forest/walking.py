@@ -1,6 +1,7 @@
 """The step that runs inside a task: sending a batch of rows down a bounded set of nodes."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -102,31 +103,36 @@ class Ballot:
         """
         # Leaves read a dummy feature, which must exist even if there are no real ones.
         vectors = vectors if vectors.shape[1] else np.zeros((len(vectors), 1))
-        visited_rows, visited_nodes, onward = [row], [node], [np.empty((3, 0), np.int64)]
+        visited_rows, visited_nodes, ends = [row], [node], [np.empty((3, 0), np.int64)]
         while len(row):
-            value = vectors[row, nodes.feature[node]]
+            value = vectors.ravel()[row * vectors.shape[1] + nodes.feature[node]]
             goes_left = value <= nodes.threshold[node]
             missing = np.flatnonzero(np.isnan(value))
             goes_left[missing] = nodes.missing_goes_left[node[missing]]
             side = 1 - goes_left
-            child = nodes.children[node, side]
+            child = nodes.children.ravel()[2 * node + side]
 
-            stopped = np.flatnonzero(child < 0)
-            out = stopped[nodes.ends_branch[node[stopped]]]
-            next_no = child_numbers(nodes.node_no[node[out]])[np.arange(len(out)), side[out]]
-            onward.append(np.array([row[out], nodes.tree_id[node[out]], next_no]))
-
-            moved = np.flatnonzero(child >= 0)
+            moved, stopped = np.flatnonzero(child >= 0), np.flatnonzero(child < 0)
+            ends.append([row[stopped], node[stopped], side[stopped]])
             row, node = row[moved], child[moved].astype(np.int64)
             visited_rows.append(row)
             visited_nodes.append(node)
 
-        node = np.concatenate(visited_nodes)
-        slot = nodes.cell[node].astype(np.int64) * len(vectors) + np.concatenate(visited_rows)
-        sums = [np.bincount(slot, c[node], self.n_cells * len(vectors)) for c in nodes.change]
+        votes = self._votes(nodes, len(vectors), *map(np.concatenate, (visited_rows, visited_nodes)))
+        ends = np.concatenate(ends, axis=1)
+        row, node, side = ends[:, nodes.ends_branch[ends[1]]]
+        next_no = child_numbers(nodes.node_no[node])[np.arange(len(node)), side]
+        return votes, np.array([row, nodes.tree_id[node], next_no])
+
+    def _votes(self, nodes: LinkedNodes, n_rows: int, row: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The votes by row and cut, from all the nodes that each row has passed."""
+        slot = nodes.cell[node].astype(np.int64) * n_rows + row
+        sums = [np.bincount(slot, change[node], self.n_cells * n_rows) for change in nodes.change]
         cube = np.stack(sums, axis=-1, dtype=np.float64).reshape(*self._shape, -1)
-        totals = cube.cumsum(0).cumsum(1).cumsum(2).reshape(self.n_cells, len(vectors), -1)
-        return totals[self._cut_cells].swapaxes(0, 1), np.concatenate(onward, axis=1)
+        for axis in range(3):
+            for earlier, later in pairwise(np.moveaxis(cube, axis, 0)):
+                later += earlier
+        return cube.reshape(self.n_cells, n_rows, -1)[self._cut_cells].swapaxes(0, 1)
 
     def decide(self, rows: pa.RecordBatch, votes: np.ndarray) -> pa.RecordBatch:
         """Repeat `rows` for each cut with its outcome. Ties go to the smallest label."""

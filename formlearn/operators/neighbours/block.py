@@ -1,5 +1,7 @@
 """The step that runs inside a task: a batch of queries against one block of training vectors."""
 
+import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,11 +12,12 @@ DISTANCE_DECIMALS = 9
 NEIGHBOURS_TYPE = "array<struct<squared_distance: double, row_id: bigint, label: {label}>>"
 
 _TIE_MARGIN = 2 * 10.0**-DISTANCE_DECIMALS
-_STRIPES = 256
-_SCORES_PER_STEP = 2**24
-_VALUES_PER_STEP = 2**17
+_QUERIES_PER_STEP = 256
+_ROWS_PER_SLAB = 2**14
+_VALUES_PER_STEP = 2**15
 # Coordinates are clipped to this for screening, so that their squares fit single precision.
 _SCREEN_RANGE = 1e15
+_HOPELESS = float(np.finfo(np.float32).max)
 
 
 class Hits(NamedTuple):
@@ -25,17 +28,24 @@ class Hits(NamedTuple):
     squared_distance: np.ndarray
 
 
-def group_copies(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A stable order that puts equal vectors side by side, and marks for where each run starts."""
+def group_copies(vectors: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rearrange `order`, stably, to put equal vectors side by side; also mark where runs start."""
     direction = np.random.default_rng(0).random(vectors.shape[1])
     projected = np.einsum("ij,j->i", vectors, direction)
-    order = np.argsort(projected, kind="stable")
+    _require_finite(projected)
+    order = order[np.argsort(projected[order], kind="stable")]
     is_start = run_starts(projected[order])
     alike = np.flatnonzero(~is_start)
     is_start[alike] = (vectors[order[alike]] != vectors[order[alike - 1]]).any(axis=1)
     return order, is_start
 
 
+def narrowed(vectors: np.ndarray, view: Sequence[int]) -> np.ndarray:
+    """The columns `view` of a matrix, without a copy if those are all of them."""
+    is_whole = list(view) == list(range(vectors.shape[1]))
+    return vectors if is_whole else vectors.take(np.array(view, int), axis=1)
+
+
 class Block:
     """Finds the exact `k` nearest of a bounded set of vectors.
 
@@ -44,70 +54,89 @@ class Block:
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
-        _require_finite(vectors)
+        self._ids, self._vectors, self._k = ids, vectors, k
+        self._rows_per_step = _VALUES_PER_STEP // max(1, vectors.shape[1])
         # Among identical vectors, only the k with the lowest ids can ever be neighbours.
-        by_id = np.argsort(ids)
-        order, is_start = group_copies(vectors[by_id])
-        self._rows = by_id[np.sort(order[places_in_runs(is_start) < k])]
-        self._vectors = vectors[self._rows]
-        self._k = k
-
-        n_rows, width = self._vectors.shape
-        self._centre = np.median(self._vectors[:: 1 + n_rows // 256], axis=0)
+        order, is_start = group_copies(vectors, np.argsort(ids))
+        rows = np.sort(order[places_in_runs(is_start) < k])
+
+        n_rows, width = len(rows), vectors.shape[1]
+        self._centre = np.median(vectors[rows[:: 1 + n_rows // 64]], axis=0).astype(float)
         # Shrinking the squared lengths by this factor outweighs all single-precision errors.
         self._shrink = 1 - 2 * (width + 4) * float(np.finfo(np.float32).eps)
-        # Rows are dealt into stripes; a stripe's smallest score can rule out all its rows.
-        self._n_stripes = min(n_rows, max(_STRIPES, 4 * k))
-        coarse, lengths = self._coarse(self._vectors)
-        self._screen = np.zeros((n_rows + -n_rows % self._n_stripes, width + 1), np.float32)
-        self._screen[:n_rows, :-1] = -2 * coarse
-        self._screen[:n_rows, -1] = lengths
-        self._screen[n_rows:, -1] = np.finfo(np.float32).max
+        # The rows of a slab are dealt into stripes, whose smallest score can rule out all of them.
+        slab_rows = math.ceil(n_rows / math.ceil(n_rows / _ROWS_PER_SLAB))
+        self._n_stripes = min(slab_rows, 2 * math.isqrt(slab_rows * k))
+        self._slabs = [self._slab(rows[step]) for step in slices(n_rows, slab_rows)]
+
+    def _slab(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Some rows and their screening matrix, padded to whole stripes with hopeless entries."""
+        padded = len(rows) + -len(rows) % self._n_stripes
+        screen = np.zeros((padded, self._vectors.shape[1] + 1), np.float32)
+        screen[len(rows) :, -1] = _HOPELESS
+        for step in slices(len(rows), self._rows_per_step):
+            coarse, lengths = self._coarse(self._vectors[rows[step]])
+            screen[step] = np.column_stack([-2 * coarse, lengths])
+        return rows, screen
 
     def nearest(self, queries: np.ndarray, bounds: np.ndarray | None = None) -> Hits:
         """Up to `k` hits per query. Rows farther than a query's squared bound may be left out."""
         _require_finite(queries)
-        bounds = np.full(len(queries), np.inf) if bounds is None else bounds
+        bounds = np.full(len(queries), np.inf) if bounds is None else bounds.copy()
+        scores = np.empty(min(len(queries), _QUERIES_PER_STEP) * len(self._slabs[0][1]), np.float32)
         found = []
-        for step in slices(len(queries), _SCORES_PER_STEP // len(self._screen)):
-            query, row = self._candidates(queries[step], bounds[step])
-            distance = self._measure(queries[step], query, row)
-            order = np.lexsort((row, distance, query))
-            best = order[places_in_runs(run_starts(query[order])) < self._k]
-            found.append((query[best] + step.start, self._rows[row[best]], distance[best]))
+        for step in slices(len(queries), _QUERIES_PER_STEP):
+            best = Hits(np.empty(0, int), np.empty(0, int), np.empty(0))
+            for slab in self._slabs:
+                query, row = self._candidates(queries[step], bounds[step], *slab, scores)
+                measured = Hits(query, row, self._measure(queries[step], query, row))
+                query, row, distance = map(np.concatenate, zip(best, measured))
+                order = np.lexsort((self._ids[row], distance, query))
+                rank = places_in_runs(run_starts(query[order]))
+                best = Hits(*(values[order[rank < self._k]] for values in (query, row, distance)))
+                last = order[rank == self._k - 1]
+                np.minimum.at(bounds[step], query[last], distance[last])
+            found.append(best._replace(query=best.query + step.start))
         return Hits(*map(np.concatenate, zip(*found)))
 
     def _coarse(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         centred = np.clip(vectors - self._centre, -_SCREEN_RANGE, _SCREEN_RANGE)
         return centred.astype(np.float32), self._shrink * np.einsum("ij,ij->i", centred, centred)
 
-    def _candidates(self, queries: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs whose lower bound doesn't exceed an upper bound on the k-th distance."""
+    def _candidates(
+        self,
+        queries: np.ndarray,
+        bounds: np.ndarray,
+        rows: np.ndarray,
+        screen: np.ndarray,
+        buffer: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs in a slab whose lower bound is within an upper bound on the k-th distance."""
         coarse, lengths = self._coarse(queries)
-        scores = np.column_stack([coarse, np.ones(len(coarse), np.float32)]) @ self._screen.T
+        scores = buffer[: len(queries) * len(screen)].reshape(len(queries), -1)
+        np.matmul(np.column_stack([coarse, np.ones(len(coarse), np.float32)]), screen.T, out=scores)
         scores = scores.reshape(len(queries), -1, self._n_stripes)
         lowest = scores.min(axis=1)
-        limits = bounds + _TIE_MARGIN - lengths
+        limits = np.minimum(bounds + _TIE_MARGIN - lengths, _HOPELESS / 2)
 
         # Any k rows bound the k-th distance: take the best of each of the k best stripes.
-        loose = np.flatnonzero((lowest <= limits[:, None]).sum(axis=1) > self._k)
+        loose = np.flatnonzero((lowest <= limits[:, None]).sum(axis=1) > 2 * self._k)
         if len(loose):
             stripe = np.argpartition(lowest[loose], self._k - 1, axis=1)[:, : self._k].ravel()
             query = np.repeat(loose, self._k)
-            row = scores[query, :, stripe].argmin(axis=1) * self._n_stripes + stripe
+            row = rows[scores[query, :, stripe].argmin(axis=1) * self._n_stripes + stripe]
             reach = self._measure(queries, query, row).reshape(-1, self._k).max(axis=1)
             limits[loose] = np.minimum(limits[loose], reach + _TIE_MARGIN - lengths[loose])
 
-        query, stripe = np.nonzero(lowest <= limits[:, None])
+        query, stripe = np.divmod(np.flatnonzero(lowest <= limits[:, None]), self._n_stripes)
         pair, layer = np.nonzero(scores[query, :, stripe] <= limits[query, None])
-        query, row = query[pair], layer * self._n_stripes + stripe[pair]
-        is_real = row < len(self._rows)
-        return query[is_real], row[is_real]
+        return query[pair], rows[layer * self._n_stripes + stripe[pair]]
 
     def _measure(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
         distance = np.empty(len(query))
-        for step in slices(len(query), _VALUES_PER_STEP // max(1, queries.shape[1])):
-            difference = queries[query[step]] - self._vectors[row[step]]
+        for step in slices(len(query), self._rows_per_step):
+            difference = queries[query[step]]
+            difference -= self._vectors[row[step]]
             distance[step] = np.einsum("ij,ij->i", difference, difference)
         return distance.round(DISTANCE_DECIMALS)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from formlearn.functions.reshape import pick
 from formlearn.operators.matrices import to_lists, to_matrix
-from formlearn.operators.neighbours.block import NEIGHBOURS_TYPE, Block, group_copies
+from formlearn.operators.neighbours.block import NEIGHBOURS_TYPE, Block, group_copies, narrowed
 from formlearn.operators.neighbours.cells import BLOCK_ROWS, CellIndex
 from formlearn.operators.ranking import top_per_group
 from formlearn.runtime import materialize
@@ -60,19 +60,19 @@ class NeighbourIndex:
         An entry has the `squared_distance` to a training row, and its `row_id` and `label`.
         """
         if self._is_small:
-            return self._search_in_place(queries, [slice(None)]).drop("view_no")
+            return self._search_in_place(queries, [range(self.width)]).drop("view_no")
         return self._cells.search(queries)
 
     def search_views(self, queries: DataFrame, views: Sequence[View]) -> DataFrame:
         """Like `search` for each subset of the features in `views`, told apart by `view_no`."""
         if self._is_small:
-            return self._search_in_place(queries, [list(view) for view in views])
+            return self._search_in_place(queries, views)
         results = []
         for view_no, view in enumerate(views):
-            narrowed = pick("features", view)
-            train = self._train.withColumn("features", narrowed)
+            picked = pick("features", view)
+            train = self._train.withColumn("features", picked)
             index = NeighbourIndex(train, self.k, len(view), *self._settings)
-            found = index.search(queries.withColumn("features", narrowed))
+            found = index.search(queries.withColumn("features", picked))
             results.append(found.withColumn("view_no", F.lit(view_no)))
         return reduce(DataFrame.unionByName, results)
 
@@ -89,10 +89,13 @@ class NeighbourIndex:
     def _shared(self) -> Broadcast:
         table = self._train.toArrow()
         labels, vectors = table["label"].combine_chunks(), to_matrix(table["features"], self.width)
+        # Counts and flags lose nothing in single precision, which halves what each task loads.
+        single = vectors.astype(np.float32)
+        vectors = single if np.array_equal(single, vectors) else vectors
         context = self._train.sparkSession.sparkContext
         return context.broadcast((table["row_id"].to_numpy(), labels, vectors))
 
-    def _search_in_place(self, queries: DataFrame, views: Sequence[View | slice]) -> DataFrame:
+    def _search_in_place(self, queries: DataFrame, views: Sequence[View]) -> DataFrame:
         k, width, shared = self.k, self.width, self._shared
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,8 +106,8 @@ class NeighbourIndex:
                 for view_no, view in enumerate(views):
                     # Only one view's block is kept at a time, which bounds the task's memory.
                     if block is None or len(views) > 1:
-                        block = Block(ids, train[:, view], k)
-                    row, distance = _nearest_once_per_vector(block, vectors[:, view], k)
+                        block = Block(ids, narrowed(train, view), k)
+                    row, distance = _nearest_once_per_vector(block, narrowed(vectors, view), k)
                     entries = pa.StructArray.from_arrays(
                         [distance, ids[row], labels.take(row)],
                         ["squared_distance", "row_id", "label"],
@@ -121,7 +124,7 @@ class NeighbourIndex:
 
 def _nearest_once_per_vector(block: Block, queries: np.ndarray, k: int) -> list[np.ndarray]:
     """The k rows and distances of each query in turn. Equal queries share one search."""
-    order, is_start = group_copies(queries)
+    order, is_start = group_copies(queries, np.arange(len(queries)))
     hits = block.nearest(queries[order[is_start]])
     searched_as = np.empty(len(queries), np.int64)
     searched_as[order] = np.cumsum(is_start) - 1

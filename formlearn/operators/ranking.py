@@ -113,17 +113,16 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     An even number of values gives the mean of the middle pair. Equal values are counted before
     the shuffle, so a group is only as large as its number of distinct values.
     """
-    counts = rows.groupBy(*group, value).count()
-    weight = F.when(F.col(value).isNotNull(), F.col("count")).otherwise(0)
-    whole = Window.partitionBy(*group)
-    running = counts.withColumns(
-        {"through": F.sum(weight).over(whole.orderBy(value)), "total": F.sum(weight).over(whole)}
+    counts = rows.groupBy(*group, F.col(value).cast("double").alias("value")).count()
+    n_values, same_group = "sum(if(value IS NULL, 0, count))", f"PARTITION BY {', '.join(group)}"
+    running = counts.selectExpr(
+        "*",
+        f"{n_values} OVER ({same_group} ORDER BY value) AS through",
+        f"{n_values} OVER ({same_group}) AS n",
     )
-    number = F.col(value).cast("double")
-    lower = F.min(F.when(2 * F.col("through") >= F.col("total"), number))
-    upper = F.min(F.when(2 * F.col("through") > F.col("total"), number))
+    lower, upper = (f"min(value) FILTER (WHERE 2 * through {test} n)" for test in (">=", ">"))
     return running.groupBy(*group).agg(
-        F.sum("count").alias("n_rows"),
-        F.max("total").alias("n_values"),
-        ((lower + upper) / 2).alias("median"),
+        F.expr("sum(count) AS n_rows"),
+        F.expr("max(n) AS n_values"),
+        F.expr(f"({lower} + {upper}) / 2 AS median"),
     )

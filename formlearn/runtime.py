@@ -5,8 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -59,6 +60,20 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() <= cores else rows
 
 
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """List files with one task per core. By default Spark starts one for each folder or file."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    is_chosen = spark.conf.get(setting, None) is not None
+    if not is_chosen:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if not is_chosen:
+            spark.conf.unset(setting)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that is meant to be small, and fail instead of truncating if it isn't."""
     collected = rows.limit(limit + 1).collect()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from formlearn.runtime import batched_listing
 from formlearn.sources.keyed_table import KeyedTable
 
 
@@ -44,7 +45,8 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        with batched_listing(self.spark):
+            self.start(stream, availableNow=True).awaitTermination()
 
 
 class LatestValues:

@@ -15,7 +15,7 @@ ODD_OPTIONS = ["number crunching", "Number crunching;Number crunching", "N/A", "
 ODD_TEXTS = [
     "  padded code  ",
     'quoted "code", back\\slash \\" and\r\nline\nbreaks\r',
-    "café café code2 my_code \U0001d400code code\U0001f642code Kelvin",
+    "café cafe\u0301 code2 my_code \U0001d400code code\U0001f642code \u212aelvin",
     "code " * 700,
     "#code",
     "the and",
@@ -86,9 +86,9 @@ def _exports(tables: dict, chance: random.Random) -> None:
     ragged = [forms[0][:-1], forms[1] + [""], [], [""], [" "], ["12\n", *forms[2][1:]]]
     texts = [
         "",
-        "﻿\r\n\n",
+        "\ufeff\r\n\n",
         text([headers]),
-        "﻿" + text([headers, *forms], quoting=csv.QUOTE_ALL).removesuffix("\r\n"),
+        "\ufeff" + text([headers, *forms], quoting=csv.QUOTE_ALL).removesuffix("\r\n"),
         "\n" + text([row[::-1] for row in [headers, *forms[:20]]]),
         text([headers, *ragged, ["1" * 19, *forms[3][1:]], ["007", *forms[4][1:]]]),
         text([[*headers, "label", "", "notes"], *[[*form, "x", "y", "z"] for form in forms[:9]]]),

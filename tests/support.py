@@ -114,3 +114,12 @@ def stopped_before_commit(after: int = 0):
     with mock.patch.object(files, "write_text", failing):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextlib.contextmanager
+def spark_setting(spark: SparkSession, name: str, value):
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

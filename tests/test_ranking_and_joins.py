@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from formlearn.operators.joins import salted_join, visit_blocks
 from formlearn.operators.ranking import exact_medians, keys_at_ranks, top_per_group, with_position
 from formlearn.runtime import small_table
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of, spark_setting
 
 
 @pytest.fixture
 def skewed(spark):
     """Rows of which half share one key. Shuffles keep all their partitions meanwhile."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield spark.range(3000).selectExpr("id", "if(id % 2 = 0, 0, id % 50) AS key", "hash(id) % 9 AS x")
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with spark_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        key = "if(id % 2 = 0, 0, id % 50) AS key"
+        yield spark.range(3000).selectExpr("id", key, "hash(id) % 9 AS x")
 
 
 @pytest.mark.parametrize("group", [[], ["key"]])
