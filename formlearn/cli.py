@@ -87,7 +87,8 @@ def _score_folder(
     spark: SparkSession, codebook: Codebook, model: str, folder: str, output: str
 ) -> None:
     """Score the exports in a folder that have no finished output yet."""
-    job = scoring.FolderScoring(spark, folder, _read_model(spark, model, codebook), codebook, output)
+    loaded = _read_model(spark, model, codebook)
+    job = scoring.FolderScoring(spark, folder, loaded, codebook, output)
     print(f"Scored {job.run()} files.")
 
 

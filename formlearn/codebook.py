@@ -4,6 +4,29 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+# The spellings of "no value" that pandas recognises in CSV by default.
+COMMON_MISSING_TOKENS = (
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+)
+
 
 class Question(NamedTuple):
     """A survey column, the CSV header it goes by, and whether a training file must have it."""
@@ -21,7 +44,7 @@ class Codebook:
     `basic_options` the short list among them that the smaller feature recipes use.
     """
 
-    missing_tokens: Sequence[str] = ("",)
+    missing_tokens: Sequence[str] = COMMON_MISSING_TOKENS
     stop_words: Sequence[str] = ()
     options: Sequence[str] = ()
     basic_options: Sequence[str] = ()

@@ -5,13 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formlearn.functions.literals import int_array
+from formlearn.functions.literals import int_array, string_array
 
 
 def by_question(values: Mapping[str, Column], name: str) -> Column:
     """A generator of one row `(question, name)` per entry of `values`."""
-    cells = [cell for question, value in values.items() for cell in (F.lit(question), value)]
-    return F.stack(F.lit(len(values)), *cells).alias("question", name)
+    pairs = F.arrays_zip(string_array(values), F.array(*values.values()))
+    return F.inline(pairs).alias("question", name)
 
 
 def pick(vector: str, positions: Sequence[int]) -> Column:

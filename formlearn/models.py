@@ -101,12 +101,13 @@ class NodeTableModel:
 
     def __init__(self, table: DataFrame, codebook: Codebook):
         names = stored_names(table)
+        parts = [name.partition(":") for name in names.features]
         self._codebook = codebook
         self._items = {
-            question: [name.partition(":")[2] for name in names.features if name.startswith(f"{question}:")]
+            question: [item for column, colon, item in parts if column == question and colon]
             for question in (*MULTISELECTS, *TEXTS)
         }
-        itemised = [f"{question}:{item}" for question, items in self._items.items() for item in items]
+        itemised = [f"{name}:{item}" for name, items in self._items.items() for item in items]
         self.forest = import_forest(table, names, [*RATINGS, *itemised])
 
     @cached_property
@@ -118,7 +119,8 @@ class NodeTableModel:
         tokens = self._codebook.missing_tokens
         blocks = [F.array(*[rating(name, tokens) for name in RATINGS]).cast("array<double>")]
         for question in MULTISELECTS:
-            flags = F.transform(string_array(self._items[question]), answer(question, tokens).contains)
+            options = string_array(self._items[question])
+            flags = F.transform(options, answer(question, tokens).contains)
             blocks.append(flags.cast("array<double>"))
         for question in TEXTS:
             items, counts = self._items[question], f"_{question}_counts"

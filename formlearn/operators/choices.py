@@ -27,7 +27,7 @@ def option_flags(selections: DataFrame) -> DataFrame:
     # The broadcast side has one row per question, and no more entries than there are options.
     classes = chosen.groupBy("question").agg(F.sort_array(F.collect_set("option")).alias("classes"))
     listed = selections.join(F.broadcast(classes), "question").select(
-        "row_id", "question", "selected", F.posexplode("classes").alias("class_index", "option_text")
+        "*", F.posexplode("classes").alias("class_index", "option_text")
     )
     flag = F.array_contains("selected", F.col("option_text")).cast("int")
     return listed.select("row_id", "question", "option_text", "class_index", flag.alias("flag"))

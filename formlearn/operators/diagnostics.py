@@ -54,7 +54,8 @@ def vocabulary_coverage(features: FeatureSet) -> DataFrame:
 
     def tally(question: str):
         name, known = sql_name(question), sql_in("term", encoder.items(question))
-        return F.expr(f"struct(size({name}) AS size, filter({name}, term -> NOT {known}) AS unknown)")
+        unknown = f"filter({name}, term -> NOT {known})"
+        return F.expr(f"struct(size({name}) AS size, {unknown} AS unknown)")
 
     group = ["split", "question"]
     answers = features.parsed.select(

@@ -121,7 +121,8 @@ class Encoder:
 
     def _flags(self, question: str) -> Column:
         options = string_array(self.items(question))
-        return F.transform(options, lambda option: F.array_contains(question, option).cast("double"))
+        ticked = F.transform(options, lambda option: F.array_contains(question, option))
+        return ticked.cast("array<double>")
 
     def long_form(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row `(feature_index, feature, feature_value)` per rating and non-zero feature."""
@@ -136,7 +137,8 @@ class Encoder:
     def term_form(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
         """For text-only recipes, one row per term that occurs: its `term_count` or `weight`."""
         value = F.col("feature_value")
-        value = value.alias("weight") if self.recipe.tfidf else value.cast("int").alias("term_count")
+        count = value.cast("int").alias("term_count")
+        value = value.alias("weight") if self.recipe.tfidf else count
         named = [column.alias(name) for name, column in self.term_columns().items()]
         return self.long_form(vectors, keep).select(*keep, *named, value)
 
@@ -186,7 +188,10 @@ def _learn(parsed: DataFrame, recipe: Recipe, options: Sequence[str] | None) ->
     if recipe.ratings:
         values = parsed.select(by_question({name: F.col(name) for name in recipe.ratings}, "value"))
         parts["rating"] = exact_medians(values, ["question"], "value").selectExpr(
-            "question", "string(NULL) AS item", "n_values AS n_train_rows", "median AS median_rating"
+            "question",
+            "string(NULL) AS item",
+            "n_values AS n_train_rows",
+            "median AS median_rating",
         )
     if recipe.multiselects:
         seen = term_counts(parsed, recipe.multiselects).select("question", item, holders)

@@ -41,10 +41,11 @@ def usable_responses(
 ) -> DataFrame:
     """The columns `keep` and the parsed answers of the responses that a recipe trains on."""
     require_columns(responses, [*keep, *recipe.questions])
-    answers = [value.alias(name) for name, value in parsed_answers(recipe.questions, codebook).items()]
-    parsed = drop_incomplete(responses, codebook.missing_tokens).select(*keep, *answers)
+    answers = parsed_answers(recipe.questions, codebook)
+    complete = drop_incomplete(responses, codebook.missing_tokens)
+    parsed = complete.withColumns(answers).select(*keep, *answers)
     if recipe.on_unparsable == "error":
-        failure = {name: F.raise_error(f"{name} has an unparsable answer.") for name in recipe.ratings}
+        failure = {q: F.raise_error(f"{q} has an unparsable answer.") for q in recipe.ratings}
         return parsed.withColumns({name: F.coalesce(name, fail) for name, fail in failure.items()})
     if recipe.on_unparsable == "drop" and recipe.ratings:
         return parsed.dropna(subset=list(recipe.ratings))

@@ -11,7 +11,8 @@ import numpy as np
 _ROWS, _FEATURES = 0, 1
 
 # The cumulative Poisson(1) distribution, scaled to the range of a 64-bit hash.
-_POISSON_STEPS = np.cumsum([2.0**64 / math.e / math.factorial(n) for n in range(16)]).astype(np.uint64)
+_POISSON = [1 / math.e / math.factorial(n) for n in range(16)]
+_POISSON_STEPS = (np.cumsum(_POISSON) * 2.0**64).astype(np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

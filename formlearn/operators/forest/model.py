@@ -60,10 +60,12 @@ class Forest:
     def save(self, path: str) -> None:
         self.nodes.write.parquet(f"{path}/nodes")
         about = {"labels": self.labels, "width": self.width, "settings": asdict(self.settings)}
-        files.write_text(self.nodes.sparkSession, f"{path}/forest.json", json.dumps(about, indent=2))
+        spark = self.nodes.sparkSession
+        files.write_text(spark, f"{path}/forest.json", json.dumps(about, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         about = json.loads(files.read_text(spark, f"{path}/forest.json"))
         nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes")
-        return cls(nodes, tuple(about["labels"]), about["width"], ForestSettings(**about["settings"]))
+        settings = ForestSettings(**about["settings"])
+        return cls(nodes, tuple(about["labels"]), about["width"], settings)

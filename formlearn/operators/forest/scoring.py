@@ -20,7 +20,14 @@ from formlearn.operators.forest.model import BRANCH_HEIGHT, Forest
 from formlearn.operators.forest.settings import ForestSettings, covering
 from formlearn.operators.forest.walking import WALKED_COLUMNS, Ballot, LinkedNodes, locate
 from formlearn.operators.joins import visit_blocks
-from formlearn.operators.matrices import pack_rows, slices, to_lists, to_matrix, unpack_rows
+from formlearn.operators.matrices import (
+    pack_rows,
+    slices,
+    to_lists,
+    to_matrix,
+    unpack_rows,
+    with_columns,
+)
 from formlearn.runtime import materialize
 
 MAX_BROADCAST_BYTES = 192 * 2**20
@@ -106,7 +113,9 @@ def _tiers(nodes: DataFrame, block_nodes: int) -> list[_Tier]:
     ]
 
 
-def _predict_by_tier(forest: Forest, rows: DataFrame, ballot: Ballot, block_nodes: int) -> DataFrame:
+def _predict_by_tier(
+    forest: Forest, rows: DataFrame, ballot: Ballot, block_nodes: int
+) -> DataFrame:
     kept = rows.drop("features").schema
     numbered = rows.withColumn("visitor", F.monotonically_increasing_id())
     started = materialize(_start_at_roots(numbered, ballot, forest))
@@ -116,7 +125,8 @@ def _predict_by_tier(forest: Forest, rows: DataFrame, ballot: Ballot, block_node
         if partial_votes:
             onward = partial_votes[-1].where("size(entries) > 0").groupBy("visitor")
             entries = onward.agg(F.flatten(F.collect_list("entries")).alias("entries"))
-            walkers = materialize(entries.join(started.select("visitor", "vector"), "visitor"))
+            vectors = started.select("visitor", "vector")
+            walkers = materialize(entries.join(vectors, "visitor", "left"))
         partial_votes.append(_walk_tier(walkers, tier, ballot, forest))
 
     # A row has at most one list of votes per tree and tier.
@@ -133,7 +143,8 @@ def _predict_by_tier(forest: Forest, rows: DataFrame, ballot: Ballot, block_node
                 np.add.at(totals, pc.list_parent_indices(part["votes"]).to_numpy(), votes)
                 yield ballot.decide(part.drop_columns("votes"), totals)
 
-    return gathered.select(*kept.names, "votes").mapInArrow(decide, f"{kept.toDDL()}, {_OUTCOME_FIELDS}")
+    schema = f"{kept.toDDL()}, {_OUTCOME_FIELDS}"
+    return gathered.select(*kept.names, "votes").mapInArrow(decide, schema)
 
 
 def _entry_lists(n_rows: int, row: np.ndarray, tree_id: np.ndarray, node_no: np.ndarray):
@@ -152,8 +163,7 @@ def _start_at_roots(rows: DataFrame, ballot: Ballot, forest: Forest) -> DataFram
             row, tree = ballot.voters(batch, tree_ids)
             entries = _entry_lists(len(batch), row, tree_ids[tree], np.ones_like(row))
             vectors = pack_rows(to_matrix(batch["features"], width))
-            started = batch.drop_columns("features").append_column("vector", vectors)
-            yield started.append_column("entries", entries)
+            yield with_columns(batch.drop_columns("features"), vector=vectors, entries=entries)
 
     kept = rows.drop("features").schema.toDDL()
     return rows.mapInArrow(start, f"{kept}, vector binary, {_ENTRIES_FIELD}")
@@ -194,7 +204,8 @@ def _walk_tier(walkers: DataFrame, tier: _Tier, ballot: Ballot, forest: Forest)
         "vector",
         F.filter("entries", lambda entry: entry_block(entry) == F.col("block")).alias("entries"),
     )
-    blocks = nodes.select(block_of(F.col("tree_id"), F.col("branch_no")).alias("block"), *WALKED_COLUMNS)
+    own_block = block_of(F.col("tree_id"), F.col("branch_no"))
+    blocks = nodes.select(own_block.alias("block"), *WALKED_COLUMNS)
     n_votes = ballot.n_cuts * (len(ballot.labels) + 1)
     lane_rows = _LANE_BYTES // (8 * (width + n_votes + 2 * forest.settings.n_estimators)) + 1
     schema = f"visitor bigint, votes binary, {_ENTRIES_FIELD}"

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from formlearn.operators.forest.hashing import bootstrap_weights, child_numbers
 from formlearn.operators.forest.model import BRANCH_HEIGHT
 from formlearn.operators.forest.settings import ForestSettings
-from formlearn.operators.matrices import to_matrix
+from formlearn.operators.matrices import to_matrix, with_columns
 
 WALKED_COLUMNS = (
     "tree_id",
@@ -45,7 +45,8 @@ def locate(
     """The position of each wanted node among the given ones, or -1."""
     codes = pa.array(np.concatenate([node_no, wanted_no])).dictionary_encode().indices.to_numpy()
     keys = np.concatenate([tree_id, wanted_tree]) * len(codes) + codes
-    return pc.index_in(keys[len(node_no) :], pa.array(keys[: len(node_no)])).fill_null(-1).to_numpy()
+    given, wanted = np.split(keys, [len(node_no)])
+    return pc.index_in(wanted, pa.array(given)).fill_null(-1).to_numpy()
 
 
 class Ballot:
@@ -66,7 +67,8 @@ class Ballot:
         self.n_cells = int(np.prod(self._shape))
 
     def _cell(self, *coordinates: np.ndarray) -> np.ndarray:
-        return np.ravel_multi_index(tuple(map(np.searchsorted, self._axes, coordinates)), self._shape)
+        places = tuple(map(np.searchsorted, self._axes, coordinates))
+        return np.ravel_multi_index(places, self._shape)
 
     def link(self, nodes: pa.Table) -> LinkedNodes:
         tree_id, node_no, depth, parent_rows = (nodes[c].to_numpy() for c in WALKED_COLUMNS[:4])
@@ -118,13 +120,16 @@ class Ballot:
             visited_rows.append(row)
             visited_nodes.append(node)
 
-        votes = self._votes(nodes, len(vectors), *map(np.concatenate, (visited_rows, visited_nodes)))
+        visited = np.concatenate(visited_rows), np.concatenate(visited_nodes)
+        votes = self._votes(nodes, len(vectors), *visited)
         ends = np.concatenate(ends, axis=1)
         row, node, side = ends[:, nodes.ends_branch[ends[1]]]
         next_no = child_numbers(nodes.node_no[node])[np.arange(len(node)), side]
         return votes, np.array([row, nodes.tree_id[node], next_no])
 
-    def _votes(self, nodes: LinkedNodes, n_rows: int, row: np.ndarray, node: np.ndarray) -> np.ndarray:
+    def _votes(
+        self, nodes: LinkedNodes, n_rows: int, row: np.ndarray, node: np.ndarray
+    ) -> np.ndarray:
         """The votes by row and cut, from all the nodes that each row has passed."""
         slot = nodes.cell[node].astype(np.int64) * n_rows + row
         sums = [np.bincount(slot, change[node], self.n_cells * n_rows) for change in nodes.change]
@@ -141,11 +146,10 @@ class Ballot:
         shares = votes[:, :-1] / np.maximum(n_trees, 1)[:, None]
         choice = shares.round(9).argmax(axis=1)
         row, cut_no = np.divmod(np.arange(len(votes)), self.n_cuts)
-        outcome = {
-            "cut_no": cut_no.astype(np.int32),
-            "prediction": pa.array(self.labels).take(pa.array(choice, mask=n_trees == 0)),
-            "probability": pa.array(shares[np.arange(len(votes)), choice], mask=n_trees == 0),
-            "n_trees": n_trees,
-        }
-        repeated = rows.take(row)
-        return pa.record_batch({**dict(zip(repeated.column_names, repeated.columns)), **outcome})
+        return with_columns(
+            rows.take(row),
+            cut_no=cut_no.astype(np.int32),
+            prediction=pa.array(self.labels).take(pa.array(choice, mask=n_trees == 0)),
+            probability=pa.array(shares[np.arange(len(votes)), choice], mask=n_trees == 0),
+            n_trees=n_trees,
+        )

@@ -1,11 +1,14 @@
 """Moving feature vectors between Arrow and NumPy inside tasks."""
 
 from collections.abc import Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Rows = TypeVar("Rows", pa.RecordBatch, pa.Table)
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long lists as a matrix. Null entries become NaN."""
@@ -35,6 +38,14 @@ def unpack_rows(packed: pa.Array | pa.ChunkedArray, dtype: type, width: int) ->
     return np.frombuffer(content, dtype).reshape(len(packed), width)
 
 
+def with_columns(rows: Rows, **columns: pa.Array | np.ndarray) -> Rows:
+    """A batch or table with more columns at its end."""
+    for name, values in columns.items():
+        column = values if isinstance(values, pa.Array) else pa.array(values)
+        rows = rows.append_column(name, column)
+    return rows
+
+
 def slices(n_rows: int, size: int) -> Iterator[slice]:
     """Consecutive slices of at most `size` rows, and of at least one."""
     size = max(1, size)

@@ -113,3 +113,32 @@ def error_rates(predictions: DataFrame) -> DataFrame:
         (n_wrong / F.sum("count")).alias("error_rate"),
         F.min(mistake)["prediction"].alias("mistaken_for"),
     )
+
+
+def calibration(predictions: DataFrame, n_bands: int = 10) -> DataFrame:
+    """Per band of `probability`: how sure the model was on average, and how often it was right."""
+    band = F.least(F.floor(comparable(F.col("probability") * n_bands)), F.lit(n_bands - 1))
+    return predictions.groupBy(band.cast("int").alias("band_no")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(_is_correct().cast("double")).alias("accuracy"),
+    )
+
+
+def prediction_mix(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, each predicted label's share and mean `probability`. No true label is needed."""
+    cells = predictions.groupBy(*by, "prediction").agg(
+        F.count("*").alias("n_rows"), F.avg("probability").alias("mean_probability")
+    )
+    group_total = F.sum("n_rows").over(Window.partitionBy(*by))
+    return cells.withColumn("share", F.col("n_rows") / group_total)
+
+
+def with_gaps_to_train(split_scores: DataFrame) -> DataFrame:
+    """Add to one model's `scores` per split how far accuracy and F1 lie below those on train."""
+
+    def gap(metric: str) -> Column:
+        on_train = F.max(F.when(F.col("split") == "train", F.col(metric)))
+        return comparable(on_train.over(Window.partitionBy()) - F.col(metric))
+
+    return split_scores.withColumns({"accuracy_gap": gap("accuracy"), "f1_gap": gap("f1_score")})

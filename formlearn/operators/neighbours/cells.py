@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlearn.operators.joins import visit_blocks
-from formlearn.operators.matrices import pack_rows, slices, to_lists, to_matrix, unpack_rows
+from formlearn.operators.matrices import (
+    pack_rows,
+    slices,
+    to_lists,
+    to_matrix,
+    unpack_rows,
+    with_columns,
+)
 from formlearn.operators.neighbours.block import DISTANCE_DECIMALS, Block
 from formlearn.operators.ranking import hash_sample, top_per_group
 from formlearn.runtime import materialize
@@ -54,7 +61,8 @@ class CellIndex:
         context = train.sparkSession.sparkContext
 
         cell_rows = block_rows / 2 if recall is None else min(4 * math.sqrt(n_rows), block_rows / 2)
-        n_cells = min(math.ceil(n_rows / cell_rows), _MAX_CELLS, _MAX_CENTRE_VALUES // max(1, width))
+        most_cells = min(_MAX_CELLS, _MAX_CENTRE_VALUES // max(1, width))
+        n_cells = min(math.ceil(n_rows / cell_rows), most_cells)
         centres = _fit_centres(train, n_cells, n_rows, width)
         self._centres = context.broadcast(centres)
         self._members = materialize(_assign(train, self._centres))
@@ -94,12 +102,13 @@ class CellIndex:
         k, width = self._k, self._width
 
         def compare(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            train, queries = (unpack_rows(t["vector"], np.float64, width) for t in (members, visitors))
+            train = unpack_rows(members["vector"], np.float64, width)
+            queries = unpack_rows(visitors["vector"], np.float64, width)
             block = Block(members["row_id"].to_numpy(), train, k)
             hits = block.nearest(queries, visitors["bound"].to_numpy())
             found = members.select(["row_id", "label"]).take(hits.row)
-            found = found.append_column("visitor", visitors["visitor"].take(hits.query))
-            return found.append_column("squared_distance", pa.array(hits.squared_distance))
+            visitor = visitors["visitor"].to_numpy()[hits.query]
+            return with_columns(found, visitor=visitor, squared_distance=hits.squared_distance)
 
         first, n_blocks = F.col("first"), F.col("n_blocks")
         own_block = (first + F.pmod(F.xxhash64("row_id"), n_blocks)).alias("block")
@@ -149,8 +158,7 @@ class CellIndex:
                 vectors = unpack_rows(batch["vector"], np.float64, width)
                 hits = Block(batch["row_id"].to_numpy(), vectors, k).nearest(probes)
                 found = batch.select(["row_id", "cell"]).take(hits.row)
-                found = found.append_column("probe", pa.array(hits.query))
-                yield found.append_column("distance", pa.array(hits.squared_distance))
+                yield with_columns(found, probe=hits.query, distance=hits.squared_distance)
 
         hits = self._members.mapInArrow(scan, "row_id long, cell int, probe long, distance double")
         truth = top_per_group(hits, ["probe"], ["distance", "row_id"], k).toArrow()
@@ -178,8 +186,8 @@ def _assign(rows: DataFrame, centres: Broadcast) -> DataFrame:
             vectors = to_matrix(batch["features"], points.shape[1])
             cell = _squared_distances(vectors, points).argmin(axis=1).astype(np.int32)
             offset = np.linalg.norm(vectors - points[cell], axis=1)
-            batch = batch.drop_columns("features").append_column("vector", pack_rows(vectors))
-            yield batch.append_column("cell", pa.array(cell)).append_column("offset", pa.array(offset))
+            rest = batch.drop_columns("features")
+            yield with_columns(rest, vector=pack_rows(vectors), cell=cell, offset=offset)
 
     kept = rows.drop("features").schema.toDDL()
     return rows.mapInArrow(assign, f"{kept}, vector binary, cell int, offset double")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlearn.functions.reshape import pick
-from formlearn.operators.matrices import to_lists, to_matrix
+from formlearn.operators.matrices import to_lists, to_matrix, with_columns
 from formlearn.operators.neighbours.block import NEIGHBOURS_TYPE, Block, group_copies, narrowed
 from formlearn.operators.neighbours.cells import BLOCK_ROWS, CellIndex
 from formlearn.operators.ranking import top_per_group
@@ -49,8 +49,7 @@ class NeighbourIndex:
         if self._n_rows < k:
             raise ValueError(f"{k} neighbours need at least {k} training rows, not {self._n_rows}.")
         if n_bytes > max_broadcast_bytes:
-            first_copies = top_per_group(self._train, ["features"], ["row_id"], k).drop("rank")
-            self._train = materialize(first_copies)
+            self._train = materialize(_first_copies(self._train, k))
             self._n_rows, n_bytes = self._measure()
         self._is_small = recall is None and n_bytes <= max_broadcast_bytes
 
@@ -112,16 +111,27 @@ class NeighbourIndex:
                         [distance, ids[row], labels.take(row)],
                         ["squared_distance", "row_id", "label"],
                     )
-                    found = batch.drop_columns("features").append_column(
-                        "neighbours", to_lists(entries, np.full(len(batch), k))
+                    yield with_columns(
+                        batch.drop_columns("features"),
+                        neighbours=to_lists(entries, np.full(len(batch), k)),
+                        view_no=np.full(len(batch), view_no, np.int32),
                     )
-                    yield found.append_column("view_no", pa.repeat(np.int32(view_no), len(batch)))
 
         kept = queries.drop("features").schema.toDDL()
         neighbours = NEIGHBOURS_TYPE.format(label=dict(self._train.dtypes)["label"])
         return queries.mapInArrow(search, f"{kept}, neighbours {neighbours}, view_no int")
 
 
+def _first_copies(train: DataFrame, k: int) -> DataFrame:
+    """Of each distinct vector, the `k` rows with the lowest ids.
+
+    Vectors are told apart by a 128-bit digest, which sorts many times faster than an array.
+    """
+    digest = {f"_digest_{seed}": F.xxhash64(F.lit(seed), "features") for seed in range(2)}
+    first = top_per_group(train.withColumns(digest), list(digest), ["row_id"], k)
+    return first.select(*train.columns)
+
+
 def _nearest_once_per_vector(block: Block, queries: np.ndarray, k: int) -> list[np.ndarray]:
     """The k rows and distances of each query in turn. Equal queries share one search."""
     order, is_start = group_copies(queries, np.arange(len(queries)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from formlearn.codebook import Codebook
 from formlearn.functions.literals import int_array
 from formlearn.operators import metrics
+from formlearn.operators.encoder import Encoder
 from formlearn.operators.features import FeatureSet, fit_on_train
 from formlearn.operators.neighbours.index import NeighbourIndex
 from formlearn.operators.neighbours.voting import vote, vote_for_each_k
@@ -57,7 +58,8 @@ def _with_best_k(trials: DataFrame, found: DataFrame, key: str, ks: Sequence[int
     """Add `best_k`, `n_correct` and `accuracy` to each trial, from the neighbours found for it."""
     scores = metrics.accuracy(vote_for_each_k(found, ks), [key, "k"])
     tried = trials.withColumn("k", F.explode(int_array(ks))).join(scores, [key, "k"], "left")
-    best = first_per_group(tried.fillna(0, ["n_correct"]), trials.columns, [F.desc("n_correct"), "k"])
+    best_first = [F.desc("n_correct"), "k"]
+    best = first_per_group(tried.fillna(0, ["n_correct"]), trials.columns, best_first)
     return best.selectExpr(*trials.drop(key).columns, "k AS best_k", "n_correct", "accuracy")
 
 
@@ -130,6 +132,34 @@ def cross_validate(
     return scores.withColumn("mean_accuracy", F.avg("accuracy").over(Window.partitionBy("k")))
 
 
+def compare_encoder_fits(features: FeatureSet, codebook: Codebook, k: int) -> DataFrame:
+    """Held-out accuracy under the train encoder, and under one refitted on each split itself.
+
+    Refitting lets a column mean different words in train and held-out rows. Where it even changes
+    the number of columns, nothing can be predicted and the scores are null.
+    """
+    index = train_index(features, k)
+
+    def score(trial: tuple[str, str]) -> tuple:
+        split, fitted_on = trial
+        rows, encoder = features.parsed.where(F.col("split") == split), features.encoder
+        if fitted_on == split:
+            encoder = Encoder.fit(rows, encoder.recipe, codebook)
+        if encoder.width != index.width:
+            return *trial, encoder.width, rows.count(), None, None
+        predictions = vote(index.search(encoder.vectorize(rows, ["label"])), k)
+        return *trial, encoder.width, *metrics.accuracy(predictions, []).first()
+
+    spark = features.parsed.sparkSession
+    trials = [(split, fitted_on) for split in ("val", "test") for fitted_on in ("train", split)]
+    return small_table(
+        spark,
+        in_parallel(spark, score, trials),
+        "split string, fitted_on string, n_features int, n_rows bigint, n_correct bigint, "
+        "accuracy double",
+    )
+
+
 def select_questions(features: FeatureSet, k: int = 3) -> DataFrame:
     """Add the most helpful question at a time, for as long as validation accuracy rises."""
     encoder = features.encoder

@@ -16,7 +16,8 @@ def vote(found: DataFrame, k: int | Column) -> DataFrame:
     labels = F.col("_labels")
 
     def standing(label: Column) -> Column:
-        return F.struct(F.size(F.array_remove(labels, label)).alias("against"), label.alias("label"))
+        against = F.size(F.array_remove(labels, label))
+        return F.struct(against.alias("against"), label.alias("label"))
 
     return (
         found.withColumn("_labels", F.slice("neighbours.label", 1, k))

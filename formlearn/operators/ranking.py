@@ -61,7 +61,7 @@ def with_position(
     shifts = spans.select("_part", *group, shift.alias("_shift"))
     if not group:
         shifts = F.broadcast(materialize(shifts))
-    return ranged.join(shifts, ["_part", *group]).select(
+    return ranged.join(shifts, ["_part", *group], "left").select(
         *rows.columns, (F.col("_slot") + F.col("_shift")).alias(name)
     )
 

@@ -64,8 +64,8 @@ def exact_splits(
         return F.col("student_id").isNotNull() if cut is None else key < cut
 
     return [
-        F.when(before(first_val), "train").when(before(first_test), "val").when(before(None), "test")
-        for first_val, first_test in zip(cuts[::2], cuts[1::2])
+        F.when(before(val_cut), "train").when(before(test_cut), "val").when(before(None), "test")
+        for val_cut, test_cut in zip(cuts[::2], cuts[1::2])
     ]
 
 
@@ -91,14 +91,15 @@ def ordered_holdout(rows: DataFrame, order: SortKeys, train_share: float = 0.7)
     """Add `row_no` and `split`: the first rows train and the rest test, with no shuffling."""
     numbered = with_position(rows, order, "row_no")
     n_train = int(numbered.count() * train_share)
-    return numbered.withColumn("split", F.when(F.col("row_no") <= n_train, "train").otherwise("test"))
+    split = F.when(F.col("row_no") <= n_train, "train").otherwise("test")
+    return numbered.withColumn("split", split)
 
 
 def with_folds(
     rows: DataFrame, population: DataFrame, n_folds: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add `fold` to `rows` by dealing the students of `population` out in their seeded order."""
+    """Add `fold` to `rows` by dealing out the students of `population` in their seeded order."""
     keyed = students(population).withColumn("key", shuffle_key(seed))
     fold = ((F.col("place") - 1) % n_folds).cast("int")
     folds = with_position(keyed, ["key"], "place").select("student_id", fold.alias("fold"))
-    return salted_join(rows, folds, ["student_id"], spread_by="row_id")
+    return salted_join(rows, folds, ["student_id"], spread_by="row_id", how="left")

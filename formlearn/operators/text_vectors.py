@@ -26,8 +26,10 @@ def with_term_vector(
     stages = [CountVectorizerModel.from_vocabulary(list(terms), question, "_counts")]
     if idfs is not None:
         weights = Vectors.dense(idfs)
-        stages.append(ElementwiseProduct(scalingVec=weights, inputCol="_counts", outputCol="_tfidf"))
-        stages.append(Normalizer(inputCol="_tfidf", outputCol="_unit"))
+        stages += [
+            ElementwiseProduct(scalingVec=weights, inputCol="_counts", outputCol="_tfidf"),
+            Normalizer(inputCol="_tfidf", outputCol="_unit"),
+        ]
     for stage in stages:
         parsed = stage.transform(parsed)
     outputs = [stage.getOutputCol() for stage in stages]

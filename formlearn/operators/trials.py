@@ -56,7 +56,7 @@ def _scores_side_by_side(run_scores: DataFrame, splits: Sequence[str]) -> DataFr
             ]
         )
     )
-    gaps = {f"{m}_gap": comparable(F.col(f"train_{m}") - F.col(f"val_{m}")) for m in ("accuracy", "f1")}
+    gaps = {f"{m}_gap": comparable(F.expr(f"train_{m} - val_{m}")) for m in ("accuracy", "f1")}
     return wide.withColumns(gaps)
 
 
@@ -70,7 +70,8 @@ def overfit_gaps(run_scores: DataFrame) -> DataFrame:
 
 def best_trials(runs: DataFrame, run_scores: DataFrame) -> DataFrame:
     """Each search's winning trial, with the validation `score` that it won by."""
-    scored = _validated(runs, run_scores).withColumn("score", _selection_score("accuracy", "f1_score"))
+    score = _selection_score("accuracy", "f1_score")
+    scored = _validated(runs, run_scores).withColumn("score", score)
     winners = first_per_group(scored, ["search_id"], _best_first("score"))
     return winners.select("search_id", "run_id", *TRIAL_COLUMNS, "score")
 

@@ -46,7 +46,8 @@ WHERE question IN ({listed(MULTISELECTS)}) GROUP BY ALL"""
 
 MULTI_HOT = f"""{_PARSED},
 classes AS (
-    SELECT *, (row_number() OVER (PARTITION BY question ORDER BY option_text) - 1)::INT AS class_index
+    SELECT *,
+           (row_number() OVER (PARTITION BY question ORDER BY option_text) - 1)::INT AS class_index
     FROM (SELECT DISTINCT question, option_text FROM survey_options))
 SELECT row_id, question, option_text, class_index,
        coalesce(contains(answer, option_text), false)::INT AS flag

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlearn.functions.dates import utc_month
 from formlearn.functions.reshape import pick
 from formlearn.jobs import export
 from formlearn.operators import diagnostics
 from formlearn.operators.encoder import Encoder, read_state
 from formlearn.operators.features import FeatureSet, usable_responses
 from formlearn.operators.recipes import BASIC, questions_of
-from formlearn.plans.inputs import count_features, tfidf_features
+from formlearn.plans.inputs import count_features, monthly_submissions, tfidf_features
 from formlearn.runtime import materialize, scratch_path
 from formlearn.sources.tables import StoredCodebook, read_spread, read_table
 
@@ -51,7 +50,10 @@ def feature_group_subsets(
     views = [features.encoder.positions(questions_of(groups)) for groups in requests]
     subsets = F.posexplode(F.array(*[pick("features", view) for view in views]))
     return features.rows.select("row_id", subsets).selectExpr(
-        "pos + 1 AS request_no", "row_id", "size(col) AS n_features", "CAST(col AS ARRAY<INT>) AS features"
+        "pos + 1 AS request_no",
+        "row_id",
+        "size(col) AS n_features",
+        "CAST(col AS ARRAY<INT>) AS features",
     )
 
 
@@ -63,7 +65,7 @@ def encoder_state_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scoring_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The unlabelled forms under the fitted TF-IDF encoder, with gaps filled and no form dropped."""
+    """The unlabelled forms under the fitted TF-IDF encoder; gaps are filled, never dropped."""
     encoder = tfidf_features(spark, folder).encoder
     vectors = encoder.encode(read_spread(spark, folder, "submissions"), ["arrival_no"])
     entries = encoder.long_form(vectors, ["arrival_no"])
@@ -73,7 +75,5 @@ def scoring_features(spark: SparkSession, folder: str) -> DataFrame:
 def scoring_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each feature's mean in the forms being scored has moved from training, by month."""
     features = tfidf_features(spark, folder)
-    dated = read_spread(spark, folder, "submissions").dropna(subset="submitted_at")
-    monthly = dated.withColumn("month_start", utc_month("submitted_at"))
-    vectors = features.encoder.encode(monthly, ["month_start"])
+    vectors = features.encoder.encode(monthly_submissions(spark, folder), ["month_start"])
     return diagnostics.feature_drift(features, vectors, "month_start")

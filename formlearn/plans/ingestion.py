@@ -11,11 +11,19 @@ from formlearn.sources.tables import StoredCodebook, read_spread, read_table
 from formlearn.streaming.replay import deliveries
 
 
+def _export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    questions = StoredCodebook(spark, folder).questions
+    return exports.cut_into_lines(read_spread(spark, folder, "survey_files"), questions)
+
+
 def csv_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each export's absent and unknown columns and ragged records, before anything is loaded."""
-    questions = StoredCodebook(spark, folder).questions
-    lines = exports.cut_into_lines(read_spread(spark, folder, "survey_files"), questions)
-    return exports.file_report(lines)
+    return exports.file_report(_export_lines(spark, folder))
+
+
+def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The files and records that loading would reject, with reasons, for their senders to fix."""
+    return exports.quarantined(_export_lines(spark, folder))
 
 
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,8 @@ def records(required: str = "is_required") -> str:
                    AS accepted,
                coalesce(sum(n_headers) FILTER (column_name IS NULL), 0)::INT AS n_unknown_headers,
                sum(n_headers) AS header_width
-        FROM survey_files LEFT JOIN headers USING (file_id) GROUP BY file_id, file_name, exported_at),
+        FROM survey_files LEFT JOIN headers USING (file_id)
+        GROUP BY file_id, file_name, exported_at),
     widths AS (
         SELECT file_id, record_no, count(*) AS width FROM fields WHERE record_no > 0 GROUP BY ALL),
     records AS (
@@ -69,6 +70,19 @@ FROM (SELECT file_id, accepted, present, n_unknown_headers, count(width) AS n_re
              count(*) FILTER (width > header_width) AS n_long
       FROM files LEFT JOIN widths USING (file_id) GROUP BY ALL)"""
 
+CSV_QUARANTINE = f"""WITH {records()}
+SELECT file_id, file_name, 0 AS record_no,
+       'file lacks required columns: '
+           || (SELECT string_agg(column_name, ',' ORDER BY column_name) FROM questions
+               WHERE is_required AND NOT list_contains(present, column_name)) AS reason,
+       NULL AS raw
+FROM files WHERE NOT accepted
+UNION ALL
+SELECT file_id, file_name, record_no,
+       'record has ' || (width - header_width) || ' more fields than the header', line
+FROM files JOIN widths USING (file_id) JOIN lines USING (file_id, record_no)
+WHERE accepted AND width > header_width"""
+
 CSV_INGEST = f"WITH {records()} SELECT * FROM records"
 
 CSV_RELOAD_LATEST = f"""WITH {records()},

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formlearn.functions.dates import utc_month
+from formlearn.models import NodeTableModel
 from formlearn.operators.cleaning import parsed_answers
 from formlearn.operators.features import FeatureSet, build_features, holdout_features
 from formlearn.operators.recipes import COUNTS, TFIDF, Recipe
@@ -9,7 +11,7 @@ from formlearn.operators.splits import FOREST_SHARES, KNN_SHARES, Shares, split_
 from formlearn.runtime import scratch_path
 from formlearn.schema import TEXTS
 from formlearn.sources import exports
-from formlearn.sources.tables import StoredCodebook, read_spread
+from formlearn.sources.tables import StoredCodebook, read_spread, read_table
 
 
 def split_features(spark: SparkSession, folder: str, recipe: Recipe, shares: Shares) -> FeatureSet:
@@ -45,3 +47,14 @@ def landed_exports(spark: SparkSession, folder: str) -> str:
     inbox = scratch_path(spark, "exports")
     exports.land_exports(read_spread(spark, folder, "survey_files"), inbox)
     return inbox
+
+
+def monthly_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """The submissions that have a time, with the first day of its UTC month as `month_start`."""
+    dated = read_spread(spark, folder, "submissions").dropna(subset="submitted_at")
+    return dated.withColumn("month_start", utc_month("submitted_at"))
+
+
+def stored_model(spark: SparkSession, folder: str) -> NodeTableModel:
+    """The forest from an earlier survey that is kept in `forest_nodes`."""
+    return NodeTableModel(read_table(spark, folder, "forest_nodes"), StoredCodebook(spark, folder))

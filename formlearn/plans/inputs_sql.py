@@ -103,7 +103,8 @@ def weights(source: str) -> str:
     """`<source>_weights`: the count and TF-IDF weight of each vocabulary term in each answer."""
     return f"""{source}_weights AS (
         SELECT *, term_count * idf
-                  / sqrt(sum((term_count * idf) ** 2) OVER (PARTITION BY row_id, question)) AS weight
+                  / sqrt(sum((term_count * idf) ** 2) OVER (PARTITION BY row_id, question))
+                  AS weight
         FROM (SELECT row_id, question, term, term_index, idf, count(*)::INT AS term_count
               FROM {source}_terms JOIN vocabulary USING (question, term) GROUP BY ALL))"""
 
@@ -121,7 +122,8 @@ def encoder(ratings: Sequence[str], options: str, max_terms: int, fit_on: str) -
               FROM kept_ratings JOIN fitted_rows USING (row_id)
               WHERE question IN ({listed(ratings)}) GROUP BY ALL
               UNION ALL BY NAME
-              SELECT question, option_text AS item, 'option' AS feature_kind, count(*) AS n_train_rows
+              SELECT question, option_text AS item, 'option' AS feature_kind,
+                     count(*) AS n_train_rows
               FROM kept_options JOIN fitted_rows USING (row_id) WHERE {options} GROUP BY ALL
               UNION ALL BY NAME
               SELECT question, term AS item, 'term' AS feature_kind, n_rows AS n_train_rows, idf
@@ -137,13 +139,16 @@ def encoded(source: str, scale_ratings: bool, tfidf: bool) -> str:
                      {f"({filled} - 1) / 4" if scale_ratings else filled} AS feature_value
               FROM {source}_ratings JOIN encoder USING (question)
               UNION ALL SELECT row_id, question || ':' || option_text, 1 FROM {source}_options
-              UNION ALL SELECT row_id, question || ':' || term, {"weight" if tfidf else "term_count"}
+              UNION ALL
+              SELECT row_id, question || ':' || term, {"weight" if tfidf else "term_count"}
               FROM {source}_weights)
         JOIN encoder USING (feature))"""
 
 
-def count_features(split: str = "knn_split", max_terms: int = 50, tfidf: bool = False) -> str:
-    fitted = encoder(RATINGS, "true", max_terms, "split = 'train'")
+def count_features(
+    split: str = "knn_split", max_terms: int = 50, tfidf: bool = False, fitted_on: str = "train"
+) -> str:
+    fitted = encoder(RATINGS, "true", max_terms, f"split = '{fitted_on}'")
     return f"{kept(split, RATINGS)}, {fitted}, {encoded('kept', False, tfidf)}"
 
 
@@ -165,7 +170,8 @@ def vectors(features: str = "true") -> str:
         SELECT row_id, split, label,
                list(coalesce(feature_value, 0) ORDER BY feature_index) AS features
         FROM (SELECT row_id, split, label,
-                     unnest((SELECT list(feature_index) FROM encoder WHERE {features})) AS feature_index
+                     unnest((SELECT list(feature_index) FROM encoder WHERE {features}))
+                         AS feature_index
               FROM kept)
         LEFT JOIN kept_features USING (row_id, feature_index) GROUP BY ALL)"""
 

@@ -87,6 +87,12 @@ def knn_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.cross_validate(with_folds(parsed, responses, N_FOLDS), COUNTS, codebook)
 
 
+def knn_encoder_refit_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """How much accuracy is lost when each held-out split is encoded with its own vocabulary."""
+    features, codebook = count_features(spark, folder), StoredCodebook(spark, folder)
+    return tuning.compare_encoder_fits(features, codebook, N_NEIGHBOURS)
+
+
 def knn_forward_selection(spark: SparkSession, folder: str) -> DataFrame:
     """A short questionnaire: the questions worth asking, in the order in which they help."""
     return tuning.select_questions(count_features(spark, folder), knn.BASELINE_K)

@@ -18,8 +18,9 @@ def nearest(queries: str, candidates: str = "t.split = 'train'") -> str:
         SELECT row_id, split, label, generate_subscripts(found, 1)::INT AS neighbour_rank,
                unnest(found, recursive := true)
         FROM (SELECT q.row_id, q.split, q.label,
-                     min(struct_pack(squared := round(list_distance(q.features, t.features) ** 2, 9),
-                                     neighbour_id := t.row_id, neighbour_label := t.label), 15) AS found
+                     min(struct_pack(
+                         squared := round(list_distance(q.features, t.features) ** 2, 9),
+                         neighbour_id := t.row_id, neighbour_label := t.label), 15) AS found
               FROM {queries} q JOIN vectors t ON {candidates} GROUP BY ALL))"""
 
 
@@ -29,7 +30,8 @@ def votes(ks: Sequence[int]) -> str:
         SELECT k, row_id, split, label, neighbour_label AS prediction, count(*)::INT AS votes
         FROM neighbours JOIN (SELECT unnest({list(ks)}) AS k) ON neighbour_rank <= k
         GROUP BY k, row_id, split, label, prediction
-        QUALIFY row_number() OVER (PARTITION BY k, row_id, split ORDER BY votes DESC, prediction) = 1),
+        QUALIFY row_number() OVER (PARTITION BY k, row_id, split
+                                   ORDER BY votes DESC, prediction) = 1),
     accuracies AS (
         SELECT k, split, count(*) AS n_rows, count(*) FILTER (prediction = label) AS n_correct,
                n_correct / n_rows AS accuracy
@@ -83,7 +85,8 @@ _GROUPS = {
 }
 _OPTION_LISTS = {
     "all": "true",
-    "basic": "feature_kind <> 'option' OR item IN (SELECT option_text FROM task_options WHERE is_basic)",
+    "basic": """feature_kind <> 'option'
+                OR item IN (SELECT option_text FROM task_options WHERE is_basic)""",
 }
 _GROUP_TRIALS = " UNION ALL ".join(
     f"""SELECT '{"+".join(groups)}' AS feature_groups, '{name}' AS option_list, *
@@ -94,7 +97,8 @@ _GROUP_TRIALS = " UNION ALL ".join(
 )
 
 KNN_FEATURE_GROUP_SEARCH = f"""WITH {sql.count_features()}
-SELECT *, (row_number() OVER (ORDER BY n_correct DESC, feature_groups, option_list))::INT AS trial_rank
+SELECT *,
+       (row_number() OVER (ORDER BY n_correct DESC, feature_groups, option_list))::INT AS trial_rank
 FROM ({_GROUP_TRIALS})"""
 
 KNN_TEXT_SETTINGS_SEARCH = " UNION ALL ".join(
@@ -114,6 +118,23 @@ _FOLDS = " UNION ALL ".join(
 KNN_CROSS_VALIDATION = f"""
 SELECT *, avg(accuracy) OVER (PARTITION BY k) AS mean_accuracy FROM ({_FOLDS})"""
 
+_ENCODER_FITS = " UNION ALL ".join(
+    f"""(WITH asked AS MATERIALIZED (
+             WITH {sql.count_features(fitted_on=fitted_on)}, {sql.vectors()}
+             FROM vectors WHERE split = '{split}'),
+         {nearest("(FROM asked WHERE len(features) = (SELECT count(*) FROM encoder))")},
+         {votes([15])}
+         SELECT '{split}' AS split, '{fitted_on}' AS fitted_on,
+                max(len(features))::INT AS n_features, count(*) AS n_rows,
+                (SELECT n_correct FROM accuracies) AS n_correct,
+                (SELECT accuracy FROM accuracies) AS accuracy
+         FROM asked)"""
+    for split in ("val", "test")
+    for fitted_on in ("train", split)
+)
+
+KNN_ENCODER_REFIT_COST = f"{_COUNTS} SELECT * FROM ({_ENCODER_FITS})"
+
 KNN_DENSE_VECTORS = f"""
 WITH vectors AS (
     SELECT vec_id AS row_id, 'train' AS split, label, embedding::DOUBLE[] AS features

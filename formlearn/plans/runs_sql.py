@@ -13,7 +13,8 @@ graded AS (
 trials AS (
     SELECT *, if(model_kind = 'knn', accuracy, f1_score) AS score,
            (row_number() OVER (PARTITION BY search_id
-                               ORDER BY round(f1_score, 9) DESC, trial_no, run_id))::INT AS trial_rank
+                               ORDER BY round(f1_score, 9) DESC, trial_no, run_id)
+                               )::INT AS trial_rank
     FROM model_runs JOIN scores USING (run_id) WHERE split = 'val'),
 winners AS (
     SELECT * FROM trials QUALIFY row_number() OVER (
@@ -44,22 +45,26 @@ SELECT run_id, train.accuracy AS train_accuracy, val.accuracy AS val_accuracy,
        round(train.accuracy - val.accuracy, 9) AS accuracy_gap,
        train.f1_score AS train_f1, val.f1_score AS val_f1,
        round(train.f1_score - val.f1_score, 9) AS f1_gap
-FROM scores train JOIN scores val USING (run_id) WHERE train.split = 'train' AND val.split = 'val'"""
+FROM scores train JOIN scores val USING (run_id)
+WHERE train.split = 'train' AND val.split = 'val'"""
 
 BEST_TRIAL = f"{_SCORED} SELECT search_id, run_id, {_TRIAL}, score FROM winners"
 
 TOP_TRIALS = f"""{_SCORED}
 SELECT search_id, trial_rank, run_id, trial_no, f1_score,
-       round(arg_min(f1_score, trial_rank) OVER (PARTITION BY search_id) - f1_score, 9) AS behind_best
+       round(arg_min(f1_score, trial_rank) OVER (PARTITION BY search_id) - f1_score, 9)
+           AS behind_best
 FROM trials WHERE trial_rank <= 10"""
 
 LEADERBOARD_EXPORT = f"""{_SCORED}
-SELECT run_id, search_id, trial_rank, {_TRIAL}, accuracy, weighted_precision, weighted_recall, f1_score
+SELECT run_id, search_id, trial_rank, {_TRIAL},
+       accuracy, weighted_precision, weighted_recall, f1_score
 FROM trials"""
 
 SEARCH_SUMMARY = f"""{_SCORED}
 SELECT search_id, n_runs, n_trials, coalesce(n_scored, 0) AS n_scored, val.run_id AS best_run_id,
-       train.accuracy AS train_accuracy, val.accuracy AS val_accuracy, test.accuracy AS test_accuracy,
+       train.accuracy AS train_accuracy, val.accuracy AS val_accuracy,
+       test.accuracy AS test_accuracy,
        train.f1_score AS train_f1, val.f1_score AS val_f1, test.f1_score AS test_f1,
        round(train.accuracy - val.accuracy, 9) AS accuracy_gap,
        round(train.f1_score - val.f1_score, 9) AS f1_gap

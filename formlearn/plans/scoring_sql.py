@@ -10,7 +10,9 @@ from formlearn.schema import MULTISELECTS, RATINGS, TEXTS
 _NO_LIMIT = [2**31 - 1]
 
 
-def _walked(source: str, n_trees: Sequence[int] = _NO_LIMIT, depths: Sequence[int] = _NO_LIMIT) -> str:
+def _walked(
+    source: str, n_trees: Sequence[int] = _NO_LIMIT, depths: Sequence[int] = _NO_LIMIT
+) -> str:
     """`winners`: the stored forest's prediction for each row of `source`, tree count and depth."""
     return f"""{sql.parsed(source)},
     nodes AS (
@@ -25,7 +27,8 @@ def _walked(source: str, n_trees: Sequence[int] = _NO_LIMIT, depths: Sequence[in
                     WHEN question IN ({sql.listed(MULTISELECTS)}) THEN contains(answer, item)::INT
                     WHEN question IN ({sql.listed(TEXTS)}) AND item IS NOT NULL THEN coalesce(n, 0)
                END AS given_value
-        FROM {source}_answers JOIN (SELECT DISTINCT feature, question, item FROM nodes) USING (question)
+        FROM {source}_answers
+        JOIN (SELECT DISTINCT feature, question, item FROM nodes) USING (question)
         LEFT JOIN (SELECT row_id, question, term AS item, count(*) AS n FROM {source}_terms
                    GROUP BY ALL) USING (row_id, question, item)
         WHERE answer IS NOT NULL),
@@ -40,7 +43,8 @@ def _walked(source: str, n_trees: Sequence[int] = _NO_LIMIT, depths: Sequence[in
              2 * here.node_no + (coalesce(given_value, here.fill_value) > here.threshold)::INT
         WHERE here.feature IS NOT NULL),
     shares AS (
-        SELECT tree_no, node_no, label, weight / sum(weight) OVER (PARTITION BY tree_no, node_no) AS share
+        SELECT tree_no, node_no, label,
+               weight / sum(weight) OVER (PARTITION BY tree_no, node_no) AS share
         FROM (SELECT tree_no, node_no, unnest(class_weights, recursive := true) FROM nodes)
         WHERE label IS NOT NULL AND weight IS NOT NULL),
     ends AS (
@@ -68,6 +72,20 @@ WITH RECURSIVE {sql.SURVEY}, complete AS (FROM survey WHERE {sql.is_usable()}),
 {sql.scores("winners JOIN complete USING (row_id)", "n_trees, max_depth")}
 SELECT * FROM scores"""
 
+STORED_FOREST_CALIBRATION = f"""
+WITH RECURSIVE {sql.SURVEY}, complete AS (FROM survey WHERE {sql.is_usable()}),
+{_walked("complete")}
+SELECT least(floor(round(probability * 10, 9)), 9)::INT AS band_no, count(*) AS n_rows,
+       avg(probability) AS mean_probability, avg((prediction = label)::INT) AS accuracy
+FROM winners JOIN complete USING (row_id) GROUP BY ALL"""
+
+PREDICTED_MIX_BY_MONTH = f"""
+SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY month_start) AS share
+FROM (SELECT date_trunc('month', make_timestamp(epoch_us(submitted_at)))::DATE AS month_start,
+             prediction, count(*) AS n_rows, avg(probability) AS mean_probability
+      FROM ({STORED_FOREST_SCORING}) JOIN submissions USING (arrival_no)
+      WHERE submitted_at IS NOT NULL GROUP BY ALL)"""
+
 FILE_SCORING_JOB = f"""
 WITH RECURSIVE {records("is_required AND column_name NOT IN ('student_id', 'label')")},
 numbered AS (SELECT *, row_number() OVER (ORDER BY file_id, record_no) AS row_id FROM records),
@@ -80,7 +98,8 @@ asked AS (
     SELECT * FROM vectors WHERE split = 'val'
     UNION ALL
     SELECT row_id, 'form', NULL, list(coalesce(feature_value, 0) ORDER BY feature_index)
-    FROM (SELECT row_id, unnest((SELECT list(feature_index) FROM encoder)) AS feature_index FROM forms)
+    FROM (SELECT row_id, unnest((SELECT list(feature_index) FROM encoder)) AS feature_index
+          FROM forms)
     LEFT JOIN forms_features USING (row_id, feature_index) GROUP BY row_id),
 {nearest("asked")}, {TUNED}
 SELECT row_id AS arrival_no, prediction, votes FROM predictions

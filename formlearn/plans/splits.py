@@ -19,7 +19,8 @@ def respondent_split(spark: SparkSession, folder: str) -> DataFrame:
     responses = read_table(spark, folder, "responses").dropna(subset="student_id")
     knn, forest = splits.exact_splits(responses, [KNN_SHARES, FOREST_SHARES])
     sizes = responses.groupBy("student_id").agg(F.count("*").alias("n_rows"))
-    return sizes.select("student_id", knn.alias("knn_split"), forest.alias("forest_split"), "n_rows")
+    named = knn.alias("knn_split"), forest.alias("forest_split")
+    return sizes.select("student_id", *named, "n_rows")
 
 
 def approx_respondent_split(spark: SparkSession, folder: str) -> DataFrame:

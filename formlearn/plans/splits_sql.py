@@ -4,7 +4,8 @@ from formlearn.plans.inputs_sql import STUDENTS, SURVEY, TFIDF_FEATURES, count_f
 
 _HOLDOUT = f"WITH {SURVEY}, {holdout('survey', 'row_id')}"
 
-RESPONDENT_SPLIT = f"WITH {STUDENTS} SELECT student_id, knn_split, forest_split, n_rows FROM students"
+RESPONDENT_SPLIT = f"""WITH {STUDENTS}
+SELECT student_id, knn_split, forest_split, n_rows FROM students"""
 
 ORDERED_HOLDOUT = f"{_HOLDOUT} SELECT row_id, row_no, split FROM kept"
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlearn.models import NodeTableModel
 from formlearn.operators.vocabulary import MAX_TERMS, commonest_terms
+from formlearn.plans.inputs import stored_model
 from formlearn.plans.text import text_vocabulary
 from formlearn.runtime import scratch_path
 from formlearn.sources.tables import StoredCodebook, read_spread, read_table
@@ -27,7 +27,7 @@ def stream_response_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """One prediction by the stored forest per submission, made as the forms arrive."""
-    model = NodeTableModel(read_table(spark, folder, "forest_nodes"), StoredCodebook(spark, folder))
+    model = stored_model(spark, folder)
     job = forms.SubmissionScoring(spark, scratch_path(spark, "scoring"), model)
     return replay_table(job, read_table(spark, folder, "submissions"), "arrival_no")
 

@@ -19,9 +19,11 @@ SELECT row_id, question, coalesce(list(term ORDER BY place) FILTER (term IS NOT
 FROM survey_answers LEFT JOIN survey_terms USING (row_id, question)
 WHERE question IN ({listed(TEXTS)}) GROUP BY ALL"""
 
-TEXT_VOCABULARY = f"{_FITTED} SELECT question, term, term_index, total_count, n_rows FROM vocabulary"
+TEXT_VOCABULARY = f"""{_FITTED}
+SELECT question, term, term_index, total_count, n_rows FROM vocabulary"""
 
-COUNT_VECTORS = f"{_FITTED} SELECT row_id, question, term, term_index, term_count FROM survey_weights"
+COUNT_VECTORS = f"""{_FITTED}
+SELECT row_id, question, term, term_index, term_count FROM survey_weights"""
 
 TFIDF_VECTORS = f"{_FITTED} SELECT row_id, question, term, term_index, weight FROM survey_weights"
 
@@ -42,7 +44,8 @@ means AS (
     WINDOW other_labels AS (PARTITION BY question, term
         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))
 SELECT label, question,
-       (row_number() OVER (PARTITION BY label, question ORDER BY lift DESC, term))::INT AS term_rank,
+       (row_number() OVER (PARTITION BY label, question ORDER BY lift DESC, term))::INT
+           AS term_rank,
        term, mean_weight, lift
 FROM (SELECT *, round(mean_weight - others_mean, 9) AS lift FROM means) QUALIFY term_rank <= 10"""
 
@@ -65,7 +68,8 @@ LEFT JOIN train same_term ON (same_term.question, same_term.term) = (own.questio
 VOCABULARY_COVERAGE = f"""WITH {count_features()}
 SELECT split, question, count(DISTINCT row_id) AS n_rows, count(term) AS n_terms,
        count(term_index) AS n_known, n_known / nullif(n_terms, 0) AS coverage,
-       count(DISTINCT row_id) - count(DISTINCT row_id) FILTER (term_index IS NOT NULL) AS n_zero_rows,
+       count(DISTINCT row_id) - count(DISTINCT row_id) FILTER (term_index IS NOT NULL)
+           AS n_zero_rows,
        count(DISTINCT term) FILTER (term_index IS NULL) AS n_unknown_terms
 FROM kept JOIN kept_answers USING (row_id)
 LEFT JOIN kept_terms USING (row_id, question) LEFT JOIN vocabulary USING (question, term)

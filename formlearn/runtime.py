@@ -55,9 +55,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a small scan among all cores before costly per-row work; a large one is left alone."""
+    """Share a scan of a few small files among all cores. Any larger scan is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() <= cores else rows
+    is_narrow = rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores
+    return rows.repartition(cores, key) if is_narrow else rows
 
 
 @contextmanager

@@ -35,7 +35,7 @@ class KeyedTable:
         self._snapshots = CommitFolder(spark, f"{path}/snapshots")
 
     def create(self, rows: DataFrame) -> None:
-        """Store the initial rows, whose keys must be distinct, unless the table has them already."""
+        """Store the initial rows, whose keys must be distinct, unless that was done before."""
         if not self._snapshots.finished():
             with self._snapshots.commit(0) as path:
                 rows.write.parquet(path)

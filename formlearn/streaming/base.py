@@ -53,7 +53,8 @@ class LatestValues:
     """A stored table for a streaming aggregate: each key keeps its row from the newest batch."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        self._table = KeyedTable(spark, path, f"{schema}, batch_no bigint", key, [F.desc("batch_no")])
+        newest_first = [F.desc("batch_no")]
+        self._table = KeyedTable(spark, path, f"{schema}, batch_no bigint", key, newest_first)
 
     def update(self, rows: DataFrame, batch_no: int) -> None:
         self._table.merge(rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")), batch_no)

@@ -102,7 +102,8 @@ class DailyCompleteness(StreamJob):
     def __init__(self, spark: SparkSession, path: str, codebook: Codebook):
         super().__init__(spark, path)
         self._codebook = codebook
-        schema = "submitted_on date, n_rows bigint, n_complete bigint, n_empty bigint, n_imputed bigint"
+        counts = "n_rows bigint, n_complete bigint, n_empty bigint, n_imputed bigint"
+        schema = f"submitted_on date, {counts}"
         self._days = LatestValues(spark, f"{path}/days", schema, ["submitted_on"])
 
     def transform(self, stream: DataFrame) -> DataFrame:

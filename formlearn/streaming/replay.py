@@ -28,10 +28,10 @@ def deliveries(archive: DataFrame, arrival: str, n: int = N_DELIVERIES) -> Itera
 def replay_table(job: StreamJob, archive: DataFrame, arrival: str) -> DataFrame:
     """Stream the rows of `archive` through `job`, and return its result."""
     inbox = f"{job.path}/inbox"
-    reader = job.spark.readStream.schema(archive.schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    reader = job.spark.readStream.schema(archive.schema)
     for part in deliveries(archive, arrival):
         part.write.mode("append").parquet(inbox)
-        job.catch_up(reader.parquet(inbox))
+        job.catch_up(reader.option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(inbox))
     return job.read()
 
 

@@ -29,7 +29,8 @@ class RunMetrics(StreamJob):
     def __init__(self, spark: SparkSession, path: str, responses: DataFrame, codebook: Codebook):
         super().__init__(spark, path)
         self._responses, self._codebook = responses, codebook
-        self._counts = LatestValues(spark, f"{path}/counts", _CLASS_COUNT_SCHEMA, [*_RUN_SPLIT, "label"])
+        class_key = [*_RUN_SPLIT, "label"]
+        self._counts = LatestValues(spark, f"{path}/counts", _CLASS_COUNT_SCHEMA, class_key)
         self._scores = LatestValues(spark, f"{path}/metrics", _SCORE_SCHEMA, _RUN_SPLIT)
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -54,7 +54,9 @@ def _forms(tables: dict, chance: random.Random) -> None:
     responses += [
         {**responses[0], "row_id": -place, "student_id": -(place % 40)} for place in range(1, 200)
     ]
-    responses += [{**form, "row_id": 2**62 + form["row_id"], "student_id": 5} for form in responses[:200]]
+    responses += [
+        {**form, "row_id": 2**62 + form["row_id"], "student_id": 5} for form in responses[:200]
+    ]
     submissions[0].update(dict.fromkeys(ANSWERS), student_id=5)
     submissions[1].update(dict.fromkeys(ANSWERS, "N/A"), submitted_at=None)
     submissions += [
@@ -98,7 +100,8 @@ def _exports(tables: dict, chance: random.Random) -> None:
     ]
     for place, csv_text in enumerate(texts):
         name = chance.choice(["a b/ü.csv", "A B/ü.csv", f"{place}.csv", files[0]["file_name"]])
-        files.append({**chance.choice(files), "file_id": -place, "file_name": name, "csv_text": csv_text})
+        export = {"file_id": -place, "file_name": name, "csv_text": csv_text}
+        files.append({**chance.choice(files), **export})
 
 
 def _runs(tables: dict, chance: random.Random) -> None:

@@ -63,7 +63,7 @@ CODEBOOK = Codebook(
     options=("Sums", "Notes (e.g. letters, cafés)", "Code"),
     basic_options=("Sums", "Code"),
     questions=[
-        Question(name, name if name not in ANSWERS else f'On "{name}", i.e. what?', name not in TEXTS)
+        Question(name, f'On "{name}", i.e. what?' if name in ANSWERS else name, name not in TEXTS)
         for name in SURVEY_COLUMNS
     ],
 )

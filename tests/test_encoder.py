@@ -25,7 +25,8 @@ def _fit(spark, recipe: Recipe, *held_out: dict):
 
 
 def test_tfidf_of_a_worked_example(spark):
-    vectors, encoder = text_features(make_responses(spark, *FORMS), CODEBOOK, ["row_id"], tfidf=True)
+    responses = make_responses(spark, *FORMS)
+    vectors, encoder = text_features(responses, CODEBOOK, ["row_id"], tfidf=True)
     assert encoder.items("use_text") == ["code", "essay", "math"]
     idfs = [feature.idf for feature in encoder.features_of("use_text")]
     assert idfs == pytest.approx([1.405465, 1.693147, 1.693147], abs=1e-6)
@@ -41,7 +42,8 @@ def test_held_out_answers_never_change_the_encoder(spark):
 
 def test_only_options_seen_in_training_get_a_flag(spark):
     encoder = _fit(spark, COUNTS).encoder
-    assert (encoder.items("best_tasks"), encoder.items("subopt_tasks")) == (["Code", "Sums"], ["Sums"])
+    assert encoder.items("best_tasks") == ["Code", "Sums"]
+    assert encoder.items("subopt_tasks") == ["Sums"]
 
 
 def test_unparsable_ratings_are_dropped_imputed_or_refused(spark):

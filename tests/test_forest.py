@@ -24,7 +24,8 @@ def _noisy_table(n: int = 2000):
     vectors[:, 8] = 4
     vectors[::3] = vectors[0]
     signal = vectors[:, 0] + 2 * vectors[:, 5] + chance.normal(size=n)
-    return chance.permutation(n) * 3 - 500, np.array(list("abc"))[np.digitize(signal, [0, 2])], vectors
+    labels = np.array(list("abc"))[np.digitize(signal, [0, 2])]
+    return chance.permutation(n) * 3 - 500, labels, vectors
 
 
 IDS, LABELS, VECTORS = _noisy_table()
@@ -72,7 +73,8 @@ def test_every_node_holds_the_best_split_of_its_bootstrap_rows(data):
         assert node.n_rows == np.count_nonzero(weights)
         costs = {}
         if node.depth < 7 and node.n_rows >= 12 and _impurity(weights) > 0:
-            for feature in candidate_features(42, np.array([tree_id]), np.array([node_no]), WIDTH)[0]:
+            (drawn,) = candidate_features(42, np.array([tree_id]), np.array([node_no]), WIDTH)
+            for feature in drawn:
                 for threshold in np.unique(data.thresholds[feature]):
                     left = weights * (VECTORS[:, feature] <= threshold)
                     if min(np.count_nonzero(left), np.count_nonzero(weights - left)) >= 4:
@@ -92,7 +94,8 @@ def test_every_node_holds_the_best_split_of_its_bootstrap_rows(data):
 
 def test_draws_are_poisson_and_independent_between_trees():
     weights = bootstrap_weights(42, np.arange(1, 5), np.arange(100_000))
-    assert np.bincount(weights.ravel())[:3] / weights.size == pytest.approx([0.368, 0.368, 0.184], abs=0.005)
+    frequencies = np.bincount(weights.ravel()) / weights.size
+    assert frequencies[:3] == pytest.approx([0.368, 0.368, 0.184], abs=0.005)
     assert np.abs(np.corrcoef(weights) - np.eye(4)).max() < 0.02
 
 
@@ -102,11 +105,13 @@ def test_candidate_features_are_distinct_and_uniform():
     assert np.bincount(drawn.ravel()) / 20_000 == pytest.approx([4 / 24] * 24, abs=0.015)
 
 
-@pytest.mark.parametrize("settings", [SETTINGS, replace(SETTINGS, max_depth=2)], ids=["deep", "shallow"])
-def test_growing_across_tasks_gives_the_same_trees(rows, data, settings):
-    spread_out = bin_rows(rows.repartition(5), WIDTH, task_rows=500 if settings == SETTINGS else 2)
+@pytest.mark.parametrize("max_depth, task_rows", [(None, 500), (2, 2)], ids=["deep", "shallow"])
+def test_growing_across_tasks_gives_the_same_trees(rows, data, max_depth, task_rows):
+    settings = replace(SETTINGS, max_depth=max_depth)
+    spread_out = bin_rows(rows.repartition(5), WIDTH, task_rows)
     assert spread_out.shared is None
-    assert rows_of(fit_forest(spread_out, settings).nodes) == rows_of(fit_forest(data, settings).nodes)
+    expected = rows_of(fit_forest(data, settings).nodes)
+    assert rows_of(fit_forest(spread_out, settings).nodes) == expected
 
 
 def test_a_cut_equals_a_separate_fit(data, forest):

@@ -76,7 +76,8 @@ def test_the_leaderboard_is_written_in_rank_order(spark, tmp_path):
 
 
 def test_the_baseline_reports_skipped_files(spark, tmp_path, caplog):
-    (tmp_path / "good.csv").write_text(csv_of([HEADERS, *[[*RECORD[:9], "fine", "a"]] * 10, RECORD]))
+    complete = [*RECORD[:9], "fine", "a"]
+    (tmp_path / "good.csv").write_text(csv_of([HEADERS, *[complete] * 10, RECORD]))
     (tmp_path / "bad.csv").write_text(csv_of([HEADERS[:-1]]))
     result = knn.run_baseline(spark, str(tmp_path), CODEBOOK)
     assert rows_of(result.accuracies) == [("test", 3, 3, 1.0), ("train", 7, 7, 1.0)]
@@ -107,7 +108,8 @@ def test_the_newest_accepted_export_wins_across_stopped_loads(spark, tmp_path):
 
 
 def test_a_stopped_merge_leaves_the_table_readable_and_can_be_repeated(spark, awkward, tmp_path):
-    responses, edits = (read_table(spark, awkward, name) for name in ("responses", "response_edits"))
+    responses = read_table(spark, awkward, "responses")
+    edits = read_table(spark, awkward, "response_edits")
     table = ResponseTable(spark, str(tmp_path))
     table.create(responses)
     with stopped_before_commit():
@@ -122,7 +124,8 @@ def test_a_stopped_merge_leaves_the_table_readable_and_can_be_repeated(spark, aw
 
 
 def test_refreshing_reopened_count_vectors_again_changes_nothing(spark, awkward, tmp_path):
-    responses, edits = (read_table(spark, awkward, name) for name in ("responses", "response_edits"))
+    responses = read_table(spark, awkward, "responses")
+    edits = read_table(spark, awkward, "response_edits")
     CountVectorTable.build(responses, StoredCodebook(spark, awkward), str(tmp_path)).apply(edits)
     reopened = CountVectorTable(spark, str(tmp_path))
     reopened.apply(edits)
@@ -157,24 +160,31 @@ def test_random_scoring_is_uniform_complete_and_in_input_order(spark, sample):
     assert sum(drawn) == len(rows) and all(abs(n - fair) <= 5 * fair**0.5 for n in drawn)
 
 
-def test_a_stopped_search_resumes_and_saves_a_winner_that_reproduces(spark, awkward, tmp_path, monkeypatch):
+def test_a_stopped_search_resumes_and_saves_its_winner(spark, awkward, tmp_path, monkeypatch):
     codebook, output = StoredCodebook(spark, awkward), str(tmp_path / "search")
     paths = export.export_splits(read_table(spark, awkward, "responses"), codebook, str(tmp_path))
 
     def search(val: str = "val") -> forest_search.SearchResult:
-        return forest_search.search_forests(spark, paths["train"], paths[val], codebook, output, SMALL_GRID)
+        inputs = paths["train"], paths[val]
+        return forest_search.search_forests(spark, *inputs, codebook, output, SMALL_GRID)
 
     with stopped_before_commit(after=1):
         search()
     scored, score_cuts = [], forest_search.score_cuts
-    monkeypatch.setattr(forest_search, "score_cuts", lambda *a: scored.extend(a[2]) or score_cuts(*a))
+
+    def recording(forest, rows, cuts):
+        scored.extend(cuts)
+        return score_cuts(forest, rows, cuts)
+
+    monkeypatch.setattr(forest_search, "score_cuts", recording)
     result = search()
     assert len(scored) == 8
 
     assert [int(row["trial_rank"]) for row in _csv_rows(f"{result.path}/trials")] == [*range(1, 17)]
     best = result.trials.where("trial_rank = 1").first()
     report = Path(result.path, "report.md").read_text()
-    assert all(part in report for part in ("16 trials", f"{best.f1_score:.6f}", f"{best.f1_gap:.6f}"))
+    for part in ("16 trials", f"{best.f1_score:.6f}", f"{best.f1_gap:.6f}"):
+        assert part in report
 
     usable = drop_incomplete(export.read_splits(spark, paths, codebook), codebook.missing_tokens)
     predictions = load_model(spark, f"{result.path}/model").predict(usable, ["split", "label"])

@@ -14,7 +14,8 @@ def test_scores_of_a_worked_example(spark):
 
 def test_scores_agree_with_mllib(spark):
     pairs = spark.range(500).selectExpr(
-        "double(id % 7 % 4) AS label", "double(if(id % 3 = 0, pmod(hash(id), 5), id % 7 % 3)) AS prediction"
+        "double(id % 7 % 4) AS label",
+        "double(if(id % 3 = 0, pmod(hash(id), 5), id % 7 % 3)) AS prediction",
     )
     scores = metrics.scores(pairs, []).first()
     names = ("accuracy", "weightedPrecision", "weightedRecall", "f1")

@@ -7,14 +7,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from formlearn.operators.features import FeatureSet
 from formlearn.operators.neighbours.block import Block
 from formlearn.operators.neighbours.index import NeighbourIndex
 from formlearn.operators.neighbours.tuning import search_k
 from formlearn.operators.neighbours.voting import vote_for_each_k
-from formlearn.operators.features import FeatureSet
 from formlearn.plans import neighbours
 from formlearn.plans.inputs import count_features, tfidf_features
 from formlearn.schema import ANSWERS
+from formlearn.sources.tables import StoredCodebook
 from tests.support import column, physical_plan, rows_of, vector_rows
 
 PARTITIONED = {"max_broadcast_bytes": 0, "block_rows": 64}
@@ -41,7 +42,7 @@ def _cloud(kind: str, chance: np.random.Generator, n: int) -> np.ndarray:
 
 
 def _found(result) -> list[list[tuple[float, int]]]:
-    return [[(n.squared_distance, n.row_id) for n in found] for found in column(result, "neighbours")]
+    return [[entry[:2] for entry in found] for found in column(result, "neighbours")]
 
 
 @settings(max_examples=150, deadline=None, database=None)
@@ -65,11 +66,22 @@ def test_screening_never_loses_a_neighbour(points, k):
     assert list(zip(hits.squared_distance, ids[hits.row])) == expected
 
 
+@pytest.mark.parametrize("kind", ["clusters", "ties", "copies", "outliers"])
+def test_a_block_of_several_slabs_is_exact(kind):
+    chance = np.random.default_rng(2)
+    train = np.hstack([_cloud(kind, chance, 60_000), chance.integers(0, 3, (60_000, 4))])
+    ids, queries = chance.permutation(len(train)), train[:12] + chance.integers(0, 2, (12, 10))
+    hits = Block(ids, train, 15).nearest(queries)
+    expected = [pair for query in queries for pair in brute_force(ids, train, query, 15)]
+    assert list(zip(hits.squared_distance, ids[hits.row])) == expected
+
+
 @pytest.mark.parametrize("limits", [{}, PARTITIONED], ids=["broadcast", "partitioned"])
 @pytest.mark.parametrize("kind", ["clusters", "ties", "copies", "outliers"])
 def test_search_is_exact(spark, kind, limits):
     chance = np.random.default_rng(3)
-    ids, train, queries = chance.permutation(900) - 400, _cloud(kind, chance, 900), _cloud(kind, chance, 300)
+    ids = chance.permutation(900) - 400
+    train, queries = _cloud(kind, chance, 900), _cloud(kind, chance, 300)
     index = NeighbourIndex(vector_rows(spark, ids, ids % 3, train), 7, 6, **limits)
     result = index.search(vector_rows(spark, range(300), "x" * 300, queries))
     assert _found(result) == [brute_force(ids, train, query, 7) for query in queries]
@@ -150,7 +162,8 @@ def test_approximate_neighbours_are_real_and_mostly_the_nearest(spark, request,
     assert len({(id, other) for id, _, other, _ in pairs}) == len(pairs)
     for id, _, other, distance in pairs:
         assert data.rows[other].split == "train"
-        assert distance == pytest.approx(math.dist(data.rows[id].features, data.rows[other].features))
+        true_distance = math.dist(data.rows[id].features, data.rows[other].features)
+        assert distance == pytest.approx(true_distance)
     assert np.mean([distance <= math.sqrt(reach[id]) for id, _, _, distance in pairs]) >= 0.9
 
 
@@ -189,11 +202,13 @@ def test_model_comparison_equals_brute_force(spark, sample):
     features = count_features(spark, sample)
     data = Collected(features)
     test = [row for row in data.rows.values() if row.split == "test"]
-    short_list = column(spark.read.parquet(f"{sample}/task_options.parquet").where("is_basic"), "option_text", "option_id")
+    short_list = StoredCodebook(spark, sample).basic_options
     basic = [0, 1] + [i for i, f in enumerate(features.encoder.features) if f.item in short_list]
-    commonest, best_k = majority(data.rows[id].label for id in data.train_ids), search_k(features).best_k
+    commonest = majority(data.rows[id].label for id in data.train_ids)
+    best_k = search_k(features).best_k
 
-    correct = dict(rows_of(neighbours.model_comparison(spark, sample).select("model_name", "n_correct")))
+    compared = neighbours.model_comparison(spark, sample)
+    correct = dict(rows_of(compared.select("model_name", "n_correct")))
     assert correct.pop("forest") >= correct["majority"] + 0.25 * len(test)
     assert correct == {
         "majority": sum(row.label == commonest for row in test),

@@ -44,7 +44,8 @@ def test_order_statistics_of_keys_with_long_common_prefixes(spark):
 
 
 def test_medians_are_exact(spark):
-    groups = [[1, 2, 3, 5], [7], [2, 2, 2, 9], [1, 1, 4, 4, None], [2**31 - 1, 2**31 - 2], [0, 5, 6]]
+    largest = [2**31 - 1, 2**31 - 2]
+    groups = [[1, 2, 3, 5], [7], [2, 2, 2, 9], [1, 1, 4, 4, None], largest, [0, 5, 6]]
     rows = [(no, value) for no, values in enumerate([*groups, [None]]) for value in values]
     medians = exact_medians(small_table(spark, rows, "no int, value int"), ["no"], "value")
     expected = [statistics.median(v for v in values if v is not None) for values in groups]

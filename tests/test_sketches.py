@@ -48,4 +48,5 @@ def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
     once = rows_of(sketches.distinct_counts(forms, ["silent"]).drop("n_rows"))
     twice = sketches.distinct_counts(forms.union(forms).repartition(5), ["silent"])
     assert rows_of(twice.drop("n_rows")) == once
-    assert [row[-1] for row in once] == pytest.approx([0, 300_000, 0, 150_000, 0, 150_000], rel=0.02)
+    exact = [0, 300_000, 0, 150_000, 0, 150_000]
+    assert [row[-1] for row in once] == pytest.approx(exact, rel=0.02)

@@ -31,7 +31,8 @@ def test_students_are_cut_exactly_along_the_seeded_order(spark, n, shares):
 
 
 def test_assigning_splits_shuffles_nothing(spark):
-    assert "Exchange" not in physical_plan(splits.split_by_student(_students(spark, 50), KNN_SHARES))
+    assigned = splits.split_by_student(_students(spark, 50), KNN_SHARES)
+    assert "Exchange" not in physical_plan(assigned)
 
 
 def test_impossible_shares_are_refused():

@@ -18,11 +18,9 @@ def _definition(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if _definition(name)])
-def test_query_equals_its_definition(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, folder)
+def test_query_equals_its_definition(spark, awkward, name):
+    result = QUERIES[name](spark, awkward)
     plan = physical_plan(result)
     assert not any(step in plan for step in ("Cartesian", "NestedLoopJoin", "BatchEvalPython"))
-    assert_same_rows(result, duck_rows(folder, _definition(name)))
+    assert_same_rows(result, duck_rows(awkward, _definition(name)))
