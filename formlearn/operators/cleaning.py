@@ -13,7 +13,7 @@ from formlearn.functions.answers import (
     selected_options,
     terms,
 )
-from formlearn.schema import MULTISELECTS, RATINGS, SURVEY_COLUMNS
+from formlearn.schema import SURVEY_COLUMNS
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
@@ -52,14 +52,16 @@ def labelled(forms: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:
     return forms.where(~is_missing("label", missing_tokens))
 
 
-def parsed_answers(questions: Iterable[str], codebook: Codebook) -> dict[str, Column]:
-    """Each question's parsed answer: an int, a list of options or a list of terms."""
-
-    def parse(question: str) -> Column:
-        if question in RATINGS:
-            return rating(question, codebook.missing_tokens)
-        if question in MULTISELECTS:
-            return selected_options(question, codebook.missing_tokens, codebook.options)
-        return terms(question, codebook.missing_tokens, codebook.stop_words)
-
-    return {question: parse(question) for question in questions}
+def parsed_answers(
+    codebook: Codebook,
+    ratings: Iterable[str] = (),
+    multiselects: Iterable[str] = (),
+    texts: Iterable[str] = (),
+) -> dict[str, Column]:
+    """Each given question's parsed answer: an int, a list of options or a list of terms."""
+    tokens = codebook.missing_tokens
+    return {
+        **{name: rating(name, tokens) for name in ratings},
+        **{name: selected_options(name, tokens, codebook.options) for name in multiselects},
+        **{name: terms(name, tokens, codebook.stop_words) for name in texts},
+    }

@@ -13,7 +13,7 @@ from formlearn.codebook import Codebook
 from formlearn.functions.answers import scaled_rating
 from formlearn.functions.literals import int_array, string_array
 from formlearn.functions.reshape import by_question
-from formlearn.operators.cleaning import parsed_answers, require_columns
+from formlearn.operators.cleaning import require_columns
 from formlearn.operators.ranking import exact_medians
 from formlearn.operators.recipes import Recipe
 from formlearn.operators.text_vectors import with_term_vector
@@ -53,7 +53,7 @@ class Encoder:
 
     @classmethod
     def fit(cls, parsed: DataFrame, recipe: Recipe, codebook: Codebook) -> "Encoder":
-        """Learn medians, options seen, vocabularies and IDF from `parsed_answers`, in one job."""
+        """Learn medians, options seen, vocabularies and IDF from parsed answers, in one action."""
         options = codebook.basic_options if recipe.basic_options_only else None
         learned = [Feature(**row.asDict()) for row in _learn(parsed, recipe, options)]
         unseen = set(recipe.ratings) - {feature.question for feature in learned}
@@ -101,7 +101,7 @@ class Encoder:
         require_columns(forms, [*recipe.ratings, *recipe.multiselects])
         absent = {name: F.lit("") for name in recipe.texts if name not in forms.columns}
         options = sorted({item for name in recipe.multiselects for item in self.items(name)})
-        answers = parsed_answers(recipe.questions, Codebook(self.missing_tokens, options=options))
+        answers = recipe.parse(Codebook(self.missing_tokens, options=options))
         return self.vectorize(forms.withColumns(absent).withColumns(answers), keep)
 
     def vectorize(self, parsed: DataFrame, keep: Sequence[str]) -> DataFrame:

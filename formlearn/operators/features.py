@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlearn.codebook import Codebook
-from formlearn.operators.cleaning import drop_incomplete, parsed_answers, require_columns
+from formlearn.operators.cleaning import drop_incomplete, require_columns
 from formlearn.operators.encoder import Encoder
 from formlearn.operators.ranking import SortKeys
 from formlearn.operators.recipes import BASIC, Recipe
@@ -41,7 +41,7 @@ def usable_responses(
 ) -> DataFrame:
     """The columns `keep` and the parsed answers of the responses that a recipe trains on."""
     require_columns(responses, [*keep, *recipe.questions])
-    answers = parsed_answers(recipe.questions, codebook)
+    answers = recipe.parse(codebook)
     complete = drop_incomplete(responses, codebook.missing_tokens)
     parsed = complete.withColumns(answers).select(*keep, *answers)
     if recipe.on_unparsable == "error":
@@ -83,6 +83,6 @@ def text_features(
 ) -> tuple[DataFrame, Encoder]:
     """Vectors of the free texts alone and their encoder, fitted on all forms, complete or not."""
     recipe = Recipe(tfidf=tfidf).only(TEXTS)
-    parsed = forms.withColumns(parsed_answers(TEXTS, codebook))
+    parsed = forms.withColumns(recipe.parse(codebook))
     encoder = Encoder.fit(parsed, recipe, codebook)
     return encoder.vectorize(parsed, keep), encoder

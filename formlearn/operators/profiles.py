@@ -46,7 +46,7 @@ def ratings_by_label(responses: DataFrame, codebook: Codebook) -> DataFrame:
     """Per label and rating question: counts, mean and exact median of the parsed answers."""
     group = ["label", "question"]
     ratings = labelled(responses, codebook.missing_tokens).select(
-        "label", by_question(parsed_answers(RATINGS, codebook), "rating")
+        "label", by_question(parsed_answers(codebook, ratings=RATINGS), "rating")
     )
     moments = ratings.groupBy(*group).agg(
         F.count_if(~F.col("rating").between(1, 5)).alias("n_out_of_range"),
@@ -65,7 +65,7 @@ def ratings_by_label(responses: DataFrame, codebook: Codebook) -> DataFrame:
 def tasks_by_label(responses: DataFrame, codebook: Codebook) -> DataFrame:
     """Per label and option: how often it is ticked as a strength, a weakness or both."""
     ticked = labelled(responses, codebook.missing_tokens).withColumns(
-        parsed_answers(MULTISELECTS, codebook)
+        parsed_answers(codebook, multiselects=MULTISELECTS)
     )
     option = F.explode(string_array(sorted(set(codebook.options))))
     best, subopt = (F.array_contains(name, F.col("option_text")) for name in MULTISELECTS)

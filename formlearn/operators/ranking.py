@@ -45,7 +45,8 @@ def with_position(
     """Number all rows from 1 by `order`, afresh in each group; group keys must not be null.
 
     This is `row_number` without its single task per group: rows are sorted across range
-    partitions, and each partition adds the number of rows that lie before it.
+    partitions, and each partition adds the number of rows that lie before it. Without `group`,
+    the result is also left in that order.
     """
     ranged = materialize(
         rows.repartitionByRange(*group, *order)
@@ -69,7 +70,7 @@ def with_position(
 def keys_at_ranks(
     keys: DataFrame, choose_ranks: Callable[[int], Sequence[int]]
 ) -> list[str | None]:
-    """Exact order statistics of distinct, equally long hex strings in the column `key`.
+    """Exact order statistics of the distinct strings in `key`, which begin with hex hashes.
 
     `choose_ranks` maps the number of keys to the zero-based ranks wanted; a rank past the end
     gives None. Nothing is sorted: keys are counted by prefix, and the prefix that holds a rank

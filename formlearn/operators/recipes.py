@@ -4,6 +4,10 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 from typing import Literal
 
+from pyspark.sql import Column
+
+from formlearn.codebook import Codebook
+from formlearn.operators.cleaning import parsed_answers
 from formlearn.operators.vocabulary import MAX_TERMS
 from formlearn.schema import MULTISELECTS, RATINGS, TEXTS
 
@@ -26,7 +30,7 @@ def questions_of(groups: Collection[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class Recipe:
-    """Features come in the order ratings, option flags, terms.
+    """Features come in the order ratings, option flags, terms. Columns may have any names.
 
     `on_unparsable` says what training does with a rating that is given but isn't a number: drop
     the form, fill in the median, or fail. Scoring always fills in the median.
@@ -51,6 +55,10 @@ class Recipe:
     def questions(self) -> tuple[str, ...]:
         return (*self.ratings, *self.multiselects, *self.texts)
 
+    def parse(self, codebook: Codebook) -> dict[str, Column]:
+        """The parsed answer of each of the recipe's questions."""
+        return parsed_answers(codebook, self.ratings, self.multiselects, self.texts)
+
     def only(self, questions: Collection[str]) -> "Recipe":
         """The same recipe without any question that isn't listed."""
         return replace(

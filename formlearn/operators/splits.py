@@ -34,11 +34,11 @@ FOREST_SHARES = Shares(0.8, 0.1)
 
 
 def shuffle_key(seed: int) -> Column:
-    """A hex string that puts students in a seeded order: MD5 of `seed:id`, then the id."""
-    student = F.col("student_id")
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), student.cast("string")))
-    unsigned = student.cast("bigint").bitwiseXOR(F.lit(-(2**63)))
-    return F.concat(digest, F.lpad(F.hex(unsigned), 16, "0"))
+    """A string that puts students in a seeded order: MD5 of `seed:id`, then the id itself."""
+    student = F.col("student_id").cast("string")
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), student))
+    unsigned = student.try_cast("bigint").bitwiseXOR(F.lit(-(2**63)))
+    return F.concat(digest, F.coalesce(F.lpad(F.hex(unsigned), 16, "0"), student))
 
 
 def students(responses: DataFrame) -> DataFrame:

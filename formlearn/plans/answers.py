@@ -22,7 +22,7 @@ def missing_answer_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Every rating answer as a number, or null where it has none."""
-    ratings = cleaning.parsed_answers(RATINGS, StoredCodebook(spark, folder))
+    ratings = cleaning.parsed_answers(StoredCodebook(spark, folder), ratings=RATINGS)
     return read_table(spark, folder, "responses").select("row_id", by_question(ratings, "rating"))
 
 
@@ -39,7 +39,7 @@ def rating_profile_by_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def multiselect_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every multi-select answer as the list of known options that it mentions."""
-    options = cleaning.parsed_answers(MULTISELECTS, StoredCodebook(spark, folder))
+    options = cleaning.parsed_answers(StoredCodebook(spark, folder), multiselects=MULTISELECTS)
     return read_table(spark, folder, "responses").select("row_id", by_question(options, "selected"))
 
 

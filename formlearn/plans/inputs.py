@@ -38,7 +38,7 @@ def baseline_features(spark: SparkSession, folder: str) -> FeatureSet:
 
 def tokenized_responses(spark: SparkSession, folder: str) -> DataFrame:
     """All responses, with each free text replaced by its list of terms."""
-    terms = parsed_answers(TEXTS, StoredCodebook(spark, folder))
+    terms = parsed_answers(StoredCodebook(spark, folder), texts=TEXTS)
     return read_spread(spark, folder, "responses").withColumns(terms)
 
 

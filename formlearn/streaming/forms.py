@@ -85,7 +85,7 @@ class TermCounts(StreamJob):
         self._counts = LatestValues(spark, f"{path}/counts", schema, ["question", "term"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return term_counts(stream.withColumns(parsed_answers(TEXTS, self._codebook)), TEXTS)
+        return term_counts(stream.withColumns(parsed_answers(self._codebook, texts=TEXTS)), TEXTS)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self._counts.update(batch, batch_no)

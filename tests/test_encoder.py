@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from formlearn.operators.encoder import Encoder
 from formlearn.operators.features import build_features, text_features
 from formlearn.operators.recipes import COUNTS, TFIDF, Recipe, questions_of
+from formlearn.operators.splits import Shares, split_by_student
+from formlearn.runtime import small_table
 from formlearn.schema import ANSWERS
 from tests.support import CODEBOOK, column, make_responses, physical_plan
 
@@ -71,6 +73,18 @@ def test_absent_texts_are_skipped_but_ratings_are_required(spark):
         build_features(assigned.drop("verify_rating"), COUNTS, CODEBOOK)
 
 
+def test_another_questionnaire_with_names_for_ids(spark):
+    rows = [(n, f"guest {n // 2}", "a", "4 stars", "Code", "tasty soup") for n in range(20)]
+    answers = "stars string, `ate at` string, why string"
+    schema = f"row_id int, student_id string, label string, {answers}"
+    assigned = split_by_student(small_table(spark, rows, schema), Shares(0.5, 0.2))
+    recipe = Recipe(ratings=("stars",), multiselects=("ate at",), texts=("why",))
+    features = build_features(assigned, recipe, CODEBOOK)
+    names = [feature.name for feature in features.encoder.features]
+    assert names == ["stars", "ate at:Code", "why:soup", "why:tasty"]
+    assert column(features.part("val"), "features") == [[4, 1, 1, 1]] * 4
+
+
 def test_cutting_the_vocabulary_equals_refitting(spark):
     refitted = _fit(spark, replace(COUNTS, max_terms=2, tfidf=True)).encoder
     assert _fit(spark, COUNTS).encoder.with_text_settings(2, tfidf=True) == refitted

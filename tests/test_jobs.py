@@ -4,6 +4,7 @@ import csv
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from formlearn.plans.inputs import tfidf_features
 from formlearn.plans.scoring import random_scoring_job
 from formlearn.runtime import small_table
 from formlearn.schema import TABLE_SCHEMAS
+from formlearn.sources import exports
 from formlearn.sources.commits import CommitFolder
 from formlearn.sources.tables import StoredCodebook, read_table
 from tests.support import (
@@ -31,6 +33,7 @@ from tests.support import (
     duck_rows,
     make_responses,
     rows_of,
+    spark_setting,
     stopped_before_commit,
 )
 from tests.test_csv import HEADERS, RECORD, csv_of
@@ -150,6 +153,23 @@ def test_folder_scoring_resumes_with_the_unfinished_files(spark, tmp_path):
     assert job().quarantine().count() == 1
 
 
+def test_a_lot_opens_only_its_own_files(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text(name)
+    listed = exports.read_exports(spark, str(tmp_path))
+    (tmp_path / "a.csv").unlink()
+    assert rows_of(listed.where("file_name LIKE '%b.csv'").select("csv_text")) == [("b.csv",)]
+
+
+def test_predictions_are_written_in_input_order(spark, tmp_path):
+    forms = spark.range(500).selectExpr("pmod(id * 77, 500) AS arrival_no")
+    with spark_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        scoring.score_forms(RandomGuess(("a", "b")), forms, "arrival_no", str(tmp_path))
+    parts = sorted(Path(CommitFolder(spark, str(tmp_path)).latest()).glob("*.parquet"))
+    written = [row["arrival_no"] for part in parts for row in pq.read_table(part).to_pylist()]
+    assert len(parts) > 1 and written == list(range(500))
+
+
 def test_random_scoring_is_uniform_complete_and_in_input_order(spark, sample):
     rows = rows_of(random_scoring_job(spark, sample))
     arrivals = rows_of(read_table(spark, sample, "submissions").select("arrival_no"))
