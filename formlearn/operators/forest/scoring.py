@@ -61,18 +61,21 @@ class Scorer:
     ):
         self._forest = forest.cut(covering(cuts))
         self._ballot = Ballot(cuts, forest.labels, out_of_bag)
-        self._max_nodes = max_broadcast_bytes // (_BYTES_PER_NODE + 8 * len(forest.labels))
+        nodes, context = self._forest.nodes, forest.nodes.sparkSession.sparkContext
+        n_nodes = nodes.count()
+        max_nodes = max_broadcast_bytes // (_BYTES_PER_NODE + 8 * len(forest.labels))
+        per_core = n_nodes // context.defaultParallelism
+        self._block_nodes = 1 + min(max(per_core, max_nodes // 8), max_nodes // 2)
         self._shared = None
-        nodes = self._forest.nodes
-        if nodes.count() <= self._max_nodes:
+        if n_nodes <= max_nodes:
             linked = self._ballot.link(nodes.select(*WALKED_COLUMNS).toArrow())
-            self._shared = nodes.sparkSession.sparkContext.broadcast(tuple(linked))
+            self._shared = context.broadcast(tuple(linked))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Like the function `predict`, with one row per cut, told apart by `cut_no`."""
         if self._shared is not None:
             return _predict_in_place(self._shared, rows, self._ballot, self._forest.width)
-        return _predict_by_tier(self._forest, rows, self._ballot, max(1, self._max_nodes // 2))
+        return _predict_by_tier(self._forest, rows, self._ballot, self._block_nodes)
 
 
 def _predict_in_place(shared: Broadcast, rows: DataFrame, ballot: Ballot, width: int) -> DataFrame:

@@ -1,10 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +13,9 @@ from formlearn.runtime import materialize
 _MAX_SALTS = 1024
 _MAX_BROADCAST_BLOCKS = 1_000_000
 _MAX_TILE_TASKS = 200_000
+# Tiles are dealt to tasks in turn, which is more even than hashing. With this prime stride, the
+# lanes of one block never pile up on a few tasks.
+_LANE_STRIDE = 1_000_003
 
 
 def salted_join(
@@ -49,18 +51,19 @@ def visit_blocks(
     dealt by `visitor` into lanes of about `lane_rows`, each with its own copy of the block.
     Blocks that nobody visits aren't shuffled.
     """
-    n_lanes = F.ceil(F.count("*") / lane_rows).cast("int")
-    load = materialize(visits.groupBy("block").agg(n_lanes.alias("n_lanes")))
-    n_blocks, n_tiles = load.agg(F.count("*"), F.sum("n_lanes")).first()
+    counts = materialize(visits.groupBy("block").count())
+    n_blocks, n_visits = counts.agg(F.count("*"), F.sum("count")).first()
+    load = counts.selectExpr("block", f"int(ceil(count / {lane_rows})) AS n_lanes")
     if n_blocks <= _MAX_BROADCAST_BLOCKS:
         load = F.broadcast(load)
     cores = visits.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(max(cores, math.ceil((n_tiles or 0) / 2)), _MAX_TILE_TASKS)
+    n_tasks = min(max(cores, (n_visits or 0) // lane_rows, n_blocks // 8), _MAX_TILE_TASKS)
 
-    def tiled(side: DataFrame, lane):
+    def tiled(side: DataFrame, lane: Column) -> GroupedData:
         placed = side.join(load, "block").withColumn("lane", lane).drop("n_lanes")
-        renamed = placed.toDF(*placed.columns)
-        return renamed.repartition(n_tasks, "block", "lane").groupBy("block", "lane")
+        task = F.expr(f"int(pmod(block + lane * {_LANE_STRIDE}L, {n_tasks}))")
+        dealt = placed.withColumn("task", task).repartitionById(n_tasks, "task")
+        return dealt.groupBy("task", "block", "lane")
 
     result_schema = to_arrow_schema(StructType.fromDDL(schema))
 
