@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from formlearn.codebook import Codebook
 from formlearn.functions.answers import answer, is_missing, rating, terms
 from formlearn.functions.literals import string_array
-from formlearn.operators.cleaning import labelled
+from formlearn.operators.cleaning import labelled, require_columns, with_optional_columns
 from formlearn.operators.encoder import Encoder
 from formlearn.operators.forest.binning import MAX_LABELS
 from formlearn.operators.forest.model import Forest
@@ -116,7 +116,8 @@ class NodeTableModel:
 
     def encode(self, forms: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns `keep` and the `features` of `forest`, null where there is no answer."""
-        tokens = self._codebook.missing_tokens
+        require_columns(forms, [*RATINGS, *MULTISELECTS])
+        forms, tokens = with_optional_columns(forms, TEXTS), self._codebook.missing_tokens
         blocks = [F.array(*[rating(name, tokens) for name in RATINGS]).cast("array<double>")]
         for question in MULTISELECTS:
             options = string_array(self._items[question])

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from formlearn.codebook import Codebook
 from formlearn.functions.answers import (
@@ -23,6 +24,12 @@ def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
         raise ValueError(f"The input lacks required columns: {', '.join(absent)}.")
 
 
+def with_optional_columns(forms: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Add those of `columns` that are absent, as missing answers."""
+    absent = [name for name in columns if name not in forms.columns]
+    return forms.withColumns({name: F.lit(None).cast("string") for name in absent})
+
+
 def typed_survey_columns(present: Collection[str], missing_tokens: Sequence[str]) -> list[Column]:
     """The survey columns among `present`, converted from CSV strings to their types."""
     typed = {name: answer(name, missing_tokens) for name in SURVEY_COLUMNS if name in present}

@@ -6,14 +6,14 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from formlearn.codebook import Codebook
 from formlearn.functions.answers import scaled_rating
 from formlearn.functions.literals import int_array, string_array
 from formlearn.functions.reshape import by_question
-from formlearn.operators.cleaning import require_columns
+from formlearn.operators.cleaning import require_columns, with_optional_columns
 from formlearn.operators.ranking import exact_medians
 from formlearn.operators.recipes import Recipe
 from formlearn.operators.text_vectors import with_term_vector
@@ -99,10 +99,9 @@ class Encoder:
         """The columns `keep` and `features` for every raw form. Gaps are filled, never dropped."""
         recipe = self.recipe
         require_columns(forms, [*recipe.ratings, *recipe.multiselects])
-        absent = {name: F.lit("") for name in recipe.texts if name not in forms.columns}
         options = sorted({item for name in recipe.multiselects for item in self.items(name)})
         answers = recipe.parse(Codebook(self.missing_tokens, options=options))
-        return self.vectorize(forms.withColumns(absent).withColumns(answers), keep)
+        return self.vectorize(with_optional_columns(forms, recipe.texts).withColumns(answers), keep)
 
     def vectorize(self, parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Like `encode`, for forms whose answers are parsed already."""
@@ -180,7 +179,7 @@ def read_state(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_STATE_SCHEMA).parquet(f"{path}/state")
 
 
-def _learn(parsed: DataFrame, recipe: Recipe, options: Sequence[str] | None) -> list:
+def _learn(parsed: DataFrame, recipe: Recipe, options: Sequence[str] | None) -> list[Row]:
     """One row per feature, whose columns are fields of `Feature`."""
     holders = F.col("n_rows").alias("n_train_rows")
     item = F.col("term").alias("item")

@@ -46,14 +46,11 @@ class Forest:
         """The forest with fewer trees, less depth or a larger minimum split size."""
         if not self.settings.covers(settings):
             raise ValueError(f"{settings} can't be cut from a forest with {self.settings}.")
+        depth, fewest = settings.depth_limit, settings.min_samples_split
         kept = self.nodes.where(
-            (F.col("tree_id") <= settings.n_estimators)
-            & (F.col("depth") <= settings.depth_limit)
-            & (F.col("parent_rows") >= settings.min_samples_split)
-        )
-        still_splits = (F.col("depth") < settings.depth_limit) & (
-            F.col("n_rows") >= settings.min_samples_split
+            f"tree_id <= {settings.n_estimators} AND depth <= {depth} AND parent_rows >= {fewest}"
         )
+        still_splits = F.expr(f"depth < {depth} AND n_rows >= {fewest}")
         split = {name: F.when(still_splits, F.col(name)) for name in _SPLIT_COLUMNS}
         return replace(self, nodes=kept.withColumns(split), settings=settings)
 

@@ -34,50 +34,45 @@ def accuracy(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def class_counts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and label: `support`, `n_predicted` and `n_correct`. Also works on a stream."""
-    sides = F.posexplode(F.array("label", "prediction")).alias("side", "class")
-    is_truth = F.col("side") == 0
+    sides = predictions.selectExpr(
+        *by,
+        "label <=> prediction AS is_correct",
+        "stack(2, true, label, false, prediction) AS (is_truth, label)",
+    )
     return (
-        predictions.select(*by, _is_correct().alias("is_correct"), sides)
-        .where(F.col("class").isNotNull())
-        .groupBy(*by, F.col("class").alias("label"))
+        sides.where("label IS NOT NULL")
+        .groupBy(*by, "label")
         .agg(
-            F.count_if(is_truth).alias("support"),
-            F.count_if(~is_truth).alias("n_predicted"),
-            F.count_if(is_truth & F.col("is_correct")).alias("n_correct"),
+            F.expr("count_if(is_truth) AS support"),
+            F.expr("count_if(NOT is_truth) AS n_predicted"),
+            F.expr("count_if(is_truth AND is_correct) AS n_correct"),
         )
     )
 
 
 def class_scores(counts: DataFrame) -> DataFrame:
     """Add precision, recall and F1 to `class_counts`, keeping only labels that truly occur."""
-    support, predicted, correct = F.col("support"), F.col("n_predicted"), F.col("n_correct")
-    return counts.where(support > 0).withColumns(
-        {
-            "class_precision": correct / F.greatest(predicted, F.lit(1)),
-            "class_recall": correct / support,
-            "class_f1": 2 * correct / (support + predicted),
-        }
+    return counts.where("support > 0").selectExpr(
+        "*",
+        "n_correct / greatest(n_predicted, 1) AS class_precision",
+        "n_correct / support AS class_recall",
+        "2 * n_correct / (support + n_predicted) AS class_f1",
     )
 
 
 def scores_from_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Like `scores`, from the result of `class_counts`."""
-
-    def weighted(score: str) -> Column:
-        return F.sum(F.col(score) * F.col("support")) / F.sum("support")
-
-    share_correct = F.sum("n_correct") / F.sum("support")
     return (
         class_scores(counts)
         .groupBy(*by)
         .agg(
-            F.sum("support").alias("n_rows"),
-            F.sum("n_correct").alias("n_correct"),
-            share_correct.alias("accuracy"),
-            weighted("class_precision").alias("weighted_precision"),
+            F.expr("sum(support) AS n_rows"),
+            F.expr("sum(n_correct) AS n_correct"),
+            F.expr("sum(n_correct) / sum(support) AS accuracy"),
+            F.expr("sum(class_precision * support) / sum(support) AS weighted_precision"),
             # Weighting each label's recall by its support gives the accuracy.
-            share_correct.alias("weighted_recall"),
-            weighted("class_f1").alias("f1_score"),
+            F.expr("sum(n_correct) / sum(support) AS weighted_recall"),
+            F.expr("sum(class_f1 * support) / sum(support) AS f1_score"),
         )
     )
 

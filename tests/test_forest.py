@@ -4,11 +4,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from formlearn.operators.forest import scoring, training
 from formlearn.operators.forest.binning import bin_rows
 from formlearn.operators.forest.hashing import bootstrap_weights, candidate_features, child_numbers
 from formlearn.operators.forest.scoring import Scorer, predict
 from formlearn.operators.forest.settings import ForestGrid, ForestSettings
 from formlearn.operators.forest.training import fit_forest
+from formlearn.plans.inputs import stored_model
+from formlearn.sources.tables import read_table
 from tests.support import assert_same_rows, physical_plan, rows_of, vector_rows
 
 WIDTH = 9
@@ -114,6 +117,15 @@ def test_growing_across_tasks_gives_the_same_trees(rows, data, max_depth, task_r
     assert rows_of(fit_forest(spread_out, settings).nodes) == expected
 
 
+def test_small_waves_and_flushed_histograms_give_the_same_trees(rows, data, monkeypatch):
+    settings = replace(SETTINGS, n_estimators=3, max_depth=2)
+    expected = rows_of(fit_forest(data, settings).nodes)
+    limits = {"_MAX_LEVEL_NODES": 8, "_DRAWS_PER_STEP": 20, "_HISTOGRAM_ROWS_PER_TASK": 50}
+    for name, limit in limits.items():
+        monkeypatch.setattr(training, name, limit)
+    assert rows_of(fit_forest(bin_rows(rows, WIDTH, task_rows=400), settings).nodes) == expected
+
+
 def test_a_cut_equals_a_separate_fit(data, forest):
     smaller = replace(SETTINGS, n_estimators=4, max_depth=6, min_samples_split=20)
     assert rows_of(forest.cut(smaller).nodes) == rows_of(fit_forest(data, smaller).nodes)
@@ -150,13 +162,23 @@ def test_one_walk_scores_every_cut(rows, forest):
 
 
 @pytest.mark.parametrize("out_of_bag", [False, True])
-def test_a_forest_too_large_to_broadcast_predicts_the_same(rows, forest, out_of_bag):
+def test_a_forest_too_large_to_broadcast_predicts_the_same(rows, forest, monkeypatch, out_of_bag):
+    monkeypatch.setattr(scoring, "_WALKS_PER_STEP", 1000)
+    monkeypatch.setattr(scoring, "_LANE_BYTES", 200_000)
     assert forest.nodes.where("depth > 16").count() > 0
     cuts = ForestGrid((2, 6), (5, 17, None), (3, 10), (1,)).points()
     partitioned = Scorer(forest, cuts, out_of_bag, max_broadcast_bytes=40_000).predict(rows)
     assert rows_of(partitioned) == rows_of(Scorer(forest, cuts, out_of_bag).predict(rows))
 
 
+def test_a_stored_forest_with_gaps_predicts_the_same_from_blocks_of_trees(spark, awkward):
+    model = stored_model(spark, awkward)
+    rows = model.encode(read_table(spark, awkward, "submissions").drop("use_text"), ["arrival_no"])
+    in_blocks = Scorer(model.forest, [model.forest.settings], max_broadcast_bytes=400_000)
+    assert "Exchange" in physical_plan(partitioned := in_blocks.predict(rows).drop("cut_no"))
+    assert rows_of(partitioned) == rows_of(predict(model.forest, rows))
+
+
 def test_depth_is_not_limited_by_the_node_numbers(spark):
     vectors = np.eye(400)
     labels = ["ab"[place % 2] for place in range(400)]
