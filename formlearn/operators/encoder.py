@@ -6,19 +6,18 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlearn.codebook import Codebook
 from formlearn.functions.answers import scaled_rating
-from formlearn.functions.literals import int_array, string_array
-from formlearn.functions.reshape import by_question
+from formlearn.functions.literals import int_array, sql_in, string_array
 from formlearn.operators.cleaning import require_columns, with_optional_columns
-from formlearn.operators.ranking import exact_medians
+from formlearn.operators.ranking import medians_of_counts
 from formlearn.operators.recipes import Recipe
 from formlearn.operators.text_vectors import with_term_vector
-from formlearn.operators.vocabulary import commonest_terms, idf, term_counts
-from formlearn.runtime import small_table
+from formlearn.operators.vocabulary import MIN_ROWS, commonest_terms, idf, term_counts
+from formlearn.runtime import materialize, small_table
 from formlearn.sources import files
 
 _STATE_SCHEMA = (
@@ -26,6 +25,9 @@ _STATE_SCHEMA = (
     "n_train_rows bigint, term_rank int, median_rating double, idf double"
 )
 
+# A question that every form answers alike, so that a tally also counts the forms.
+_EVERY_FORM = "_every_form"
+
 
 class Feature(NamedTuple):
     """One position of the vector: a rating, or an option or term (`item`) of a question."""
@@ -53,9 +55,14 @@ class Encoder:
 
     @classmethod
     def fit(cls, parsed: DataFrame, recipe: Recipe, codebook: Codebook) -> "Encoder":
-        """Learn medians, options seen, vocabularies and IDF from parsed answers, in one action."""
+        """Learn medians, options seen, vocabularies and IDF in one scan of parsed answers."""
+        return cls.from_tally(tally(parsed, recipe), recipe, codebook)
+
+    @classmethod
+    def from_tally(cls, counts: DataFrame, recipe: Recipe, codebook: Codebook) -> "Encoder":
+        """Like `fit`, from the `tally` of the training forms."""
         options = codebook.basic_options if recipe.basic_options_only else None
-        learned = [Feature(**row.asDict()) for row in _learn(parsed, recipe, options)]
+        learned = [Feature(**row.asDict()) for row in _learn(counts, recipe, options).collect()]
         unseen = set(recipe.ratings) - {feature.question for feature in learned}
         learned += [Feature(question, None, "rating") for question in unseen]
         learned.sort(key=lambda feature: (recipe.questions.index(feature.question), feature.item))
@@ -179,28 +186,37 @@ def read_state(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_STATE_SCHEMA).parquet(f"{path}/state")
 
 
-def _learn(parsed: DataFrame, recipe: Recipe, options: Sequence[str] | None) -> list[Row]:
+def tally(parsed: DataFrame, recipe: Recipe, by: Sequence[str] = ()) -> DataFrame:
+    """All that fitting needs to know: `term_counts` with ratings and options counted like terms.
+
+    Tallies of different forms can be added up, so overlapping training sets share one scan.
+    """
+    as_terms = {name: F.array(F.col(name).cast("string")) for name in recipe.ratings}
+    listed = parsed.withColumns({**as_terms, _EVERY_FORM: string_array([""])})
+    return term_counts(listed, [*recipe.questions, _EVERY_FORM], by)
+
+
+def _learn(counts: DataFrame, recipe: Recipe, options: Sequence[str] | None) -> DataFrame:
     """One row per feature, whose columns are fields of `Feature`."""
-    holders = F.col("n_rows").alias("n_train_rows")
-    item = F.col("term").alias("item")
-    parts = {}
-    if recipe.ratings:
-        values = parsed.select(by_question({name: F.col(name) for name in recipe.ratings}, "value"))
-        parts["rating"] = exact_medians(values, ["question"], "value").selectExpr(
-            "question",
-            "string(NULL) AS item",
-            "n_values AS n_train_rows",
-            "median AS median_rating",
-        )
-    if recipe.multiselects:
-        seen = term_counts(parsed, recipe.multiselects).select("question", item, holders)
-        parts["option"] = seen if options is None else seen.where(F.col("item").isin(*options))
-    if recipe.texts:
-        n_answers = parsed.select(F.count("*")).scalar()
-        parts["term"] = commonest_terms(term_counts(parsed, recipe.texts), recipe.max_terms).select(
-            "question", item, holders, "term_rank", idf(n_answers, F.col("n_rows")).alias("idf")
-        )
-    if not parts:
-        return []
-    tagged = [part.withColumn("feature_kind", F.lit(kind)) for kind, part in parts.items()]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).collect()
+    too_rare = f"n_rows < {MIN_ROWS} AND {sql_in('question', recipe.texts)}"
+    relevant = materialize(counts.where(f"NOT ({too_rare})"))
+
+    def of(questions: Sequence[str]) -> DataFrame:
+        return relevant.where(sql_in("question", questions))
+
+    ratings = medians_of_counts(of(recipe.ratings), ["question"], "term").selectExpr(
+        "question",
+        "'rating' AS feature_kind",
+        "n_values AS n_train_rows",
+        "median AS median_rating",
+    )
+    items = ["question", "term AS item", "n_rows AS n_train_rows"]
+    ticked = of(recipe.multiselects).where("true" if options is None else sql_in("term", options))
+    flags = ticked.selectExpr(*items, "'option' AS feature_kind")
+    n_forms = of([_EVERY_FORM]).select("n_rows").scalar()
+    terms = (
+        commonest_terms(of(recipe.texts), recipe.max_terms)
+        .withColumn("idf", idf(n_forms, F.col("n_rows")))
+        .selectExpr(*items, "'term' AS feature_kind", "term_rank", "idf")
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [ratings, flags, terms])

@@ -52,17 +52,15 @@ def usable_responses(
     return parsed
 
 
-def fit_on_train(parsed: DataFrame, recipe: Recipe, codebook: Codebook) -> FeatureSet:
-    """Fit on the train split alone, so that a column means the same in every split."""
-    return FeatureSet(parsed, Encoder.fit(parsed.where("split = 'train'"), recipe, codebook))
-
-
 def build_features(assigned: DataFrame, recipe: Recipe, codebook: Codebook) -> FeatureSet:
-    """From raw responses that have a `split` to their features. Absent texts are skipped."""
+    """From raw responses that have a `split` to their features. Absent texts are skipped.
+
+    The encoder is fitted on train alone, so that a column means the same in every split.
+    """
     require_columns(assigned, [*recipe.ratings, *recipe.multiselects])
     recipe = recipe.only(assigned.columns)
     parsed = materialize(usable_responses(assigned, recipe, codebook, ROW_COLUMNS))
-    return fit_on_train(parsed, recipe, codebook)
+    return FeatureSet(parsed, Encoder.fit(parsed.where("split = 'train'"), recipe, codebook))
 
 
 def holdout_features(

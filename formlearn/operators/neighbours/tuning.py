@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from formlearn.codebook import Codebook
 from formlearn.functions.literals import int_array
 from formlearn.operators import metrics
-from formlearn.operators.encoder import Encoder
-from formlearn.operators.features import FeatureSet, fit_on_train
+from formlearn.operators.encoder import Encoder, tally
+from formlearn.operators.features import FeatureSet
 from formlearn.operators.neighbours.index import NeighbourIndex
 from formlearn.operators.neighbours.voting import vote, vote_for_each_k
 from formlearn.operators.ranking import first_per_group
@@ -117,13 +117,17 @@ def cross_validate(
 ) -> DataFrame:
     """The accuracy of each `k` on each `fold`, with encoders fitted on the other folds alone."""
     parsed = materialize(parsed)
-    folds = [row.fold for row in parsed.select("fold").distinct().collect()]
+    tallies = materialize(tally(parsed, recipe, by=["fold"]))
+    folds = [row.fold for row in tallies.select("fold").distinct().collect()]
     if not folds:
         raise ValueError("Cross-validation needs usable responses.")
 
     def neighbours(fold: int) -> DataFrame:
+        others = tallies.where(F.col("fold") != fold).groupBy("question", "term")
+        added = others.agg(*[F.sum(name).alias(name) for name in ("total_count", "n_rows")])
+        encoder = Encoder.from_tally(added, recipe, codebook)
         split = F.when(F.col("fold") == fold, "val").otherwise("train")
-        features = fit_on_train(parsed.withColumn("split", split), recipe, codebook)
+        features = FeatureSet(parsed.withColumn("split", split), encoder)
         found = train_index(features, max(ks)).search(features.part("val"))
         return materialize(found.withColumn("fold", F.lit(fold)))
 

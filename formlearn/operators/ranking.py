@@ -114,16 +114,21 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     An even number of values gives the mean of the middle pair. Equal values are counted before
     the shuffle, so a group is only as large as its number of distinct values.
     """
-    counts = rows.groupBy(*group, F.col(value).cast("double").alias("value")).count()
-    n_values, same_group = "sum(if(value IS NULL, 0, count))", f"PARTITION BY {', '.join(group)}"
-    running = counts.selectExpr(
+    counts = rows.groupBy(*group, value).agg(F.count("*").alias("n_rows"))
+    return medians_of_counts(counts, group, value)
+
+
+def medians_of_counts(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Like `exact_medians`, from each group's distinct values and their `n_rows`."""
+    n_values, same_group = "sum(if(value IS NULL, 0, n_rows))", f"PARTITION BY {', '.join(group)}"
+    running = counts.withColumn("value", F.col(value).cast("double")).selectExpr(
         "*",
         f"{n_values} OVER ({same_group} ORDER BY value) AS through",
         f"{n_values} OVER ({same_group}) AS n",
     )
     lower, upper = (f"min(value) FILTER (WHERE 2 * through {test} n)" for test in (">=", ">"))
     return running.groupBy(*group).agg(
-        F.expr("sum(count) AS n_rows"),
+        F.expr("sum(n_rows) AS n_rows"),
         F.expr("max(n) AS n_values"),
         F.expr(f"({lower} + {upper}) / 2 AS median"),
     )

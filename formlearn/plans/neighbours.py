@@ -20,7 +20,7 @@ from formlearn.plans.inputs import (
     split_features,
     tfidf_features,
 )
-from formlearn.sources.tables import StoredCodebook, read_spread
+from formlearn.sources.tables import StoredCodebook, read_as_stored, read_spread
 
 N_NEIGHBOURS = 15
 TARGET_RECALL = 0.96
@@ -119,7 +119,7 @@ def baseline_knn_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def tuned_knn_job(spark: SparkSession, folder: str) -> DataFrame:
     """From the survey to the accuracy, on all three splits, of the best `k`."""
-    responses = read_spread(spark, folder, "responses")
+    responses = read_as_stored(spark, folder, "responses")
     return knn.tune_knn(responses, StoredCodebook(spark, folder)).accuracies()
 
 

@@ -20,7 +20,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # The paths cross from the JVM as one string, since a long-lived stream has many markers.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listed = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
+    return sorted(path.rpartition("/")[2] for path in listed)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

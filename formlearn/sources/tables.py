@@ -22,6 +22,12 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(table, table.columns[0])
 
 
+def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like `read_spread`, but a column that the files lack is absent instead of null."""
+    table = spark.read.parquet(f"{folder}/{name}.parquet")
+    return spread(table, table.columns[0])
+
+
 class StoredCodebook(Codebook):
     """The codebook kept in a folder's lookup tables. Each table is read when first needed."""
 

@@ -1,6 +1,7 @@
 """Whole jobs: what they write, and what happens when they are stopped or run again."""
 
 import csv
+import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from formlearn.operators.leakage import LeakError
 from formlearn.plans.forests import forest_search_job
 from formlearn.plans.ingestion_sql import COUNT_VECTORS_REFRESH, RESPONSE_UPSERT
 from formlearn.plans.inputs import tfidf_features
+from formlearn.plans.neighbours import tuned_knn_job
 from formlearn.plans.scoring import random_scoring_job
 from formlearn.runtime import small_table
 from formlearn.schema import TABLE_SCHEMAS
@@ -67,9 +69,14 @@ def test_a_leaky_split_fails_before_anything_is_written(spark, tmp_path, monkeyp
     assert not list(tmp_path.iterdir())
 
 
-def test_tuning_names_an_absent_column(spark):
+def test_tuning_skips_an_absent_text_but_names_any_other_absent_column(spark, awkward, tmp_path):
+    shutil.copytree(awkward, tmp_path, dirs_exist_ok=True)
+    responses = pq.read_table(tmp_path / "responses.parquet")
+    pq.write_table(responses.drop_columns("use_text"), tmp_path / "responses.parquet")
+    assert 100 < tuned_knn_job(spark, str(tmp_path)).first().n_features <= 120
+    pq.write_table(responses.drop_columns("best_tasks"), tmp_path / "responses.parquet")
     with pytest.raises(ValueError, match="best_tasks"):
-        knn.tune_knn(make_responses(spark, {}).drop("best_tasks"), CODEBOOK)
+        tuned_knn_job(spark, str(tmp_path))
 
 
 def test_the_leaderboard_is_written_in_rank_order(spark, tmp_path):
