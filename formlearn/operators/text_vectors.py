@@ -41,10 +41,7 @@ def unlimited_tfidf(parsed: DataFrame, questions: Sequence[str]) -> DataFrame:
 
     This vocabulary grows with the survey, so it stays a table and is joined, not broadcast.
     """
-    occurrences = term_lists(parsed, questions, ["row_id"]).select(
-        "row_id", "question", F.explode("terms").alias("term")
-    )
-    per_answer = materialize(occurrences.groupBy("row_id", "question", "term").count())
+    per_answer = materialize(_counts_per_answer(term_lists(parsed, questions, ["row_id"])))
     holders = per_answer.groupBy("question", "term").agg(F.count("*").alias("n_rows"))
     known = full_vocabulary(holders).withColumn("idf", idf(F.lit(parsed.count()), F.col("n_rows")))
 
@@ -53,3 +50,15 @@ def unlimited_tfidf(parsed: DataFrame, questions: Sequence[str]) -> DataFrame:
     return salted_join(per_answer, known, ["question", "term"], spread_by="row_id").select(
         "row_id", "question", "term", "term_index", (product / length).alias("weight")
     )
+
+
+def _counts_per_answer(lists: DataFrame) -> DataFrame:
+    """Each answer's distinct terms with their `count`, from runs in its sorted list: no shuffle."""
+    run_starts = "array_compact(transform(terms, (t, i) -> if(t <=> get(terms, i - 1), NULL, i)))"
+    runs = """transform(starts, (start, run) -> struct(
+        terms[start] AS term, coalesce(get(starts, run + 1), size(terms)) - start AS count))"""
+    return (
+        lists.withColumn("terms", F.sort_array("terms"))
+        .withColumn("starts", F.expr(run_starts))
+        .selectExpr("row_id", "question", f"inline({runs})")
+    )
