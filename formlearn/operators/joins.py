@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from formlearn.runtime import materialize
 
+MAX_BROADCAST_ROWS = 500_000
+
 _MAX_SALTS = 1024
 _MAX_BROADCAST_BLOCKS = 1_000_000
 _MAX_TILE_TASKS = 200_000
@@ -18,6 +20,26 @@ _MAX_TILE_TASKS = 200_000
 _LANE_STRIDE = 1_000_003
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Store a table of narrow rows, and mark it for broadcast if it has at most `max_rows`."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """`salted_join`, or a broadcast if the stored `lookup` of narrow rows is counted and small."""
+    if lookup.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, spread_by, how)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -67,6 +67,26 @@ def with_position(
     )
 
 
+def with_total_before(
+    rows: DataFrame, group: Sequence[str], order: SortKeys, amount: str, name: str
+) -> DataFrame:
+    """Add the sum of `amount` over the earlier rows of each group, whose keys must not be null.
+
+    As in `with_position`, a large group is spread over range partitions.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*group, *order).withColumn("_part", F.spark_partition_id())
+    )
+    sums = ranged.groupBy("_part", *group).agg(F.sum(amount).alias("_sum"))
+    earlier_parts = F.sum("_sum").over(Window.partitionBy(*group).orderBy("_part")) - F.col("_sum")
+    shifts = sums.select("_part", *group, earlier_parts.alias("_shift"))
+    within = Window.partitionBy("_part", *group).orderBy(*order)
+    through = F.sum(amount).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return ranged.join(shifts, ["_part", *group]).select(
+        *rows.columns, (F.col("_shift") + through - F.col(amount)).alias(name)
+    )
+
+
 def keys_at_ranks(
     keys: DataFrame, choose_ranks: Callable[[int], Sequence[int]]
 ) -> list[str | None]:
