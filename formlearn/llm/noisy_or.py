@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-BIAS = -7.0
+BIAS = -5.0
 
 
 class Bags(NamedTuple):
@@ -41,8 +41,8 @@ class NoisyOr:
     takes them to zero. That is what singles out the offending sentences.
     """
 
-    l1: float = 0.02
-    l2: float = 0.005
+    l1: float = 0.05
+    l2: float = 0.1
     n_steps: int = 150
 
     def fit(self, bags: Bags, n_terms: int) -> tuple[np.ndarray, float]:

@@ -1,10 +1,12 @@
 """Toxicity scores that point at the offending sentences, learned from labels on whole documents.
 
-Spark screens the words of a bounded sample for those that lean towards toxic documents, and
-reduces each sampled document to the sentences that hold them. `noisy_or` fits the words' weights.
-Scoring is one scan over whole texts, without a shuffle.
+A sentence's terms are its words and their stems, so that what is learned about a word carries over
+to its inflections. Spark screens the terms of a bounded sample for those that lean towards toxic
+documents, and reduces each sampled document to the sentences that hold them. `noisy_or` fits the
+terms' weights. Scoring is one scan over whole texts, without a shuffle.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from functools import cached_property
@@ -34,40 +36,56 @@ THRESHOLD = 0.3
 
 _SCORES = "score double, spans array<struct<start: int, end: int, score: double>>"
 _SPELLING = "utf-32-le"
+_STEM_LETTERS = (4, 6)
+_MIN_LOG_LIKELIHOOD_RATIO = 3
 # A line break or an East Asian full stop always ends a sentence; the others do before a space.
 _ALWAYS_ENDS = [ord(mark) for mark in "\n。！？"]
 _MAY_END = [ord(mark) for mark in ".!?…"]
 
 
 class Sentences:
-    """Texts cut into sentences, and those into lower-case words of letters."""
+    """Texts cut into sentences, and those into lower-case words of letters.
+
+    `terms` lists the distinct words, and then their stems of each length, which end in a star.
+    """
 
     def __init__(self, texts: pa.Array):
         codes, text_starts = code_points(texts)
         letters = is_letter(codes)
         word_starts, word_ends = np.flatnonzero(np.diff(letters, prepend=False)).reshape(-1, 2).T
-        self.words = byte_runs(codes[letters], offsets_of(word_ends - word_starts))
+        words = byte_runs(codes[letters], offsets_of(word_ends - word_starts)).dictionary_encode()
+        star = "*".encode(_SPELLING)
+        stems = [
+            pc.binary_replace_slice(words.dictionary, size * len(star), sys.maxsize, star)
+            for size in _STEM_LETTERS
+        ]
+        self.terms = pa.concat_arrays([words.dictionary, *stems])
+        self._words = words.indices.to_numpy()
 
         gaps = np.flatnonzero(~letters)
         is_end = np.isin(codes[gaps], _ALWAYS_ENDS)
         is_end |= (codes[gaps] == ord(" ")) & np.isin(codes[gaps - 1], _MAY_END)
         ends = gaps[is_end]
-        self.sentence_of_word = np.searchsorted(ends, word_starts)
+        self._sentence_of_word = np.searchsorted(ends, word_starts)
         self.rows = np.searchsorted(text_starts, ends, "right") - 1
         self.starts = np.append(0, ends[:-1] + 1) - text_starts[self.rows]
         self.ends = ends + (codes[ends] > ord(" ")) - text_starts[self.rows]
 
-    def holding(self, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and the number of a term in it, in order."""
-        found = pc.index_in(self.words, value_set=terms)
-        sentences = self.sentence_of_word[np.flatnonzero(found.is_valid())]
-        pairs = np.unique(sentences * (len(terms) + 1) + found.drop_null().to_numpy())
-        return np.divmod(pairs, len(terms) + 1)
+    def holding(self, terms: pa.Array, by_row: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a sentence, or a row, and the number of a term in it, in order."""
+        numbers = pc.index_in(self.terms, value_set=terms).fill_null(-1).to_numpy()
+        numbers = numbers.reshape(1 + len(_STEM_LETTERS), -1)
+        places = np.flatnonzero((numbers >= 0).any(axis=0)[self._words])
+        found = numbers[:, self._words[places]]
+        holders = self._sentence_of_word[places]
+        holders = self.rows[holders] if by_row else holders
+        pairs = np.sort((holders * (len(terms) + 1) + found)[found >= 0])
+        return np.divmod(pairs[run_starts(pairs)], len(terms) + 1)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The words that count against a sentence, their weights, and each document's base hazard."""
+    """The terms that count against a sentence, their weights, and each document's base hazard."""
 
     terms: tuple[str, ...]
     weights: np.ndarray
@@ -119,13 +137,13 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_documents: int = 12_000,
     max_bytes: int = 64 << 20,
-    max_terms: int = 2_000,
+    max_terms: int = 100_000,
     learner: NoisyOr = NoisyOr(),
 ) -> ToxicityModel:
     """Learn from `docs` (`doc_id`, `text`) and `labels` (`doc_id`, `toxic` as 0 or 1).
 
     The sample holds at most `max_documents` whole texts and `max_bytes`, half of each for either
-    label, and is weighted back to the labels' true shares. At most `max_terms` words get a
+    label, and is weighted back to the labels' true shares. At most `max_terms` terms get a
     weight. Null labels and labels without a document are ignored, and a document labelled both
     ways is toxic. Unless both labels occur there is nothing to learn, and every score is 0.
     """
@@ -143,7 +161,7 @@ def fit_toxicity_model(
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     sample = sampling.trim(texts.join(F.broadcast(drawn), "doc_id"), 2, max_documents, max_bytes)
 
-    spellings = _leaning_words(sample, max_terms)
+    spellings = _leaning_terms(sample, max_terms)
     if not spellings:
         return blank
     weights, leak = learner.fit(_bags(sample, spellings, counts), len(spellings))
@@ -151,30 +169,27 @@ def fit_toxicity_model(
     return ToxicityModel(terms, weights[weights > 0], leak)
 
 
-def _leaning_words(sample: DataFrame, max_terms: int) -> list[bytes]:
-    """Words at least three times as common in toxic documents, by their likelihood ratio."""
+def _leaning_terms(sample: DataFrame, max_terms: int) -> list[bytes]:
+    """Terms at least three times as common in toxic documents, by their likelihood ratio."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_slices(batch["text"], 4 << 20):
+            for part in bounded_slices(batch["text"], 2 << 20):
                 cut = Sentences(batch["text"][part])
-                coded = cut.words.dictionary_encode()
-                n_words = len(coded.dictionary)
-                pairs = cut.rows[cut.sentence_of_word] * n_words + coded.indices.to_numpy()
-                pairs.sort()
-                rows, words = np.divmod(pairs[run_starts(pairs)], max(n_words, 1))
+                distinct = cut.terms.unique()
+                rows, terms = cut.holding(distinct, by_row=True)
                 is_toxic = batch["label"][part].to_numpy(zero_copy_only=False)[rows]
                 yield pa.record_batch(
                     {
-                        "word": coded.dictionary.cast(pa.binary()),
-                        "toxic": np.bincount(words[is_toxic], minlength=n_words),
-                        "clean": np.bincount(words[~is_toxic], minlength=n_words),
+                        "term": distinct.cast(pa.binary()),
+                        "toxic": np.bincount(terms[is_toxic], minlength=len(distinct)),
+                        "clean": np.bincount(terms[~is_toxic], minlength=len(distinct)),
                     }
                 )
 
-    partial = sample.select("label", "text").mapInArrow(count, "word binary, toxic long, clean long")
+    partial = sample.mapInArrow(count, "term binary, toxic long, clean long")
     sums = [F.sum(side).alias(side) for side in ("toxic", "clean")]
-    frequencies = materialize(partial.groupBy("word").agg(*sums))
+    frequencies = materialize(partial.groupBy("term").agg(*sums))
     all_toxic, all_clean = ((total or 0) + 1 for total in frequencies.agg(*sums).first())
     toxic, clean = F.col("toxic"), F.col("clean")
 
@@ -182,9 +197,10 @@ def _leaning_words(sample: DataFrame, max_terms: int) -> list[bytes]:
         expected = (toxic + clean) * (total / (all_toxic + all_clean))
         return seen * F.log(F.greatest(seen, F.lit(1)) / expected)
 
-    leaning = frequencies.where((toxic >= 2) & (toxic / all_toxic >= 3 * clean / all_clean))
     ratio = surprise(toxic, all_toxic) + surprise(clean, all_clean)
-    return [row.word for row in leaning.orderBy(ratio.desc(), "word").limit(max_terms).collect()]
+    leans = (toxic >= 2) & (toxic / all_toxic >= 3 * clean / all_clean)
+    leaning = frequencies.where(leans & (ratio >= _MIN_LOG_LIKELIHOOD_RATIO))
+    return [row.term for row in leaning.orderBy(ratio.desc(), "term").limit(max_terms).collect()]
 
 
 def _bags(sample: DataFrame, spellings: list[bytes], counts: dict[bool, int]) -> Bags:
