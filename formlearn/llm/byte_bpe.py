@@ -15,7 +15,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +54,8 @@ class ByteBpe:
         self._automaton.make_automaton()
 
         self._compatible: dict[int, bool] = {}
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        # This engine knows the same Unicode version as tiktoken, and so the same letters.
+        self._splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(SPLIT_PATTERN), "isolated")
         self._cache = PieceCache(lambda pieces: list(map(self.encode_text, pieces)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +72,7 @@ class ByteBpe:
 
     def encode_text(self, text: str) -> list[int]:
         ids = []
-        for match in self._split(text):
+        for match, _ in self._splitter.pre_tokenize_str(text):
             word = match.encode().decode("latin-1")
             ids += [self._ranks[word]] if word in self._ranks else self._backtrack(word)
         return ids
