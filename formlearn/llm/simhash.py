@@ -85,7 +85,7 @@ def drop_near_duplicates(
     Of rows that share this id, the one with the smallest text stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, kept_groups)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
+    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
     work = set_aside(docs, doc_id=F.col("doc_id").cast("long"))
-    kept = work.join(firsts, "doc_id", "left_semi")
+    kept = work.join(firsts, "doc_id")
     return restore(first_per_group(kept, ["doc_id"], [aside_name(docs, "text")]), docs)
