@@ -11,8 +11,8 @@ the model, which lets NumPy code thousands of ids at once. All arithmetic is in
 Layout, little-endian:
 
     magic "FLR1" | n_ids, n_lanes, alphabet size in bytes, CRC-32 of the ids (u32 each)
-    | alphabet: zlib of a bitmap of the ids in use | words per lane (u32 each)
-    | the lanes' words (u32 each) | CRC-32 of everything before (u32)
+    | alphabet: zlib of a bitmap of the ids in use | each lane's first code (u64 each)
+    | the lanes' further words, interleaved (u32 each) | CRC-32 of everything before (u32)
 """
 
 import struct
@@ -22,6 +22,7 @@ import numpy as np
 
 from formlearn.llm.batches import offsets_of
 from formlearn.llm.pieces import ID
+from formlearn.operators.matrices import slices
 
 MAX_VOCABULARY = 1 << 19
 
@@ -30,51 +31,37 @@ _HEADER = "<4sIIII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _MAX_LANES, _MIN_LANE_IDS = 4096, 512
 _WEIGHT_BITS = 10
-_ORDER_2_BITS = 18
+_TALLIED_LANES = 1024
+_N_PAIRS = 1 << 16
 _WORD = 1 << 32
 
-# A successor is stored with 4 bits of confidence. A hit adds 7, and a miss takes 1 away.
+# A successor is stored with 4 bits of confidence. A hit adds 7, a miss takes 1 away, and at 0 the
+# next symbol takes its place.
 _CONFIDENCE_BITS = 4
 _MOST_CONFIDENT = (1 << _CONFIDENCE_BITS) - 1
-_FIRST_CONFIDENCE = 2
+_FIRST_CONFIDENCE = 3
 
 
 class CorruptBlockError(ValueError):
     """A block doesn't match its checksums."""
 
 
-class _Successors:
-    """For each context, the id that has lately followed it most often."""
-
-    def __init__(self, n_contexts: int):
-        self._entries = np.zeros(n_contexts, np.int32)
-
-    def predict(self, contexts: np.ndarray) -> None:
-        self._contexts = contexts
-        entries = self._entries.take(contexts)
-        self.guess = entries >> _CONFIDENCE_BITS
-        self.confidence = entries & _MOST_CONFIDENT
-
-    def learn(self, symbols: np.ndarray, is_hit: np.ndarray) -> None:
-        confidence = np.minimum(self.confidence + (is_hit << 3) - 1, _MOST_CONFIDENT)
-        entries = (self.guess << _CONFIDENCE_BITS) + confidence
-        fresh = (symbols << _CONFIDENCE_BITS) + _FIRST_CONFIDENCE
-        entries += (fresh - entries) * (confidence < 0)
-        # Where lanes share a context, the last lane wins.
-        self._entries[self._contexts] = entries
-
-
 class _Model:
-    """The mixed distribution of each lane's next symbol, as intervals of `[0, 2 ** bits)`."""
+    """The mixed distribution of each lane's next symbol, as intervals of `[0, 2 ** bits)`.
+
+    Arrays with two rows hold order 1 and order 2. Lookups use `mode="wrap"` only because it is
+    NumPy's fastest; no index is out of range.
+    """
 
     def __init__(self, n_symbols: int, n_lanes: int):
-        self._order_0_bits = min(max(n_symbols.bit_length() + 5, 12), 20)
+        self._order_0_bits = min(max(n_symbols.bit_length() + 4, 12), 20)
         self.bits = self._order_0_bits + _WEIGHT_BITS
         self._counts = np.ones(n_symbols, np.int64)
-        self._order_1, self._order_2 = _Successors(n_symbols), _Successors(1 << _ORDER_2_BITS)
+        # The successors of the hashed pairs of symbols, and after them those of single symbols.
+        self._successors = np.zeros(_N_PAIRS + n_symbols, np.int32)
+        self._contexts = np.tile([[_N_PAIRS], [0]], n_lanes)
         # Per pair of confidences: how often neither, order 1, order 2 or both were right.
-        self._outcomes = np.tile(np.array([8, 1, 1, 0]), ((_MOST_CONFIDENT + 1) ** 2, 1))
-        self._last = self._before_last = np.zeros(n_lanes, np.int64)
+        self._outcomes = np.tile([8, 1, 1, 0], ((_MOST_CONFIDENT + 1) ** 2, 1))
         self._pending: list[tuple[np.ndarray, np.ndarray]] = []
         self._n_steps = 0
         self._rescale()
@@ -86,53 +73,62 @@ class _Model:
         self._widths, self._starts = widths.astype(np.int32), offsets_of(widths).astype(np.int32)
         self._symbol_at = None
         _, only_1, only_2, both = self._outcomes.T
-        scale, seen = (1 << _WEIGHT_BITS) - 1, self._outcomes.sum(axis=1)
-        self._weights_1 = (only_1 * scale // seen).astype(np.int32)
-        self._weights_2 = ((only_2 + both) * scale // seen).astype(np.int32)
+        weights = np.array([only_1, only_2 + both]) * ((1 << _WEIGHT_BITS) - 1)
+        self._weights = (weights // self._outcomes.sum(axis=1)).astype(np.int32)
 
     def predict(self) -> None:
-        self._order_1.predict(self._last)
-        self._order_2.predict((self._before_last * 162_013 + self._last) & (1 << _ORDER_2_BITS) - 1)
-        state = (self._order_1.confidence << _CONFIDENCE_BITS) + self._order_2.confidence
-        self._state, places = state, state.astype(np.intp)
-        weight_1, weight_2 = self._weights_1.take(places), self._weights_2.take(places)
-        self._weight_0 = (1 << _WEIGHT_BITS) - weight_1 - weight_2
-        self._mass_1, self._mass_2 = weight_1 << self._order_0_bits, weight_2 << self._order_0_bits
+        self._entries = self._successors.take(self._contexts, mode="wrap")
+        self._guesses = self._entries >> _CONFIDENCE_BITS
+        self._confidences = self._entries & _MOST_CONFIDENT
+        self._state = (self._confidences[0] << _CONFIDENCE_BITS) + self._confidences[1]
+        weights = self._weights.take(self._state, axis=1, mode="wrap")
+        self._weight_0 = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
+        self._masses = weights << self._order_0_bits
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold `points`, found by taking out the two guesses' mass."""
         if self._symbol_at is None:
-            self._symbol_at = np.repeat(np.arange(len(self._widths), dtype=np.int32), self._widths)
-        guess_1, guess_2 = self._order_1.guess, self._order_2.guess
-        start_1 = self._weight_0 * self._starts.take(guess_1) + self._mass_2 * (guess_2 < guess_1)
-        points = points - np.minimum(np.maximum(points - start_1, 0), self._mass_1)
-        start_2 = self._weight_0 * self._starts.take(guess_2)
-        points -= np.minimum(np.maximum(points - start_2, 0), self._mass_2)
-        return self._symbol_at.take(points // self._weight_0)
+            symbols = np.arange(len(self._widths), dtype=np.min_scalar_type(len(self._widths)))
+            self._symbol_at = symbols.repeat(self._widths)
+        starts = self._weight_0 * self._starts.take(self._guesses, mode="wrap")
+        starts[0] += self._masses[1] * (self._guesses[1] < self._guesses[0])
+        for start, mass in zip(starts, self._masses):
+            points = np.minimum(points, np.maximum(points - mass, start))
+        return self._symbol_at.take(points // self._weight_0, mode="wrap")
 
     def accept(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and width of the symbols' intervals, and then learn from them."""
         places = symbols.astype(np.int64)
-        guess_1, guess_2 = self._order_1.guess, self._order_2.guess
-        hit_1, hit_2 = (guess_1 == symbols).astype(np.int32), (guess_2 == symbols).astype(np.int32)
-        start = self._weight_0 * self._starts.take(places)
-        start += self._mass_1 * (guess_1 < symbols) + self._mass_2 * (guess_2 < symbols)
-        width = self._weight_0 * self._widths.take(places)
-        width += self._mass_1 * hit_1 + self._mass_2 * hit_2
-
-        self._order_1.learn(symbols, hit_1)
-        self._order_2.learn(symbols, hit_2)
-        self._before_last, self._last = self._last, places
-        self._pending.append((places, (self._state << 2) + (hit_2 << 1) + hit_1))
+        hits = (self._guesses == symbols).astype(np.int32)
+        below, own = self._masses * (self._guesses < symbols), self._masses * hits
+        start = self._weight_0 * self._starts.take(places, mode="wrap") + below[0] + below[1]
+        width = self._weight_0 * self._widths.take(places, mode="wrap") + own[0] + own[1]
+        self._learn_successors(symbols, hits)
+        self._learn_weights(places, hits)
+        np.bitwise_and(self._contexts[0] * 162_013 + places, _N_PAIRS - 1, out=self._contexts[1])
+        np.add(places, _N_PAIRS, out=self._contexts[0])
+        return start.astype(np.uint64), width.astype(np.uint64)
+
+    def _learn_successors(self, symbols: np.ndarray, hits: np.ndarray) -> None:
+        entries = np.minimum(self._entries + (hits << 3) - 1, self._entries | _MOST_CONFIDENT)
+        fresh = (symbols << _CONFIDENCE_BITS) + _FIRST_CONFIDENCE
+        entries += (fresh - entries) * (self._confidences == 0)
+        # Where lanes share a context, the last lane wins.
+        self._successors[self._contexts.ravel()] = entries.ravel()
+
+    def _learn_weights(self, symbols: np.ndarray, hits: np.ndarray) -> None:
+        """Tally some lanes in turn, and rebuild the tables when the evidence has grown by half."""
         self._n_steps += 1
-        # The tables are rebuilt whenever the evidence has grown by a third, or by 64 steps.
-        if len(self._pending) >= min(self._n_steps // 4, 64):
+        n_turns = -(-len(symbols) // _TALLIED_LANES)
+        some = slice(self._n_steps % n_turns, None, n_turns)
+        outcomes = (self._state[some] << 2) + (hits[1, some] << 1) + hits[0, some]
+        self._pending.append((symbols[some].copy(), outcomes))
+        if len(self._pending) >= self._n_steps // 3:
             seen, outcomes = map(np.concatenate, zip(*self._pending))
             self._counts += 4 * np.bincount(seen, minlength=len(self._counts))
             self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(-1, 4)
             self._pending.clear()
             self._rescale()
-        return start.astype(np.uint64), width.astype(np.uint64)
 
 
 def compress(ids: np.ndarray) -> bytes:
@@ -146,10 +142,10 @@ def compress(ids: np.ndarray) -> bytes:
     symbols = np.zeros((n_lanes, -(-len(ids) // n_lanes)), np.int32)
     symbols.ravel()[: len(ids)] = (np.cumsum(is_used, dtype=np.int32) - 1)[ids]
 
-    words, sizes = _encode_lanes(symbols, _Model(int(is_used.sum()), n_lanes))
+    coded = _encode_lanes(symbols, _Model(int(is_used.sum()), n_lanes))
     alphabet = zlib.compress(np.packbits(is_used))
     header = struct.pack(_HEADER, _MAGIC, len(ids), n_lanes, len(alphabet), zlib.crc32(ids))
-    body = b"".join([header, alphabet, sizes.astype("<u4"), words.astype("<u4")])
+    body = header + alphabet + coded
     return body + struct.pack("<I", zlib.crc32(body))
 
 
@@ -162,55 +158,48 @@ def decompress(block: bytes) -> np.ndarray:
     words_from = _HEADER_BYTES + alphabet_size
     bitmap = np.frombuffer(zlib.decompress(body[_HEADER_BYTES:words_from]), np.uint8)
     alphabet = np.flatnonzero(np.unpackbits(bitmap)).astype(ID)
-    sizes, words = np.split(np.frombuffer(body[words_from:], "<u4"), [n_lanes])
 
-    symbols = _decode_lanes(words, sizes, -(-n_ids // n_lanes), _Model(len(alphabet), n_lanes))
+    model = _Model(len(alphabet), n_lanes)
+    symbols = _decode_lanes(body[words_from:], n_lanes, -(-n_ids // n_lanes), model)
     ids = alphabet[symbols.ravel()[:n_ids]]
     if zlib.crc32(ids) != ids_checksum:
         raise CorruptBlockError("A token block is damaged: its ids fail their checksum.")
     return ids
 
 
-def _encode_lanes(symbols: np.ndarray, model: _Model) -> tuple[np.ndarray, np.ndarray]:
-    """Code one row of `symbols` per lane; returns all words, and their number in each lane."""
-    n_lanes, n_steps = symbols.shape
-    room = n_steps + 2
-    words = np.zeros(n_lanes * room, np.uint32)
-    cursors = np.arange(n_lanes) * room
-    low, span = np.zeros(n_lanes, np.uint64), np.full(n_lanes, _WORD * _WORD - 1, np.uint64)
+def _encode_lanes(symbols: np.ndarray, model: _Model) -> bytes:
+    """Code one row of `symbols` per lane.
 
-    def emit(lanes: np.ndarray) -> None:
-        places, settled = cursors[lanes], low[lanes]
-        words[places] = settled >> 32
-        cursors[lanes], low[lanes] = places + 1, settled << 32
-
-    for step in np.ascontiguousarray(symbols.T):
+    The first pass narrows each lane's 64-bit range, and widens it by a word when it gets small.
+    The second adds up the ranges' offsets from last to first, so carries settle by themselves and
+    the words of all lanes come out interleaved just as the decoder will ask for them.
+    """
+    span = np.full(len(symbols), _WORD * _WORD - 1, np.uint64)
+    steps = []
+    for step in _transposed(symbols):
         model.predict()
         start, width = model.accept(step)
         unit = span >> model.bits
-        start *= unit
-        low += start
         span = unit * width
-        carries = cursors[np.flatnonzero(low < start)] - 1
-        while len(carries):
-            words[carries] += 1
-            carries = carries[words[carries] == 0] - 1
-        narrow = np.flatnonzero(span < _WORD)
-        emit(narrow)
+        (narrow,) = (span < _WORD).nonzero()
         span[narrow] <<= 32
-    for _ in range(2):
-        emit(np.arange(n_lanes))
-    sizes = cursors - np.arange(n_lanes) * room
-    return words.reshape(n_lanes, room)[np.arange(room) < sizes[:, None]], sizes
+        steps.append((unit * start, narrow))
+
+    code, words = np.zeros(len(symbols), np.uint64), []
+    for offset, narrow in reversed(steps):
+        widened = code[narrow]
+        words.append(widened.astype("<u4"))
+        code[narrow] = widened >> 32
+        code += offset
+    return b"".join([code.astype("<u8"), *reversed(words)])
 
 
-def _decode_lanes(words: np.ndarray, sizes: np.ndarray, n_steps: int, model: _Model) -> np.ndarray:
+def _decode_lanes(coded: bytes, n_lanes: int, n_steps: int, model: _Model) -> np.ndarray:
     """The inverse of `_encode_lanes`."""
-    cursors = offsets_of(sizes)[:-1]
-    code = (words[cursors].astype(np.uint64) << 32) | words[cursors + 1]
-    cursors += 2
-    span = np.full(len(sizes), _WORD * _WORD - 1, np.uint64)
-    symbols = np.empty((n_steps, len(sizes)), np.int32)
+    code = np.frombuffer(coded, "<u8", n_lanes).copy()
+    words = np.frombuffer(coded, "<u4", offset=code.nbytes)
+    span = np.full(n_lanes, _WORD * _WORD - 1, np.uint64)
+    symbols = np.empty((n_steps, n_lanes), np.int32)
     for step in symbols:
         model.predict()
         unit = span >> model.bits
@@ -218,9 +207,16 @@ def _decode_lanes(words: np.ndarray, sizes: np.ndarray, n_steps: int, model: _Mo
         start, width = model.accept(step)
         code -= unit * start
         span = unit * width
-        narrow = np.flatnonzero(span < _WORD)
-        places = cursors[narrow]
-        code[narrow] = (code[narrow] << 32) | words[places]
-        cursors[narrow] = places + 1
+        (narrow,) = (span < _WORD).nonzero()
         span[narrow] <<= 32
-    return symbols.T
+        code[narrow] = (code[narrow] << 32) | words[: len(narrow)]
+        words = words[len(narrow) :]
+    return _transposed(symbols)
+
+
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in strips that fit the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for strip in slices(len(matrix), 16):
+        result[:, strip] = matrix[strip].T
+    return result
