@@ -134,7 +134,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
         return [to_lists(ids.astype(np.int32), np.diff(offsets))]
 
     work = set_aside(docs, text=text_or_empty(text))
-    encoded = with_kernel(work, "text", as_lists, "ids array<int>", BATCH_BYTES)
+    encoded = with_kernel(work, "text", as_lists, "ids array<int>", BATCH_BYTES // 2)
     return restore(encoded, docs, ["ids"])
 
 
@@ -166,7 +166,7 @@ def round_trip(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame
 
     schema = "n_tokens long, packed_ids binary, decoded binary"
     work = set_aside(docs, text=text_or_empty(text))
-    done = with_kernel(work, "text", both_ways, schema, BATCH_BYTES // 2)
+    done = with_kernel(work, "text", both_ways, schema, BATCH_BYTES // 4)
     return restore(done, docs, ["n_tokens", "packed_ids", "decoded"])
 
 

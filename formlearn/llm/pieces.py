@@ -6,6 +6,7 @@ occurrence, and gives the same ids.
 """
 
 import itertools
+import string
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -17,14 +18,25 @@ from formlearn.operators.matrices import slices
 
 ID = np.dtype("<u4")
 # How much text to hand to `PieceCache.encode` at a time.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 16 << 20
+# A piece may end before these characters.
+GAPS, MARKS = " \n", ".,;:!?#$%&*"
+
+_OTHER, _GAP, _VISIBLE, _MARK, _LETTER = range(5)
+_KIND_OF = {
+    **dict.fromkeys(string.digits + string.punctuation, _VISIBLE),
+    **dict.fromkeys(string.ascii_letters, _LETTER),
+    **dict.fromkeys(GAPS, _GAP),
+    **dict.fromkeys(MARKS, _MARK),
+}
+_KINDS = bytes(_KIND_OF.get(chr(byte), _OTHER) for byte in range(256))
 
 
 class PieceCache:
     """The ids of texts, put together from the remembered ids of their pieces.
 
-    A piece ends before a space or line break that follows a visible character, and before a
-    comma or full stop that follows an ASCII letter. `encode_pieces` must belong to a tokenizer
+    Texts are cut before a gap that follows a visible character, before a mark that follows a
+    letter, and between a lone line break and a letter. `encode_pieces` must belong to a tokenizer
     that never looks across those places. The cache holds about `max_bytes`.
     """
 
@@ -60,21 +72,22 @@ class PieceCache:
         return self._ids.take(places)
 
     def _packed_ids(self, pieces: pa.Array) -> pa.Array:
-        encoded = self._encode_pieces(pieces.cast(pa.large_string()).to_pylist())
+        encoded = self._encode_pieces(list(pieces.cast(pa.large_string()).to_numpy(False)))
         ids = np.fromiter(itertools.chain.from_iterable(encoded), ID)
         return byte_runs(ids, offsets_of(list(map(len, encoded))))
 
 
 def _piece_starts(content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    before, here = content[:-1], content[1:]
-    follows_visible = (before > 0x20) & (before < 0x7F)
-    # No two-byte character from U+00C0 on is white space.
+    kinds = np.frombuffer(content.tobytes().translate(_KINDS), np.uint8)
+    before, here = kinds[:-1], kinds[1:]
+    follows_letter = before == _LETTER
+    # The characters from À to ÿ share their first byte, and all but × and ÷ are letters.
+    follows_letter[1:] |= (content[:-2] == 0xC3) & (content[1:-1] | 0x20 != 0xB7)
+    follows_visible = follows_letter | (before >= _VISIBLE)
+    # No two-byte character from À on is white space.
     follows_visible[1:] |= (content[:-2] >= 0xC3) & (content[:-2] <= 0xDF)
-    folded = before | 0x20
-    follows_letter = (folded >= ord("a")) & (folded <= ord("z"))
-    is_gap = (here == ord(" ")) | (here == ord("\n"))
-    is_stop = (here == ord(".")) | (here == ord(","))
     is_start = np.zeros(len(content) + 1, bool)
-    is_start[1:-1] = (is_gap & follows_visible) | (is_stop & follows_letter)
+    is_start[1:-1] = ((here == _GAP) & follows_visible) | ((here == _MARK) & follows_letter)
+    is_start[2:-1] |= is_start[1:-2] & (content[1:-1] == ord("\n")) & (kinds[2:] == _LETTER)
     is_start[text_starts] = True
     return np.flatnonzero(is_start)

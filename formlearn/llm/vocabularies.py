@@ -1,8 +1,10 @@
 """Public tokenizer files, read once by the application and opened in each worker."""
 
+import codecs
 import itertools
 import json
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
@@ -14,7 +16,7 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from formlearn.llm.batches import offsets_of, per_worker
-from formlearn.llm.pieces import ID, PieceCache
+from formlearn.llm.pieces import GAPS, ID, MARKS, PieceCache
 from formlearn.operators.matrices import run_starts
 
 # The text preparation of BPE vocabularies with word-end marks, as their files state it.
@@ -35,6 +37,15 @@ _BYTE_LEVEL_STEPS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 ]
 
+# A piece of Latin-1 letters is a single word for both kinds, and needs no normalising but its case.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level models spell a visible byte as itself, and the others as the characters from U+0100.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
+    for byte in range(256)
+)
+
 
 class Located(NamedTuple):
     """A text's ids, and where its words start in characters and in tokens.
@@ -58,7 +69,18 @@ class JsonTokenizer:
         self._library.no_truncation()
         specials = self._library.get_added_tokens_decoder().values()
         self.longest_special = max((len(token.content) for token in specials), default=0)
-        self._cache = PieceCache(self._each) if _splits_words(json.loads(content)) else None
+        self._cache = PieceCache(self._pieces) if _splits_words(json.loads(content)) else None
+
+    def _pieces(self, pieces: list[str]) -> list[list[int]]:
+        """Plain words go straight to the library's model, which saves two thirds of the time."""
+        is_plain = list(map(_PLAIN_WORD.fullmatch, pieces))
+        others = iter(self._each([piece for piece, plain in zip(pieces, is_plain) if not plain]))
+        joined = "\0".join(itertools.compress(pieces, is_plain))
+        if self._library.normalizer is not None:
+            joined = joined.lower().replace(" ", "")
+        spelled, _ = codecs.charmap_decode(joined.encode(), "strict", _BYTE_SPELLING)
+        words = map(self._library.model.tokenize, spelled.split(_BYTE_SPELLING[0]))
+        return [[token.id for token in next(words)] if plain else next(others) for plain in is_plain]
 
     def _each(self, texts: list[str]) -> list[list[int]]:
         encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
@@ -121,7 +143,7 @@ def _splits_words(definition: dict) -> bool:
             steps += step.get(members, [step])
     has_wide_special = any(
         token["lstrip"] or token["rstrip"] or token["single_word"]
-        or not set(token["content"]).isdisjoint(" \n.,")
+        or not set(token["content"]).isdisjoint(GAPS + MARKS)
         for token in definition.get("added_tokens", [])
     )
     return steps in (_BYTE_LEVEL_STEPS, _WORD_END_STEPS) and not has_wide_special
