@@ -122,7 +122,8 @@ def plan_mix(
     block_words = max(block_words, 2 * sum(wanted) // MAX_BLOCKS + 1)
     quotas = [-(-n_words // block_words) for n_words in wanted]
     shards = deal_blocks(spark, quotas, max(1, -(-sum(wanted) // shard_words)), seed)
-    placements = _draws(sized, block_words, seed).join(shards, ["source_no", "block"])
+    # Spark would take the blocks for as few rows as there are shards, and broadcast them.
+    placements = _draws(sized, block_words, seed).join(shards.hint("merge"), ["source_no", "block"])
     return Mix(docs, sized, placements.drop("source_no", "block"))
 
 
