@@ -1,7 +1,7 @@
 """Feature tables for training: clean the responses, fit on train, encode every split."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from formlearn.operators.encoder import Encoder
 from formlearn.operators.ranking import SortKeys
 from formlearn.operators.recipes import BASIC, Recipe
 from formlearn.operators.splits import ordered_holdout
-from formlearn.runtime import materialize
+from formlearn.runtime import materialize, scratch_path
 from formlearn.schema import ANSWERS, TEXTS
 
 ROW_COLUMNS = ("row_id", "split", "label")
@@ -25,11 +25,23 @@ class FeatureSet:
 
     parsed: DataFrame
     encoder: Encoder
+    vectors: DataFrame | None = None
 
     @cached_property
     def rows(self) -> DataFrame:
         """`(row_id, split, label, features)` for every response."""
-        return self.encoder.vectorize(self.parsed, ROW_COLUMNS)
+        return self.vectors or self.encoder.vectorize(self.parsed, ROW_COLUMNS)
+
+    def stored(self) -> "FeatureSet":
+        """The same set, encoded once into the shared folder, for learners that read it often.
+
+        The vectors are partitioned by split, so each `part` reads only its own files.
+        """
+        spark = self.parsed.sparkSession
+        path = scratch_path(spark, "features")
+        self.rows.write.partitionBy("split").parquet(path)
+        vectors = spark.read.schema(self.rows.schema).parquet(path)
+        return replace(self, vectors=vectors.select(*self.rows.columns))
 
     def part(self, *splits: str) -> DataFrame:
         """The rows of the named splits."""

@@ -126,6 +126,35 @@ def test_small_waves_and_flushed_histograms_give_the_same_trees(rows, data, monk
     assert rows_of(fit_forest(bin_rows(rows, WIDTH, task_rows=400), settings).nodes) == expected
 
 
+def test_shallow_trees_shuffle_no_rows_and_deep_ones_come_in_waves(rows, data, monkeypatch):
+    spread_out = bin_rows(rows, WIDTH, task_rows=1900)
+    waves, finish = [], training._Crown.finish_subtrees
+
+    def recording(crown, subtree_roots):
+        waves.append(subtree_roots.tree_id.tolist())
+        return finish(crown, subtree_roots)
+
+    monkeypatch.setattr(training._Crown, "finish_subtrees", recording)
+    monkeypatch.setattr(training, "_WAVE_BYTES_PER_CORE", 1)
+    for max_depth, expected_waves in ((12, []), (13, [[1], [2]])):
+        settings = replace(SETTINGS, n_estimators=2, max_depth=max_depth)
+        nodes = rows_of(fit_forest(spread_out, settings).nodes)
+        assert nodes == rows_of(fit_forest(data, settings).nodes)
+        assert waves == expected_waves
+
+
+@pytest.mark.parametrize("task_rows", [None, 1000])
+def test_thresholds_come_from_every_row(spark, task_rows):
+    flags = [f"double(id = {4999 * flag})" for flag in range(40)]
+    rows = spark.range(200_001).selectExpr(
+        "id AS row_id", "'a' AS label", f"array({', '.join(flags)}, double(id)) AS features"
+    )
+    thresholds = bin_rows(rows, 41, task_rows, n_bins=6).thresholds
+    assert thresholds[:40, :2].tolist() == [[0.5, np.inf]] * 40
+    # Midway between the values 0, 1, 50,000, 100,000, 150,000 and 200,000.
+    assert thresholds[40, :6].tolist() == [0.5, 25_000.5, 75_000, 125_000, 175_000, np.inf]
+
+
 def test_a_cut_equals_a_separate_fit(data, forest):
     smaller = replace(SETTINGS, n_estimators=4, max_depth=6, min_samples_split=20)
     assert rows_of(forest.cut(smaller).nodes) == rows_of(fit_forest(data, smaller).nodes)
