@@ -38,6 +38,27 @@ def unpack_rows(packed: pa.Array | pa.ChunkedArray, dtype: type, width: int) ->
     return np.frombuffer(content, dtype).reshape(len(packed), width)
 
 
+def pack_sparse(matrix: np.ndarray) -> pa.Array:
+    """Each row of doubles as one binary value: a bitmap of its non-zero places, then the values."""
+    is_set = matrix != 0
+    bitmaps = np.packbits(np.pad(is_set, ((0, 0), (0, -matrix.shape[1] % 64))), axis=1).view(float)
+    is_kept = np.hstack([np.ones(bitmaps.shape, bool), is_set])
+    offsets = np.append(0, np.cumsum(8 * is_kept.sum(axis=1))).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.hstack([bitmaps, matrix])[is_kept])]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
+def unpack_sparse(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The inverse of `pack_sparse`."""
+    words = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), float)
+    sizes = pc.binary_length(packed).to_numpy() // 8
+    bitmap_places = (np.cumsum(sizes) - sizes)[:, None] + np.arange(-(-width // 64))
+    is_set = np.unpackbits(words[bitmap_places].view(np.uint8), axis=1, count=width).view(bool)
+    matrix = np.zeros((len(packed), width))
+    matrix[is_set] = np.delete(words, bitmap_places)
+    return matrix
+
+
 def with_columns(rows: Rows, **columns: pa.Array | np.ndarray) -> Rows:
     """A batch or table with more columns at its end."""
     for name, values in columns.items():

@@ -11,6 +11,9 @@ from formlearn.operators.matrices import places_in_runs, run_starts, slices
 DISTANCE_DECIMALS = 9
 NEIGHBOURS_TYPE = "array<struct<squared_distance: double, row_id: bigint, label: {label}>>"
 
+# The positions of the features that a distance is taken over.
+View = Sequence[int]
+
 _TIE_MARGIN = 2 * 10.0**-DISTANCE_DECIMALS
 _QUERIES_PER_STEP = 256
 _ROWS_PER_SLAB = 2**14
@@ -40,7 +43,7 @@ def group_copies(vectors: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np
     return order, is_start
 
 
-def narrowed(vectors: np.ndarray, view: Sequence[int]) -> np.ndarray:
+def narrowed(vectors: np.ndarray, view: View) -> np.ndarray:
     """The columns `view` of a matrix, without a copy if those are all of them."""
     is_whole = list(view) == list(range(vectors.shape[1]))
     return vectors if is_whole else vectors.take(np.array(view, int), axis=1)

@@ -1,10 +1,7 @@
-"""Neighbour search over a training set of any size, partitioned into k-means cells.
+"""Approximate neighbour search over a training set that is partitioned into k-means cells.
 
-A query first visits its own cell, which bounds its k-th distance. It then visits only the cells
-that could hold something nearer, so the result is exact (Lu et al., "Efficient Processing of k
-Nearest Neighbor Joins using MapReduce", 2012). An approximate search also leaves out all but the
-closest few of those cells. Each task meets a bounded block with a bounded lane of queries and
-emits at most k rows per query; pairs are never listed.
+Every training row is indexed. A query visits only the cells with the closest centres, all in one
+round. How many that must be is measured against an exact search for a sample of the queries.
 """
 
 import math
@@ -12,39 +9,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlearn.operators.joins import visit_blocks
-from formlearn.operators.matrices import (
-    pack_rows,
-    slices,
-    to_lists,
-    to_matrix,
-    unpack_rows,
-    with_columns,
-)
-from formlearn.operators.neighbours.block import DISTANCE_DECIMALS, Block
+from formlearn.operators.matrices import slices, to_lists, unpack_sparse, with_columns
+from formlearn.operators.neighbours.block import Block
+from formlearn.operators.neighbours.tiles import nearest_in_blocks, once_per_vector, packed
 from formlearn.operators.ranking import hash_sample, top_per_group
 from formlearn.runtime import materialize
 
-BLOCK_ROWS = 32_768
+CALIBRATION_QUERIES = 400
 
 _MAX_CELLS = 65_536
 _MAX_CENTRE_VALUES = 2**23
 _SAMPLE_ROWS_PER_CELL = 128
 _DISTANCES_PER_STEP = 2**21
-_CALIBRATION_QUERIES = 400
 
 
 class CellIndex:
     """An index of `(row_id, label, features)` rows that is never held by a single process.
 
-    With `recall`, cells are smaller and a query visits only as many as it takes to find that
-    share of the true neighbours, as measured on a sample of the queries.
+    A search finds the share `recall` of the true neighbours of about `calibration_queries`
+    distinct queries. Those are chosen by their content, so partitioning doesn't change them.
     """
 
     def __init__(
@@ -53,26 +41,31 @@ class CellIndex:
         k: int,
         width: int,
         n_rows: int,
-        recall: float | None = None,
-        block_rows: int = BLOCK_ROWS,
+        recall: float,
+        block_rows: int,
+        calibration_queries: int = CALIBRATION_QUERIES,
     ):
         self._k, self._width, self._recall, self._block_rows = k, width, recall, block_rows
-        self._label_type = train.schema["label"].dataType.simpleString()
+        self._calibration_queries = calibration_queries
         context = train.sparkSession.sparkContext
 
-        cell_rows = block_rows / 2 if recall is None else min(4 * math.sqrt(n_rows), block_rows / 2)
+        cell_rows = min(4 * math.sqrt(n_rows), block_rows / 2)
         most_cells = min(_MAX_CELLS, _MAX_CENTRE_VALUES // max(1, width))
         n_cells = min(math.ceil(n_rows / cell_rows), most_cells)
-        centres = _fit_centres(train, n_cells, n_rows, width)
-        self._centres = context.broadcast(centres)
-        self._members = materialize(_assign(train, self._centres))
+        self._centres = centres = context.broadcast(_fit_centres(train, n_cells, n_rows, width))
+
+        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, distances in _measured(batches, centres.value):
+                yield with_columns(batch, cell=distances.argmin(axis=1))
+
+        vectors = packed(train, width)
+        schema = f"{vectors.schema.toDDL()}, cell long"
+        self._members = materialize(vectors.mapInArrow(assign, schema))
 
         # One row per cell.
-        extents = self._members.groupBy("cell").agg(F.count("*"), F.max("offset")).toArrow()
-        occupied, counts, offsets = (column.to_numpy() for column in extents.columns)
-        sizes, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
-        sizes[occupied], radii[occupied] = counts, offsets
-        self._extents = context.broadcast((sizes, radii))
+        per_cell = self._members.groupBy("cell").count().toArrow()
+        occupied, counts = (column.to_numpy() for column in per_cell.columns)
+        self._sizes = context.broadcast(np.bincount(occupied, counts, len(centres.value)))
 
         # A crowded cell is cut into several blocks, all of which its visitors meet.
         n_blocks = -(-counts // block_rows)
@@ -81,88 +74,54 @@ class CellIndex:
 
     def search(self, queries: DataFrame) -> DataFrame:
         """Replace each query's `features` by its `neighbours`, nearest first."""
-        numbered = queries.withColumn("visitor", F.monotonically_increasing_id())
-        placed = materialize(_assign(numbered, self._centres))
-        max_cells = None if self._recall is None else self._cells_needed(placed)
-
-        at_home = self._visit(placed.withColumn("bound", F.lit(math.inf)), "at_home")
-        bound = F.coalesce(F.get("at_home.squared_distance", self._k - 1), F.lit(math.inf))
-        bounded = placed.join(at_home, "visitor", "left").withColumn("bound", bound)
-        routed = materialize(self._route(bounded, max_cells))
-
-        away = self._visit(routed.withColumn("cell", F.explode("other_cells")), "away")
-        found = F.concat(F.coalesce("at_home", F.array()), F.coalesce("away", F.array()))
-        return routed.join(away, "visitor", "left").select(
-            *queries.drop("features").columns,
-            F.slice(F.sort_array(found), 1, self._k).alias("neighbours"),
-        )
-
-    def _visit(self, visits: DataFrame, name: str) -> DataFrame:
-        """Per visitor, a sorted list `name` of its k nearest rows in the cells that it visits."""
-        k, width = self._k, self._width
-
-        def compare(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            train = unpack_rows(members["vector"], np.float64, width)
-            queries = unpack_rows(visitors["vector"], np.float64, width)
-            block = Block(members["row_id"].to_numpy(), train, k)
-            hits = block.nearest(queries, visitors["bound"].to_numpy())
-            found = members.select(["row_id", "label"]).take(hits.row)
-            visitor = visitors["visitor"].to_numpy()[hits.query]
-            return with_columns(found, visitor=visitor, squared_distance=hits.squared_distance)
+        return once_per_vector(queries, self._width, self._find).drop("view_no")
 
+    def _find(self, queries: DataFrame) -> DataFrame:
         first, n_blocks = F.col("first"), F.col("n_blocks")
         own_block = (first + F.pmod(F.xxhash64("row_id"), n_blocks)).alias("block")
         every_block = F.explode(F.sequence(first, first + n_blocks - 1)).alias("block")
-        hits = visit_blocks(
-            visits.join(self._layout, "cell").select(every_block, "visitor", "vector", "bound"),
+        routed = self._route(queries, self._cells_needed(queries)).join(self._layout, "cell")
+        return nearest_in_blocks(
+            routed.select(every_block, "visitor", "vector"),
             self._members.join(self._layout, "cell").select(own_block, "row_id", "label", "vector"),
-            compare,
-            f"row_id bigint, label {self._label_type}, visitor bigint, squared_distance double",
+            [range(self._width)],
+            self._k,
+            self._width,
             self._block_rows,
         )
-        nearest = top_per_group(hits, ["visitor"], ["squared_distance", "row_id"], k)
-        neighbour = F.struct("squared_distance", "row_id", "label")
-        return nearest.groupBy("visitor").agg(F.sort_array(F.collect_list(neighbour)).alias(name))
 
-    def _route(self, bounded: DataFrame, max_cells: int | None) -> DataFrame:
-        """Add `other_cells`: where each query still has to look."""
-        k, width, centres, extents = self._k, self._width, self._centres, self._extents
+    def _route(self, queries: DataFrame, n_cells: int) -> DataFrame:
+        """A row per query and `cell`: its `n_cells` closest, and more if those lack k rows."""
+        k, centres, sizes = self._k, self._centres, self._sizes
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _steps(batches, len(centres.value)):
-                wanted = _cells_in_reach(
-                    unpack_rows(batch["vector"], np.float64, width),
-                    batch["cell"].to_numpy(),
-                    batch["bound"].to_numpy(),
-                    centres.value,
-                    *extents.value,
-                    k,
-                    max_cells,
-                )
-                cells = to_lists(np.nonzero(wanted)[1].astype(np.int32), wanted.sum(axis=1))
-                yield batch.append_column("other_cells", cells)
-
-        return bounded.mapInArrow(route, f"{bounded.schema.toDDL()}, other_cells array<int>")
-
-    def _cells_needed(self, placed: DataFrame) -> int:
+            for batch, distances in _measured(batches, centres.value):
+                closest = distances.argsort(axis=1)
+                rows_before = np.cumsum(sizes.value[closest], axis=1) - sizes.value[closest]
+                wanted = (np.arange(closest.shape[1]) < n_cells) | (rows_before < k)
+                yield batch.append_column("cell", to_lists(closest[wanted], wanted.sum(axis=1)))
+
+        routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, cell array<long>")
+        return materialize(routed).withColumn("cell", F.explode("cell"))
+
+    def _cells_needed(self, queries: DataFrame) -> int:
         """How many of its closest cells a query must visit to reach the wanted recall."""
-        k, width, centres = self._k, self._width, self._centres.value
-        sample = hash_sample(placed, "visitor", _CALIBRATION_QUERIES, placed.count())
-        packed = sample.select("vector").limit(2 * _CALIBRATION_QUERIES).toArrow()["vector"]
-        if len(packed) == 0:
-            return 1
-        probes = unpack_rows(packed, np.float64, width)
+        k, width = self._k, self._width
+        sample = hash_sample(queries, "visitor", self._calibration_queries, queries.count())
+        probes = unpack_sparse(sample.toArrow().sort_by("visitor")["vector"], width)
+        if len(probes) == 0:
+            return len(self._centres.value)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                vectors = unpack_rows(batch["vector"], np.float64, width)
+                vectors = unpack_sparse(batch["vector"], width)
                 hits = Block(batch["row_id"].to_numpy(), vectors, k).nearest(probes)
                 found = batch.select(["row_id", "cell"]).take(hits.row)
                 yield with_columns(found, probe=hits.query, distance=hits.squared_distance)
 
-        hits = self._members.mapInArrow(scan, "row_id long, cell int, probe long, distance double")
+        hits = self._members.mapInArrow(scan, "row_id long, cell long, probe long, distance double")
         truth = top_per_group(hits, ["probe"], ["distance", "row_id"], k).toArrow()
-        closeness = _squared_distances(probes, centres).argsort(axis=1).argsort(axis=1)
+        closeness = _squared_distances(probes, self._centres.value).argsort(axis=1).argsort(axis=1)
         ranks = closeness[truth["probe"].to_numpy(), truth["cell"].to_numpy()]
         return int(np.quantile(ranks, self._recall, method="higher")) + 1
 
@@ -172,69 +131,23 @@ def _fit_centres(train: DataFrame, n_cells: int, n_rows: int, width: int) -> np.
     if n_cells < 2 or width == 0:
         return np.zeros((1, width))
     sample = hash_sample(train, "row_id", n_cells * _SAMPLE_ROWS_PER_CELL, n_rows)
-    points = materialize(sample.select(array_to_vector(F.col("features")).alias("features")))
+    # K-means draws its start by position, so the sample is laid out by id alone.
+    laid_out = sample.repartition(1 + n_cells // 64, "row_id").sortWithinPartitions("row_id")
+    points = materialize(laid_out.select(array_to_vector(F.col("features")).alias("features")))
     model = KMeans(k=n_cells, initMode="random", maxIter=5, seed=0).fit(points)
     return np.array(model.clusterCenters())
 
 
-def _assign(rows: DataFrame, centres: Broadcast) -> DataFrame:
-    """Replace `features` by a packed `vector`, its `cell` and its `offset` from the centre."""
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points = centres.value
-        for batch in _steps(batches, len(points)):
-            vectors = to_matrix(batch["features"], points.shape[1])
-            cell = _squared_distances(vectors, points).argmin(axis=1).astype(np.int32)
-            offset = np.linalg.norm(vectors - points[cell], axis=1)
-            rest = batch.drop_columns("features")
-            yield with_columns(rest, vector=pack_rows(vectors), cell=cell, offset=offset)
-
-    kept = rows.drop("features").schema.toDDL()
-    return rows.mapInArrow(assign, f"{kept}, vector binary, cell int, offset double")
-
-
-def _steps(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches that are small enough to be measured against every centre."""
+def _measured(
+    batches: Iterator[pa.RecordBatch], centres: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Small slices of the batches, with the squared distance of each row to each centre."""
     for batch in batches:
-        yield from (batch[step] for step in slices(len(batch), _DISTANCES_PER_STEP // n_cells))
-
-
-def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", vectors, vectors)
+        for step in slices(len(batch), _DISTANCES_PER_STEP // len(centres)):
+            vectors = unpack_sparse(batch["vector"][step], centres.shape[1])
+            yield batch[step], _squared_distances(vectors, centres)
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    lengths = _squared_lengths(left)[:, None] + _squared_lengths(right)
+    lengths = np.einsum("ij,ij->i", left, left)[:, None] + np.einsum("ij,ij->i", right, right)
     return np.maximum(lengths - 2 * left @ right.T, 0)
-
-
-def _cells_in_reach(
-    queries: np.ndarray,
-    home: np.ndarray,
-    bounds: np.ndarray,
-    centres: np.ndarray,
-    sizes: np.ndarray,
-    radii: np.ndarray,
-    k: int,
-    max_cells: int | None,
-) -> np.ndarray:
-    """For each query and cell but its own, whether the cell may hold a row within the bound.
-
-    A cell's rows lie within its radius, and beyond the plane halfway to the query's own centre.
-    """
-    each = np.arange(len(queries))
-    to_centre = _squared_distances(queries, centres)
-    reach = np.sqrt(bounds + 10.0**-DISTANCE_DECIMALS)[:, None]
-    # Covers the rounding errors of the distances, here and when rows were assigned to cells.
-    magnitude = _squared_lengths(queries) + _squared_lengths(centres)[home] + bounds
-    slack = 1e-12 * (1 + magnitude[:, None] + _squared_lengths(centres))
-
-    centre_gap = np.sqrt(_squared_distances(centres[home], centres) + slack)
-    wanted = to_centre - to_centre[each, home][:, None] - slack <= 2 * reach * centre_gap
-    wanted &= (to_centre - slack <= (reach + radii) ** 2) & (sizes > 0)
-    if max_cells is not None:
-        closest = to_centre.argsort(axis=1)
-        rows_before = np.cumsum(sizes[closest], axis=1) - sizes[closest]
-        wanted[each[:, None], closest] &= (np.arange(len(centres)) < max_cells) | (rows_before < k)
-    wanted[each, home] = False
-    return wanted

@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 
 from formlearn.functions.reshape import pick
 from formlearn.operators.matrices import to_lists, to_matrix, with_columns
-from formlearn.operators.neighbours.block import NEIGHBOURS_TYPE, Block, group_copies, narrowed
-from formlearn.operators.neighbours.cells import BLOCK_ROWS, CellIndex
+from formlearn.operators.neighbours.block import (
+    NEIGHBOURS_TYPE,
+    Block,
+    View,
+    group_copies,
+    narrowed,
+)
+from formlearn.operators.neighbours.cells import CALIBRATION_QUERIES, CellIndex
+from formlearn.operators.neighbours.tiles import search_tiles
 from formlearn.operators.ranking import top_per_group
 from formlearn.runtime import materialize
 
 MAX_BROADCAST_BYTES = 192 * 2**20
-
-# The positions of the features that a distance is taken over.
-View = Sequence[int]
+# The dense size of the training rows that one task holds in a partitioned search.
+BLOCK_BYTES = 96 * 2**20
 
 
 class NeighbourIndex:
@@ -27,8 +33,8 @@ class NeighbourIndex:
 
     A training set within `max_broadcast_bytes` is sent to every task, and queries are answered
     where they lie. A larger one is first rid of the copies that can never be neighbours; if it
-    is still too large, it is partitioned into cells. All of this is exact. Passing `recall`
-    asks for an approximate search over cells, at any size.
+    is still too large, it is searched in tiles. All of this is exact. Passing `recall` asks for
+    an approximate search at any size; `CellIndex` explains it and `calibration_queries`.
     """
 
     def __init__(
@@ -38,12 +44,14 @@ class NeighbourIndex:
         width: int,
         recall: float | None = None,
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-        block_rows: int = BLOCK_ROWS,
+        block_rows: int | None = None,
+        calibration_queries: int = CALIBRATION_QUERIES,
     ):
         if k < 1:
             raise ValueError("k must be at least 1.")
         self.k, self.width = k, width
-        self._settings = (recall, max_broadcast_bytes, block_rows)
+        self._recall, self._calibration_queries = recall, calibration_queries
+        self._block_rows = block_rows or BLOCK_BYTES // (8 * (width + 8))
         self._train = train.select("row_id", "label", "features")
         self._n_rows, n_bytes = self._measure()
         if self._n_rows < k:
@@ -58,20 +66,22 @@ class NeighbourIndex:
 
         An entry has the `squared_distance` to a training row, and its `row_id` and `label`.
         """
-        if self._is_small:
-            return self._search_in_place(queries, [range(self.width)]).drop("view_no")
+        if self._recall is None:
+            return self.search_views(queries, [range(self.width)]).drop("view_no")
         return self._cells.search(queries)
 
     def search_views(self, queries: DataFrame, views: Sequence[View]) -> DataFrame:
         """Like `search` for each subset of the features in `views`, told apart by `view_no`."""
         if self._is_small:
             return self._search_in_place(queries, views)
+        if self._recall is None:
+            sizes = self.k, self.width, self._n_rows, self._block_rows
+            return search_tiles(self._train, queries, views, *sizes)
         results = []
         for view_no, view in enumerate(views):
             picked = pick("features", view)
-            train = self._train.withColumn("features", picked)
-            index = NeighbourIndex(train, self.k, len(view), *self._settings)
-            found = index.search(queries.withColumn("features", picked))
+            cells = self._cells_of(self._train.withColumn("features", picked), len(view))
+            found = cells.search(queries.withColumn("features", picked))
             results.append(found.withColumn("view_no", F.lit(view_no)))
         return reduce(DataFrame.unionByName, results)
 
@@ -81,8 +91,11 @@ class NeighbourIndex:
 
     @cached_property
     def _cells(self) -> CellIndex:
-        recall, _, block_rows = self._settings
-        return CellIndex(self._train, self.k, self.width, self._n_rows, recall, block_rows)
+        return self._cells_of(self._train, self.width)
+
+    def _cells_of(self, train: DataFrame, width: int) -> CellIndex:
+        settings = self._recall, self._block_rows, self._calibration_queries
+        return CellIndex(train, self.k, width, self._n_rows, *settings)
 
     @cached_property
     def _shared(self) -> Broadcast:

@@ -44,13 +44,18 @@ class KSearch:
         return vote(self.index.search(rows), self.best_k)
 
 
-def search_k(features: FeatureSet, ks: Sequence[int] = K_CANDIDATES) -> KSearch:
-    """Choose the `k` with the most correct validation rows; the smallest wins a tie."""
-    index = train_index(features, max(ks))
+def search_k(
+    features: FeatureSet, ks: Sequence[int] = K_CANDIDATES, recall: float | None = None
+) -> KSearch:
+    """Choose the `k` with the most correct validation rows; the first listed wins a tie."""
+    ks = list(dict.fromkeys(ks))
+    if min(ks, default=0) < 1:
+        raise ValueError("There must be a k to try, and each must be at least 1.")
+    index = train_index(features, max(ks), recall)
     predictions = vote_for_each_k(index.search(features.part("val")), ks)
     candidates = small_table(features.parsed.sparkSession, [(k,) for k in ks], "k int")
     trials = materialize(metrics.scores_of_trials(candidates, predictions, ["k"]))
-    best_k = trials.orderBy(F.desc("n_correct"), "k").first().k
+    best_k = max(ks, key=dict(trials.select("k", "n_correct").collect()).get)
     return KSearch(trials.withColumn("is_best", F.col("k") == best_k), best_k, index)
 
 

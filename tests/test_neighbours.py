@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from formlearn.operators.features import FeatureSet
+from formlearn.operators.matrices import pack_sparse, unpack_sparse
 from formlearn.operators.neighbours.block import Block
 from formlearn.operators.neighbours.index import NeighbourIndex
 from formlearn.operators.neighbours.tuning import search_k
@@ -114,6 +115,27 @@ def test_approximate_search_returns_k_rows_even_from_tiny_cells(spark):
     assert index.search(rows.where("row_id < 0")).count() == 0
 
 
+def test_approximate_search_is_the_same_after_repartitioning(spark):
+    points = np.random.default_rng(7).normal(size=(1500, 6))
+    rows = vector_rows(spark, range(1500), "x" * 1500, points)
+
+    def found(table) -> list:
+        return _found(NeighbourIndex(table, 5, 6, recall=0.7, calibration_queries=6).search(table))
+
+    approximate = found(rows)
+    assert approximate == found(rows.repartition(5, "features"))
+    assert approximate[:200] != [brute_force(range(1500), points, q, 5) for q in points[:200]]
+
+
+@pytest.mark.parametrize("width", [0, 1, 64, 170])
+def test_sparse_vectors_come_back_unchanged(width):
+    dense = np.random.default_rng(width).normal(size=(30, width))
+    dense[1:] *= dense[1:] > 1
+    packed = pack_sparse(dense)
+    assert np.array_equal(unpack_sparse(packed, width), dense)
+    assert packed.total_values_length == 8 * (np.count_nonzero(dense) + 30 * math.ceil(width / 64))
+
+
 def test_too_few_or_unusable_training_rows_are_refused(spark):
     rows = vector_rows(spark, [1, 2], "ab", np.array([[0.0], [math.nan]]))
     with pytest.raises(ValueError, match="at least 3 training rows"):
@@ -173,7 +195,10 @@ def test_approximate_classification_mostly_agrees_with_exact(spark, request, tab
     data = Collected(tfidf_features(spark, folder))
     rows = neighbours.approx_knn_classify(spark, folder).collect()
     assert len(rows) == len(data.rows) - len(data.train_ids)
-    assert np.mean([row.prediction == data.predict(row.row_id, 15) for row in rows]) >= 0.9
+    exact = {row.row_id: data.predict(row.row_id, 15) for row in rows}
+    assert np.mean([row.prediction == exact[row.row_id] for row in rows]) >= 0.9
+    lost = np.mean([(exact[r.row_id] == r.label) - (r.prediction == r.label) for r in rows])
+    assert lost <= 0.02 + len(rows) ** -0.5
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
