@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -60,6 +62,17 @@ def salted_join(
     return rows.withColumn("_salt", salt).join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
+def key_ranges(rows: DataFrame, key: str, max_ranges: int = 32) -> Column:
+    """A condition that all values of an integer `key` in `rows` meet, as a few ranges.
+
+    Put on the other side of a join, it lets Parquet skip the data in between.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    step = ((high or 0) - (low or 0)) // max_ranges + 1
+    spans = rows.groupBy(F.expr(f"{key} div {step}")).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(*span[1:]) for span in spans), F.lit(False))
+
+
 def visit_blocks(
     visits: DataFrame,
     blocks: DataFrame,

@@ -54,13 +54,9 @@ class CommitFolder:
         yield f"{self.path}/{name}"
         files.write_text(self.spark, f"{self.path}/{_MARKERS}/{name}", "")
 
-    def read(self, table: str, schema: str, before: int | None = None) -> DataFrame:
-        """The Parquet table `table` over all finished commits, or those numbered below `before`."""
-        paths = [
-            f"{path}/{table}"
-            for number, path in self.finished().items()
-            if before is None or number < before
-        ]
+    def read(self, table: str, schema: str) -> DataFrame:
+        """The Parquet table `table` over all finished commits."""
+        paths = [f"{path}/{table}" for path in self.finished().values()]
         return read_parts(self.spark, paths, schema)
 
 

@@ -52,7 +52,8 @@ class KeyedTable:
         pending = self._state()[1]
         if pending:
             with self._snapshots.commit(max(pending)) as path:
-                self.read().write.parquet(path)
+                # Sorted, so that a filter on the key can skip most pages.
+                self.read().sortWithinPartitions(*self.key).write.parquet(path)
 
     def read(self) -> DataFrame:
         """The current rows. Only those whose key has pending changes are compared."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formlearn.codebook import Codebook
 from formlearn.operators import leakage, metrics
+from formlearn.operators.joins import key_ranges
 from formlearn.operators.trials import graded
 from formlearn.runtime import materialize
 from formlearn.sources.commits import CommitFolder
@@ -40,7 +41,8 @@ class RunMetrics(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         changed = materialize(batch)
         self._counts.update(changed, batch_no)
-        affected = self._counts.read().join(changed.select(*_RUN_SPLIT), _RUN_SPLIT, "left_semi")
+        nearby = self._counts.read().where(key_ranges(changed, "run_id"))
+        affected = nearby.join(changed.select(*_RUN_SPLIT), _RUN_SPLIT, "left_semi")
         self._scores.update(metrics.scores_from_counts(affected, _RUN_SPLIT), batch_no)
 
     def read(self) -> DataFrame:
@@ -48,7 +50,10 @@ class RunMetrics(StreamJob):
 
 
 class LeakAlerts(StreamJob):
-    """Appends one alert per run, student and pair of splits, in the batch that reveals it."""
+    """Appends one alert per run, student and pair of splits, in the batch that reveals it.
+
+    Spark's state knows when each student first showed in each split, so no stored alert is read.
+    """
 
     output_mode = "update"
 
@@ -58,13 +63,11 @@ class LeakAlerts(StreamJob):
         self._batches = CommitFolder(spark, f"{path}/batches")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        per_student = leakage.rows_per_split(stream.join(self._students, "row_id"), ["run_id"])
-        return leakage.leaked_pairs(per_student, ["run_id"])
+        return leakage.new_leaks(stream.join(self._students, "row_id"), ["run_id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        raised = self._batches.read("alerts", _ALERT_SCHEMA, before=batch_no)
         with self._batches.commit(batch_no) as path:
-            batch.join(raised, batch.columns, "left_anti").write.parquet(f"{path}/alerts")
+            batch.write.parquet(f"{path}/alerts")
 
     def read(self) -> DataFrame:
         return self._batches.read("alerts", _ALERT_SCHEMA)
