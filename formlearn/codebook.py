@@ -2,8 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
+from pyspark.ml.feature import StopWordsRemover
+
 # The spellings of "no value" that pandas recognises in CSV by default.
 COMMON_MISSING_TOKENS = (
     "",
@@ -28,6 +31,23 @@ COMMON_MISSING_TOKENS = (
 )
 
 
+class _EnglishStopWords(Sequence[str]):
+    """Spark's English stop list. It is fetched on first use, because that needs a session."""
+
+    @cached_property
+    def _words(self) -> list[str]:
+        return StopWordsRemover.loadDefaultStopWords("english")
+
+    def __getitem__(self, place):
+        return self._words[place]
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+
+ENGLISH_STOP_WORDS = _EnglishStopWords()
+
+
 class Question(NamedTuple):
     """A survey column, the CSV header it goes by, and whether a training file must have it."""
 
@@ -45,7 +65,7 @@ class Codebook:
     """
 
     missing_tokens: Sequence[str] = COMMON_MISSING_TOKENS
-    stop_words: Sequence[str] = ()
+    stop_words: Sequence[str] = ENGLISH_STOP_WORDS
     options: Sequence[str] = ()
     basic_options: Sequence[str] = ()
     questions: Sequence[Question] = ()

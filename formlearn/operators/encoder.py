@@ -107,7 +107,7 @@ class Encoder:
         recipe = self.recipe
         require_columns(forms, [*recipe.ratings, *recipe.multiselects])
         options = sorted({item for name in recipe.multiselects for item in self.items(name)})
-        answers = recipe.parse(Codebook(self.missing_tokens, options=options))
+        answers = recipe.parse(Codebook(self.missing_tokens, stop_words=(), options=options))
         return self.vectorize(with_optional_columns(forms, recipe.texts).withColumns(answers), keep)
 
     def vectorize(self, parsed: DataFrame, keep: Sequence[str]) -> DataFrame:

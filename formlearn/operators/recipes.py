@@ -11,10 +11,6 @@ from formlearn.operators.cleaning import parsed_answers
 from formlearn.operators.vocabulary import MAX_TERMS
 from formlearn.schema import MULTISELECTS, RATINGS, TEXTS
 
-# An encoder's vocabularies are held in memory and its vectors are dense. Beyond this many terms
-# per question, use `text_vectors.unlimited_tfidf`.
-MAX_DENSE_TERMS = 1000
-
 FEATURE_GROUPS = {
     "ratings": RATINGS,
     "best_tasks": ("best_tasks",),
@@ -34,6 +30,9 @@ class Recipe:
 
     `on_unparsable` says what training does with a rating that is given but isn't a number: drop
     the form, fill in the median, or fail. Scoring always fills in the median.
+
+    Vectors are dense, so their size grows with `max_terms`, the vocabulary of each text. For many
+    thousands of terms, `text_vectors.unlimited_tfidf` is the better fit.
     """
 
     ratings: tuple[str, ...] = RATINGS
@@ -46,8 +45,8 @@ class Recipe:
     on_unparsable: Literal["drop", "impute", "error"] = "drop"
 
     def __post_init__(self):
-        if not 0 <= self.max_terms <= MAX_DENSE_TERMS:
-            raise ValueError(f"max_terms must be between 0 and {MAX_DENSE_TERMS}.")
+        if self.max_terms < 0:
+            raise ValueError("max_terms must not be negative.")
         if self.on_unparsable not in ("drop", "impute", "error"):
             raise ValueError("on_unparsable must be 'drop', 'impute' or 'error'.")
 

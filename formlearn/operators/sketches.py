@@ -49,6 +49,7 @@ def frequent_terms(parsed: DataFrame, questions: Sequence[str], n: int = MAX_TER
     A frequent-items sketch proposes candidates, and a second pass counts just those. A question
     with fewer than `n` eligible candidates has no clear head, so all its terms are counted.
     """
+    parsed = materialize(parsed.select(*map(sql_name, questions)))
     occurrences = term_lists(parsed, questions).select("question", F.explode("terms").alias("term"))
     heavy = F.expr(f"approx_top_k(term, {_CANDIDATES}, {_TERMS_TRACKED}).item")
     candidates = dict(occurrences.groupBy("question").agg(heavy).collect())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from formlearn.operators.joins import salted_join
 from formlearn.operators.ranking import SortKeys, keys_at_ranks, with_position
+from formlearn.runtime import materialize
 
 DEFAULT_SEED = 42
 
@@ -56,7 +57,7 @@ def exact_splits(
     """
     key = shuffle_key(seed)
     cuts = keys_at_ranks(
-        students(responses).select(key.alias("key")),
+        materialize(students(responses).select(key.alias("key"))),
         lambda n_students: [cut for share in shares for cut in share.cuts(n_students)],
     )
 

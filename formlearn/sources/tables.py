@@ -29,15 +29,19 @@ def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class StoredCodebook(Codebook):
-    """The codebook kept in a folder's lookup tables. Each table is read when first needed."""
+    """The codebook kept in a folder's lookup tables. Each table is read when first needed.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    The tables are collected, so one with more than `max_rows` is an error.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_rows: int = MAX_LOOKUP_ROWS):
+        self._max_rows = max_rows
         self._spark = spark
         self._folder = folder
 
     def _lookup(self, name: str) -> list[Row]:
         table = read_table(self._spark, self._folder, name)
-        return sorted(collect_bounded(table, MAX_LOOKUP_ROWS, f"rows in {name}"))
+        return sorted(collect_bounded(table, self._max_rows, f"rows in {name}"))
 
     @cached_property
     def missing_tokens(self) -> list[str]:

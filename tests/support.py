@@ -22,6 +22,8 @@ from formlearn.sources import files
 
 def sample_folder(name: str) -> str:
     """A folder of sample tables, such as "sf0.01", under `TEST_DATA_DIR`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables.", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
