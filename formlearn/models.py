@@ -19,14 +19,15 @@ from formlearn.functions.literals import string_array
 from formlearn.operators.cleaning import labelled, require_columns, with_optional_columns
 from formlearn.operators.encoder import Encoder
 from formlearn.operators.forest.binning import MAX_LABELS
+from formlearn.operators.forest.explaining import explain
 from formlearn.operators.forest.model import Forest
-from formlearn.operators.forest.node_tables import import_forest, stored_names
+from formlearn.operators.forest.node_tables import MAX_STORED_NAMES, import_forest, stored_names
 from formlearn.operators.forest.scoring import Scorer
 from formlearn.operators.neighbours.index import NeighbourIndex
 from formlearn.operators.neighbours.voting import vote
 from formlearn.operators.text_vectors import with_term_vector
 from formlearn.runtime import collect_bounded
-from formlearn.schema import MULTISELECTS, RATINGS, TEXTS
+from formlearn.schema import ANSWERS, MULTISELECTS, RATINGS, TABLE_SCHEMAS, TEXTS
 from formlearn.sources import files
 
 
@@ -37,15 +38,16 @@ class Model(Protocol):
 
 @dataclass
 class KnnModel:
-    """Majority vote of the `k` nearest of the encoded `train` rows."""
+    """Majority vote of the `k` nearest of the encoded `train` rows; approximate with `recall`."""
 
     encoder: Encoder
     train: DataFrame
     k: int
+    recall: float | None = None
 
     @cached_property
     def _index(self) -> NeighbourIndex:
-        return NeighbourIndex(self.train, self.k, self.encoder.width)
+        return NeighbourIndex(self.train, self.k, self.encoder.width, self.recall)
 
     def predict(self, forms: DataFrame, keep: Sequence[str]) -> DataFrame:
         found = self._index.search(self.encoder.encode(forms, keep))
@@ -53,7 +55,8 @@ class KnnModel:
 
     def save(self, path: str) -> None:
         self.train.select("row_id", "label", "features").write.parquet(f"{path}/train")
-        _finish_saving(self.train.sparkSession, path, self.encoder, {"kind": "knn", "k": self.k})
+        about = {"kind": "knn", "k": self.k, "recall": self.recall}
+        _finish_saving(self.train.sparkSession, path, self.encoder, about)
 
 
 @dataclass
@@ -89,18 +92,26 @@ def load_model(spark: SparkSession, path: str) -> KnnModel | ForestModel:
     if about["kind"] == "forest":
         return ForestModel(encoder, Forest.load(spark, f"{path}/forest"))
     reader = spark.read.schema("row_id bigint, label string, features array<double>")
-    return KnnModel(encoder, reader.parquet(f"{path}/train"), about["k"])
+    return KnnModel(encoder, reader.parquet(f"{path}/train"), about["k"], about.get("recall"))
+
+
+def open_model(spark: SparkSession, path: str, codebook: Codebook) -> Model:
+    """A saved model, or a `NodeTableModel` if the path ends in ".parquet"."""
+    if not path.endswith(".parquet"):
+        return load_model(spark, path)
+    return NodeTableModel(spark.read.schema(TABLE_SCHEMAS["forest_nodes"]).parquet(path), codebook)
 
 
 class NodeTableModel:
     """A forest from elsewhere, in the layout of `forest_nodes`, whose nodes name their features.
 
     A feature is a rating column, `column:option` for a multi-select flag, or `column:term` for a
-    word count. Where a form gives it no value, the node's own fill value decides the way.
+    word count. Where a form gives it no value, the node's own fill value decides the way. The
+    names of trees, features and labels are collected, so more than `max_names` are an error.
     """
 
-    def __init__(self, table: DataFrame, codebook: Codebook):
-        names = stored_names(table)
+    def __init__(self, table: DataFrame, codebook: Codebook, max_names: int = MAX_STORED_NAMES):
+        names = stored_names(table, max_names)
         parts = [name.partition(":") for name in names.features]
         self._codebook = codebook
         self._items = {
@@ -136,6 +147,10 @@ class NodeTableModel:
         scored = self._scorer.predict(self.encode(forms, keep))
         return scored.select(*keep, "prediction", "probability")
 
+    def explain(self, forms: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """A row per form and answer, with how far it moved the prediction's probability."""
+        return explain(self.forest, self.encode(forms, keep), ANSWERS)
+
 
 @dataclass(frozen=True)
 class RandomGuess:
@@ -145,9 +160,12 @@ class RandomGuess:
     seed: int = 42
 
     @classmethod
-    def fit(cls, responses: DataFrame, missing_tokens: Sequence[str]) -> "RandomGuess":
+    def fit(
+        cls, responses: DataFrame, missing_tokens: Sequence[str], max_labels: int = MAX_LABELS
+    ) -> "RandomGuess":
+        """Collect the labels. More than `max_labels`, or none, are an error."""
         distinct = labelled(responses, missing_tokens).select("label").distinct()
-        labels = sorted(row.label for row in collect_bounded(distinct, MAX_LABELS, "labels"))
+        labels = sorted(row.label for row in collect_bounded(distinct, max_labels, "labels"))
         if not labels:
             raise ValueError("No response has a label.")
         return cls(tuple(labels))

@@ -30,10 +30,12 @@ def with_optional_columns(forms: DataFrame, columns: Iterable[str]) -> DataFrame
     return forms.withColumns({name: F.lit(None).cast("string") for name in absent})
 
 
-def typed_survey_columns(present: Collection[str], missing_tokens: Sequence[str]) -> list[Column]:
+def typed_survey_columns(
+    present: Collection[str], missing_tokens: Sequence[str], text_ids: bool = False
+) -> list[Column]:
     """The survey columns among `present`, converted from CSV strings to their types."""
     typed = {name: answer(name, missing_tokens) for name in SURVEY_COLUMNS if name in present}
-    if "student_id" in typed:
+    if "student_id" in typed and not text_ids:
         typed["student_id"] = typed["student_id"].try_cast("bigint")
     return [value.alias(name) for name, value in typed.items()]
 

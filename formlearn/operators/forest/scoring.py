@@ -35,7 +35,6 @@ MAX_BROADCAST_BYTES = 192 * 2**20
 _BYTES_PER_NODE = 56
 _WALKS_PER_STEP = 2**16
 _LANE_BYTES = 256 * 2**20
-_OUTCOME_FIELDS = "cut_no int, prediction string, probability double, n_trees int"
 _ENTRIES_FIELD = "entries array<struct<tree_id: bigint, node_no: bigint>>"
 
 
@@ -58,12 +57,13 @@ class Scorer:
         cuts: Sequence[ForestSettings],
         out_of_bag: bool = False,
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+        ballot: Ballot | None = None,
     ):
         self._forest = forest.cut(covering(cuts))
-        self._ballot = Ballot(cuts, forest.labels, out_of_bag)
+        self._ballot = ballot or Ballot(cuts, forest.labels, out_of_bag)
         nodes, context = self._forest.nodes, forest.nodes.sparkSession.sparkContext
         n_nodes = nodes.count()
-        max_nodes = max_broadcast_bytes // (_BYTES_PER_NODE + 8 * len(forest.labels))
+        max_nodes = max_broadcast_bytes // (_BYTES_PER_NODE + 8 * len(self._ballot.labels))
         per_core = n_nodes // context.defaultParallelism
         self._block_nodes = 1 + min(max(per_core, max_nodes // 8), max_nodes // 2)
         self._shared = None
@@ -89,7 +89,7 @@ def _predict_in_place(shared: Broadcast, rows: DataFrame, ballot: Ballot, width:
                 votes, _ = ballot.walk(trees, to_matrix(part["features"], width), row, roots[tree])
                 yield ballot.decide(part.drop_columns("features"), votes)
 
-    return rows.mapInArrow(score, f"{rows.drop('features').schema.toDDL()}, {_OUTCOME_FIELDS}")
+    return rows.mapInArrow(score, f"{rows.drop('features').schema.toDDL()}, {ballot.fields}")
 
 
 class _Tier(NamedTuple):
@@ -146,7 +146,7 @@ def _predict_by_tier(
                 np.add.at(totals, pc.list_parent_indices(part["votes"]).to_numpy(), votes)
                 yield ballot.decide(part.drop_columns("votes"), totals)
 
-    schema = f"{kept.toDDL()}, {_OUTCOME_FIELDS}"
+    schema = f"{kept.toDDL()}, {ballot.fields}"
     return gathered.select(*kept.names, "votes").mapInArrow(decide, schema)
 
 

@@ -57,6 +57,8 @@ class Ballot:
     Votes hold one summed share per label, followed by the number of trees that voted.
     """
 
+    fields = "cut_no int, prediction string, probability double, n_trees int"
+
     def __init__(self, cuts: Sequence[ForestSettings], labels: Sequence[str], out_of_bag: bool):
         self.labels, self.n_cuts = list(labels), len(cuts)
         self._bag_seed = cuts[0].seed if out_of_bag else None
@@ -140,7 +142,7 @@ class Ballot:
         return cube.reshape(self.n_cells, n_rows, -1)[self._cut_cells].swapaxes(0, 1)
 
     def decide(self, rows: pa.RecordBatch, votes: np.ndarray) -> pa.RecordBatch:
-        """Repeat `rows` for each cut with its outcome. Ties go to the smallest label."""
+        """Repeat `rows` for each cut with the outcome `fields`. Ties go to the smallest label."""
         votes = votes.reshape(-1, len(self.labels) + 1)
         n_trees = votes[:, -1].astype(np.int32)
         shares = votes[:, :-1] / np.maximum(n_trees, 1)[:, None]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlearn.jobs.export import export_leaderboard
-from formlearn.operators import metrics, trials
+from formlearn.operators import metrics, significance, trials
 from formlearn.operators.forest.settings import ForestGrid
 from formlearn.runtime import scratch_path
 from formlearn.sources.csv_tables import read_csv
@@ -52,6 +52,12 @@ def best_trial(spark: SparkSession, folder: str) -> DataFrame:
     return trials.best_trials(*_runs_and_scores(spark, folder))
 
 
+def winner_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Which trials each search's winner really beats, and which it leads only by chance."""
+    runs = read_table(spark, folder, "model_runs")
+    return significance.winner_significance(runs, _graded(spark, folder))
+
+
 def top_trials(spark: SparkSession, folder: str) -> DataFrame:
     """Each search's ten best trials by validation F1."""
     return trials.top_trials(*_runs_and_scores(spark, folder))

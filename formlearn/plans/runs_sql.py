@@ -50,6 +50,27 @@ WHERE train.split = 'train' AND val.split = 'val'"""
 
 BEST_TRIAL = f"{_SCORED} SELECT search_id, run_id, {_TRIAL}, score FROM winners"
 
+WINNER_SIGNIFICANCE = f"""{_SCORED},
+outcomes AS (
+    SELECT run_id, row_id, prediction IS NOT DISTINCT FROM label AS is_right
+    FROM graded WHERE split = 'val'),
+compared AS (
+    SELECT trials.run_id, search_id, winners.run_id AS best_run_id,
+           count(best.is_right) AS n_shared,
+           count(*) FILTER (best.is_right AND NOT other.is_right) AS n_only_best,
+           count(*) FILTER (other.is_right AND NOT best.is_right) AS n_only_other,
+           n_only_best + n_only_other AS m
+    FROM trials JOIN winners USING (search_id) JOIN outcomes other ON other.run_id = trials.run_id
+    LEFT JOIN outcomes best ON best.run_id = winners.run_id AND best.row_id = other.row_id
+    WHERE trials.run_id <> winners.run_id GROUP BY trials.run_id, search_id, winners.run_id)
+SELECT * EXCLUDE (m),
+       least(1, 2 * list_sum(list_transform(
+           generate_series(0, least(n_only_best, n_only_other)),
+           lambda s: exp(lgamma(m + 1) - lgamma(s + 1) - lgamma(m - s + 1) - m * ln(2)))))
+           AS p_value,
+       p_value < 0.05 AND n_only_best > n_only_other AS clearly_worse
+FROM compared"""
+
 TOP_TRIALS = f"""{_SCORED}
 SELECT search_id, trial_rank, run_id, trial_no, f1_score,
        round(arg_min(f1_score, trial_rank) OVER (PARTITION BY search_id) - f1_score, 9)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from formlearn.plans import inputs_sql as sql
 from formlearn.plans.ingestion_sql import records
 from formlearn.plans.neighbours_sql import TUNED, nearest
-from formlearn.schema import MULTISELECTS, RATINGS, TEXTS
+from formlearn.schema import ANSWERS, MULTISELECTS, RATINGS, TEXTS
 
 _NO_LIMIT = [2**31 - 1]
 
@@ -66,6 +66,24 @@ def _walked(
 STORED_FOREST_SCORING = f"""WITH RECURSIVE {sql.FORMS}, {_walked("forms")}
 SELECT row_id AS arrival_no, prediction, probability FROM winners"""
 
+STORED_FOREST_EXPLANATIONS = f"""WITH RECURSIVE {sql.FORMS}, {_walked("forms")},
+credits AS (
+    SELECT row_id, if(moves = 0, '(root)', asked) AS question,
+           sum(change) / (SELECT max(tree_no) FROM nodes) AS credit
+    FROM (SELECT row_id, moves, lag(question) OVER path AS asked,
+                 coalesce(share, 0) - coalesce(lag(share) OVER path, 0) AS change
+          FROM walks JOIN nodes USING (tree_no, node_no)
+          JOIN (SELECT row_id, prediction AS label FROM winners) USING (row_id)
+          LEFT JOIN (SELECT tree_no, node_no, label, sum(share) AS share FROM shares GROUP BY ALL)
+              USING (tree_no, node_no, label)
+          WINDOW path AS (PARTITION BY row_id, tree_no ORDER BY moves))
+    GROUP BY 1, 2)
+SELECT row_id AS arrival_no, question, prediction, probability, base_share,
+       round(coalesce(credit, 0), 9) AS contribution
+FROM (SELECT *, unnest([{sql.listed(ANSWERS)}]) AS question FROM winners)
+JOIN (SELECT row_id, credit AS base_share FROM credits WHERE question = '(root)') USING (row_id)
+LEFT JOIN credits USING (row_id, question)"""
+
 STORED_FOREST_SIZE_CURVE = f"""
 WITH RECURSIVE {sql.SURVEY}, complete AS (FROM survey WHERE {sql.is_usable()}),
 {_walked("complete", [8, 16, 32], [6, 8, 10, 12])},
