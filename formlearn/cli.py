@@ -2,23 +2,40 @@
 
 import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formlearn.codebook import Codebook
-from formlearn.jobs import export, forest_search, ingest, knn, scoring
-from formlearn.models import Model, NodeTableModel, load_model
+from formlearn.jobs import export, forest_search, ingest, knn, retrain, scoring
+from formlearn.jobs.edits import corrected
+from formlearn.models import open_model
+from formlearn.operators import metrics
+from formlearn.operators.cleaning import drop_incomplete
+from formlearn.operators.forest.settings import FOREST_PARAMETERS, ForestSettings
+from formlearn.operators.neighbours.tuning import K_CANDIDATES
+from formlearn.operators.recipes import COUNTS, FEATURE_GROUPS, questions_of
+from formlearn.operators.splits import (
+    DEFAULT_SEED,
+    FOREST_SHARES,
+    KNN_SHARES,
+    Shares,
+    split_by_student,
+)
 from formlearn.plans.catalog import all_queries
+from formlearn.questionnaire import STANDARD_CODEBOOK
 from formlearn.runtime import spread
-from formlearn.schema import TABLE_SCHEMAS
 from formlearn.session import build_session
-from formlearn.sources import exports, files
+from formlearn.sources import files
 from formlearn.sources.csv_tables import read_survey_csv
 from formlearn.sources.tables import StoredCodebook
 from formlearn.streaming.forms import ExportIngest
 
-_HELP = {
+_PATHS = {
+    "source": "a raw CSV export of any size, or a folder of them",
     "folder": "folder of raw CSV exports",
     "responses": "labelled responses, as Parquet if the path ends in .parquet and else as CSV",
     "forms": "CSV of forms under their question headers; no label is needed",
@@ -29,110 +46,197 @@ _HELP = {
 }
 
 
-def _read_responses(spark: SparkSession, path: str, codebook: Codebook) -> DataFrame:
-    if path.endswith(".parquet"):
-        return spread(spark.read.parquet(path), "row_id")
-    return spread(read_survey_csv(spark, path, codebook), "row_id")
+def _ingest(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
+    """Load exports into a response table and a quarantine."""
+    print(ingest.ingest_exports(spark, given.source, codebook, given.output, given.text_ids))
 
 
-def _read_model(spark: SparkSession, path: str, codebook: Codebook) -> Model:
-    if path.endswith(".parquet"):
-        nodes = spark.read.schema(TABLE_SCHEMAS["forest_nodes"]).parquet(path)
-        return NodeTableModel(nodes, codebook)
-    return load_model(spark, path)
+def _ingest_new(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
+    """Append the exports that have arrived since the last run."""
+    ExportIngest(spark, given.output, codebook).load_new(given.folder)
 
 
-def _ingest(spark: SparkSession, codebook: Codebook, folder: str, output: str) -> None:
-    """Load a folder of exports into a response table and a quarantine."""
-    print(ingest.ingest_folder(spark, folder, codebook, output))
+def _split(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
+    """Split responses by student into three CSV outputs."""
+    responses = _responses(spark, codebook, given)
+    paths = export.export_splits(responses, codebook, given.output, _shares(given), given.seed)
+    print(*paths.values(), sep="\n")
 
 
-def _ingest_new(spark: SparkSession, codebook: Codebook, folder: str, output: str) -> None:
-    """Append the exports that have arrived since the last run."""
-    ExportIngest(spark, output, codebook).catch_up(exports.stream_exports(spark, folder))
+def _baseline(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
+    """Report the accuracy of the baseline model on raw exports."""
+    knn.run_baseline(spark, given.source, codebook, given.text_ids).accuracies.show()
 
 
-def _split(spark: SparkSession, codebook: Codebook, responses: str, output: str) -> None:
-    """Split responses 80/10/10 by student into three CSV outputs."""
-    paths = export.export_splits(_read_responses(spark, responses, codebook), codebook, output)
-    print(*paths.values(), sep="\n")
+def _knn(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
+    """From raw exports to a tuned neighbour model, its accuracies and a count of lost records."""
+    run = knn.tune_on_exports(spark, given.source, codebook, given.output, _knn_settings(given))
+    run.accuracies.show()
+    print(run.losses, run.path, sep="\n")
 
 
-def _baseline(spark: SparkSession, codebook: Codebook, folder: str) -> None:
-    """Report the accuracy of the baseline model on a folder of exports."""
-    knn.run_baseline(spark, folder, codebook).accuracies.show()
+def _tune_knn(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
+    """Choose k on held-out students, report the accuracies, and save the model and the trials."""
+    tuned = knn.tune_knn(_responses(spark, codebook, given), codebook, _knn_settings(given))
+    tuned.accuracies().show()
+    tuned.save_trials(f"{given.output}/trials")
+    tuned.model().save(given.output)
 
 
-def _tune_knn(spark: SparkSession, codebook: Codebook, responses: str, output: str) -> None:
-    """Choose k on held-out students, report the accuracies and save the model."""
-    tuned = knn.tune_knn(_read_responses(spark, responses, codebook), codebook)
-    tuned.accuracies().show()
-    tuned.model().save(output)
+def _fit_forest(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
+    """Fit and save one forest, and report its metrics on each split."""
+    assigned = split_by_student(_responses(spark, codebook, given), _shares(given), given.seed)
+    model = retrain.fit_forest_model(assigned, codebook, _forest_settings(given))
+    model.save(given.output)
+    complete = drop_incomplete(assigned, codebook.missing_tokens)
+    metrics.scores(model.predict(complete, ["split", "label"]), ["split"]).show()
+
 
+def _retrain(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
+    """Fit one forest, and make it the current model if it validates better."""
+    responses = _responses(spark, codebook, given)
+    if given.edits:
+        responses = corrected(responses, spark.read.parquet(given.edits))
+    settings = _forest_settings(given), _shares(given), given.seed
+    run = retrain.retrain(responses, codebook, given.model, given.output, *settings)
+    spark.read.parquet(f"{run.path}/metrics").show()
+    print(retrain.current_model(spark, given.output))
 
-def _search_forests(
-    spark: SparkSession, codebook: Codebook, train: str, val: str, output: str
-) -> None:
+
+def _search_forests(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
     """Search the forest grid, or resume the search, and save the winner."""
-    result = forest_search.search_forests(spark, train, val, codebook, output)
+    result = forest_search.search_forests(spark, given.train, given.val, codebook, given.output)
     print(files.read_text(spark, f"{result.path}/report.md"), f"{result.path}/model", sep="\n")
 
 
-def _score(spark: SparkSession, codebook: Codebook, model: str, forms: str, output: str) -> None:
+def _score(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
     """Write one prediction per form, in input order."""
-    scoring.score_csv(spark, _read_model(spark, model, codebook), forms, codebook, output).show()
+    model = open_model(spark, given.model, codebook)
+    scoring.score_csv(spark, model, given.forms, codebook, given.output).show()
 
 
-def _score_folder(
-    spark: SparkSession, codebook: Codebook, model: str, folder: str, output: str
-) -> None:
+def _score_folder(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
     """Score the exports in a folder that have no finished output yet."""
-    loaded = _read_model(spark, model, codebook)
-    job = scoring.FolderScoring(spark, folder, loaded, codebook, output)
+    model = open_model(spark, given.model, codebook)
+    job = scoring.FolderScoring(spark, given.folder, model, codebook, given.output)
     print(f"Scored {job.run()} files.")
 
 
-_JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
-    "ingest": (_ingest, ["folder", "output"]),
-    "ingest-new": (_ingest_new, ["folder", "output"]),
-    "split": (_split, ["responses", "output"]),
-    "baseline": (_baseline, ["folder"]),
-    "tune-knn": (_tune_knn, ["responses", "output"]),
-    "search-forests": (_search_forests, ["train", "val", "output"]),
-    "score": (_score, ["model", "forms", "output"]),
-    "score-folder": (_score_folder, ["model", "folder", "output"]),
+def _query(spark: SparkSession, _: Codebook, given: Namespace) -> None:
+    """Run a ready-made query."""
+    result = all_queries()[given.name](spark, given.tables)
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show(50)
+
+
+def _responses(spark: SparkSession, codebook: Codebook, given: Namespace) -> DataFrame:
+    if given.responses.endswith(".parquet"):
+        return spread(spark.read.parquet(given.responses), "row_id")
+    return spread(read_survey_csv(spark, given.responses, codebook), "row_id")
+
+
+def _id_options(command: ArgumentParser) -> None:
+    command.add_argument("--text-ids", action="store_true", help="keep student ids as text")
+
+
+def _edit_options(command: ArgumentParser) -> None:
+    command.add_argument("--edits", help="Parquet of corrections to apply to the responses first")
+
+
+def _query_options(command: ArgumentParser) -> None:
+    command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    command.add_argument("--output", help="write Parquet here instead of showing the first rows")
+
+
+def _split_options(command: ArgumentParser, shares: Shares = FOREST_SHARES) -> None:
+    option = command.add_argument
+    option("--train-share", type=float, default=shares.train, help="share of students that train")
+    option("--val-share", type=float, default=shares.val, help="share that validate; the rest test")
+    option("--seed", type=int, default=DEFAULT_SEED, help="seed of everything random")
+
+
+def _shares(given: Namespace) -> Shares:
+    return Shares(given.train_share, given.val_share)
+
+
+def _knn_options(command: ArgumentParser) -> None:
+    _split_options(command, KNN_SHARES)
+    option, groups = command.add_argument, list(FEATURE_GROUPS)
+    option("--groups", nargs="+", choices=groups, default=groups, help="feature groups to use")
+    option("--max-features", type=int, default=COUNTS.max_terms, help="terms per text question")
+    option("--tfidf", action="store_true", help="weigh terms by TF-IDF instead of counting them")
+    option("--k", type=int, nargs="+", default=K_CANDIDATES, help="the first listed wins a tie")
+    option("--recall", type=float, help="search approximately, finding this share of neighbours")
+
+
+def _knn_settings(given: Namespace) -> knn.KnnSettings:
+    recipe = replace(COUNTS, max_terms=given.max_features, tfidf=given.tfidf)
+    chosen = recipe.only(questions_of(given.groups))
+    return knn.KnnSettings(chosen, tuple(given.k), _shares(given), given.seed, given.recall)
+
+
+def _forest_options(command: ArgumentParser) -> None:
+    def depth(text: str) -> int | None:
+        return None if text == "none" else int(text)
+
+    _split_options(command)
+    option, usual = partial(command.add_argument, type=int), ForestSettings()
+    option("--n-estimators", default=usual.n_estimators, help="number of trees")
+    option("--max-depth", type=depth, default=usual.max_depth, help="'none' is unlimited")
+    option("--min-samples-split", default=usual.min_samples_split, help="rows needed to split")
+    option("--min-samples-leaf", default=usual.min_samples_leaf, help="rows needed in a leaf")
+
+
+def _forest_settings(given: Namespace) -> ForestSettings:
+    return ForestSettings(*(getattr(given, name) for name in FOREST_PARAMETERS), given.seed)
+
+
+# Each command's job, its path arguments, and the functions that add its options.
+_COMMANDS: dict[str, tuple[Callable, Sequence[str], Sequence[Callable]]] = {
+    "ingest": (_ingest, ["source", "output"], [_id_options]),
+    "ingest-new": (_ingest_new, ["folder", "output"], []),
+    "split": (_split, ["responses", "output"], [_split_options]),
+    "baseline": (_baseline, ["source"], [_id_options]),
+    "knn": (_knn, ["source", "output"], [_knn_options]),
+    "tune-knn": (_tune_knn, ["responses", "output"], [_knn_options]),
+    "fit-forest": (_fit_forest, ["responses", "output"], [_forest_options]),
+    "retrain": (_retrain, ["responses", "model", "output"], [_forest_options, _edit_options]),
+    "search-forests": (_search_forests, ["train", "val", "output"], []),
+    "score": (_score, ["model", "forms", "output"], []),
+    "score-folder": (_score_folder, ["model", "folder", "output"], []),
+    "query": (_query, [], [_query_options]),
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="formlearn", description="Classify survey responses.")
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--tables", required=True, help="folder that holds the survey's tables")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="formlearn", description="Classify survey responses.")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, (job, arguments) in _JOBS.items():
-        command = commands.add_parser(name, parents=[common], help=job.__doc__)
-        for argument in arguments:
-            command.add_argument(argument, help=_HELP[argument])
-    query = commands.add_parser("query", parents=[common], help="Run a ready-made query.")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("--output", help="write Parquet here instead of showing the first rows")
+    for name, (job, paths, option_groups) in _COMMANDS.items():
+        command = commands.add_parser(
+            name, help=job.__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter
+        )
+        command.set_defaults(job=job)
+        command.add_argument(
+            "--tables",
+            required=job is _query,
+            help="folder of the survey's tables; without it, the standard questionnaire applies",
+        )
+        for path in paths:
+            command.add_argument(path, help=_PATHS[path])
+        for add_options in option_groups:
+            add_options(command)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(argv)
+    given = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("formlearn").setLevel(logging.INFO)
-    spark = build_session(f"formlearn {options.command}")
-    if options.command in _JOBS:
-        job, arguments = _JOBS[options.command]
-        job(spark, StoredCodebook(spark, options.tables), *[getattr(options, a) for a in arguments])
-        return
-    result = all_queries()[options.name](spark, options.tables)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(50)
+    spark = build_session(f"formlearn {given.command}")
+    codebook = StoredCodebook(spark, given.tables) if given.tables else STANDARD_CODEBOOK
+    given.job(spark, codebook, given)
 
 
 if __name__ == "__main__":

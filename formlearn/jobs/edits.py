@@ -9,6 +9,7 @@ from formlearn.codebook import Codebook
 from formlearn.operators.encoder import Encoder
 from formlearn.operators.features import text_features
 from formlearn.operators.ranking import first_per_group
+from formlearn.runtime import materialize, scratch_path
 from formlearn.schema import SURVEY_COLUMNS, SURVEY_FIELDS
 from formlearn.sources.commits import CommitFolder
 from formlearn.sources.keyed_table import KeyedTable
@@ -49,7 +50,8 @@ class _EditedTable:
         """Rewrite the table with all edits applied, so that readers only scan it."""
         self._table.compact()
 
-    def _current(self) -> DataFrame:
+    def current(self) -> DataFrame:
+        """The stamped rows that aren't deleted."""
         return self._table.read().where("NOT is_deleted")
 
 
@@ -62,7 +64,20 @@ class ResponseTable(_EditedTable):
 
     def read(self) -> DataFrame:
         """The remaining responses, with the applied `edit_id` or null."""
-        return self._current().select("row_id", *SURVEY_COLUMNS, "edit_id")
+        return self.current().select("row_id", *SURVEY_COLUMNS, "edit_id")
+
+
+def corrected(responses: DataFrame, edits: DataFrame) -> DataFrame:
+    """The responses after all edits, stored in the shared folder, with their own columns."""
+    spark = responses.sparkSession
+    columns = [name for name in SURVEY_COLUMNS if name in responses.columns]
+    fields = responses.select(*columns).schema.toNullable().toDDL()
+    typed = [F.col(name).cast(responses.schema[name].dataType) for name in columns]
+    path = scratch_path(spark, "responses")
+    table = _EditedTable(spark, path, fields, lambda rows: rows.select(*_VERSION_COLUMNS, *typed))
+    table.create(responses)
+    table.apply(edits)
+    return materialize(table.current().select("row_id", *columns))
 
 
 class CountVectorTable(_EditedTable):
@@ -94,4 +109,4 @@ class CountVectorTable(_EditedTable):
 
     def read(self) -> DataFrame:
         """One row per remaining response, question and vocabulary term that occurs in it."""
-        return self._encoder.term_form(self._current(), ["row_id"])
+        return self._encoder.term_form(self.current(), ["row_id"])

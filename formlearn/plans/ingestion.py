@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formlearn.jobs import ingest
 from formlearn.jobs.edits import CountVectorTable, ResponseTable
-from formlearn.plans.inputs import landed_exports
+from formlearn.plans.inputs import landed_exports, landed_pieces, with_short_record_numbers
 from formlearn.runtime import scratch_path
 from formlearn.sources import exports
 from formlearn.sources.tables import StoredCodebook, read_spread, read_table
@@ -23,14 +23,22 @@ def csv_file_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The files and records that loading would reject, with reasons, for their senders to fix."""
-    return exports.quarantined(_export_lines(spark, folder))
+    return with_short_record_numbers(exports.quarantined(_export_lines(spark, folder)))
 
 
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load all exports from files into one typed response table, and return it."""
     inbox, output = landed_exports(spark, folder), scratch_path(spark, "ingest")
-    path = ingest.ingest_folder(spark, inbox, StoredCodebook(spark, folder), output)
-    return spark.read.schema(exports.RECORD_SCHEMA).parquet(f"{path}/records")
+    path = ingest.ingest_exports(spark, inbox, StoredCodebook(spark, folder), output)
+    records = spark.read.schema(exports.RECORD_SCHEMA).parquet(f"{path}/records")
+    return with_short_record_numbers(records)
+
+
+def large_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a campus-wide export that no single task could parse, keeping student ids as text."""
+    inbox, output = landed_pieces(spark, folder), scratch_path(spark, "ingest")
+    path = ingest.ingest_exports(spark, inbox, StoredCodebook(spark, folder), output, text_ids=True)
+    return spark.read.parquet(f"{path}/records").drop("file_name")
 
 
 def csv_reload_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +47,7 @@ def csv_reload_latest(spark: SparkSession, folder: str) -> DataFrame:
     table = ingest.LatestExports(spark, scratch_path(spark, "latest-exports"), codebook)
     for delivered in deliveries(read_spread(spark, folder, "survey_files"), "file_id", 2):
         table.load(delivered)
-    return table.read()
+    return with_short_record_numbers(table.read())
 
 
 def response_upsert(spark: SparkSession, folder: str) -> DataFrame:

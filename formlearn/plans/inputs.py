@@ -1,6 +1,7 @@
 """The prepared inputs that several queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formlearn.functions.dates import utc_month
 from formlearn.models import NodeTableModel
@@ -10,7 +11,7 @@ from formlearn.operators.recipes import COUNTS, TFIDF, Recipe
 from formlearn.operators.splits import FOREST_SHARES, KNN_SHARES, Shares, split_by_student
 from formlearn.runtime import scratch_path
 from formlearn.schema import TEXTS
-from formlearn.sources import exports
+from formlearn.sources import exports, task_files
 from formlearn.sources.tables import StoredCodebook, read_spread, read_table
 
 
@@ -49,6 +50,18 @@ def landed_exports(spark: SparkSession, folder: str) -> str:
     return inbox
 
 
+def landed_pieces(spark: SparkSession, folder: str) -> str:
+    """Put the files of `export_pieces` together in a new folder, and return its path."""
+    inbox = scratch_path(spark, "pieces")
+    task_files.land_pieces(read_table(spark, folder, "export_pieces"), inbox)
+    return inbox
+
+
+def with_short_record_numbers(rows: DataFrame) -> DataFrame:
+    """`record_no` as an int, which is enough for files that each fit one value of an archive."""
+    return rows.withColumn("record_no", F.col("record_no").cast("int"))
+
+
 def monthly_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """The submissions that have a time, with the first day of its UTC month as `month_start`."""
     dated = read_spread(spark, folder, "submissions").dropna(subset="submitted_at")

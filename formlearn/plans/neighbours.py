@@ -11,15 +11,17 @@ from formlearn.operators.features import FeatureSet, usable_responses
 from formlearn.operators.neighbours import tuning
 from formlearn.operators.neighbours.index import nearest_others, neighbour_pairs
 from formlearn.operators.neighbours.voting import vote
-from formlearn.operators.recipes import COUNTS
-from formlearn.operators.splits import KNN_SHARES, with_folds
+from formlearn.operators.recipes import COUNTS, questions_of
+from formlearn.operators.splits import KNN_SHARES, Shares, with_folds
 from formlearn.plans.inputs import (
     baseline_features,
     count_features,
     landed_exports,
+    landed_pieces,
     split_features,
     tfidf_features,
 )
+from formlearn.runtime import scratch_path
 from formlearn.sources.tables import StoredCodebook, read_as_stored, read_spread
 
 N_NEIGHBOURS = 15
@@ -35,19 +37,19 @@ def _held_out_neighbours(features: FeatureSet, recall: float | None = None) -> D
 
 def knn_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The exact 15 nearest training responses of every held-out response."""
-    found = _held_out_neighbours(count_features(spark, folder))
+    found = _held_out_neighbours(count_features(spark, folder).stored())
     return neighbour_pairs(found.select("row_id", "neighbours"))
 
 
 def approx_knn_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Nearly the 15 nearest training responses, from only the cells closest to each response."""
-    found = _held_out_neighbours(count_features(spark, folder), TARGET_RECALL)
+    found = _held_out_neighbours(count_features(spark, folder).stored(), TARGET_RECALL)
     return neighbour_pairs(found.select("row_id", "neighbours")).drop("neighbour_label")
 
 
 def approx_knn_classify(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out responses classified by 15 approximate neighbours on the TF-IDF features."""
-    found = _held_out_neighbours(tfidf_features(spark, folder), TARGET_RECALL)
+    found = _held_out_neighbours(tfidf_features(spark, folder).stored(), TARGET_RECALL)
     return vote(found, N_NEIGHBOURS).drop("neighbours")
 
 
@@ -58,19 +60,20 @@ def knn_basic_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def knn_tfidf_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics per split of three nearest neighbours on the TF-IDF features."""
-    return metrics.scores(tuning.classify(tfidf_features(spark, folder), knn.BASELINE_K), ["split"])
+    features = tfidf_features(spark, folder).stored()
+    return metrics.scores(tuning.classify(features, knn.BASELINE_K), ["split"])
 
 
 def knn_k_search(spark: SparkSession, folder: str) -> DataFrame:
     """The validation metrics of every candidate number of neighbours, with the best marked."""
-    return tuning.search_k(count_features(spark, folder)).trials
+    return tuning.search_k(count_features(spark, folder).stored()).trials
 
 
 def knn_feature_group_search(spark: SparkSession, folder: str) -> DataFrame:
     """Which feature groups and which option list serve nearest neighbours best."""
     codebook = StoredCodebook(spark, folder)
     option_lists = {"all": codebook.options, "basic": codebook.basic_options}
-    return tuning.search_feature_groups(count_features(spark, folder), option_lists)
+    return tuning.search_feature_groups(count_features(spark, folder).stored(), option_lists)
 
 
 def knn_text_settings_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,13 +92,13 @@ def knn_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def knn_encoder_refit_cost(spark: SparkSession, folder: str) -> DataFrame:
     """How much accuracy is lost when each held-out split is encoded with its own vocabulary."""
-    features, codebook = count_features(spark, folder), StoredCodebook(spark, folder)
+    features, codebook = count_features(spark, folder).stored(), StoredCodebook(spark, folder)
     return tuning.compare_encoder_fits(features, codebook, N_NEIGHBOURS)
 
 
 def knn_forward_selection(spark: SparkSession, folder: str) -> DataFrame:
     """A short questionnaire: the questions worth asking, in the order in which they help."""
-    return tuning.select_questions(count_features(spark, folder), knn.BASELINE_K)
+    return tuning.select_questions(count_features(spark, folder).stored(), knn.BASELINE_K)
 
 
 def knn_dense_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,10 +122,22 @@ def baseline_knn_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def tuned_knn_job(spark: SparkSession, folder: str) -> DataFrame:
     """From the survey to the accuracy, on all three splits, of the best `k`."""
-    responses = read_as_stored(spark, folder, "responses")
-    return knn.tune_knn(responses, StoredCodebook(spark, folder)).accuracies()
+    tuned = knn.tune_knn(read_as_stored(spark, folder, "responses"), StoredCodebook(spark, folder))
+    tuned.save_trials(scratch_path(spark, "knn-trials"))
+    return tuned.accuracies()
+
+
+def configured_knn_job(spark: SparkSession, folder: str) -> DataFrame:
+    """From the campus-wide CSV to accuracies, with a chosen split, features and list of `k`."""
+    questions = questions_of(["ratings", "best_tasks", "text"])
+    recipe = replace(COUNTS, max_terms=100, tfidf=True).only(questions)
+    settings = knn.KnnSettings(recipe, ks=(21, 5, 11), shares=Shares(0.7, 0.15), seed=7)
+    inbox, codebook = landed_pieces(spark, folder), StoredCodebook(spark, folder)
+    run = knn.tune_on_exports(spark, inbox, codebook, scratch_path(spark, "knn"), settings)
+    return run.accuracies
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """A constant guess, both neighbour models and a forest, tested on the same students."""
-    return comparison.compare_models(count_features(spark, folder), StoredCodebook(spark, folder))
+    features = count_features(spark, folder).stored()
+    return comparison.compare_models(features, StoredCodebook(spark, folder))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlearn.operators.vocabulary import MAX_TERMS, commonest_terms
-from formlearn.plans.inputs import stored_model
+from formlearn.plans.inputs import stored_model, with_short_record_numbers
 from formlearn.plans.text import text_vocabulary
 from formlearn.runtime import scratch_path
 from formlearn.sources.tables import StoredCodebook, read_spread, read_table
@@ -15,7 +15,8 @@ from formlearn.streaming.replay import replay_exports, replay_table
 def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The response table after watching a folder while all exports arrive in it."""
     job = forms.ExportIngest(spark, scratch_path(spark, "ingest"), StoredCodebook(spark, folder))
-    return replay_exports(job, read_spread(spark, folder, "survey_files"))
+    records = replay_exports(job, read_spread(spark, folder, "survey_files"))
+    return with_short_record_numbers(records)
 
 
 def stream_response_upsert(spark: SparkSession, folder: str) -> DataFrame:

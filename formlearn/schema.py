@@ -33,6 +33,7 @@ TABLE_SCHEMAS = {
         f"edit_id bigint, row_id bigint, edited_at timestamp, edit_kind string, {SURVEY_FIELDS}"
     ),
     "survey_files": "file_id bigint, file_name string, exported_at timestamp, csv_text string",
+    "export_pieces": "piece_id bigint, file_id bigint, file_name string, piece_text string",
     "model_runs": (
         "run_id bigint, search_id bigint, trial_no int, model_kind string, k int, "
         "n_estimators int, max_depth int, min_samples_split int, min_samples_leaf int, "

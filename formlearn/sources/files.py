@@ -5,25 +5,33 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its full path with the file system's scheme."""
+    system, location = resolve(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files below a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder doesn't exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     # The paths cross from the JVM as one string, since a long-lived stream has many markers.
@@ -34,13 +42,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file along with its folders. An existing file is an error."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(bytearray(text.encode()))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()

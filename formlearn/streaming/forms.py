@@ -12,8 +12,8 @@ from formlearn.operators.profiles import daily_completeness
 from formlearn.operators.ranking import first_per_group
 from formlearn.operators.vocabulary import term_counts
 from formlearn.schema import TEXTS
-from formlearn.sources import exports
-from formlearn.sources.commits import CommitFolder
+from formlearn.sources import exports, listing
+from formlearn.sources.commits import CommitFolder, read_parts
 from formlearn.sources.keyed_table import KeyedTable
 from formlearn.streaming.base import LatestValues, StreamJob
 
@@ -25,6 +25,23 @@ class ExportIngest(StreamJob):
         super().__init__(spark, path)
         self._codebook = codebook
         self._batches = CommitFolder(spark, f"{path}/batches")
+        self._unseen = CommitFolder(spark, f"{path}/unseen")
+
+    def load_new(self, folder: str) -> None:
+        """Catch up with a folder, and quarantine the files there that a stream passes over.
+
+        Hidden files aren't loaded, because uploads use such names until they are complete. Once
+        renamed, they are loaded and leave the quarantine.
+        """
+        self.catch_up(exports.stream_exports(self.spark, folder))
+        unseen = list(filter(exports.is_unseen, listing.list_files(self.spark, folder)))
+        if unseen or self._unseen.finished():
+            reason = "if(n_bytes = 0, 'file is empty', 'file name starts with _ or .') AS reason"
+            rejected = exports.read_files(self.spark, unseen).selectExpr(
+                "file_id", "file_name", "0L AS record_no", reason, "string(NULL) AS raw"
+            )
+            with self._unseen.commit() as path:
+                rejected.write.parquet(path)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with self._batches.commit(batch_no) as path:
@@ -34,7 +51,9 @@ class ExportIngest(StreamJob):
         return self._batches.read("records", exports.RECORD_SCHEMA)
 
     def quarantine(self) -> DataFrame:
-        return self._batches.read("quarantine", exports.QUARANTINE_SCHEMA)
+        latest = list(self._unseen.finished().values())[-1:]
+        unseen = read_parts(self.spark, latest, exports.QUARANTINE_SCHEMA)
+        return self._batches.read("quarantine", exports.QUARANTINE_SCHEMA).union(unseen)
 
 
 class ResponseUpserts(StreamJob):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from formlearn.sources import exports
 from formlearn.streaming.base import StreamJob
+from formlearn.streaming.forms import ExportIngest
 
 N_DELIVERIES = 3
 FILES_PER_BATCH = 20_000
@@ -35,10 +36,10 @@ def replay_table(job: StreamJob, archive: DataFrame, arrival: str) -> DataFrame:
     return job.read()
 
 
-def replay_exports(job: StreamJob, archive: DataFrame) -> DataFrame:
+def replay_exports(job: ExportIngest, archive: DataFrame) -> DataFrame:
     """Stream a table of exports through `job` as one file each, and return its result."""
     inbox = f"{job.path}/inbox"
     for part in deliveries(archive, "file_id"):
         exports.land_exports(part, inbox)
-        job.catch_up(exports.stream_exports(job.spark, inbox))
+        job.load_new(inbox)
     return job.read()

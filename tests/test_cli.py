@@ -1,16 +1,22 @@
+import json
+from pathlib import Path
+
 import pytest
 
 from formlearn import cli
+from formlearn.models import load_model
 from formlearn.plans.inputs import landed_exports
-from tests.support import sample_folder
+from formlearn.questionnaire import HEADERS, OPTIONS
+from tests.support import rows_of, sample_folder
+from tests.test_csv import csv_of
 
 
 @pytest.fixture
 def run(spark, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
 
-    def run_command(*arguments) -> list[str]:
-        cli.main([*map(str, arguments), "--tables", sample_folder("sf0.001")])
+    def run_command(*arguments, tables: bool = True) -> list[str]:
+        cli.main([*map(str, arguments), *["--tables", sample_folder("sf0.001")] * tables])
         return capsys.readouterr().out.splitlines()
 
     return run_command
@@ -42,3 +48,38 @@ def test_a_query_is_shown_or_written(spark, run, tmp_path):
     assert "n_only_missing" in run("query", "missing_answer_profile")[1]
     run("query", "missing_answer_profile", "--output", tmp_path / "profile")
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 11
+
+
+def test_a_bare_csv_needs_no_tables_and_takes_the_callers_settings(spark, run, tmp_path):
+    # Made-up forms: the label follows from the first text alone.
+    def form(student: str, word: str) -> list[str]:
+        alike = ["3", OPTIONS[1], "2", OPTIONS[2], "and", "1", "4", "ok"]
+        return [student, f"the {word}", *alike, word]
+
+    forms = [form(f"S-{n}", word) for n in range(20) for word in ("poems", "proofs")]
+    lost = [[*forms[0], "overlong"], form("N/A", "poems"), form("", "poems"), form("S-1", "")]
+    (tmp_path / "survey.csv").write_text(csv_of([HEADERS.values(), *forms, *lost]))
+    settings = "--train-share 0.5 --val-share 0.3 --seed 7 --groups text best_tasks --tfidf --k 5 3"
+    source, output = tmp_path / "survey.csv", tmp_path / "out"
+    *_, path = run("knn", source, output, *settings.split(), "--max-features", 2, tables=False)
+
+    assert rows_of(spark.read.parquet(f"{path}/accuracies")) == [
+        ("test", 4, 5, 3, 8, 8, 1.0),
+        ("train", 10, 5, 3, 20, 20, 1.0),
+        ("val", 6, 5, 3, 12, 12, 1.0),
+    ]
+    assert rows_of(spark.read.parquet(f"{path}/trials").select("k", "accuracy")) == [(3, 1), (5, 1)]
+    assert list(json.loads(Path(path, "losses.json").read_text()).values()) == [0, 1, 2, 1]
+    encoder = load_model(spark, f"{path}/model").encoder
+    assert encoder.recipe.tfidf and encoder.items("use_text") == ["poems", "proofs"]
+
+
+def test_one_forest_is_fitted_and_then_retrained(spark, run, tmp_path):
+    tables, first = sample_folder("sf0.001"), tmp_path / "first"
+    responses, edits = f"{tables}/responses.parquet", f"{tables}/response_edits.parquet"
+    shown = run("fit-forest", responses, first, "--n-estimators", 1, "--max-depth", 1)
+    assert "f1_score" in shown[1]
+    assert load_model(spark, str(first)).forest.settings.parameters == (1, 1, 2, 2)
+    settings = ["--edits", edits, "--max-depth", "none", "--min-samples-leaf", 1]
+    *_, current = run("retrain", responses, first, tmp_path / "runs", *settings)
+    assert load_model(spark, current).forest.settings.parameters == (64, None, 2, 1)

@@ -1,7 +1,9 @@
 """Whole jobs: what they write, and what happens when they are stopped or run again."""
 
 import csv
+import hashlib
 import shutil
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -9,23 +11,27 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from formlearn.jobs import export, forest_search, knn, scoring
+from formlearn.jobs import export, forest_search, knn, retrain, scoring
 from formlearn.jobs.edits import CountVectorTable, ResponseTable
 from formlearn.jobs.ingest import LatestExports
 from formlearn.models import RandomGuess, load_model
 from formlearn.operators import metrics
 from formlearn.operators.cleaning import drop_incomplete
+from formlearn.operators.features import build_features
 from formlearn.operators.forest.scoring import predict
 from formlearn.operators.forest.settings import ForestGrid, ForestSettings
 from formlearn.operators.forest.tuning import fit_on_train_split
 from formlearn.operators.leakage import LeakError
-from formlearn.plans.forests import forest_search_job
+from formlearn.operators.recipes import Recipe
+from formlearn.operators.splits import FOREST_SHARES, split_by_student
+from formlearn.plans.forests import forest_retrain_job, forest_search_job
+from formlearn.plans.ingestion import response_upsert
 from formlearn.plans.ingestion_sql import COUNT_VECTORS_REFRESH, RESPONSE_UPSERT
-from formlearn.plans.inputs import tfidf_features
-from formlearn.plans.neighbours import tuned_knn_job
+from formlearn.plans.inputs import stored_model, tfidf_features
+from formlearn.plans.neighbours import configured_knn_job, tuned_knn_job
 from formlearn.plans.scoring import random_scoring_job
 from formlearn.runtime import small_table
-from formlearn.schema import TABLE_SCHEMAS
+from formlearn.schema import SURVEY_COLUMNS, TABLE_SCHEMAS
 from formlearn.sources import exports
 from formlearn.sources.commits import CommitFolder
 from formlearn.sources.tables import StoredCodebook, read_table
@@ -38,7 +44,8 @@ from tests.support import (
     spark_setting,
     stopped_before_commit,
 )
-from tests.test_csv import HEADERS, RECORD, csv_of
+from tests.test_csv import HEADERS, RECORD, csv_of, plain_records
+from tests.test_neighbours import Collected
 
 SMALL_GRID = ForestGrid((2, 5), (3, None), (2, 10), (1, 4))
 
@@ -240,3 +247,67 @@ def test_the_full_search_agrees_with_a_separate_fit(spark, sample):
     trial = trials[700]
     alone = predict(fit_on_train_split(features, ForestSettings(*trial[1:5])), features.part("val"))
     assert metrics.scores(alone, []).first()[2:] == pytest.approx(trial[6:10])
+
+
+def test_the_configured_job_equals_brute_force_on_the_parsed_records(spark, sample):
+    records = [(place, *record[2:]) for place, record in enumerate(plain_records(spark, sample))]
+    known = {record[1] for record in records} - {None}
+    order = sorted(known, key=lambda student: hashlib.md5(f"7:{student}".encode()).hexdigest())
+    n_train, n_val = int(0.7 * len(order)), int(0.15 * len(order))
+    sizes = Counter(train=n_train, val=n_val, test=len(order) - n_train - n_val)
+    split_of = dict(zip(order, sizes.elements()))
+    assigned = small_table(
+        spark,
+        [(*record, split_of[record[1]]) for record in records if record[1] in known],
+        ", ".join(["row_id long", *(f"{name} string" for name in [*SURVEY_COLUMNS, "split"])]),
+    )
+    recipe = Recipe(multiselects=("best_tasks",), max_terms=100, tfidf=True)
+    data = Collected(build_features(assigned, recipe, StoredCodebook(spark, sample)))
+
+    def outcomes(split: str, k: int) -> list[bool]:
+        own = [row for row in data.rows.values() if row.split == split]
+        return [data.predict(row.row_id, k) == row.label for row in own]
+
+    best_k = max((21, 5, 11), key=lambda k: sum(outcomes("val", k)))
+    hits = {split: outcomes(split, best_k) for split in sorted(sizes)}
+    assert [row[:-1] for row in rows_of(configured_knn_job(spark, sample))] == [
+        (split, sizes[split], best_k, data.train.shape[1], len(right), sum(right))
+        for split, right in hits.items()
+    ]
+
+
+def test_only_a_finished_and_better_retraining_changes_the_current_model(spark, tmp_path):
+    forms = [{"use_text": word, "label": word} for word in ("poems", "proofs")] * 50
+    responses, output = make_responses(spark, *forms), str(tmp_path / "runs")
+    stump, first = [(1, 1, None, None, 0.0, [("poems", 1)])], str(tmp_path / "stump.parquet")
+    small_table(spark, stump, TABLE_SCHEMAS["forest_nodes"]).write.parquet(first)
+
+    def run(rows=responses) -> retrain.Retraining:
+        return retrain.retrain(rows, CODEBOOK, first, output, ForestSettings(16))
+
+    unvalidated = run(responses.where("row_id < 8")).predictions
+    assert rows_of(unvalidated.select("old_f1", "new_f1", "promoted")) == [(None, None, False)] * 2
+    with stopped_before_commit():
+        run()
+    assert retrain.current_model(spark, output) == first
+    better, equal = run(), run()
+    assert (better.promoted, equal.promoted) == (True, False)
+    assert retrain.current_model(spark, output) == f"{better.path}/model"
+    scores = spark.read.parquet(f"{equal.path}/metrics").select("model", *metrics.METRICS)
+    assert rows_of(scores) == [("new", 1, 1, 1, 1), ("old", 1, 1, 1, 1)]
+
+
+def test_retraining_compares_both_forests_on_the_corrected_survey(spark, sample):
+    result = forest_retrain_job(spark, sample)
+    rows, current = result.toPandas(), response_upsert(spark, sample).drop("edit_id")
+    held_out = split_by_student(current, FOREST_SHARES).where("split != 'train'")
+    complete = drop_incomplete(held_out, StoredCodebook(spark, sample).missing_tokens)
+    old = stored_model(spark, sample).predict(complete, ["row_id", "split", "label"])
+    assert [row[:4] for row in rows_of(result)] == [row[:4] for row in rows_of(old)]
+    for age in ("old", "new"):
+        val = result.where("split = 'val'").withColumnRenamed(f"{age}_prediction", "prediction")
+        (reported,) = rows[f"{age}_f1"].unique()
+        assert reported == pytest.approx(metrics.scores(val, []).first().f1_score)
+    assert rows.promoted.equals(rows.new_f1 > rows.old_f1)
+    commonest = rows.label.value_counts(normalize=True).max()
+    assert (rows.new_prediction == rows.label).mean() >= commonest + 0.25

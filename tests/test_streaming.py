@@ -11,12 +11,14 @@ from formlearn.sources import exports
 from formlearn.sources.tables import StoredCodebook, read_table
 from formlearn.streaming import forms, runs
 from tests.support import (
+    CODEBOOK,
     assert_same_rows,
     duck_rows,
     make_responses,
     rows_of,
     stopped_before_commit,
 )
+from tests.test_csv import HEADERS, RECORD, csv_of
 
 FEEDS = {
     "STREAM_CSV_INGEST": "survey_files",
@@ -93,3 +95,19 @@ def test_an_alert_is_raised_once_in_the_batch_that_reveals_it(spark, tmp_path):
         job.catch_up(spark.readStream.schema(schema).parquet(inbox))
         raised.append([pair for (pair,) in rows_of(job.read().select(F.col("split_pair")))])
     assert raised == [[], ["train_val"], ["train_val"], ["train_test", "train_val", "val_test"]]
+
+
+def test_files_that_a_stream_passes_over_stay_quarantined_until_renamed(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "empty.csv").touch()
+    (inbox / "_late.csv").write_text(csv_of([HEADERS, RECORD]))
+    job = forms.ExportIngest(spark, str(tmp_path / "job"), CODEBOOK)
+
+    def state() -> tuple:
+        job.load_new(str(inbox))
+        return job.read().count(), rows_of(job.quarantine().select("reason"))
+
+    assert state() == (0, [("file is empty",), ("file name starts with _ or .",)])
+    (inbox / "_late.csv").rename(inbox / "late.csv")
+    assert state() == (1, [("file is empty",)])
