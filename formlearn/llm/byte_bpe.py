@@ -55,7 +55,8 @@ class ByteBpe:
 
         self._compatible: dict[int, bool] = {}
         # This engine knows the same Unicode version as tiktoken, and so the same letters.
-        self._splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(SPLIT_PATTERN), "isolated")
+        pattern = tokenizers.Regex(SPLIT_PATTERN)
+        self._splitter = tokenizers.pre_tokenizers.Split(pattern, "isolated")
         self._cache = PieceCache(lambda pieces: list(map(self.encode_text, pieces)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -40,7 +40,8 @@ class PrunedScan:
     """`candidates` must come longest first; `head` holds the leading singular vectors."""
 
     def __init__(self, candidates: Vectors, head: np.ndarray, k: int, skip_same_id: bool):
-        self._candidates, self._head, self._k, self._skip_same_id = candidates, head, k, skip_same_id
+        self._candidates, self._head = candidates, head
+        self._k, self._skip_same_id = k, skip_same_id
         self._lengths, self._sketches = self._sketch(candidates.values)
         self.n_multiplied = 0
 

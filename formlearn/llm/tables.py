@@ -12,6 +12,7 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}.parquet"
     table = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores or files.size_of(spark, path) > cores * _SMALL_BYTES_PER_CORE:
+    is_few_files = len(table.inputFiles()) < cores
+    if not is_few_files or files.size_of(spark, path) > cores * _SMALL_BYTES_PER_CORE:
         return table
     return table.repartition(cores, table[0])

@@ -80,7 +80,8 @@ def top_inner_products(
     def compare(lane: pa.Table, block: pa.Table) -> pa.Table:
         asking = _vectors(lane, width)
         best, _ = scan_of(block).search(asking, lane["floor"].to_numpy())
-        return pa.table({"query_id": asking.ids[best.rows], "vec_id": best.ids, "score": best.scores})
+        columns = [asking.ids[best.rows], best.ids, best.scores]
+        return pa.table(columns, ["query_id", "vec_id", "score"])
 
     # The first length of every `stride`-th block tells how far a floor can be reached.
     stride = n_candidates // block_rows // _MAX_LANDMARKS + 1

@@ -1,4 +1,4 @@
-"""Allowing or blocking URLs: by rule where one fits, and by likeness to the ruled URLs elsewhere."""
+"""Allowing or blocking URLs: by rule where one fits, else by likeness to the ruled URLs."""
 
 from collections.abc import Sequence
 from typing import NamedTuple

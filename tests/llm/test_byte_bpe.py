@@ -33,7 +33,7 @@ def ranks_of(name: str = RANK_FILE) -> bytes:
 def library_ids(rank_file: bytes, texts: list[str | None]) -> list[list[int]]:
     entries = (line.split() for line in rank_file.splitlines())
     ranks = {base64.b64decode(raw): int(rank) for raw, rank in entries}
-    library = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return [library.encode_ordinary(text or "") for text in texts]
 
 
@@ -68,7 +68,12 @@ def test_ranks_in_any_order_are_followed(seed):
 def test_the_work_on_one_huge_word_is_linear(monkeypatch):
     vocabulary, checks = ByteBpe(ranks_of()), itertools.count()
     may_follow = vocabulary._may_follow
-    monkeypatch.setattr(vocabulary, "_may_follow", lambda *pair: (next(checks), may_follow(*pair))[1])
+
+    def counted(first: int, second: int) -> bool:
+        next(checks)
+        return may_follow(first, second)
+
+    monkeypatch.setattr(vocabulary, "_may_follow", counted)
     word = "".join(random.Random(1).choices("aeinrst", k=100_000))
     assert [vocabulary.encode_text(word)] == library_ids(ranks_of(), [word])
     assert next(checks) < 3 * len(word)

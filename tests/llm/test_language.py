@@ -8,7 +8,8 @@ import pytest
 import regex
 
 from formlearn.llm import language, sampling
-from formlearn.llm.language import fit_language_model, ngram_counts
+from formlearn.llm.language import LanguageModel, fit_language_model, ngram_counts
+from formlearn.llm.model_files import load_classifier, save_classifier
 from formlearn.llm.queries import is_held_out, language_predictions
 from formlearn.llm.softmax import Example, Ftrl, fit_temperature, softmax
 from formlearn.runtime import small_table
@@ -34,7 +35,8 @@ def test_ngrams_are_counted_over_whole_texts(monkeypatch, window):
     rows, buckets, counts = ngram_counts(pa.array(texts))
     for row, text in enumerate(texts):
         padded = "".join(f" {word}" for word in regex.findall(r"\p{L}+", text.lower())) + " "
-        grams = [padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - max(n - 1, 1))]
+        grams = [*padded[:-1], *regex.findall("(?=(..))", padded)]
+        grams += regex.findall("(?=(...))", padded)
         assert sorted(counts[rows == row]) == sorted(Counter(grams).values())
         assert np.array_equal(buckets[rows == row], ngram_counts(pa.array([text]))[1])
 
@@ -61,7 +63,8 @@ def test_a_sample_keeps_its_bounds_and_rare_labels(spark):
     listed = [(key * 7919, "rare" if key < 3 else "common", "x" * 10) for key in range(2000)]
     rows = small_table(spark, listed, "key long, label string, text string")
     drawn = sampling.draw(rows, sampling.count_labels(rows, 2), 400)
-    assert sampling.count_labels(sampling.trim(drawn, 2, 100, 10**6), 2) == {"common": 50, "rare": 3}
+    by_rows = sampling.trim(drawn, 2, 100, 10**6)
+    assert sampling.count_labels(by_rows, 2) == {"common": 50, "rare": 3}
     by_bytes = sampling.trim(drawn, 2, 400, 400)
     assert sampling.count_labels(by_bytes, 2) == {"common": 20, "rare": 3}
     assert by_id(sampling.trim(drawn.repartition(5), 2, 400, 400)) == by_id(by_bytes)
@@ -69,7 +72,8 @@ def test_a_sample_keeps_its_bounds_and_rare_labels(spark):
 
 def test_odd_rows(spark):
     labelled = [(text, lang) for lang, texts in SENTENCES.items() for text in texts]
-    model = fit_language_model(documents(spark, *zip(*labelled, (None, "xx"), ("1", "yy"), ("a", None))))
+    ignored = [(None, "xx"), ("1", "yy"), ("a", None)]
+    model = fit_language_model(documents(spark, *zip(*labelled, *ignored)))
     assert model.languages == ("de", "en", "ja")
 
     expected = {
@@ -91,6 +95,14 @@ def test_odd_rows(spark):
     assert by_id(model.keep(docs, ["ja"])) == by_id(docs)[4:5]
 
 
+def test_a_stored_model_predicts_the_same(spark, tmp_path):
+    docs = documents(spark, [texts[0] for texts in SENTENCES.values()], list(SENTENCES))
+    model, path = fit_language_model(docs), str(tmp_path / "model.json")
+    save_classifier(spark, model, path)
+    loaded = load_classifier(spark, LanguageModel, path)
+    assert by_id(loaded.predict(docs)) == by_id(model.predict(docs))
+
+
 def test_a_model_without_examples_judges_nothing(spark):
     model, docs = fit_language_model(documents(spark, [])), documents(spark, ["words"])
     assert model.predict(docs).first()[-2:] == ("und", 0.0)

@@ -97,4 +97,5 @@ def test_the_report_separates_the_sample_as_its_labels_do(spark, sample):
     assert [tuple(row[name] for name in MEASURES) for row in verdicts] == expected
     labels = spark.read.parquet(f"{sample}/labels.parquet").collect()
     judged = [label for label in labels if not verdicts[label.doc_id].base_failed]
-    assert sum(verdicts[label.doc_id].kept == label.quality for label in judged) > 0.98 * len(judged)
+    agreed = sum(verdicts[label.doc_id].kept == label.quality for label in judged)
+    assert agreed > 0.98 * len(judged)

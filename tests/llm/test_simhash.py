@@ -53,7 +53,8 @@ def flipped(chance: random.Random, bits: int, n: int, among: int = 64) -> int:
 def test_the_embedding_measures_manhattan_distance(spark):
     chance = random.Random(0)
     fingerprints = [chance.getrandbits(64) for _ in range(50)]
-    embedded = table_of(spark, fingerprints, "id").select("id", segment_counts(F.col("fingerprint")))
+    table = table_of(spark, fingerprints, "id")
+    embedded = table.select("id", segment_counts(F.col("fingerprint")))
     codes = [row[1] % 2**64 for row in by_id(embedded)]
     counts = [np.bitwise_count([bits >> at & 3 for at in range(0, 64, 2)]) for bits in fingerprints]
     for a, b in itertools.combinations(range(50), 2):
@@ -109,7 +110,8 @@ def test_odd_rows(spark):
     groups = brute_force_groups(fingerprints, 3)
     rows = by_id(near_duplicate_groups(docs))
     assert rows[::2] == rows[1::2]
-    assert [(r.fingerprint % 2**64, r.component_id) for r in rows[::2]] == [*zip(fingerprints, groups)]
+    assert [row.fingerprint % 2**64 for row in rows[::2]] == fingerprints
+    assert [row.component_id for row in rows[::2]] == groups
 
     kept = drop_near_duplicates(docs)
     assert_keeps_other_columns(kept, docs, [])

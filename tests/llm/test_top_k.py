@@ -47,7 +47,8 @@ def test_most_pairs_are_pruned_and_none_wrongly():
 def test_many_small_blocks_equal_brute_force(spark, kind):
     small = np.random.default_rng(1).integers(-1, 2, (600, 4))
     small[::3] = 1
-    values = {"uneven": uneven_vectors(600, 4), "ties": small, "beyond doubles": small + 10**9}[kind]
+    clouds = {"uneven": uneven_vectors(600, 4), "ties": small, "beyond doubles": small + 10**9}
+    values = clouds[kind]
     vectors = dict(enumerate(values.tolist()))
     table = small_table(spark, vectors.items(), SCHEMA).repartition(3)
     found = top_inner_products(table.where("vec_id % 5 = 0"), table, 7, block_values=4 * 50)

@@ -83,7 +83,8 @@ def test_unruled_urls_follow_the_ruled_ones_that_they_resemble(spark):
     topics = {BLOCK: ["casino", "jackpot", "bets", "xwin"], ALLOW: ["library", "news", "recipes"]}
 
     def url(verdict: str, ending: str) -> str:
-        return "http://{}-{}.{ending}/{}/{}".format(*chance.choices(topics[verdict], k=4), ending=ending)
+        a, b, c, d = chance.choices(topics[verdict], k=4)
+        return f"http://{a}-{b}.{ending}/{c}/{d}"
 
     ruled = [url(*kind) for kind in [(BLOCK, "biz"), (ALLOW, "org"), (ALLOW, "org")] * 100]
     verdicts = [BLOCK, ALLOW] * 30
