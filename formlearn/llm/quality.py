@@ -135,7 +135,7 @@ def _judged(docs: DataFrame, rules: QualityRules, text: str) -> DataFrame:
     sound = F.filter("trimmed", lambda _, place: F.col("faults")[place].isNull())
     work = computed_once(work, clean_lines=F.array_distinct(sound))
 
-    lost_share = 1 - F.try_divide(_n_chars("clean_lines"), _n_chars("trimmed"))
+    lost_share = F.try_divide(_n_chars("trimmed") - _n_chars("clean_lines"), _n_chars("trimmed"))
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = work.withColumns(
         {
