@@ -29,7 +29,7 @@ MAX_VOCABULARY = 1 << 19
 _MAGIC = b"FLR1"
 _HEADER = "<4sIIII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_MAX_LANES, _MIN_LANE_IDS = 4096, 512
+_MAX_LANES, _MIN_LANE_IDS = 8192, 384
 _WEIGHT_BITS = 10
 _TALLIED_LANES = 1024
 _N_PAIRS = 1 << 16
@@ -119,8 +119,8 @@ class _Model:
     def _learn_weights(self, symbols: np.ndarray, hits: np.ndarray) -> None:
         """Tally some lanes in turn, and rebuild the tables when the evidence has grown by half."""
         self._n_steps += 1
-        n_turns = -(-len(symbols) // _TALLIED_LANES)
-        some = slice(self._n_steps % n_turns, None, n_turns)
+        first = self._n_steps * _TALLIED_LANES % len(symbols)
+        some = slice(first, first + _TALLIED_LANES)
         outcomes = (self._state[some] << 2) + (hits[1, some] << 1) + hits[0, some]
         self._pending.append((symbols[some].copy(), outcomes))
         if len(self._pending) >= self._n_steps // 3:

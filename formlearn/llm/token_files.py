@@ -5,11 +5,13 @@ any file system. Beside each block stand the ids and lengths of its documents, a
 the stream as a part number and an offset within that part. One task writes one part.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ Documents = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 def write_tokens(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_tokens: int = 1 << 21
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_tokens: int = 1 << 22
 ) -> None:
     """Encode the `text` of every row, close it with `end_id`, and write the ids to a new folder.
 
@@ -62,11 +64,8 @@ def write_tokens(
             )
             offset += len(ids)
 
-    ordered = (
-        docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
+    ordered = _in_id_ranges(texts).sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(write_part, BLOCK_SCHEMA).write.options(**_PARQUET_OPTIONS).parquet(path)
 
 
@@ -88,6 +87,17 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return placed.mapInArrow(_decoded, "doc_id long, start long, n_tokens long, packed_ids binary")
 
 
+def _in_id_ranges(docs: DataFrame) -> DataFrame:
+    """Like `repartitionByRange("doc_id")`, which would read all texts just to sample the ids."""
+    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = docs.withColumn("key", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)))
+    levels = [part / n_parts for part in range(1, n_parts)] or [1.0]
+    cuts = sorted(set(keyed.approxQuantile("key", levels, 0.05 / n_parts))) or [0.0]
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="key", outputCol="part")
+    placed = ranges.transform(keyed).repartitionById(len(cuts) + 1, F.col("part").cast("int"))
+    return placed.select(*docs.columns)
+
+
 def _encoded(
     batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: int
 ) -> Iterator[Documents]:
