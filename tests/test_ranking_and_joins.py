@@ -6,10 +6,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from formlearn.operators.joins import salted_join, visit_blocks
-from formlearn.operators.ranking import exact_medians, keys_at_ranks, top_per_group, with_position
+from formlearn.operators.joins import key_ranges, lookup_join, salted_join, visit_blocks
+from formlearn.operators.ranking import (
+    exact_medians,
+    keys_at_ranks,
+    top_per_group,
+    with_position,
+    with_total_before,
+)
 from formlearn.runtime import small_table
-from tests.support import assert_same_rows, physical_plan, rows_of, spark_setting
+from tests.support import assert_same_rows, column, physical_plan, rows_of, spark_setting
 
 
 @pytest.fixture
@@ -70,3 +76,27 @@ def test_a_busy_block_is_visited_in_bounded_lanes(spark, skewed):
     assert sum(n_visits for n_visits, _ in tiles) == 3000
     assert max(n_visits for n_visits, _ in tiles) < 150
     assert {n_members for _, n_members in tiles} == {3}
+
+
+def test_running_totals_continue_across_the_partitions_of_a_hot_group(spark):
+    rows = spark.range(600).selectExpr("id", "if(id % 4 = 0, id % 3, 9) AS g", "id % 7 AS n")
+    with spark_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        summed = rows_of(with_total_before(rows, ["g"], ["id"], "n", "before"))
+    assert summed == rows_of(rows.selectExpr("*", "sum(n) OVER (PARTITION BY g ORDER BY id) - n"))
+
+
+@pytest.mark.parametrize("max_rows, is_broadcast", [(5, True), (4, False)])
+def test_a_lookup_is_broadcast_only_within_its_bound(spark, max_rows, is_broadcast):
+    rows = spark.range(100).selectExpr("id", "least(id, 4) AS key")
+    lookup = spark.range(5).selectExpr("id AS key", "-id AS value")
+    with spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        joined = lookup_join(rows, lookup, ["key"], "id", max_broadcast_rows=max_rows)
+        assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+        assert rows_of(joined) == rows_of(rows.join(lookup, "key"))
+
+
+def test_key_ranges_cover_the_keys_and_skip_wide_gaps(spark):
+    keys = spark.range(-1000, 1000)
+    touched = keys.where("id IN (-999, -997, 500)")
+    assert column(keys.where(key_ranges(touched, "id")), "id", "id") == [-999, -998, -997, 500]
+    assert keys.where(key_ranges(keys.limit(0), "id")).count() == 0
