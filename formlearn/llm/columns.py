@@ -49,7 +49,7 @@ def restore(work: DataFrame, rows: DataFrame, results: Sequence[str] = ()) -> Da
 def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
     """Add columns that the optimizer can't inline into later lambdas and filters.
 
-    An expression inlined into a lambda would be evaluated again for each array element.
+    An expression inlined into a lambda would be evaluated again for each array element. So the
+    values are computed in a projection, which gets generated code, and passed through a generator.
     """
-    fields = F.struct(*(value.alias(name) for name, value in values.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+    return rows.withColumns(values).select(*rows.columns, F.inline(F.array(F.struct(*values))))
