@@ -10,6 +10,8 @@ close to its end. If the right chunk starts a word at one of them, it goes on fr
 as a pass over the whole text would.
 """
 
+from bisect import bisect
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,15 +35,25 @@ class SplicedCount(NamedTuple):
 
 
 class _Chunk:
-    """The encoding of `text[start:end]`, with word starts as positions in the whole text."""
+    """The encoding of `text[start:end]`."""
 
     def __init__(self, tokenizer: Tokenizer, text: str, start: int, end: int):
         self.start, self.end = start, min(end, len(text))
-        self.ids, word_chars, self.word_tokens = tokenizer.locate(text[start:end])
-        self.word_chars = word_chars + start
+        self.ids, self._start_of, self._opens_word = tokenizer.locate(text[start:end])
 
-    def word(self, number: int) -> list[int]:
-        return self.ids[self.word_tokens[number] : self.word_tokens[number + 1]]
+    def words(self, after: int, until: int) -> dict[tuple[int, ...], int]:
+        """The words that lie between two positions of the whole text.
+
+        Each is given by its start, end and ids, and maps to the number of its first token.
+        """
+
+        def position(token: int) -> int:
+            return self.start + self._start_of(token)
+
+        tokens = range(1, len(self.ids))
+        inside = tokens[bisect(tokens, after, key=position) : bisect(tokens, until, key=position)]
+        bounds = pairwise(filter(self._opens_word, inside))
+        return {(position(a), position(b), *self.ids[a:b]): a for a, b in bounds}
 
 
 def count_tokens(
@@ -85,31 +97,16 @@ def spliced_count(tokenizer: Tokenizer, text: str, chunk: int, least_overlap: in
     while left.end < len(text):
         right_end = left.end + chunk - least_overlap
         right = _Chunk(tokenizer, text, max(settled, left.end - overlap), right_end)
-        boundary = _stable_boundary(left, right, tokenizer.longest_special + _LOOKAHEAD)
-        if boundary is None:
+        stable = right.start, left.end - tokenizer.longest_special - _LOOKAHEAD
+        in_left, in_right = left.words(*stable), right.words(*stable)
+        common = min(in_left.keys() & in_right.keys(), default=None)
+        if common is None:
             left = _Chunk(tokenizer, text, left.start, left.end + overlap)
             overlap *= 2
             n_widenings += 1
             continue
-        left_word, right_word = boundary
-        n_tokens += int(left.word_tokens[left_word]) - skipped
-        settled, skipped = int(right.word_chars[right_word]), int(right.word_tokens[right_word])
+        n_tokens += in_left[common] - skipped
+        settled, skipped = common[0], in_right[common]
         left, overlap = right, least_overlap
         n_chunks += 1
     return SplicedCount(n_tokens + len(left.ids) - skipped, n_chunks, n_widenings)
-
-
-def _stable_boundary(left: _Chunk, right: _Chunk, guard: int) -> tuple[int, int] | None:
-    """The number in each chunk of a word with the same place and ids in both, if there is one.
-
-    The word must end `guard` characters before the left chunk does.
-    """
-    places, in_left, in_right = np.intersect1d(
-        left.word_chars, right.word_chars, return_indices=True
-    )
-    is_inside = (places[:-1] > right.start) & (places[1:] <= left.end - guard)
-    is_one_word = (np.diff(in_left) == 1) & (np.diff(in_right) == 1)
-    for shared in np.flatnonzero(is_inside & is_one_word):
-        if left.word(in_left[shared]) == right.word(in_right[shared]):
-            return in_left[shared], in_right[shared]
-    return None

@@ -17,7 +17,6 @@ from pyspark.sql import SparkSession
 
 from formlearn.llm.batches import offsets_of, per_worker
 from formlearn.llm.pieces import GAPS, ID, MARKS, PieceCache
-from formlearn.operators.matrices import run_starts
 
 # The text preparation of BPE vocabularies with word-end marks, as their files state it.
 _WORD_END_STEPS = [
@@ -48,14 +47,14 @@ _BYTE_SPELLING = "".join(
 
 
 class Located(NamedTuple):
-    """A text's ids, and where its words start in characters and in tokens.
+    """A text's ids, with the character at which each token starts and whether it opens a word.
 
     Words are the stretches that the tokenizer encodes separately.
     """
 
     ids: list[int]
-    word_chars: np.ndarray
-    word_tokens: np.ndarray
+    start_of: Callable[[int], int]
+    opens_word: Callable[[int], bool]
 
 
 class JsonTokenizer:
@@ -80,7 +79,8 @@ class JsonTokenizer:
             joined = joined.lower().replace(" ", "")
         spelled, _ = codecs.charmap_decode(joined.encode(), "strict", _BYTE_SPELLING)
         words = map(self._library.model.tokenize, spelled.split(_BYTE_SPELLING[0]))
-        return [[token.id for token in next(words)] if plain else next(others) for plain in is_plain]
+        plain_ids = ([token.id for token in tokens] for tokens in words)
+        return [next(plain_ids if plain else others) for plain in is_plain]
 
     def _each(self, texts: list[str]) -> list[list[int]]:
         encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
@@ -94,10 +94,11 @@ class JsonTokenizer:
 
     def locate(self, text: str) -> Located:
         encoding = self._library.encode(text, add_special_tokens=False)
-        firsts = np.flatnonzero(run_starts(np.array(encoding.word_ids)))
-        spans = encoding.offsets
-        starts = np.array([spans[token][0] for token in firsts.tolist()], np.int64)
-        return Located(encoding.ids, starts, firsts)
+        return Located(
+            encoding.ids,
+            lambda token: encoding.token_to_chars(token)[0],
+            lambda token: encoding.token_to_word(token) != encoding.token_to_word(token - 1),
+        )
 
 
 class SentencePieceTokenizer:
@@ -105,20 +106,20 @@ class SentencePieceTokenizer:
 
     def __init__(self, content: bytes):
         self._library = sentencepiece.SentencePieceProcessor(model_proto=content)
-        pieces = self._library.id_to_piece(list(range(self._library.get_piece_size())))
-        self._opens_word = np.array([piece.startswith("▁") for piece in pieces])
-        self._is_blank = np.array([piece.endswith("▁") for piece in pieces])
-        self.longest_special = max(map(len, pieces))
+        self._pieces = self._library.id_to_piece(list(range(self._library.get_piece_size())))
+        self.longest_special = max(map(len, self._pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return _end_to_end([self._library.encode(text) for text in texts.to_pylist()])
 
     def locate(self, text: str) -> Located:
         encoding = self._library.encode(text, return_type="offset_mapping")
-        ids = np.array(encoding["ids"], np.int64)
-        firsts = 1 + np.flatnonzero(self._opens_word[ids[1:]] & ~self._is_blank[ids[:-1]])
-        starts = np.array([encoding["offsets"][token][0] for token in firsts.tolist()], np.int64)
-        return Located(encoding["ids"], starts, firsts)
+        ids, pieces = encoding["ids"], self._pieces
+        return Located(
+            ids,
+            lambda token: encoding["offsets"][token][0],
+            lambda token: pieces[ids[token]][0] == "▁" != pieces[ids[token - 1]][-1],
+        )
 
 
 Tokenizer = JsonTokenizer | SentencePieceTokenizer
