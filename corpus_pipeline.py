@@ -20,9 +20,9 @@ from formlearn.runtime import scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the table `labels` flags. Null and empty texts stay."""
+    """Drop what a model of the folder's labelled documents flags. Null and empty texts stay."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return fit_toxicity_model(docs, labels).keep(docs)
+    return fit_toxicity_model(read_corpus(spark, sf_dir, "documents"), labels).keep(docs)
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every row's text by its token `ids` and their number, `n_tokens`."""
-    encoded = byte_bpe.encode(docs, tokenizer_path(RANK_FILE))
+    """Replace every row's text by its `ids`, checked by decoding, and their number `n_tokens`."""
+    encoded = byte_bpe.encode(docs, tokenizer_path(RANK_FILE), verify=True)
     return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("long"))
 
 

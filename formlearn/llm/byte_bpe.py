@@ -122,16 +122,19 @@ class ByteBpe:
         return parts
 
 
-def encode(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, rank_file: str, text: str = "text", verify: bool = False) -> DataFrame:
     """Add `ids`, the tokens of each whole text under a `.tiktoken` file, without a shuffle.
 
-    There are no special tokens. Null counts as the empty text, which has no ids. Repeated rows
-    stay, an empty table stays empty, and the result replaces a column of the same name.
+    There are no special tokens. With `verify` the ids are decoded again, and the job fails unless
+    every text comes back. Null counts as the empty text, which has no ids. Repeated rows stay, an
+    empty table stays empty, and the result replaces a column of the same name.
     """
     vocabulary = _shared_vocabulary(docs.sparkSession, rank_file)
 
     def as_lists(texts: pa.Array) -> list:
         ids, offsets = vocabulary().encode(texts)
+        if verify and not vocabulary().decode(ids, offsets).equals(texts.cast(pa.large_binary())):
+            raise ValueError("Some ids don't decode to their text; the rank file is inconsistent.")
         return [to_lists(ids.astype(np.int32), np.diff(offsets))]
 
     work = set_aside(docs, text=text_or_empty(text))

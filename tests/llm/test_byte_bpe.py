@@ -82,7 +82,7 @@ def test_the_work_on_one_huge_word_is_linear(monkeypatch):
 def test_odd_rows_survive_a_round_trip(spark):
     texts, path = [*ODD_TEXTS, LONG_TEXT], tokenizer_path(RANK_FILE)
     docs = with_clashing_columns(documents(spark, texts))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, path), path)
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, path, verify=True), path)
     assert_keeps_other_columns(decoded, docs, ["ids", "decoded"])
     rows = by_id(decoded)
     assert [row.ids for row in rows] == library_ids(ranks_of(), texts)
