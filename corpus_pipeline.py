@@ -3,8 +3,13 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of tables, and works on all
 that the stage before it kept. All but the last return the columns that they were given. The
 operators in `formlearn.llm` say what becomes of null, empty and repeated rows.
+
+From the command line: `python corpus_pipeline.py TABLES OUTPUT`, or the same with `spark-submit`.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +22,7 @@ from formlearn.llm.tables import read_corpus
 from formlearn.llm.toxicity import fit_toxicity_model
 from formlearn.llm.vocabularies import tokenizer_path
 from formlearn.runtime import scratch_path
+from formlearn.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +61,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`, storing each result in the shared folder."""
-    folder = scratch_path(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`, and return the last one's result.
+
+    Each stage writes a new table of its name under `output`, by default in the shared folder.
+    """
+    folder = output or scratch_path(spark, "corpus")
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a mix of token ids.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where each stage writes its table")
+    given = parser.parse_args(argv)
+    encoded = run(build_session("corpus pipeline"), given.tables, given.output)
+    n_rows, n_tokens = encoded.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{n_rows:,} documents, {n_tokens or 0:,} tokens")
+
+
+if __name__ == "__main__":
+    main()

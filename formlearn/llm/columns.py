@@ -11,8 +11,8 @@ NON_SPACE = r"[^\x20\x09-\x0D]"
 
 
 def text_or_empty(column: str) -> Column:
-    """The column as a string, with the empty string for null."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """The column as a string, with the empty string for null and U+FFFD for broken UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def words(text: Column) -> Column:

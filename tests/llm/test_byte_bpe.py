@@ -90,6 +90,12 @@ def test_odd_rows_survive_a_round_trip(spark):
     assert byte_bpe.round_trip(documents(spark, []), path).collect() == []
 
 
+def test_broken_utf8_is_replaced_before_encoding(spark):
+    docs = spark.sql("SELECT CAST(X'61C320FF' AS STRING) AS text")
+    decoded = byte_bpe.round_trip(docs, tokenizer_path(RANK_FILE)).first().decoded
+    assert decoded.decode() == "a\ufffd \ufffd"
+
+
 def test_unknown_ids_decode_to_null(spark):
     lists = [None, [], [64, 127], [64, 50_256], [None], [-1], [65]]
     rows = small_table(spark, enumerate(lists), "doc_id int, ids array<int>")

@@ -41,9 +41,12 @@ def test_each_stage_acts_on_all_that_the_last_one_kept(spark, sample, tmp_path):
     assert [row.ids for row in rows] == library_ids(ranks_of(), [texts[row.doc_id] for row in rows])
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_an_empty_corpus_runs_through(spark, tmp_path, monkeypatch, capsys):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     small_table(spark, [], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
+    assert capsys.readouterr().out == "0 documents, 0 tokens\n"
+    result = spark.read.parquet(str(tmp_path / "out" / "byte_bpe"))
     assert result.columns == ["doc_id", "lang", "source", "n_chars", "ids", "n_tokens"]
     assert result.collect() == []
