@@ -4,7 +4,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from formlearn.operators.forest import scoring, training
+from formlearn.operators.forest import histograms, scoring, training
 from formlearn.operators.forest.binning import bin_rows
 from formlearn.operators.forest.hashing import bootstrap_weights, candidate_features, child_numbers
 from formlearn.operators.forest.scoring import Scorer, predict
@@ -123,6 +123,8 @@ def test_small_waves_and_flushed_histograms_give_the_same_trees(rows, data, monk
     limits = {"_MAX_LEVEL_NODES": 8, "_DRAWS_PER_STEP": 20, "_HISTOGRAM_ROWS_PER_TASK": 50}
     for name, limit in limits.items():
         monkeypatch.setattr(training, name, limit)
+    monkeypatch.setattr(histograms, "_FAN_IN", 1)
+    monkeypatch.setattr(histograms, "_ENTRIES_AT_ONCE", 10)
     assert rows_of(fit_forest(bin_rows(rows, WIDTH, task_rows=400), settings).nodes) == expected
 
 
