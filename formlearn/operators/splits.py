@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from formlearn.operators.joins import salted_join
 from formlearn.operators.ranking import SortKeys, keys_at_ranks, with_position
-from formlearn.runtime import materialize
 
 DEFAULT_SEED = 42
 
@@ -56,10 +55,10 @@ def exact_splits(
     up, so assigning rows takes two comparisons and no join, however many rows a student has.
     """
     key = shuffle_key(seed)
-    cuts = keys_at_ranks(
-        materialize(students(responses).select(key.alias("key"))),
-        lambda n_students: [cut for share in shares for cut in share.cuts(n_students)],
-    )
+    # The search may take several passes. A lost block of this cache is simply computed again.
+    keys = students(responses).select(key.alias("key")).persist()
+    cuts = keys_at_ranks(keys, lambda n: [cut for share in shares for cut in share.cuts(n)])
+    keys.unpersist()
 
     def before(cut: str | None) -> Column:
         return F.col("student_id").isNotNull() if cut is None else key < cut

@@ -77,5 +77,4 @@ def split_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the 80/10/10 splits as three CSV outputs, and return what reading them back gives."""
     responses, codebook = read_spread(spark, folder, "responses"), StoredCodebook(spark, folder)
     paths = export.export_splits(responses, codebook, scratch_path(spark, "splits"))
-    read_back = export.read_splits(spark, paths, codebook)
-    return read_back.withColumn("student_id", read_back["student_id"].cast("bigint"))
+    return export.read_splits(spark, paths, codebook, responses.schema)

@@ -90,6 +90,17 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, work: Callable[[], object]) -> Iterator[None]:
+    """Run `work` beside the block, and wait for it, and for its error, at the block's end."""
+    with ThreadPoolExecutor(1) as pool:
+        pending = pool.submit(inheritable_thread_target(spark)(work))
+        try:
+            yield
+        finally:
+            pending.result()
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 5
 ) -> list[Result]:

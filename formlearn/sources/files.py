@@ -5,9 +5,14 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def java_class(spark: SparkSession, name: str):
+    """A JVM class by its full name, which is much faster than going through each package."""
+    return getattr(spark._jvm, name)
+
+
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -35,8 +40,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     # The paths cross from the JVM as one string, since a long-lived stream has many markers.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    listed = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
+    statuses = system.listStatus(location)
+    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listed = java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
     return sorted(path.rpartition("/")[2] for path in listed)
 
 
