@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 Built = TypeVar("Built")
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 8 << 20
+
 
 def per_worker(spark: SparkSession, build: Callable[..., Built], *data) -> Callable[[], Built]:
     """A function for tasks that returns `build(*data)`, made once in each Python worker.
@@ -37,8 +40,11 @@ def with_kernel(
     """Add the columns of `schema`, which `kernel` computes from a text or list column.
 
     Only that column crosses to Python. The kernel gets about `at_once` bytes or elements at a
-    time, or one value if that is longer.
+    time, or one value if that is longer. Unless the session has a limit of its own, Arrow batches
+    are limited to 8 MiB, because the JVM holds each of them twice outside its heap.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _ARROW_BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
@@ -49,6 +55,8 @@ def with_kernel(
                 results = zip(kernel(batch[part]), arrow_fields, strict=True)
                 typed = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(typed, fields=arrow_fields)
+            # Workers outlive their tasks, and would otherwise sit on their peak memory.
+            pa.default_memory_pool().release_unused()
 
     # Behind a generator, a later filter can't make Spark call the kernel a second time.
     return rows.select("*", F.inline(F.array(compute(column))))

@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from formlearn.llm.batches import byte_runs, joined_bytes, offsets_of, per_worker, with_kernel
 from formlearn.llm.columns import restore, set_aside, text_or_empty
-from formlearn.llm.pieces import BATCH_BYTES, PieceCache
+from formlearn.llm.pieces import PieceCache
 from formlearn.operators.matrices import to_lists
 
 # The split pattern that goes with the rank files: merges never leave one of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_BYTES_AT_ONCE = 5 << 20
 _MAX_REMEMBERED_PAIRS = 500_000
 _NO_TOKEN = -1
 
@@ -138,7 +139,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", verify: bool = F
         return [to_lists(ids.astype(np.int32), np.diff(offsets))]
 
     work = set_aside(docs, text=text_or_empty(text))
-    encoded = with_kernel(work, "text", as_lists, "ids array<int>", BATCH_BYTES // 2)
+    encoded = with_kernel(work, "text", as_lists, "ids array<int>", _BYTES_AT_ONCE)
     return restore(encoded, docs, ["ids"])
 
 
@@ -170,7 +171,7 @@ def round_trip(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame
 
     schema = "n_tokens long, packed_ids binary, decoded binary"
     work = set_aside(docs, text=text_or_empty(text))
-    done = with_kernel(work, "text", both_ways, schema, BATCH_BYTES // 4)
+    done = with_kernel(work, "text", both_ways, schema, _BYTES_AT_ONCE)
     return restore(done, docs, ["n_tokens", "packed_ids", "decoded"])
 
 

@@ -69,6 +69,8 @@ class PieceCache:
         encoded = [self._packed_ids(new[part]) for part in slices(len(new), 1024)]
         self._pieces = pa.concat_arrays([self._pieces, new])
         self._ids = pa.concat_arrays([self._ids, *encoded])
+        # The pool would keep the cache's last copy, which is too small to be used again.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
     def _packed_ids(self, pieces: pa.Array) -> pa.Array:
