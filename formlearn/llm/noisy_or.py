@@ -7,7 +7,7 @@ the hazard that every document starts with, accounts for the positives that no t
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -23,6 +23,20 @@ class Bags(NamedTuple):
     is_positive: np.ndarray
     importance: np.ndarray
 
+    def with_lone_sentences(self, is_chosen_term: np.ndarray, share: float) -> Self:
+        """Add each sentence with a chosen term as a document, at `share` of its own's weight."""
+        owners = self.document_of_sentence
+        is_lone = np.bincount(self.sentences, is_chosen_term[self.terms], len(owners)) > 0
+        entries, origins = is_lone[self.sentences], owners[is_lone]
+        numbers = np.cumsum(is_lone) - 1
+        return Bags(
+            np.append(self.sentences, len(owners) + numbers[self.sentences[entries]]),
+            np.append(self.terms, self.terms[entries]),
+            np.append(owners, len(self.is_positive) + numbers[is_lone]),
+            np.append(self.is_positive, self.is_positive[origins]),
+            np.append(self.importance, share * self.importance[origins]),
+        )
+
 
 def sentence_hazards(evidence: np.ndarray) -> np.ndarray:
     """The hazards of sentences whose terms weigh `evidence` in all."""
@@ -38,20 +52,28 @@ class NoisyOr:
     """Minimises log loss plus an elastic-net penalty, over weights that can't be negative.
 
     Once one term explains a document, its other terms gain nothing from it and the L1 penalty
-    takes them to zero. That is what singles out the offending sentences.
+    takes them to zero. That is what singles out the offending sentences. But insults come in
+    company, and one that was always explained by the others would pass when it stands alone. So a
+    sentence with a proven term also answers for its document by itself, at `lone_share` of it.
     """
 
-    l1: float = 0.05
+    l1: float = 0.04
     l2: float = 0.1
+    lone_share: float = 0.04
     n_steps: int = 150
 
-    def fit(self, bags: Bags, n_terms: int) -> tuple[np.ndarray, float]:
-        """The terms' weights and the leak, by resilient propagation on the whole sample."""
+    def fit(self, bags: Bags, doubts: np.ndarray) -> tuple[np.ndarray, float]:
+        """The terms' weights and the leak, by resilient propagation on the whole sample.
+
+        A term's L1 penalty grows with the square of its doubt, and up to 1 it counts as proven.
+        """
+        bags = bags.with_lone_sentences(doubts <= 1, self.lone_share)
         # The last parameter is the leak's, which acts as one more sentence in every document.
-        weights = np.ones(n_terms + 1)
+        l1 = self.l1 * np.append(doubts, 1) ** 2
+        weights = np.ones_like(l1)
         strides, previous = np.full_like(weights, 0.1), np.zeros_like(weights)
         for _ in range(self.n_steps):
-            gradient = self._gradient(bags, weights) + self.l1 + self.l2 * weights
+            gradient = self._gradient(bags, weights) + l1 + self.l2 * weights
             direction = np.sign(gradient)
             strides *= np.choose((direction * previous).astype(int) + 1, [0.5, 1.0, 1.2])
             np.minimum(strides, 0.5, out=strides)

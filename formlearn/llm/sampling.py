@@ -6,11 +6,15 @@ label gets an equal share of the bounds, so that rare labels are learned too.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formlearn.llm.columns import computed_once, words
 from formlearn.runtime import collect_bounded, materialize, small_table
 
+_PHRASE_WORDS = 5
+_SKETCH_SIZE = 16
+
 
 def count_labels(rows: DataFrame, max_labels: int) -> dict:
     """The number of rows of each `label`, in the order of the labels."""
@@ -35,3 +39,20 @@ def trim(drawn: DataFrame, n_labels: int, max_rows: int, max_bytes: int) -> Data
             chosen.append((key,))
     keys = small_table(drawn.sparkSession, chosen, "key long")
     return stored.join(F.broadcast(keys), "key", "left_semi")
+
+
+def without_echoes(sample: DataFrame) -> DataFrame:
+    """A trimmed sample without the texts that mostly repeat earlier ones of the same label."""
+    listed = computed_once(sample, words=words(F.col("text")))
+    phrases = listed.select("key", "label", F.explode(_sketch(F.col("words"))).alias("phrase"))
+    is_echo = F.col("key") > F.min("key").over(Window.partitionBy("label", "phrase"))
+    marked = phrases.withColumn("is_echo", is_echo.cast("int"))
+    shares = marked.groupBy("key").agg(F.avg("is_echo").alias("share"))
+    echoes = materialize(shares.where("share > 0.5").select("key"))
+    return sample.join(F.broadcast(echoes), "key", "left_anti")
+
+
+def _sketch(listed: Column) -> Column:
+    """The smallest hashes of a text's phrases, which near copies mostly have in common."""
+    hashes = F.transform(listed, lambda _, at: F.xxhash64(F.slice(listed, at + 1, _PHRASE_WORDS)))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_SIZE)

@@ -6,6 +6,7 @@ documents, and reduces each sampled document to the sentences that hold them. `n
 terms' weights. Scoring is one scan over whole texts, without a shuffle.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
@@ -143,9 +144,10 @@ def fit_toxicity_model(
     """Learn from `docs` (`doc_id`, `text`) and `labels` (`doc_id`, `toxic` as 0 or 1).
 
     The sample holds at most `max_documents` whole texts and `max_bytes`, half of each for either
-    label, and is weighted back to the labels' true shares. At most `max_terms` terms get a
-    weight. Null labels and labels without a document are ignored, and a document labelled both
-    ways is toxic. Unless both labels occur there is nothing to learn, and every score is 0.
+    label, and is weighted back to the labels' true shares. Exact and near copies count once, so
+    that a much-copied toxic page doesn't discredit its harmless words. At most `max_terms` terms
+    get a weight. Null labels and labels without a document are ignored, and a document labelled
+    both ways is toxic. Unless both labels occur there is nothing to learn, and every score is 0.
     """
     known = materialize(
         labels.groupBy("doc_id")
@@ -160,17 +162,22 @@ def fit_toxicity_model(
     drawn = sampling.draw(known.withColumn("key", F.xxhash64("doc_id")), counts, max_documents)
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     sample = sampling.trim(texts.join(F.broadcast(drawn), "doc_id"), 2, max_documents, max_bytes)
+    sample = sampling.without_echoes(sample)
 
-    spellings = _leaning_terms(sample, max_terms)
+    spellings, doubts = _leaning_terms(sample, max_terms)
     if not spellings:
         return blank
-    weights, leak = learner.fit(_bags(sample, spellings, counts), len(spellings))
+    weights, leak = learner.fit(_bags(sample, spellings, counts), doubts)
     terms = tuple(word.decode(_SPELLING) for word, weight in zip(spellings, weights) if weight > 0)
     return ToxicityModel(terms, weights[weights > 0], leak)
 
 
-def _leaning_terms(sample: DataFrame, max_terms: int) -> list[bytes]:
-    """Terms at least three times as common in toxic documents, by their likelihood ratio."""
+def _leaning_terms(sample: DataFrame, max_terms: int) -> tuple[list[bytes], np.ndarray]:
+    """Terms at least three times as common in toxic documents, and the doubt about each.
+
+    The doubt is the log-likelihood ratio that the luckiest of so many terms would reach by chance,
+    divided by the term's own.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,7 +197,8 @@ def _leaning_terms(sample: DataFrame, max_terms: int) -> list[bytes]:
     partial = sample.mapInArrow(count, "term binary, toxic long, clean long")
     sums = [F.sum(side).alias(side) for side in ("toxic", "clean")]
     frequencies = materialize(partial.groupBy("term").agg(*sums))
-    all_toxic, all_clean = ((total or 0) + 1 for total in frequencies.agg(*sums).first())
+    totals = frequencies.agg(F.count("*"), *sums).first()
+    n_terms, all_toxic, all_clean = ((total or 0) + 1 for total in totals)
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(seen: Column, total: int) -> Column:
@@ -200,7 +208,9 @@ def _leaning_terms(sample: DataFrame, max_terms: int) -> list[bytes]:
     ratio = surprise(toxic, all_toxic) + surprise(clean, all_clean)
     leans = (toxic >= 2) & (toxic / all_toxic >= 3 * clean / all_clean)
     leaning = frequencies.where(leans & (ratio >= _MIN_LOG_LIKELIHOOD_RATIO))
-    return [row.term for row in leaning.orderBy(ratio.desc(), "term").limit(max_terms).collect()]
+    doubted = leaning.select("term", (math.log(n_terms) / ratio).alias("doubt"))
+    surest = doubted.orderBy("doubt", "term").limit(max_terms).collect()
+    return [row.term for row in surest], np.array([row.doubt for row in surest])
 
 
 def _bags(sample: DataFrame, spellings: list[bytes], counts: dict[bool, int]) -> Bags:
