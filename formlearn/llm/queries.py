@@ -16,7 +16,8 @@ from formlearn.llm.token_counts import count_tokens
 from formlearn.llm.token_files import read_tokens, write_tokens
 from formlearn.llm.top_k import quantize, top_inner_products
 from formlearn.llm.toxicity import fit_toxicity_model
-from formlearn.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from formlearn.llm.url_filter import judge_urls
+from formlearn.llm.url_rules import ALLOW, BLOCK, Rule
 from formlearn.llm.vocabularies import tokenizer_path
 from formlearn.runtime import scratch_path
 

@@ -1,35 +1,18 @@
 """Allowing or blocking URLs: by rule where one fits, else by likeness to the ruled URLs."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlearn.llm.columns import ascii_lower, computed_once, restore, set_aside, text_or_empty
 from formlearn.llm.url_model import UrlModel, fit_url_model
-
-ALLOW, BLOCK = "allow", "block"
-
-
-class Rule(NamedTuple):
-    """Fits a lower-case host and all its subdomains, where the URL's path starts with `path`."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    @property
-    def name(self) -> str:
-        return self.host + self.path
-
-    def fits(self, host: Column, path: Column) -> Column:
-        return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
+from formlearn.llm.url_rules import ALLOW, BLOCK, Rule, apply_rule_table, apply_rules
 
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[Rule],
+    rules: Sequence[Rule] | DataFrame,
     model: UrlModel | None = None,
     threshold: float = 0.5,
     url: str = "url",
@@ -40,28 +23,19 @@ def judge_urls(
     up to a "?" or "#". The longest fitting rule decides, and of equally long ones a blocking one.
     Any other URL is blocked if `p_reject` exceeds `threshold`. Without a `model`, one is fitted on
     the URLs that the rules decide; if those don't show both verdicts, the rest are allowed.
+    A long list of rules is best given as a table with the columns `verdict`, `host` and `path`.
 
     A URL that is null or lacks "://" has an empty host and path, and goes to the model. Repeated
     rows stay, an empty table stays empty, and the results replace columns of the same name.
     """
-    if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
-        raise ValueError(f"A rule's verdict is {ALLOW!r} or {BLOCK!r}.")
     parsed = computed_once(
         set_aside(pages, url=text_or_empty(url)),
         host=ascii_lower(F.regexp_extract("url", "://([^/?#]*)", 1)),
         path=F.regexp_extract("url", "://[^/?#]*([^?#]*)", 1),
     )
-    ruled = parsed.withColumns(
-        {"rule": _of_deciding_rule(rules, "name"), "ruling": _of_deciding_rule(rules, "verdict")}
-    )
+    apply = apply_rule_table if isinstance(rules, DataFrame) else apply_rules
+    ruled = apply(parsed, rules)
     model = model or fit_url_model(ruled.withColumn("is_rejected", F.col("ruling") == BLOCK))
     by_model = F.when(F.col("p_reject") > threshold, BLOCK).otherwise(ALLOW)
     judged = model.score(ruled).withColumn("verdict", F.coalesce("ruling", by_model))
     return restore(judged, pages, ["host", "path", "rule", "verdict", "log_ratio", "p_reject"])
-
-
-def _of_deciding_rule(rules: Sequence[Rule], field: str) -> Column:
-    ordered = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    host, path = F.col("host"), F.col("path")
-    values = (F.when(rule.fits(host, path), getattr(rule, field)) for rule in ordered)
-    return F.coalesce(*values, F.lit(None).cast("string"))

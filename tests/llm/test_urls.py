@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from formlearn.llm.queries import URL_RULES, url_verdicts
-from formlearn.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from formlearn.llm.url_filter import judge_urls
 from formlearn.llm.url_model import fit_url_model
+from formlearn.llm.url_rules import ALLOW, BLOCK, Rule, apply_rule_table, apply_rules
 from formlearn.runtime import small_table
 from tests.llm.support import assert_keeps_other_columns, by_id, with_clashing_columns
 from tests.support import physical_plan
@@ -18,6 +19,10 @@ def pages(spark, urls):
     return small_table(spark, enumerate(urls), "page_id long, url string")
 
 
+def rule_table(spark, rules):
+    return small_table(spark, rules, "verdict string, host string, path string")
+
+
 def events(spelling: str, order: int):
     padded = "^" * order + spelling + "$"
     return [(padded[at - order : at], padded[at]) for at in range(order, len(padded))]
@@ -53,6 +58,32 @@ def test_ratios_equal_two_plain_markov_models(spark, max_broadcast_rows):
     assert [row.log_ratio for row in scored] == pytest.approx(expected, abs=1e-8)
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100_000])
+def test_a_table_of_rules_decides_like_the_same_rules_in_a_list(spark, max_broadcast_rows):
+    chance = random.Random(0)
+
+    def address(most: int) -> tuple[str, str]:
+        labels = chance.choices(["a", "b", "ab", "é", ""], k=chance.randint(1, most))
+        return ".".join(labels), "/" + "".join(chance.choices("xy/", k=chance.randrange(most)))
+
+    rules = [Rule(chance.choice([ALLOW, BLOCK]), *address(3)) for _ in range(25)]
+    rules += [Rule(ALLOW, "b.a"), Rule(BLOCK, "b.a"), Rule(BLOCK, "b.a"), Rule(BLOCK, "c", "")]
+    addresses = [*(address(5) for _ in range(400)), *[("a.b.a", "/")] * 200, ("", ""), ("c", "")]
+    urls = small_table(spark, addresses, "host string, path string").repartition(3)
+    table = rule_table(spark, [*rules, (BLOCK, None, "/"), (ALLOW, "b.a", None)])
+    expected = apply_rules(urls, rules).collect()
+    assert {row.ruling for row in expected} == {ALLOW, BLOCK, None}
+    assert Counter(apply_rule_table(urls, table, max_broadcast_rows).collect()) == Counter(expected)
+
+
+def test_a_table_of_rules_may_be_empty_but_not_misspelt(spark):
+    given = pages(spark, ["http://a.net/", None])
+    judged = judge_urls(given, rule_table(spark, [])).collect()
+    assert [(row.rule, row.verdict) for row in judged] == [(None, ALLOW)] * 2
+    with pytest.raises(ValueError, match="verdict"):
+        judge_urls(given, rule_table(spark, [("deny", "net", "/")]))
+
+
 def test_the_longest_fitting_rule_decides(spark):
     expected = {
         "http://A.Example.NET/en/X?q=/de/#f": ("a.example.net", "/en/X", "example.net/en/", ALLOW),
