@@ -10,6 +10,7 @@ have to be visited. Cell mates pass the Manhattan bound and then the exact compa
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,10 @@ from formlearn.runtime import materialize
 _N_SEGMENTS = 32
 _LOW_BITS = 0x5555555555555555
 _TILE = ["cell", "first_block", "second_block"]
+# How often two unrelated segments have the same bit count: 1/16 + 1/4 + 1/16.
+_CHANCE_OF_EQUAL_COUNTS = 3 / 8
+# Shuffling and sorting a point for one grid takes about as long as this many comparisons.
+_COMPARISONS_PER_SHUFFLED_POINT = 128
 
 
 def segment_counts(fingerprint: Column) -> Column:
@@ -49,16 +54,36 @@ def grid_masks(max_distance: int, kept_groups: int) -> list[int]:
     return [mask - (mask >> 63 << 64) for mask in masks]
 
 
+def cheapest_kept_groups(n_points: int, max_distance: int) -> int:
+    """The choice of grids with the least expected work, shuffled points and comparisons together.
+
+    In fixed grids, chance cell mates grow with the square of the number of points. Finer grids
+    hold them down, but more of them are needed.
+    """
+
+    def work_per_point(kept_groups: int) -> float:
+        n_groups = max_distance + kept_groups
+        n_axes = _N_SEGMENTS * kept_groups / n_groups
+        n_comparisons = n_points * _CHANCE_OF_EQUAL_COUNTS**n_axes / 2
+        return math.comb(n_groups, kept_groups) * (_COMPARISONS_PER_SHUFFLED_POINT + n_comparisons)
+
+    if not 0 <= max_distance < _N_SEGMENTS:
+        raise ValueError(f"The distance must be from 0 to {_N_SEGMENTS - 1}.")
+    return min(range(1, _N_SEGMENTS - max_distance + 1), key=work_per_point)
+
+
 def spanning_links(
-    points: DataFrame, max_distance: int, kept_groups: int = 3, block_rows: int = 1024
+    points: DataFrame, max_distance: int, kept_groups: int | None = None, block_rows: int = 1024
 ) -> DataFrame:
     """Links `a`, `b` that connect just what all pairs within `max_distance` bits would connect.
 
     `points` is a stored table with a `node` for each distinct `fingerprint`. More `kept_groups`
-    give more and finer grids, and the same components. A crowded cell is cut into blocks of about
-    `block_rows`, and every two blocks meet in a tile of their own. A tile returns fewer links than
-    it has points, however many of them are close.
+    give more and finer grids, and the same components; by default the number of points decides. A
+    crowded cell is cut into blocks of about `block_rows`, and every two blocks meet in a tile of
+    their own. A tile returns fewer links than it has points, however many of them are close.
     """
+    if kept_groups is None:
+        kept_groups = cheapest_kept_groups(points.count(), max_distance)
     masks = F.lit(grid_masks(max_distance, kept_groups)).cast("array<long>")
     placed = points.select(
         "node",

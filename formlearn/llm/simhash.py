@@ -45,7 +45,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, kept_groups: int = 3
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, kept_groups: int | None = None
 ) -> DataFrame:
     """`doc_id`, `fingerprint` and `component_id` for each row of `docs` (`doc_id`, `text`).
 
@@ -65,7 +65,7 @@ def near_duplicate_groups(
 
 
 def group_fingerprints(
-    printed: DataFrame, max_distance: int, kept_groups: int = 3, block_rows: int = 1024
+    printed: DataFrame, max_distance: int, kept_groups: int | None = None, block_rows: int = 1024
 ) -> DataFrame:
     """Add `component_id` to a stored table of non-null `doc_id` and `fingerprint`."""
     points = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
@@ -78,7 +78,7 @@ def group_fingerprints(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, kept_groups: int = 3
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, kept_groups: int | None = None
 ) -> DataFrame:
     """One unchanged row for each of the `near_duplicate_groups`: that with the smallest id.
 

@@ -8,7 +8,12 @@ import xxhash
 from pyspark.sql import functions as F
 
 from formlearn.llm.components import connected_components
-from formlearn.llm.popcount_grid import grid_masks, segment_counts, spanning_links
+from formlearn.llm.popcount_grid import (
+    cheapest_kept_groups,
+    grid_masks,
+    segment_counts,
+    spanning_links,
+)
 from formlearn.llm.queries import near_duplicates
 from formlearn.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
 from formlearn.runtime import small_table
@@ -63,13 +68,23 @@ def test_the_embedding_measures_manhattan_distance(spark):
         assert manhattan <= (fingerprints[a] ^ fingerprints[b]).bit_count()
 
 
-def test_any_three_flips_leave_some_grid_untouched():
-    masks = grid_masks(3, 3)
+@pytest.mark.parametrize("n_points", [0, 10**4, 10**6, 10**8, 10**9, 10**10, 10**11])
+def test_grids_get_finer_as_the_corpus_grows(n_points):
+    masks = grid_masks(3, cheapest_kept_groups(n_points, 3))
+    chance_mates = [n_points * (3 / 8) ** ((mask % 2**64).bit_count() / 2) for mask in masks]
+    assert np.mean(chance_mates) < 500 and len(masks) <= 120
+
+
+@pytest.mark.parametrize("kept_groups", [1, 2, 3, 6])
+def test_any_three_flips_leave_some_grid_untouched(kept_groups):
+    masks = grid_masks(3, kept_groups)
     for flips in itertools.combinations(range(64), 3):
         assert any(mask & sum(1 << bit for bit in flips) == 0 for mask in masks)
 
 
-@pytest.mark.parametrize("max_distance, kept_groups, block_rows", [(3, 3, 16), (5, 1, 1024)])
+@pytest.mark.parametrize(
+    "max_distance, kept_groups, block_rows", [(3, 3, 16), (5, 1, 1024), (3, None, 64)]
+)
 def test_groups_equal_brute_force(spark, max_distance, kept_groups, block_rows):
     chance = random.Random(max_distance)
     bases = [chance.getrandbits(64) for _ in range(150)]
