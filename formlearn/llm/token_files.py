@@ -2,7 +2,8 @@
 
 The blocks are the rows of a Parquet table, so that Spark's commit protocol covers task retries on
 any file system. Beside each block stand the ids and lengths of its documents, and its place in
-the stream as a part number and an offset within that part. One task writes one part.
+the stream as a part number and an offset within that part. One task writes one part. Every block
+starts from a blank model, so a range of documents is read without decoding the rest.
 """
 
 import math
@@ -10,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +26,8 @@ from formlearn.operators.joins import broadcast_if_small
 from formlearn.operators.matrices import to_lists
 
 BLOCK_SCHEMA = (
-    "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, block binary"
+    "part int, offset long, n_tokens long, first_id long, last_id long, doc_ids array<long>, "
+    "lengths array<long>, block binary"
 )
 
 # Blocks are large and already compressed, so Parquet should neither buffer nor examine them.
@@ -39,13 +42,19 @@ Documents = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 def write_tokens(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_tokens: int = 1 << 22
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int,
+    block_tokens: int = 1 << 22,
+    part_documents: int = 1 << 19,
 ) -> None:
     """Encode the `text` of every row, close it with `end_id`, and write the ids to a new folder.
 
     A block holds whole documents, up to the one that takes it to `block_tokens`. A null or empty
     text is just the end id. A null `doc_id` sorts first, and rows with equal ids are all written,
     in the order of their texts. Other columns are ignored, and an empty table gives no blocks.
+    There is a part for each shuffle partition, or for every `part_documents` if that gives more.
     """
     tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_file)
 
@@ -57,6 +66,8 @@ def write_tokens(
                     "part": pa.array([part], pa.int32()),
                     "offset": [offset],
                     "n_tokens": [len(ids)],
+                    "first_id": pa.repeat(pc.min(doc_ids), 1),
+                    "last_id": pa.repeat(pc.max(doc_ids), 1),
                     "doc_ids": to_lists(doc_ids, [len(doc_ids)]),
                     "lengths": to_lists(lengths, [len(lengths)]),
                     "block": [range_coder.compress(ids)],
@@ -65,31 +76,37 @@ def write_tokens(
             offset += len(ids)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-    ordered = _in_id_ranges(texts).sortWithinPartitions("doc_id", "text")
+    ordered = _in_id_ranges(texts, part_documents).sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(write_part, BLOCK_SCHEMA).write.options(**_PARQUET_OPTIONS).parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+def read_tokens(
+    spark: SparkSession, path: str, between: tuple[int, int] | None = None
+) -> DataFrame:
     """One row per written document: `doc_id`, `start`, `n_tokens` and `packed_ids`.
 
     `start` is the number of ids before the document in the whole stream. `packed_ids` holds its
     ids, the end id included, as little-endian unsigned 32-bit integers. A damaged block fails
-    the job.
+    the job. With `between`, only the documents from the first to the second id are read.
     """
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     # This window sees one row per part.
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     part_starts = broadcast_if_small(parts.select("part", before.alias("part_start")))
+    if between:
+        blocks = blocks.where((F.col("last_id") >= between[0]) & (F.col("first_id") <= between[1]))
     placed = blocks.join(part_starts, "part").selectExpr(
         "part_start + offset AS start", "doc_ids", "lengths", "block"
     )
-    return placed.mapInArrow(_decoded, "doc_id long, start long, n_tokens long, packed_ids binary")
+    docs = placed.mapInArrow(_decoded, "doc_id long, start long, n_tokens long, packed_ids binary")
+    return docs.where(F.col("doc_id").between(*between)) if between else docs
 
 
-def _in_id_ranges(docs: DataFrame) -> DataFrame:
+def _in_id_ranges(docs: DataFrame, part_documents: int) -> DataFrame:
     """Like `repartitionByRange("doc_id")`, which would read all texts just to sample the ids."""
-    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = max(least_parts, math.ceil(docs.count() / part_documents))
     keyed = docs.withColumn("key", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)))
     levels = [part / n_parts for part in range(1, n_parts)] or [1.0]
     cuts = sorted(set(keyed.approxQuantile("key", levels, 0.05 / n_parts))) or [0.0]
