@@ -21,13 +21,18 @@ PARAMETERS = {"knn": ("k",), "forest": FOREST_PARAMETERS}
 TRIAL_COLUMNS = ("trial_no", "model_kind", "k", *FOREST_PARAMETERS)
 
 
+def logged_once(log: DataFrame) -> DataFrame:
+    """The distinct predictions of a log, which may be a stream."""
+    return log.select("run_id", "row_id", "split", "prediction").distinct()
+
+
 def graded(log: DataFrame, responses: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:
-    """Logged predictions, each once, with the true `label`. `log` may be a stream.
+    """Logged predictions, each once, with the true `label`.
 
     Rows that name an unknown or unlabelled response can't be graded and are left out.
     """
     labels = labelled(responses, missing_tokens).select("row_id", "label")
-    return log.select("run_id", "row_id", "split", "prediction").distinct().join(labels, "row_id")
+    return logged_once(log).join(labels, "row_id")
 
 
 def _best_first(score: Column | str) -> list[Column]:

@@ -47,6 +47,10 @@ class KeyedTable:
         if len(self._state()[1]) >= self.max_pending:
             self.compact()
 
+    def has_merged(self, batch_no: int) -> bool:
+        """Whether the batch of this number is already part of the table."""
+        return batch_no in self._changes.finished()
+
     def compact(self) -> None:
         """Fold the pending batches into a new snapshot, which readers then scan directly."""
         pending = self._state()[1]

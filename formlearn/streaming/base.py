@@ -59,5 +59,8 @@ class LatestValues:
     def update(self, rows: DataFrame, batch_no: int) -> None:
         self._table.merge(rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")), batch_no)
 
+    def includes(self, batch_no: int) -> bool:
+        return self._table.has_merged(batch_no)
+
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_no")

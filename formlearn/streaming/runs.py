@@ -1,16 +1,19 @@
 """Streaming jobs over the predictions that running experiments log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formlearn.codebook import Codebook
 from formlearn.operators import leakage, metrics
 from formlearn.operators.joins import key_ranges
-from formlearn.operators.trials import graded
+from formlearn.operators.trials import graded, logged_once
 from formlearn.runtime import materialize
 from formlearn.sources.commits import CommitFolder
 from formlearn.streaming.base import LatestValues, StreamJob
 
 _RUN_SPLIT = ["run_id", "split"]
+_CLASS_KEY = [*_RUN_SPLIT, "label"]
+_CLASS_COUNTS = ("support", "n_predicted", "n_correct")
 _CLASS_COUNT_SCHEMA = (
     "run_id bigint, split string, label string, support bigint, n_predicted bigint, "
     "n_correct bigint"
@@ -23,27 +26,36 @@ _ALERT_SCHEMA = "run_id bigint, student_id bigint, split_pair string"
 
 
 class RunMetrics(StreamJob):
-    """Keeps each run's metrics per split. A prediction logged twice counts once, however late."""
+    """Keeps each run's metrics per split. A prediction logged twice counts once, however late.
 
-    output_mode = "update"
+    Spark's state only removes the repeats. Labels are looked up batch by batch, so that Parquet
+    can skip the responses outside the batch's ranges of ids, which a stream's join would all read.
+    """
 
     def __init__(self, spark: SparkSession, path: str, responses: DataFrame, codebook: Codebook):
         super().__init__(spark, path)
         self._responses, self._codebook = responses, codebook
-        class_key = [*_RUN_SPLIT, "label"]
-        self._counts = LatestValues(spark, f"{path}/counts", _CLASS_COUNT_SCHEMA, class_key)
+        self._counts = LatestValues(spark, f"{path}/counts", _CLASS_COUNT_SCHEMA, _CLASS_KEY)
         self._scores = LatestValues(spark, f"{path}/metrics", _SCORE_SCHEMA, _RUN_SPLIT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        predictions = graded(stream, self._responses, self._codebook.missing_tokens)
-        return metrics.class_counts(predictions, _RUN_SPLIT)
+        return logged_once(stream)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        changed = materialize(batch)
-        self._counts.update(changed, batch_no)
-        nearby = self._counts.read().where(key_ranges(changed, "run_id"))
-        affected = nearby.join(changed.select(*_RUN_SPLIT), _RUN_SPLIT, "left_semi")
-        self._scores.update(metrics.scores_from_counts(affected, _RUN_SPLIT), batch_no)
+        # A replayed batch must be computed too, or Spark's state would not advance.
+        fresh = materialize(batch)
+        if self._counts.includes(batch_no):
+            return
+        named = self._responses.where(key_ranges(fresh, "row_id"))
+        predictions = graded(fresh, named, self._codebook.missing_tokens)
+        added = materialize(metrics.class_counts(predictions, _RUN_SPLIT))
+        nearby = self._counts.read().where(key_ranges(added, "run_id"))
+        earlier = nearby.join(added.select(*_RUN_SPLIT), _RUN_SPLIT, "left_semi")
+        sums = (F.sum(name).alias(name) for name in _CLASS_COUNTS)
+        totals = materialize(earlier.unionByName(added).groupBy(*_CLASS_KEY).agg(*sums))
+        # The counts go last, because they mark the batch as done.
+        self._scores.update(metrics.scores_from_counts(totals, _RUN_SPLIT), batch_no)
+        self._counts.update(totals, batch_no)
 
     def read(self) -> DataFrame:
         return self._scores.read()
