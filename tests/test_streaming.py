@@ -97,6 +97,24 @@ def test_an_alert_is_raised_once_in_the_batch_that_reveals_it(spark, tmp_path):
     assert raised == [[], ["train_val"], ["train_val"], ["train_test", "train_val", "val_test"]]
 
 
+def test_a_batch_stopped_between_its_two_tables_is_counted_once(spark, tmp_path):
+    responses = make_responses(spark, *[{"label": label} for label in "aabb"])
+    job = runs.RunMetrics(spark, str(tmp_path / "job"), responses, CODEBOOK)
+    schema = "run_id bigint, split string, row_id bigint, prediction string"
+
+    def deliver(*guesses):
+        logged = small_table(spark, [(1, "val", *guess) for guess in guesses], schema)
+        logged.write.mode("append").parquet(str(tmp_path / "inbox"))
+        return spark.readStream.schema(schema).parquet(str(tmp_path / "inbox"))
+
+    job.catch_up(deliver((1, "a"), (2, "b")))
+    stream = deliver((1, "a"), (3, "b"), (4, "b"))
+    with stopped_before_commit(after=1):
+        job.catch_up(stream)
+    job.catch_up(deliver((99, "a")))
+    assert rows_of(job.read().select("n_rows", "n_correct", "accuracy")) == [(4, 3, 0.75)]
+
+
 def test_files_that_a_stream_passes_over_stay_quarantined_until_renamed(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
