@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -62,17 +62,22 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """List files with one task per core. By default Spark starts one for each folder or file."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    is_chosen = spark.conf.get(setting, None) is not None
+def default_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give a setting a value within the block, unless the session has chosen one."""
+    is_chosen = spark.conf.get(name, None) is not None
     if not is_chosen:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
         if not is_chosen:
-            spark.conf.unset(setting)
+            spark.conf.unset(name)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List files with one task per core. By default Spark starts one for each folder or file."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_setting(spark, setting, spark.sparkContext.defaultParallelism)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -1,7 +1,9 @@
 """Small files on whichever file system a path names: markers, model settings and reports."""
 
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,15 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def resolve_in_task(path: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for one of Hadoop's qualified paths.
+
+    Python tasks have no JVM. PyArrow reaches shared mounts, HDFS, S3, GCS and Azure.
+    """
+    scheme, _, rest = path.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location)
