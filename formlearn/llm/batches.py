@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+Batches = Iterator[pa.RecordBatch]
 Built = TypeVar("Built")
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
@@ -64,8 +65,7 @@ def with_kernel(
 
 def bounded_slices(values: pa.Array, limit: int) -> Iterator[slice]:
     """Consecutive slices of texts or lists, each of at most `limit` in size or of one value."""
-    size_of = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    ends = offsets_of(size_of(values).fill_null(0).to_numpy() + 1)
+    ends = offsets_of(_sizes(values))
     start = 0
     while start < len(values):
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, "right")) - 1)
@@ -73,6 +73,32 @@ def bounded_slices(values: pa.Array, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def rebatched(batches: Batches, column: str, limit: int) -> Batches:
+    """The same rows in batches whose `column` holds about `limit` bytes or elements."""
+    held, size = [], 0
+    for batch in batches:
+        for part in bounded_slices(batch[column], limit // 8):
+            held.append(batch[part])
+            size += int(_sizes(held[-1][column]).sum())
+            if size >= limit:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _sizes(values: pa.Array) -> np.ndarray:
+    size_of = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    return size_of(values).fill_null(0).to_numpy() + 1
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs between ASCII white space in non-null texts, end to end, and each text's offsets."""
+    lists = pc.ascii_split_whitespace(texts)
+    is_word = pc.binary_length(lists.values).to_numpy() > 0
+    return lists.values.filter(is_word), offsets_of(is_word)[lists.offsets.to_numpy()]
+
+
 def offsets_of(sizes: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where runs of the given sizes start, and where the last one ends."""
     return np.append(0, np.cumsum(sizes, dtype=np.int64))
