@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlearn.llm import byte_bpe
+from formlearn.llm.divergence import audit_sources
 from formlearn.llm.language import fit_language_model
 from formlearn.llm.mixing import cyclic_weights, plan_mix
 from formlearn.llm.quality import judge_quality
@@ -108,3 +109,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, the lines that it loses, and whether it is kept."""
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
     return judge_quality(docs).drop("text", "clean_text")
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source lies from the others of its language, and its ten most telling terms."""
+    return audit_sources(read_corpus(spark, folder, "documents"))

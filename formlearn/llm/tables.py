@@ -1,10 +1,17 @@
-"""Reading a corpus table for work that is heavy on every row."""
+"""Reading a corpus table, and storing the bulky tables between the steps of an operator."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formlearn.runtime import default_setting, scratch_path
 from formlearn.sources import files
 
 _SMALL_BYTES_PER_CORE = 16 << 20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Rows may be megabytes long, so Parquet must check the size of its row group from the first on.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +23,26 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if not is_few_files or files.size_of(spark, path) > cores * _SMALL_BYTES_PER_CORE:
         return table
     return table.repartition(cores, table[0])
+
+
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write `rows` as a new table, by default in the shared folder, and read them from there.
+
+    Nothing needs the shuffles that led to the table any more, so Spark releases them at once.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_path(spark, "table")
+    with default_setting(spark, _SHUFFLE_CLEANUP, "true"):
+        rows.write.options(**_SMALL_ROW_GROUPS).parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it at the end of the block."""
+    path = files.make_folder(spark, scratch_path(spark, "work"))
+    try:
+        yield path
+    finally:
+        system, location = files.resolve(spark, path)
+        system.delete(location, True)
