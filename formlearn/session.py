@@ -4,11 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when an aggregation on the join key follows it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM holds each Arrow batch twice outside its heap.
+    ARROW_BATCH_BYTES: "8m",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep state without a watermark, so it must not have to fit the heap.
