@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from formlearn.runtime import default_setting, scratch_path
+from formlearn.session import ARROW_BATCH_BYTES, RECOMMENDED_SETTINGS
 from formlearn.sources import files
 
 _SMALL_BYTES_PER_CORE = 16 << 20
@@ -15,7 +16,13 @@ _SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """`<name>.parquet`, dealt to all cores if it is a few small files and otherwise as it lies."""
+    """`<name>.parquet`, dealt to all cores if it is a few small files and otherwise as it lies.
+
+    This is where ready-made jobs start. Unless the session has chosen a size for Arrow batches, it
+    gets the one that `build_session` recommends for long texts.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, RECOMMENDED_SETTINGS[ARROW_BATCH_BYTES])
     path = f"{folder}/{name}.parquet"
     table = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
