@@ -10,6 +10,7 @@ from formlearn.llm import byte_bpe
 from formlearn.llm.divergence import audit_sources
 from formlearn.llm.language import fit_language_model
 from formlearn.llm.mixing import cyclic_weights, plan_mix
+from formlearn.llm.ngram_model import fit_ngram_model
 from formlearn.llm.quality import judge_quality
 from formlearn.llm.simhash import near_duplicate_groups
 from formlearn.llm.tables import read_corpus
@@ -33,9 +34,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 1024
 
 
-def is_held_out() -> Column:
-    """Marks the quarter of all `doc_id`s that the classifiers' reports never learn from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+def is_held_out(one_in: int = 4) -> Column:
+    """Marks the share of all `doc_id`s that a report's model never learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % one_in == 2
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,6 +112,22 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(docs).drop("text", "clean_text")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's probability under a trigram model of six sevenths of the documents."""
+    docs, held_out = read_corpus(spark, folder, "documents"), is_held_out(one_in=7)
+    model = fit_ngram_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
     """How far each source lies from the others of its language, and its ten most telling terms."""
     return audit_sources(read_corpus(spark, folder, "documents"))
