@@ -34,10 +34,11 @@ class ExportIngest(StreamJob):
         renamed, they are loaded and leave the quarantine.
         """
         self.catch_up(exports.stream_exports(self.spark, folder))
-        unseen = list(filter(exports.is_unseen, listing.list_files(self.spark, folder)))
-        if unseen or self._unseen.finished():
+        unseen = listing.list_files(self.spark, folder).where("is_unseen")
+        if self._unseen.finished() or not unseen.isEmpty():
             reason = "if(n_bytes = 0, 'file is empty', 'file name starts with _ or .') AS reason"
-            rejected = exports.read_files(self.spark, unseen).selectExpr(
+            rejected = unseen.withColumn("file_id", listing.file_id_of(F.col("file_name")))
+            rejected = rejected.selectExpr(
                 "file_id", "file_name", "0L AS record_no", reason, "string(NULL) AS raw"
             )
             with self._unseen.commit() as path:
