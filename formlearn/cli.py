@@ -13,18 +13,15 @@ from formlearn.codebook import Codebook
 from formlearn.jobs import export, forest_search, ingest, knn, retrain, scoring
 from formlearn.jobs.edits import corrected
 from formlearn.models import open_model
-from formlearn.operators import metrics
-from formlearn.operators.cleaning import drop_incomplete
-from formlearn.operators.forest.settings import FOREST_PARAMETERS, ForestSettings
+from formlearn.operators.forest.settings import (
+    FOREST_PARAMETERS,
+    ForestGrid,
+    ForestSettings,
+    Preparation,
+)
 from formlearn.operators.neighbours.tuning import K_CANDIDATES
 from formlearn.operators.recipes import COUNTS, FEATURE_GROUPS, questions_of
-from formlearn.operators.splits import (
-    DEFAULT_SEED,
-    FOREST_SHARES,
-    KNN_SHARES,
-    Shares,
-    split_by_student,
-)
+from formlearn.operators.splits import DEFAULT_SEED, FOREST_SHARES, KNN_SHARES, Shares
 from formlearn.plans.catalog import all_queries
 from formlearn.questionnaire import STANDARD_CODEBOOK
 from formlearn.runtime import spread
@@ -48,7 +45,8 @@ _PATHS = {
 
 def _ingest(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
     """Load exports into a response table and a quarantine."""
-    print(ingest.ingest_exports(spark, given.source, codebook, given.output, given.text_ids))
+    settings = given.text_ids, given.max_record_bytes
+    print(ingest.ingest_exports(spark, given.source, codebook, given.output, *settings))
 
 
 def _ingest_new(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
@@ -85,11 +83,9 @@ def _tune_knn(spark: SparkSession, codebook: Codebook, given: Namespace) -> None
 
 def _fit_forest(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
     """Fit and save one forest, and report its metrics on each split."""
-    assigned = split_by_student(_responses(spark, codebook, given), _shares(given), given.seed)
-    model = retrain.fit_forest_model(assigned, codebook, _forest_settings(given))
-    model.save(given.output)
-    complete = drop_incomplete(assigned, codebook.missing_tokens)
-    metrics.scores(model.predict(complete, ["split", "label"]), ["split"]).show()
+    responses = _responses(spark, codebook, given)
+    retrain.train_forest(responses, codebook, given.output, *_training_settings(given))
+    spark.read.parquet(f"{given.output}/metrics").show()
 
 
 def _retrain(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
@@ -97,7 +93,7 @@ def _retrain(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
     responses = _responses(spark, codebook, given)
     if given.edits:
         responses = corrected(responses, spark.read.parquet(given.edits))
-    settings = _forest_settings(given), _shares(given), given.seed
+    settings = _training_settings(given)
     run = retrain.retrain(responses, codebook, given.model, given.output, *settings)
     spark.read.parquet(f"{run.path}/metrics").show()
     print(retrain.current_model(spark, given.output))
@@ -105,7 +101,15 @@ def _retrain(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
 
 def _search_forests(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
     """Search the forest grid, or resume the search, and save the winner."""
-    result = forest_search.search_forests(spark, given.train, given.val, codebook, given.output)
+    paths = given.train, given.val
+    result = forest_search.search_forests(spark, *paths, codebook, given.output, *_search(given))
+    print(files.read_text(spark, f"{result.path}/report.md"), f"{result.path}/model", sep="\n")
+
+
+def _forest(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
+    """From raw exports to splits, ranked trials, a report and the tested winner, at fixed paths."""
+    settings = *_search(given), _shares(given)
+    result = forest_search.search_on_exports(spark, given.source, codebook, given.output, *settings)
     print(files.read_text(spark, f"{result.path}/report.md"), f"{result.path}/model", sep="\n")
 
 
@@ -141,6 +145,10 @@ def _id_options(command: ArgumentParser) -> None:
     command.add_argument("--text-ids", action="store_true", help="keep student ids as text")
 
 
+def _record_options(command: ArgumentParser) -> None:
+    command.add_argument("--max-record-bytes", type=int, help="quarantine longer records")
+
+
 def _edit_options(command: ArgumentParser) -> None:
     command.add_argument("--edits", help="Parquet of corrections to apply to the responses first")
 
@@ -154,7 +162,11 @@ def _split_options(command: ArgumentParser, shares: Shares = FOREST_SHARES) -> N
     option = command.add_argument
     option("--train-share", type=float, default=shares.train, help="share of students that train")
     option("--val-share", type=float, default=shares.val, help="share that validate; the rest test")
-    option("--seed", type=int, default=DEFAULT_SEED, help="seed of everything random")
+    _seed_option(command)
+
+
+def _seed_option(command: ArgumentParser) -> None:
+    command.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of everything random")
 
 
 def _shares(given: Namespace) -> Shares:
@@ -177,25 +189,44 @@ def _knn_settings(given: Namespace) -> knn.KnnSettings:
     return knn.KnnSettings(chosen, tuple(given.k), _shares(given), given.seed, given.recall)
 
 
-def _forest_options(command: ArgumentParser) -> None:
-    def depth(text: str) -> int | None:
-        return None if text == "none" else int(text)
+def _number_or_none(text: str) -> int | None:
+    return None if text == "none" else int(text)
 
-    _split_options(command)
-    option, usual = partial(command.add_argument, type=int), ForestSettings()
+
+def _forest_parameters(command: ArgumentParser, usual: ForestSettings | ForestGrid) -> None:
+    nargs = "+" if isinstance(usual, ForestGrid) else None
+    option = partial(command.add_argument, type=int, nargs=nargs)
     option("--n-estimators", default=usual.n_estimators, help="number of trees")
-    option("--max-depth", type=depth, default=usual.max_depth, help="'none' is unlimited")
+    option("--max-depth", type=_number_or_none, default=usual.max_depth, help="'none' is unlimited")
     option("--min-samples-split", default=usual.min_samples_split, help="rows needed to split")
     option("--min-samples-leaf", default=usual.min_samples_leaf, help="rows needed in a leaf")
+    option, held = command.add_argument, Preparation()
+    option("--n-bins", type=_number_or_none, default=held.n_bins, help="'none' splits exactly")
+    option("--max-labels", type=int, default=held.max_labels, help="more labels are an error")
+
+
+def _forest_options(command: ArgumentParser) -> None:
+    _split_options(command)
+    _forest_parameters(command, ForestSettings())
+
+
+def _grid_options(command: ArgumentParser) -> None:
+    _forest_parameters(command, ForestGrid())
+
+
+def _training_settings(given: Namespace) -> tuple[ForestSettings, Shares, int, Preparation]:
+    settings = ForestSettings(*(getattr(given, name) for name in FOREST_PARAMETERS), given.seed)
+    return settings, _shares(given), given.seed, Preparation(given.n_bins, given.max_labels)
 
 
-def _forest_settings(given: Namespace) -> ForestSettings:
-    return ForestSettings(*(getattr(given, name) for name in FOREST_PARAMETERS), given.seed)
+def _search(given: Namespace) -> tuple[ForestGrid, Preparation]:
+    grid = ForestGrid(*(tuple(getattr(given, name)) for name in FOREST_PARAMETERS), given.seed)
+    return grid, Preparation(given.n_bins, given.max_labels)
 
 
 # Each command's job, its path arguments, and the functions that add its options.
 _COMMANDS: dict[str, tuple[Callable, Sequence[str], Sequence[Callable]]] = {
-    "ingest": (_ingest, ["source", "output"], [_id_options]),
+    "ingest": (_ingest, ["source", "output"], [_id_options, _record_options]),
     "ingest-new": (_ingest_new, ["folder", "output"], []),
     "split": (_split, ["responses", "output"], [_split_options]),
     "baseline": (_baseline, ["source"], [_id_options]),
@@ -203,7 +234,8 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str], Sequence[Callable]]] = {
     "tune-knn": (_tune_knn, ["responses", "output"], [_knn_options]),
     "fit-forest": (_fit_forest, ["responses", "output"], [_forest_options]),
     "retrain": (_retrain, ["responses", "model", "output"], [_forest_options, _edit_options]),
-    "search-forests": (_search_forests, ["train", "val", "output"], []),
+    "search-forests": (_search_forests, ["train", "val", "output"], [_grid_options, _seed_option]),
+    "forest": (_forest, ["source", "output"], [_grid_options, _split_options]),
     "score": (_score, ["model", "forms", "output"], []),
     "score-folder": (_score_folder, ["model", "folder", "output"], []),
     "query": (_query, [], [_query_options]),

@@ -18,11 +18,11 @@ from formlearn.functions.answers import answer, is_missing, rating, terms
 from formlearn.functions.literals import string_array
 from formlearn.operators.cleaning import labelled, require_columns, with_optional_columns
 from formlearn.operators.encoder import Encoder
-from formlearn.operators.forest.binning import MAX_LABELS
 from formlearn.operators.forest.explaining import explain
 from formlearn.operators.forest.model import Forest
 from formlearn.operators.forest.node_tables import MAX_STORED_NAMES, import_forest, stored_names
 from formlearn.operators.forest.scoring import Scorer
+from formlearn.operators.forest.settings import MAX_LABELS
 from formlearn.operators.neighbours.index import NeighbourIndex
 from formlearn.operators.neighbours.voting import vote
 from formlearn.operators.text_vectors import with_term_vector

@@ -34,13 +34,15 @@ class Forest:
 
     A node's `share_change` is its label shares minus its parent's. Summed along a row's path,
     these give the shares wherever the path is cut short, which lets one walk score many cuts.
-    `branch_no` is the number of the node at the top of its branch.
+    `branch_no` is the number of the node at the top of its branch. A forest `is_exact` if it was
+    grown without bins, from samples of exactly as many draws as there are rows.
     """
 
     nodes: DataFrame
     labels: tuple[str, ...]
     width: int
     settings: ForestSettings
+    is_exact: bool = False
 
     def cut(self, settings: ForestSettings) -> "Forest":
         """The forest with fewer trees, less depth or a larger minimum split size."""
@@ -56,7 +58,8 @@ class Forest:
 
     def save(self, path: str) -> None:
         self.nodes.write.parquet(f"{path}/nodes")
-        about = {"labels": self.labels, "width": self.width, "settings": asdict(self.settings)}
+        about = {"labels": self.labels, "width": self.width, "is_exact": self.is_exact}
+        about["settings"] = asdict(self.settings)
         spark = self.nodes.sparkSession
         files.write_text(spark, f"{path}/forest.json", json.dumps(about, indent=2))
 
@@ -64,5 +67,5 @@ class Forest:
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         about = json.loads(files.read_text(spark, f"{path}/forest.json"))
         nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes")
-        settings = ForestSettings(**about["settings"])
-        return cls(nodes, tuple(about["labels"]), about["width"], settings)
+        settings, is_exact = ForestSettings(**about["settings"]), about.get("is_exact", False)
+        return cls(nodes, tuple(about["labels"]), about["width"], settings, is_exact)

@@ -59,6 +59,8 @@ class Scorer:
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
         ballot: Ballot | None = None,
     ):
+        if out_of_bag and forest.is_exact:
+            raise ValueError("A row's id doesn't tell which trees of an exact forest drew it.")
         self._forest = forest.cut(covering(cuts))
         self._ballot = ballot or Ballot(cuts, forest.labels, out_of_bag)
         nodes, context = self._forest.nodes, forest.nodes.sparkSession.sparkContext

@@ -8,9 +8,26 @@ from itertools import product
 FOREST_PARAMETERS = ("n_estimators", "max_depth", "min_samples_split", "min_samples_leaf")
 PARAMETER_FIELDS = ", ".join(f"{name} int" for name in FOREST_PARAMETERS)
 
+N_BINS = 256
+MAX_LABELS = 1000
+
 _NO_DEPTH_LIMIT = 2**31 - 1
 
 
+@dataclass(frozen=True)
+class Preparation:
+    """How training rows are held for any number of fits.
+
+    A feature is split between at most `n_bins` ranges of its values, or with None between any two
+    values. Over `max_labels` labels are an error, because every node holds a count for each.
+    `task_rows` is the most that one task may hold; it never changes a tree.
+    """
+
+    n_bins: int | None = N_BINS
+    max_labels: int = MAX_LABELS
+    task_rows: int | None = None
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     """A `max_depth` of None is unlimited. The minimum sizes count distinct training rows."""
@@ -68,6 +85,11 @@ class ForestGrid:
     min_samples_leaf: tuple[int, ...] = (1, 2, 4, 8, 12)
     seed: int = 42
 
+    def __post_init__(self):
+        for name, values in self.axes().items():
+            if not values or len(set(values)) < len(values):
+                raise ValueError(f"{name} needs at least one value, and none twice.")
+
     def axes(self) -> dict[str, tuple[int | None, ...]]:
         return {name: getattr(self, name) for name in FOREST_PARAMETERS}
 

@@ -6,6 +6,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
 Rows = TypeVar("Rows", pa.RecordBatch, pa.Table)
 
@@ -25,17 +26,26 @@ def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def pack_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The runs between `bounds` as binary values, which Spark shuffles without looking inside."""
+    offsets = pa.array(bounds * values.itemsize).cast(pa.int32()).buffers()[1]
+    buffers = [None, offsets, pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def unpack_runs(packed: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
+    """The runs of `pack_runs`, end to end."""
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype)
+
+
 def pack_rows(matrix: np.ndarray) -> pa.Array:
-    """Each row as one binary value, which Spark shuffles without looking at its elements."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+    """Each row as one binary value."""
+    return pack_runs(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def unpack_rows(packed: pa.Array | pa.ChunkedArray, dtype: type, width: int) -> np.ndarray:
+def unpack_rows(packed: pa.Array | pa.ChunkedArray, dtype: DTypeLike, width: int) -> np.ndarray:
     """The inverse of `pack_rows`."""
-    content = b"".join(packed.to_numpy(zero_copy_only=False))
-    return np.frombuffer(content, dtype).reshape(len(packed), width)
+    return unpack_runs(packed, dtype).reshape(len(packed), width)
 
 
 def pack_sparse(matrix: np.ndarray) -> pa.Array:
@@ -50,7 +60,7 @@ def pack_sparse(matrix: np.ndarray) -> pa.Array:
 
 def unpack_sparse(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The inverse of `pack_sparse`."""
-    words = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), float)
+    words = unpack_runs(packed, float)
     sizes = pc.binary_length(packed).to_numpy() // 8
     bitmap_places = (np.cumsum(sizes) - sizes)[:, None] + np.arange(-(-width // 64))
     is_set = np.unpackbits(words[bitmap_places].view(np.uint8), axis=1, count=width).view(bool)

@@ -1,12 +1,13 @@
-"""Output that appears all at once or not at all.
+"""Output that appears all at once or not at all, and never overwrites or deletes earlier output.
 
-Every write goes to a new subfolder and counts only once its marker file exists. A job that is
-stopped midway therefore leaves the earlier output readable, and nothing is ever overwritten,
-renamed or deleted, which also suits object stores. One job at a time may write to a folder.
+In a `CommitFolder`, every write goes to a new subfolder and counts only once its marker file
+exists. A job that is stopped midway leaves the earlier output readable, and nothing is renamed,
+which suits object stores. A `RunFolder` holds a single run, under fixed names. One job at a time
+may write to a folder.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,33 @@ class CommitFolder:
         return read_parts(self.spark, paths, schema)
 
 
+class RunFolder:
+    """The outputs of one run, each at a fixed path that exists only once it is complete.
+
+    `digest` stands for the run's inputs and settings. A run with the same digest adds the outputs
+    that are still missing. A folder that holds anything else is refused.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, digest: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        claim, present = f"_run-{digest}", files.list_names(spark, path)
+        if not present:
+            files.write_text(spark, f"{self.path}/{claim}", "")
+        elif claim not in present:
+            raise FileExistsError(f"{path} holds other output; this run needs a folder of its own.")
+
+    def write(self, name: str, write: Callable[[str], None]) -> str:
+        """Unless the output `name` is there, have `write` make a draft of it. Returns its path."""
+        path = f"{self.path}/{name}"
+        if not files.exists(self.spark, path):
+            draft = f"{self.path}/{uuid.uuid4().hex}._COPYING_"
+            write(draft)
+            system, location = files.resolve(self.spark, draft)
+            if not system.rename(location, files.resolve(self.spark, path)[1]):
+                raise OSError(f"Could not rename {draft} to {path}.")
+        return path
+
+
 def read_parts(spark: SparkSession, paths: Iterable[str], schema: str) -> DataFrame:
     """Any number of Parquet folders as one table."""
     paths = list(paths)

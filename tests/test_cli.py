@@ -5,7 +5,7 @@ import pytest
 
 from formlearn import cli
 from formlearn.models import load_model
-from formlearn.plans.inputs import landed_exports
+from formlearn.plans.inputs import landed_exports, landed_pieces
 from formlearn.questionnaire import HEADERS, OPTIONS
 from tests.support import rows_of, sample_folder
 from tests.test_csv import csv_of
@@ -74,6 +74,22 @@ def test_a_bare_csv_needs_no_tables_and_takes_the_callers_settings(spark, run, t
     assert encoder.recipe.tfidf and encoder.items("use_text") == ["poems", "proofs"]
 
 
+def test_searches_take_the_callers_grid(spark, run, tmp_path):
+    inbox, output = landed_pieces(spark, sample_folder("sf0.001")), tmp_path / "out"
+    grid = ["--n-estimators", 3, 1, "--max-depth", "none", 2, "--min-samples-leaf", 5]
+    *report, model = run("forest", inbox, output, *grid, "--n-bins", "none", "--seed", 7)
+    assert report[2].startswith(f"{2 * 2 * 4} trials") and "## Test" in report
+    assert model == f"{output}/model" and load_model(spark, model).forest.is_exact
+
+    splits = output / "train", output / "val"
+    report = run("search-forests", *splits, tmp_path / "again", *grid, "--min-samples-split", 9)
+    assert report[2].startswith("4 trials")
+    with pytest.raises(ValueError, match="at most 2 labels"):
+        run("search-forests", *splits, tmp_path / "again", "--max-labels", 2)
+    with pytest.raises(ValueError, match="none twice"):
+        run("search-forests", *splits, tmp_path / "again", "--max-depth", 3, 3)
+
+
 def test_one_forest_is_fitted_and_then_retrained(spark, run, tmp_path):
     tables, first = sample_folder("sf0.001"), tmp_path / "first"
     responses, edits = f"{tables}/responses.parquet", f"{tables}/response_edits.parquet"

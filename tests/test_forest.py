@@ -4,12 +4,13 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from formlearn.operators.forest import histograms, scoring, training
+from formlearn.operators.forest import histograms, scoring, subtrees, training
 from formlearn.operators.forest.binning import bin_rows
 from formlearn.operators.forest.hashing import bootstrap_weights, candidate_features, child_numbers
+from formlearn.operators.forest.levels import Draws, Grower
 from formlearn.operators.forest.scoring import Scorer, predict
 from formlearn.operators.forest.settings import ForestGrid, ForestSettings
-from formlearn.operators.forest.training import fit_forest
+from formlearn.operators.forest.training import fit_forest, fit_forests
 from formlearn.plans.inputs import stored_model
 from formlearn.sources.tables import read_table
 from tests.support import assert_same_rows, physical_plan, rows_of, vector_rows
@@ -145,6 +146,55 @@ def test_shallow_trees_shuffle_no_rows_and_deep_ones_come_in_waves(rows, data, m
         assert waves == expected_waves
 
 
+@pytest.mark.parametrize(
+    "max_depth, task_rows", [(None, None), (None, 600), (3, 2)], ids=["whole", "deep", "shallow"]
+)
+def test_forests_grown_together_equal_separate_fits(rows, data, max_depth, task_rows):
+    limits = [(3, max_depth, 2, 12), (4, max_depth, 2, 1), (2, 2, 700, 4), (4, max_depth, 9, 300)]
+    settings = [ForestSettings(*own) for own in limits]
+    earlier = [None, fit_forest(data, replace(settings[1], n_estimators=2)), None, None]
+    together = fit_forests(bin_rows(rows, WIDTH, task_rows), settings, earlier)
+    for own, forest in zip(settings, together):
+        assert forest.settings == own
+        assert rows_of(forest.nodes) == rows_of(fit_forest(data, own).nodes)
+
+
+def test_leaf_sizes_share_their_upper_nodes_and_their_shuffle(rows, monkeypatch):
+    handed_over, finish = [], training._Crown.finish_subtrees
+
+    def recording(crown, subtree_roots):
+        handed_over.append(subtree_roots)
+        return finish(crown, subtree_roots)
+
+    monkeypatch.setattr(training._Crown, "finish_subtrees", recording)
+    settings = [replace(SETTINGS, min_samples_leaf=n) for n in ForestGrid().min_samples_leaf]
+    fit_forests(bin_rows(rows, WIDTH, task_rows=900), settings)
+    (subtree_roots,) = handed_over
+    draws_of_one_forest = np.count_nonzero(bootstrap_weights(42, np.arange(1, 7), IDS))
+    assert subtree_roots.counts[-1].sum() <= 1.2 * draws_of_one_forest
+
+
+def test_a_row_goes_to_a_load_once_and_without_its_zeros():
+    bins = np.zeros((3, 160), np.uint8)
+    bins[0, [5, 70]], bins[2, 159] = (9, 200), 1
+    grower, loads = Grower((SETTINGS,), 3, np.zeros((160, 255))), ([0, 0, 0, 1], [0, 1, 2, 0])
+    arrived = Draws(*np.array([[0, 0, 0, 2, 0], [0, 1, 2, 2, 3], [1, 2, 1, 1, 3]]))
+    planned = subtrees.Loads(*np.array(loads))
+    parcels = subtrees.to_parcels(grower, bins, np.arange(3), arrived, planned).to_pydict()
+    assert parcels["values"] == [bytes([9, 200, 1]), bytes([9, 200])]
+    assert list(map(len, parcels["heads"])) == [2 * 23, 23]
+    assert list(map(len, parcels["draws"])) == [4 * 2, 2]
+
+
+def test_more_leaf_sizes_than_fit_one_group_are_grown_in_turn(data, monkeypatch):
+    settings = [ForestSettings(2, 5, 2, leaf) for leaf in (30, 1, 7)]
+    expected = [rows_of(forest.nodes) for forest in fit_forests(data, settings)]
+    monkeypatch.setattr(training, "_MAX_VARIANTS", 2)
+    assert [rows_of(forest.nodes) for forest in fit_forests(data, settings)] == expected
+    with pytest.raises(ValueError, match="same seed"):
+        fit_forests(data, [SETTINGS, replace(SETTINGS, seed=1)])
+
+
 @pytest.mark.parametrize("task_rows", [None, 1000])
 def test_thresholds_come_from_every_row(spark, task_rows):
     flags = [f"double(id = {4999 * flag})" for flag in range(40)]

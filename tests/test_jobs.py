@@ -5,6 +5,7 @@ import hashlib
 import shutil
 from collections import Counter
 from datetime import UTC, datetime
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -22,9 +23,9 @@ from formlearn.operators.forest.scoring import predict
 from formlearn.operators.forest.settings import ForestGrid, ForestSettings
 from formlearn.operators.forest.tuning import fit_on_train_split
 from formlearn.operators.leakage import LeakError
-from formlearn.operators.recipes import Recipe
-from formlearn.operators.splits import FOREST_SHARES, split_by_student
-from formlearn.plans.forests import forest_retrain_job, forest_search_job
+from formlearn.operators.recipes import TFIDF, Recipe
+from formlearn.operators.splits import FOREST_SHARES, Shares, split_by_student
+from formlearn.plans.forests import configured_forest_job, forest_retrain_job, forest_search_job
 from formlearn.plans.ingestion import response_upsert
 from formlearn.plans.ingestion_sql import COUNT_VECTORS_REFRESH, RESPONSE_UPSERT
 from formlearn.plans.inputs import stored_model, tfidf_features
@@ -92,6 +93,22 @@ def test_the_leaderboard_is_written_in_rank_order(spark, tmp_path):
     assert [tuple(map(int, row.values())) for row in written] == rows_of(ranked)
 
 
+def test_a_rerun_of_the_leaderboard_supersedes_the_first_once_it_is_finished(spark, tmp_path):
+    def board(n_trials: int):
+        return spark.range(n_trials).selectExpr("1 AS search_id", "id + 1 AS trial_rank")
+
+    def current() -> list[dict]:
+        newest = max(marker.name for marker in (tmp_path / "_finished").glob("[0-9]*"))
+        return _csv_rows(str(tmp_path / newest))
+
+    export.export_leaderboard(board(5), str(tmp_path))
+    with stopped_before_commit():
+        export.export_leaderboard(board(3), str(tmp_path))
+    assert len(current()) == 5
+    export.export_leaderboard(board(2), str(tmp_path))
+    assert len(current()) == 2
+
+
 def test_the_baseline_reports_skipped_files(spark, tmp_path, caplog):
     complete = [*RECORD[:9], "fine", "a"]
     (tmp_path / "good.csv").write_text(csv_of([HEADERS, *[complete] * 10, RECORD]))
@@ -249,11 +266,12 @@ def test_the_full_search_agrees_with_a_separate_fit(spark, sample):
     assert metrics.scores(alone, []).first()[2:] == pytest.approx(trial[6:10])
 
 
-def test_the_configured_job_equals_brute_force_on_the_parsed_records(spark, sample):
-    records = [(place, *record[2:]) for place, record in enumerate(plain_records(spark, sample))]
+def _plainly_split_exports(spark, folder: str, seed: int, train: float, val: float):
+    """The records of `export_pieces` with their splits, and the students per split."""
+    records = [(place, *row[2:]) for place, row in enumerate(plain_records(spark, folder), 1)]
     known = {record[1] for record in records} - {None}
-    order = sorted(known, key=lambda student: hashlib.md5(f"7:{student}".encode()).hexdigest())
-    n_train, n_val = int(0.7 * len(order)), int(0.15 * len(order))
+    order = sorted(known, key=lambda student: hashlib.md5(f"{seed}:{student}".encode()).hexdigest())
+    n_train, n_val = int(train * len(order)), int(val * len(order))
     sizes = Counter(train=n_train, val=n_val, test=len(order) - n_train - n_val)
     split_of = dict(zip(order, sizes.elements()))
     assigned = small_table(
@@ -261,6 +279,57 @@ def test_the_configured_job_equals_brute_force_on_the_parsed_records(spark, samp
         [(*record, split_of[record[1]]) for record in records if record[1] in known],
         ", ".join(["row_id long", *(f"{name} string" for name in [*SURVEY_COLUMNS, "split"])]),
     )
+    return assigned, sizes
+
+
+def test_the_configured_search_equals_separate_fits_on_the_parsed_records(spark, sample):
+    trials = sorted(configured_forest_job(spark, sample).collect())
+    grid = product((50, 20), (5, None, 15), (2, 30), (6, 3))
+    assert [trial[:5] for trial in trials] == [(no, *point) for no, point in enumerate(grid, 1)]
+    ranked = sorted(trials, key=lambda trial: -round(trial.f1_score, 9))
+    assert [trial.trial_rank for trial in ranked] == [*range(1, 25)]
+
+    assigned, _ = _plainly_split_exports(spark, sample, 42, 0.8, 0.1)
+    features = build_features(assigned, TFIDF, StoredCodebook(spark, sample)).stored()
+    for trial in (ranked[0], ranked[-1]):
+        alone = predict(fit_on_train_split(features, ForestSettings(*trial[1:5])), features.rows)
+        test, train, val = sorted(metrics.scores(alone, ["split"]).collect())
+        assert trial[5:12] == pytest.approx((train.n_rows, val.n_rows, test.n_rows, *val[3:]))
+        assert trial.test_accuracy == (test.accuracy if trial.trial_rank == 1 else None)
+
+
+def test_a_search_on_exports_fills_fixed_paths_and_resumes_but_never_overwrites(spark, tmp_path):
+    def form(student: int, word: str) -> list[str]:
+        return [f"S-{student}", word, "3", "Sums", "3", "Sums", word, "3", "3", word, word]
+
+    forms = [form(student, word) for student in range(10) for word in ("poems", "proofs")]
+    source, output = tmp_path / "survey.csv", tmp_path / "out"
+    source.write_text(csv_of([HEADERS, *forms, [*forms[0], "overlong"]]))
+
+    def search(shares: Shares = Shares(0.8, 0.2)) -> forest_search.SearchResult:
+        paths = str(source), CODEBOOK, str(output)
+        return forest_search.search_on_exports(spark, *paths, SMALL_GRID, shares=shares)
+
+    with stopped_before_commit(after=1):
+        search()
+    assert not (output / "model").exists()
+    first_files = sorted((output / "train").iterdir())
+    assert rows_of(search().trials.select("n_test", "test_accuracy").distinct()) == [(0, None)]
+    assert sorted((output / "train").iterdir()) == first_files
+    assert [len(_csv_rows(output / split)) for split in ("train", "val", "test")] == [16, 4, 0]
+    assert next((output / "test").glob("*.csv")).read_text().startswith("row_id,student_id,")
+    assert [int(row["trial_rank"]) for row in _csv_rows(output / "trials")] == [*range(1, 17)]
+    assert "16 trials" in (output / "report.md").read_text()
+    assert load_model(spark, str(output / "model")).forest.labels == ("poems", "proofs")
+    assert spark.read.parquet(str(output / "quarantine")).count() == 1
+    with pytest.raises(FileExistsError):
+        search(Shares(0.5, 0.2))
+    with pytest.raises(ValueError, match="val file has no usable row"):
+        search(Shares(1, 0))
+
+
+def test_the_configured_job_equals_brute_force_on_the_parsed_records(spark, sample):
+    assigned, sizes = _plainly_split_exports(spark, sample, 7, 0.7, 0.15)
     recipe = Recipe(multiselects=("best_tasks",), max_terms=100, tfidf=True)
     data = Collected(build_features(assigned, recipe, StoredCodebook(spark, sample)))
 
