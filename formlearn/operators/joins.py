@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 from formlearn.runtime import materialize
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_TILE_TASKS = 200_000
 
 _MAX_SALTS = 1024
 _MAX_BROADCAST_BLOCKS = 1_000_000
-_MAX_TILE_TASKS = 200_000
 # Tiles are dealt to tasks in turn, which is more even than hashing. With this prime stride, the
 # lanes of one block never pile up on a few tasks.
 _LANE_STRIDE = 1_000_003
@@ -92,7 +92,7 @@ def visit_blocks(
     if n_blocks <= _MAX_BROADCAST_BLOCKS:
         load = F.broadcast(load)
     cores = visits.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(max(cores, (n_visits or 0) // lane_rows, n_blocks // 8), _MAX_TILE_TASKS)
+    n_tasks = min(max(cores, (n_visits or 0) // lane_rows, n_blocks // 8), MAX_TILE_TASKS)
 
     def tiled(side: DataFrame, lane: Column) -> GroupedData:
         placed = side.join(load, "block").withColumn("lane", lane).drop("n_lanes")

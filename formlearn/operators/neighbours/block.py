@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ _TIE_MARGIN = 2 * 10.0**-DISTANCE_DECIMALS
 _QUERIES_PER_STEP = 256
 _ROWS_PER_SLAB = 2**14
 _VALUES_PER_STEP = 2**15
+_MAX_UNSORTED_HITS = 2**20
 # Coordinates are clipped to this for screening, so that their squares fit single precision.
 _SCREEN_RANGE = 1e15
 _HOPELESS = float(np.finfo(np.float32).max)
@@ -31,6 +33,9 @@ class Hits(NamedTuple):
     squared_distance: np.ndarray
 
 
+_NO_HITS = Hits(np.empty(0, int), np.empty(0, int), np.empty(0))
+
+
 def group_copies(vectors: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rearrange `order`, stably, to put equal vectors side by side; also mark where runs start."""
     direction = np.random.default_rng(0).random(vectors.shape[1])
@@ -89,19 +94,38 @@ class Block:
         scores = np.empty(min(len(queries), _QUERIES_PER_STEP) * len(self._slabs[0][1]), np.float32)
         found = []
         for step in slices(len(queries), _QUERIES_PER_STEP):
-            best = Hits(np.empty(0, int), np.empty(0, int), np.empty(0))
+            best = _NO_HITS
             for slab in self._slabs:
                 query, row = self._candidates(queries[step], bounds[step], *slab, scores)
                 measured = Hits(query, row, self._measure(queries[step], query, row))
-                query, row, distance = map(np.concatenate, zip(best, measured))
-                order = np.lexsort((self._ids[row], distance, query))
-                rank = places_in_runs(run_starts(query[order]))
-                best = Hits(*(values[order[rank < self._k]] for values in (query, row, distance)))
-                last = order[rank == self._k - 1]
-                np.minimum.at(bounds[step], query[last], distance[last])
+                best = _nearest_of([best, measured], self._ids, self._k, bounds[step])
             found.append(best._replace(query=best.query + step.start))
         return Hits(*map(np.concatenate, zip(*found)))
 
+    def nearest_both_ways(
+        self, ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, own_bounds: np.ndarray
+    ) -> list[Hits]:
+        """`nearest` for other rows, and for this block's rows among those, from the same products.
+
+        Of this block's equal vectors, only the `k` with the lowest ids get hits.
+        """
+        sides = [([_NO_HITS], self._ids, bounds.copy()), ([_NO_HITS], ids, own_bounds.copy())]
+        for step, (rows, screen) in product(slices(len(ids), _QUERIES_PER_STEP), self._slabs):
+            coarse, lengths = self._coarse(vectors[step])
+            lower = np.column_stack([coarse, np.ones(len(coarse), np.float32)]) @ screen.T
+            lower += lengths.astype(np.float32)[:, None]
+            is_near = lower[:, : len(rows)] <= _rounded_up(sides[0][2][step])[:, None]
+            is_near |= lower[:, : len(rows)] <= _rounded_up(sides[1][2][rows])
+            other, place = np.divmod(np.flatnonzero(is_near), len(rows))
+            pair = other + step.start, rows[place]
+            distance = self._measure(vectors, *pair)
+            for (query, row), (held, row_ids, limits) in zip((pair, pair[::-1]), sides):
+                within = np.flatnonzero(distance <= limits[query])
+                held.append(Hits(query[within], row[within], distance[within]))
+                if sum(len(hits.row) for hits in held[1:]) > _MAX_UNSORTED_HITS:
+                    held[:] = [_nearest_of(held, row_ids, self._k, limits)]
+        return [_nearest_of(held, row_ids, self._k, limits) for held, row_ids, limits in sides]
+
     def _coarse(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         centred = np.clip(vectors - self._centre, -_SCREEN_RANGE, _SCREEN_RANGE)
         return centred.astype(np.float32), self._shrink * np.einsum("ij,ij->i", centred, centred)
@@ -144,6 +168,21 @@ class Block:
         return distance.round(DISTANCE_DECIMALS)
 
 
+def _nearest_of(found: list[Hits], ids: np.ndarray, k: int, bounds: np.ndarray) -> Hits:
+    """Each query's first `k` hits. Where it has that many, its bound is tightened in place."""
+    query, row, distance = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids[row], distance, query))
+    rank = places_in_runs(run_starts(query[order]))
+    last = order[rank == k - 1]
+    np.minimum.at(bounds, query[last], distance[last])
+    return Hits(*(values[order[rank < k]] for values in (query, row, distance)))
+
+
+def _rounded_up(bounds: np.ndarray) -> np.ndarray:
+    limits = np.minimum(bounds + _TIE_MARGIN, _HOPELESS / 2).astype(np.float32)
+    return np.nextafter(limits, np.float32(np.inf))
+
+
 def _require_finite(vectors: np.ndarray) -> None:
     if not np.isfinite(vectors).all():
         raise ValueError("Nearest neighbours need features without null, NaN or infinite values.")

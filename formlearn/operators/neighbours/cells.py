@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlearn.operators.matrices import slices, to_lists, unpack_sparse, with_columns
+from formlearn.operators.neighbours import hit_lists
 from formlearn.operators.neighbours.block import Block
-from formlearn.operators.neighbours.tiles import nearest_in_blocks, once_per_vector, packed
+from formlearn.operators.neighbours.tiles import hits_in_blocks, once_per_vector, packed
 from formlearn.operators.ranking import hash_sample, top_per_group
 from formlearn.runtime import materialize
 
@@ -77,11 +78,11 @@ class CellIndex:
         return once_per_vector(queries, self._width, self._find).drop("view_no")
 
     def _find(self, queries: DataFrame) -> DataFrame:
-        first, n_blocks = F.col("first"), F.col("n_blocks")
+        queries, first, n_blocks = materialize(queries), F.col("first"), F.col("n_blocks")
         own_block = (first + F.pmod(F.xxhash64("row_id"), n_blocks)).alias("block")
         every_block = F.explode(F.sequence(first, first + n_blocks - 1)).alias("block")
         routed = self._route(queries, self._cells_needed(queries)).join(self._layout, "cell")
-        return nearest_in_blocks(
+        lists = hits_in_blocks(
             routed.select(every_block, "visitor", "vector"),
             self._members.join(self._layout, "cell").select(own_block, "row_id", "label", "vector"),
             [range(self._width)],
@@ -89,6 +90,7 @@ class CellIndex:
             self._width,
             self._block_rows,
         )
+        return hit_lists.as_neighbours(hit_lists.merged(lists, self._k))
 
     def _route(self, queries: DataFrame, n_cells: int) -> DataFrame:
         """A row per query and `cell`: its `n_cells` closest, and more if those lack k rows."""

@@ -6,7 +6,7 @@ from functools import cached_property, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlearn.functions.reshape import pick
@@ -19,7 +19,7 @@ from formlearn.operators.neighbours.block import (
     narrowed,
 )
 from formlearn.operators.neighbours.cells import CALIBRATION_QUERIES, CellIndex
-from formlearn.operators.neighbours.tiles import search_tiles
+from formlearn.operators.neighbours.tiles import TileIndex
 from formlearn.operators.ranking import top_per_group
 from formlearn.runtime import materialize
 
@@ -61,22 +61,26 @@ class NeighbourIndex:
             self._n_rows, n_bytes = self._measure()
         self._is_small = recall is None and n_bytes <= max_broadcast_bytes
 
-    def search(self, queries: DataFrame) -> DataFrame:
+    def search(self, queries: DataFrame, is_train: Column | None = None) -> DataFrame:
         """Replace each query's `features` by `neighbours`, a list of k entries, nearest first.
 
-        An entry has the `squared_distance` to a training row, and its `row_id` and `label`.
+        An entry has the `squared_distance` to a training row, and its `row_id` and `label`. If the
+        training rows are among the queries, marking them by `is_train` halves their tiles.
         """
-        if self._recall is None:
+        if self._recall is not None:
+            return self._cells.search(queries)
+        if self._is_small or is_train is None:
             return self.search_views(queries, [range(self.width)]).drop("view_no")
-        return self._cells.search(queries)
+        own = self._tiles.search_own(queries.where(is_train))
+        others = queries.where(~is_train.eqNullSafe(True))
+        return own if others.isEmpty() else own.unionByName(self.search(others))
 
     def search_views(self, queries: DataFrame, views: Sequence[View]) -> DataFrame:
         """Like `search` for each subset of the features in `views`, told apart by `view_no`."""
         if self._is_small:
             return self._search_in_place(queries, views)
         if self._recall is None:
-            sizes = self.k, self.width, self._n_rows, self._block_rows
-            return search_tiles(self._train, queries, views, *sizes)
+            return self._tiles.search(queries, views)
         results = []
         for view_no, view in enumerate(views):
             picked = pick("features", view)
@@ -89,6 +93,10 @@ class NeighbourIndex:
         row_bytes = 8 * (self.width + 2) + F.octet_length(F.col("label").cast("string"))
         return tuple(self._train.agg(F.count("*"), F.sum(row_bytes)).first())
 
+    @cached_property
+    def _tiles(self) -> TileIndex:
+        return TileIndex(self._train, self.k, self.width, self._n_rows, self._block_rows)
+
     @cached_property
     def _cells(self) -> CellIndex:
         return self._cells_of(self._train, self.width)
@@ -168,6 +176,6 @@ def neighbour_pairs(found: DataFrame) -> DataFrame:
 
 def nearest_others(rows: DataFrame, k: int, width: int) -> DataFrame:
     """Each row's `k` nearest among all the other rows, for leave-one-out evaluation."""
-    found = NeighbourIndex(rows, k + 1, width).search(rows)
+    found = NeighbourIndex(rows, k + 1, width).search(rows, is_train=F.lit(True))
     others = F.filter("neighbours", lambda neighbour: neighbour["row_id"] != F.col("row_id"))
     return found.withColumn("neighbours", F.slice(others, 1, k))

@@ -1,46 +1,127 @@
-"""Exact neighbour search over a training set of any size, in one round of large tiles.
+"""Exact neighbour search over a training set of any size, in a few rounds of large tiles.
 
 With well over a hundred features, geometry rules out almost no part of the training set, so every
 query meets every block. What can be saved is traffic: vectors travel sparse, equal queries travel
-once, and a tile serves all views. A tile emits k rows per query and view; pairs are never listed.
+once, and a tile serves all views. A query also carries its k-th distance so far, and tiles answer
+only with what beats it. Blocks are random samples, so after m of them another one has about k / m
+such hits. Each round quadruples the blocks met, and thus returns about 3k hits per query.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from formlearn.operators.joins import salted_join, visit_blocks
+from formlearn.operators.joins import MAX_TILE_TASKS, salted_join, visit_blocks
 from formlearn.operators.matrices import pack_sparse, to_matrix, unpack_sparse, with_columns
+from formlearn.operators.neighbours import hit_lists
 from formlearn.operators.neighbours.block import Block, View, narrowed
-from formlearn.operators.ranking import top_per_group
+from formlearn.operators.neighbours.hit_lists import Bounds
+from formlearn.operators.ranking import first_per_group
 from formlearn.runtime import materialize
 
 _HITS_PER_TILE = 2**22
-
-
-def search_tiles(
-    train: DataFrame,
-    queries: DataFrame,
-    views: Sequence[View],
-    k: int,
-    width: int,
-    n_rows: int,
-    block_rows: int,
-) -> DataFrame:
-    """Each query's `neighbours` by `view_no`, among the `n_rows` rows of `train`."""
-    n_blocks = math.ceil(n_rows / block_rows)
-    blocks = packed(train, width).withColumn("block", F.pmod(F.xxhash64("row_id"), n_blocks))
-    lane_rows = min(block_rows, 1 + _HITS_PER_TILE // (k * len(views)))
-
-    def find(distinct: DataFrame) -> DataFrame:
-        visits = distinct.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
-        return nearest_in_blocks(visits, blocks, views, k, width, lane_rows)
-
-    return once_per_vector(queries, width, find)
+_GROWTH_PER_ROUND = 4
+
+
+class TileIndex:
+    """The `n_rows` rows `(row_id, label, features)` of `train`, hashed into stored blocks."""
+
+    def __init__(self, train: DataFrame, k: int, width: int, n_rows: int, block_rows: int):
+        self._k, self._width, self._block_rows = k, width, block_rows
+        self._n_blocks = math.ceil(n_rows / block_rows)
+        block = F.pmod(F.xxhash64("row_id"), self._n_blocks)
+        self._blocks = materialize(packed(train, width).withColumn("block", block))
+
+    def search(self, queries: DataFrame, views: Sequence[View]) -> DataFrame:
+        """Each query's `neighbours` by `view_no`."""
+        lane_rows = min(self._block_rows, 1 + _HITS_PER_TILE // (self._k * len(views)))
+
+        def visit(visitors: DataFrame, blocks: range) -> DataFrame:
+            visits = visitors.withColumn("block", _each_of(blocks))
+            members = self._blocks.where(F.col("block").between(blocks[0], blocks[-1]))
+            return hits_in_blocks(visits, members, views, self._k, self._width, lane_rows)
+
+        def find(distinct: DataFrame) -> DataFrame:
+            return self._in_rounds(materialize(distinct), visit, self._n_blocks)
+
+        return once_per_vector(queries, self._width, find)
+
+    def search_own(self, rows: DataFrame) -> DataFrame:
+        """The `neighbours` of training rows, themselves included, from half as many tiles.
+
+        Distances are symmetric. The blocks stand in a ring, each meets those up to halfway round,
+        and a tile answers for the rows of both its blocks.
+        """
+        members = self._blocks.withColumn("visitor", F.col("row_id"))
+        found = self._in_rounds(members, self._meet, self._n_blocks // 2 + 1)
+        named = members.select("visitor", _digest().alias("digest"))
+        of_vector = found.join(first_per_group(named, ["digest"], ["visitor"]), "visitor")
+        answers = of_vector.selectExpr("digest AS visitor", "neighbours")
+        return once_per_vector(rows, self._width, lambda _: answers)
+
+    def _in_rounds(
+        self, visitors: DataFrame, visit: Callable[[DataFrame, range], DataFrame], n_steps: int
+    ) -> DataFrame:
+        best, done = hit_lists.merged(visit(visitors, range(1)), self._k), 1
+        while done < n_steps:
+            best, steps = materialize(best), range(done, min(n_steps, done * _GROWTH_PER_ROUND))
+            bounded = materialize(hit_lists.with_bounds(visitors, best, self._k))
+            best, done = hit_lists.merged(best.union(visit(bounded, steps)), self._k), steps.stop
+        return hit_lists.as_neighbours(best)
+
+    def _meet(self, members: DataFrame, offsets: range) -> DataFrame:
+        """The hit lists of the tiles in which each block meets the one `offsets` further on."""
+        k, width, n_blocks = self._k, self._width, self._n_blocks
+        schema = hit_lists.list_schema(members, members)
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+        def compare(rows: pa.Table) -> pa.Table:
+            found = [lists.cast(arrow_schema) for lists in _mutual_hits(rows, k, width)]
+            return pa.concat_tables([arrow_schema.empty_table(), *found])
+
+        hosts = f"explode(array_distinct(array(block, pmod(block - offset, {n_blocks}))))"
+        n_tasks = min(n_blocks * len(offsets), MAX_TILE_TASKS)
+        return (
+            members.withColumn("offset", _each_of(offsets))
+            .withColumn("host", F.expr(hosts))
+            # Blocks exactly opposite each other would meet from both sides.
+            .where(f"2 * offset < {n_blocks} OR host < offset")
+            .withColumn("task", F.expr(f"int((offset * {n_blocks} + host) % {n_tasks})"))
+            .repartitionById(n_tasks, "task")
+            .groupBy("task", "host", "offset")
+            .applyInArrow(compare, schema)
+        )
+
+
+def _mutual_hits(rows: pa.Table, k: int, width: int) -> Iterator[pa.Table]:
+    is_host = pc.field("block") == pc.field("host")
+    hosts, guests = rows.filter(is_host), rows.filter(~is_host)
+    if not len(hosts):
+        return
+    vectors, own_bounds = unpack_sparse(hosts["vector"], width), Bounds.of(hosts, 0)
+    block = Block(hosts["row_id"].to_numpy(), vectors, k)
+    if rows["offset"][0].as_py() == 0:
+        yield hit_lists.as_lists(block.nearest(vectors), own_bounds, hosts, hosts, 0)
+    elif len(guests):
+        others = guests["row_id"].to_numpy(), unpack_sparse(guests["vector"], width)
+        bounds = Bounds.of(guests, 0)
+        of_guests, of_hosts = block.nearest_both_ways(*others, bounds[0], own_bounds[0])
+        yield hit_lists.as_lists(of_guests, bounds, guests, hosts, 0)
+        yield hit_lists.as_lists(of_hosts, own_bounds, hosts, guests, 0)
+
+
+def _each_of(numbers: range) -> Column:
+    return F.expr(f"explode(sequence({numbers[0]}L, {numbers[-1]}L))")
+
+
+def _digest() -> Column:
+    return F.unhex(F.md5("vector"))
 
 
 def packed(rows: DataFrame, width: int) -> DataFrame:
@@ -58,36 +139,25 @@ def once_per_vector(
     queries: DataFrame, width: int, find: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Give every query what `find` returns for the distinct `(visitor, vector)` that it equals."""
-    named = {"visitor": F.unhex(F.md5("vector")), "_spread": F.monotonically_increasing_id()}
+    named = {"visitor": _digest(), "_spread": F.monotonically_increasing_id()}
     asking = materialize(packed(queries, width).withColumns(named))
-    found = find(materialize(asking.select("visitor", "vector").distinct()))
+    found = find(asking.select("visitor", "vector").distinct())
     return salted_join(asking.drop("vector"), found, ["visitor"], "_spread").drop(*named)
 
 
-def nearest_in_blocks(
+def hits_in_blocks(
     visits: DataFrame, blocks: DataFrame, views: Sequence[View], k: int, width: int, lane_rows: int
 ) -> DataFrame:
-    """Per `visitor` and `view_no`, the sorted `k` nearest rows of the blocks that it visits."""
+    """For each visit and view, the list of the block's `k` nearest rows within any `bounds`."""
 
     def compare(visitors: pa.Table, members: pa.Table) -> pa.Table:
         train, queries = (unpack_sparse(side["vector"], width) for side in (members, visitors))
         found = []
         for view_no, view in enumerate(views):
             block = Block(members["row_id"].to_numpy(), narrowed(train, view), k)
-            hits = block.nearest(narrowed(queries, view))
-            found.append(
-                with_columns(
-                    members.select(["row_id", "label"]).take(hits.row),
-                    visitor=visitors["visitor"].take(hits.query).combine_chunks(),
-                    view_no=np.full(len(hits.row), view_no),
-                    squared_distance=hits.squared_distance,
-                )
-            )
+            bounds = Bounds.of(visitors, view_no)
+            hits = block.nearest(narrowed(queries, view), bounds.squared_distance)
+            found.append(hit_lists.as_lists(hits, bounds, visitors, members, view_no))
         return pa.concat_tables(found)
 
-    member = blocks.select("row_id", "label").schema.toNullable().toDDL()
-    schema = f"{member}, visitor binary, view_no int, squared_distance double"
-    hits = visit_blocks(visits, blocks, compare, schema, lane_rows)
-    nearest = top_per_group(hits, ["visitor", "view_no"], ["squared_distance", "row_id"], k)
-    neighbours = F.sort_array(F.collect_list(F.struct("squared_distance", "row_id", "label")))
-    return nearest.groupBy("visitor", "view_no").agg(neighbours.alias("neighbours"))
+    return visit_blocks(visits, blocks, compare, hit_lists.list_schema(visits, blocks), lane_rows)

@@ -29,20 +29,29 @@ def train_index(features: FeatureSet, k: int, recall: float | None = None) -> Ne
 
 def classify(features: FeatureSet, k: int) -> DataFrame:
     """Predict every response from its `k` nearest train rows, itself among the candidates."""
-    return vote(train_index(features, k).search(features.rows), k)
+    return vote(train_index(features, k).search(features.rows, F.col("split") == "train"), k)
 
 
 @dataclass
 class KSearch:
-    """The validation scores of each `k`, the winner, and the index to go on predicting with."""
+    """The validation scores of each `k`, the winner, and the index to go on predicting with.
+
+    `validation` has the stored neighbours of the validation rows.
+    """
 
     trials: DataFrame
     best_k: int
     index: NeighbourIndex
+    validation: DataFrame
 
     def predict(self, rows: DataFrame) -> DataFrame:
         return vote(self.index.search(rows), self.best_k)
 
+    def predict_splits(self, features: FeatureSet) -> DataFrame:
+        """Predict all rows of the tuned features, without searching for those of val again."""
+        others = self.index.search(features.part("train", "test"), F.col("split") == "train")
+        return vote(others.unionByName(self.validation), self.best_k)
+
 
 def search_k(
     features: FeatureSet, ks: Sequence[int] = K_CANDIDATES, recall: float | None = None
@@ -52,11 +61,12 @@ def search_k(
     if min(ks, default=0) < 1:
         raise ValueError("There must be a k to try, and each must be at least 1.")
     index = train_index(features, max(ks), recall)
-    predictions = vote_for_each_k(index.search(features.part("val")), ks)
+    validation = materialize(index.search(features.part("val")))
+    predictions = vote_for_each_k(validation, ks)
     candidates = small_table(features.parsed.sparkSession, [(k,) for k in ks], "k int")
     trials = materialize(metrics.scores_of_trials(candidates, predictions, ["k"]))
     best_k = max(ks, key=dict(trials.select("k", "n_correct").collect()).get)
-    return KSearch(trials.withColumn("is_best", F.col("k") == best_k), best_k, index)
+    return KSearch(trials.withColumn("is_best", F.col("k") == best_k), best_k, index, validation)
 
 
 def _with_best_k(trials: DataFrame, found: DataFrame, key: str, ks: Sequence[int]) -> DataFrame:

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from hypothesis.extra.numpy import arrays
 
 from formlearn.operators.features import FeatureSet
 from formlearn.operators.matrices import pack_sparse, unpack_sparse
+from formlearn.operators.neighbours import block, hit_lists, tiles, tuning
 from formlearn.operators.neighbours.block import Block
 from formlearn.operators.neighbours.index import NeighbourIndex
 from formlearn.operators.neighbours.tuning import search_k
@@ -17,7 +19,7 @@ from formlearn.plans import neighbours
 from formlearn.plans.inputs import count_features, tfidf_features
 from formlearn.schema import ANSWERS
 from formlearn.sources.tables import StoredCodebook
-from tests.support import column, physical_plan, rows_of, vector_rows
+from tests.support import assert_same_rows, column, physical_plan, rows_of, vector_rows
 
 PARTITIONED = {"max_broadcast_bytes": 0, "block_rows": 64}
 
@@ -46,20 +48,20 @@ def _found(result) -> list[list[tuple[float, int]]]:
     return [[entry[:2] for entry in found] for found in column(result, "neighbours")]
 
 
-@settings(max_examples=150, deadline=None, database=None)
-@given(
-    arrays(
-        np.float64,
-        st.tuples(st.integers(2, 400), st.integers(0, 4)),
-        elements=st.one_of(
-            st.integers(0, 2).map(float),
-            st.floats(-1e-4, 1e-4),
-            st.floats(1e6, 1e6 + 1),
-            st.floats(allow_nan=False, allow_infinity=False, width=32),
-        ),
+AWKWARD_POINTS = arrays(
+    np.float64,
+    st.tuples(st.integers(2, 400), st.integers(0, 4)),
+    elements=st.one_of(
+        st.integers(0, 2).map(float),
+        st.floats(-1e-4, 1e-4),
+        st.floats(1e6, 1e6 + 1),
+        st.floats(allow_nan=False, allow_infinity=False, width=32),
     ),
-    st.integers(1, 20),
 )
+
+
+@settings(max_examples=150, deadline=None, database=None)
+@given(AWKWARD_POINTS, st.integers(1, 20))
 def test_screening_never_loses_a_neighbour(points, k):
     ids, queries = np.arange(len(points))[::-1], points[::7] + 1e-5
     hits = Block(ids, points, k).nearest(queries)
@@ -67,6 +69,33 @@ def test_screening_never_loses_a_neighbour(points, k):
     assert list(zip(hits.squared_distance, ids[hits.row])) == expected
 
 
+def _check_both_ways(points: np.ndarray, k: int) -> None:
+    """Split the points in two, and bound each by its k-th neighbour on its own side."""
+    ids = np.arange(len(points))[::-1]
+    sides = [(ids[side::2], points[side::2]) for side in (0, 1)]
+    bounds = [np.array([brute_force(*side, row, k)[-1][0] for row in side[1]]) for side in sides]
+    found = Block(*sides[1], k).nearest_both_ways(*sides[0], *bounds)
+    for hits, own, other, limits in zip(found, sides, sides[::-1], bounds):
+        # Ids fall, so this keeps the copy of each vector with the lowest id.
+        for query in {tuple(row): place for place, row in enumerate(own[1])}.values():
+            chosen = hits.query == query
+            assert list(zip(hits.squared_distance[chosen], other[0][hits.row[chosen]])) == [
+                pair for pair in brute_force(*other, own[1][query], k) if pair[0] <= limits[query]
+            ]
+
+
+@settings(max_examples=80, deadline=None, database=None)
+@given(AWKWARD_POINTS, st.integers(1, 20))
+def test_one_product_serves_both_blocks_of_a_tile(points, k):
+    _check_both_ways(points, k)
+
+
+def test_both_blocks_stay_exact_when_hits_are_cut_on_the_way(monkeypatch):
+    monkeypatch.setattr(block, "_MAX_UNSORTED_HITS", 50)
+    monkeypatch.setattr(block, "_ROWS_PER_SLAB", 100)
+    _check_both_ways(_cloud("ties", np.random.default_rng(1), 1200), 5)
+
+
 @pytest.mark.parametrize("kind", ["clusters", "ties", "copies", "outliers"])
 def test_a_block_of_several_slabs_is_exact(kind):
     chance = np.random.default_rng(2)
@@ -99,6 +128,64 @@ def test_each_view_is_searched_on_its_own_features(spark, limits):
         assert _found(result.where(f"view_no = {view_no}")) == expected
 
 
+@pytest.mark.parametrize(
+    "kind, n, block_rows",
+    [("ties", 600, 60), ("copies", 600, 140), ("outliers", 200, 200), ("clusters", 9, 1)],
+    ids=["even ring", "odd ring", "one block", "empty blocks"],
+)
+def test_training_rows_find_their_own_neighbours_exactly(spark, kind, n, block_rows):
+    points, ids = _cloud(kind, np.random.default_rng(8), n + 5), np.arange(n + 5)
+    rows = vector_rows(spark, ids, ids % 3, points)
+    index = NeighbourIndex(rows.where(rows.row_id < n), 7, 6, None, 0, block_rows)
+    expected = [brute_force(ids[:n], points[:n], query, 7) for query in points]
+    assert _found(index.search(rows, is_train=rows.row_id < n)) == expected
+
+
+def test_each_pair_of_training_blocks_meets_once(spark, monkeypatch):
+    n_tiles, mutual_hits = spark.sparkContext.accumulator(0), tiles._mutual_hits
+
+    def counting(*given):
+        n_tiles.add(1)
+        return mutual_hits(*given)
+
+    monkeypatch.setattr(tiles, "_mutual_hits", counting)
+    rows = vector_rows(spark, range(300), "x" * 300, np.arange(300)[:, None])
+    assert len(tiles.TileIndex(rows, 3, 1, 300, block_rows=50).search_own(rows).collect()) == 300
+    assert n_tiles.value == 6 * 7 // 2
+
+
+def test_tiles_answer_only_with_hits_inside_the_bound(spark, monkeypatch):
+    sent, merged = [], hit_lists.merged
+
+    def recording(lists, k):
+        sent.append(lists.collect())
+        return merged(lists, k)
+
+    monkeypatch.setattr(hit_lists, "merged", recording)
+    points = _cloud("ties", np.random.default_rng(9), 1600)
+    rows, views = vector_rows(spark, range(1600), "x" * 1600, points), [range(6), range(2)]
+    tiles.TileIndex(rows, 5, 6, 1600, block_rows=25).search(rows.where("row_id < 20"), views)
+    n_lists = len(sent[0])
+    # The four rounds visit 1, 3, 12 and 48 blocks, and each also merges the five hits so far.
+    n_hits = [sum(len(row.row_id) for row in lists) / n_lists for lists in sent]
+    assert len(n_hits) == 4 and max(n_hits) <= 5 * 5
+    assert all(row.row_id for lists in sent for row in lists)
+
+
+@pytest.mark.parametrize("query", [neighbours.tuned_knn_job, neighbours.knn_tfidf_evaluation])
+def test_whole_jobs_give_the_same_on_tiles(spark, awkward, monkeypatch, query):
+    expected, asked, search = query(spark, awkward).toArrow(), Counter(), tiles.TileIndex.search
+
+    def recording(index, queries, views):
+        asked.update((row.split, row.row_id) for row in queries.collect())
+        return search(index, queries, views)
+
+    monkeypatch.setattr(tiles.TileIndex, "search", recording)
+    monkeypatch.setattr(tuning, "NeighbourIndex", partial(NeighbourIndex, **PARTITIONED))
+    assert_same_rows(query(spark, awkward), expected)
+    assert set(asked.values()) == {1} and {split for split, _ in asked} == {"val", "test"}
+
+
 def test_many_copies_of_few_vectors_are_searched_without_a_shuffle(spark):
     points = np.random.default_rng(5).integers(0, 2, (3000, 3))
     rows = vector_rows(spark, range(3000), "x" * 3000, points)
