@@ -23,6 +23,10 @@ _SCORE_SCHEMA = (
     "weighted_precision double, weighted_recall double, f1_score double"
 )
 _ALERT_SCHEMA = "run_id bigint, student_id bigint, split_pair string"
+_RUN_STUDENT = ["run_id", "student_id"]
+_SIGHTING_SCHEMA = (
+    "run_id bigint, student_id bigint, n_train_rows bigint, n_val_rows bigint, n_test_rows bigint"
+)
 
 
 class RunMetrics(StreamJob):
@@ -64,22 +68,28 @@ class RunMetrics(StreamJob):
 class LeakAlerts(StreamJob):
     """Appends one alert per run, student and pair of splits, in the batch that reveals it.
 
-    Spark's state knows when each student first showed in each split, so no stored alert is read.
+    A stored table knows the splits that each student has shown in, so no clock decides what is
+    new. A batch reads only its own ranges of runs from that table, and of ids from the responses.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str, responses: DataFrame):
         super().__init__(spark, path)
         self._students = responses.select("row_id", "student_id").dropna()
         self._batches = CommitFolder(spark, f"{path}/batches")
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return leakage.new_leaks(stream.join(self._students, "row_id"), ["run_id"])
+        self._sightings = LatestValues(spark, f"{path}/sightings", _SIGHTING_SCHEMA, _RUN_STUDENT)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
+        if self._sightings.includes(batch_no):
+            return
+        named = batch.join(self._students.where(key_ranges(batch, "row_id")), "row_id")
+        added = materialize(leakage.rows_per_split(named, ["run_id"]))
+        earlier = self._sightings.read().where(key_ranges(added, "run_id"))
+        totals = materialize(leakage.new_leaks(earlier, added, ["run_id"]))
         with self._batches.commit(batch_no) as path:
-            batch.write.parquet(f"{path}/alerts")
+            alerts = totals.select(*_RUN_STUDENT, F.explode("split_pairs").alias("split_pair"))
+            alerts.write.parquet(f"{path}/alerts")
+        # The sightings go last, because they mark the batch as done.
+        self._sightings.update(totals.drop("split_pairs"), batch_no)
 
     def read(self) -> DataFrame:
         return self._batches.read("alerts", _ALERT_SCHEMA)
