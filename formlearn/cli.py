@@ -57,7 +57,8 @@ def _ingest_new(spark: SparkSession, codebook: Codebook, given: Namespace) -> No
 def _split(spark: SparkSession, codebook: Codebook, given: Namespace) -> None:
     """Split responses by student into three CSV outputs."""
     responses = _responses(spark, codebook, given)
-    paths = export.export_splits(responses, codebook, given.output, _shares(given), given.seed)
+    settings = _shares(given), given.seed, given.fixed_paths
+    paths = export.export_splits(responses, codebook, given.output, *settings)
     print(*paths.values(), sep="\n")
 
 
@@ -149,6 +150,10 @@ def _record_options(command: ArgumentParser) -> None:
     command.add_argument("--max-record-bytes", type=int, help="quarantine longer records")
 
 
+def _path_options(command: ArgumentParser) -> None:
+    command.add_argument("--fixed-paths", action="store_true", help="write OUTPUT/train and so on")
+
+
 def _edit_options(command: ArgumentParser) -> None:
     command.add_argument("--edits", help="Parquet of corrections to apply to the responses first")
 
@@ -228,7 +233,7 @@ def _search(given: Namespace) -> tuple[ForestGrid, Preparation]:
 _COMMANDS: dict[str, tuple[Callable, Sequence[str], Sequence[Callable]]] = {
     "ingest": (_ingest, ["source", "output"], [_id_options, _record_options]),
     "ingest-new": (_ingest_new, ["folder", "output"], []),
-    "split": (_split, ["responses", "output"], [_split_options]),
+    "split": (_split, ["responses", "output"], [_split_options, _path_options]),
     "baseline": (_baseline, ["source"], [_id_options]),
     "knn": (_knn, ["source", "output"], [_knn_options]),
     "tune-knn": (_tune_knn, ["responses", "output"], [_knn_options]),

@@ -6,11 +6,13 @@ which suits object stores. A `RunFolder` holds a single run, under fixed names.
 may write to a folder.
 """
 
+import hashlib
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formlearn.runtime import small_table
 from formlearn.sources import files
@@ -88,6 +90,20 @@ class RunFolder:
         return path
 
 
+def checksum(rows: DataFrame) -> list[Column]:
+    """Two aggregates that tell tables of distinct rows apart, whatever their order."""
+    return [F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))]
+
+
+def digest_of(*inputs: object) -> str:
+    """A short name for some tables and settings, which is the same in every run."""
+    described = [
+        tuple(given.agg(*checksum(given)).first()) if isinstance(given, DataFrame) else given
+        for given in inputs
+    ]
+    return hashlib.sha256(repr(described).encode()).hexdigest()[:16]
+
+
 def read_parts(spark: SparkSession, paths: Iterable[str], schema: str) -> DataFrame:
     """Any number of Parquet folders as one table."""
     paths = list(paths)

@@ -64,6 +64,17 @@ def test_a_rerun_of_the_split_export_supersedes_the_first(spark, tmp_path):
     assert rows_of(sizes) == [("test", 1), ("train", 4)]
 
 
+def test_splits_at_fixed_paths_are_never_replaced_by_others(spark, tmp_path):
+    def run(n_students: int) -> dict[str, str]:
+        responses = make_responses(spark, *[{}] * n_students)
+        return export.export_splits(responses, CODEBOOK, str(tmp_path), fixed_paths=True)
+
+    assert run(20) == run(20) == {name: f"{tmp_path}/{name}" for name in ("train", "val", "test")}
+    with pytest.raises(FileExistsError):
+        run(30)
+    assert [len(_csv_rows(tmp_path / name)) for name in ("train", "val", "test")] == [16, 2, 2]
+
+
 @pytest.mark.parametrize("job", [export, knn])
 def test_a_leaky_split_fails_before_anything_is_written(spark, tmp_path, monkeypatch, job):
     by_row = F.when(F.col("row_id") == 1, "train").otherwise("test")
