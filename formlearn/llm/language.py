@@ -44,7 +44,8 @@ class LanguageModel:
 
         A text that is null or has no letter gets "und" and 0, as does every text if no language
         was learned. A tie goes to the first language by name. Repeated rows stay, an empty table
-        stays empty, and the results replace columns of the same name.
+        stays empty, and the results replace columns of the same name. A long text is read whole,
+        in about 20 times its size.
         """
         return restore(self._predicted(docs, text), docs, ["lang_pred", "score"])
 
@@ -57,10 +58,10 @@ class LanguageModel:
     ) -> DataFrame:
         """The unchanged rows that are in one of `languages`, by default any learned one.
 
-        A model that learned no language has nothing to judge by and keeps every row.
+        A model that learned no language has nothing to judge by and keeps every text with a letter.
         """
         if not self.languages:
-            return docs
+            return docs.where(text_or_empty(text).rlike(r"\p{L}"))
         is_wanted = F.col("lang_pred").isin(*(self.languages if languages is None else languages))
         is_sure = F.col("score") >= min_score
         return restore(self._predicted(docs, text).where(is_wanted & is_sure), docs)

@@ -3,12 +3,15 @@
 The update is FTRL-Proximal (McMahan et al., 2013), whose L1 term leaves most weights exactly zero.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+from formlearn.operators.matrices import slices
+
 
 class Example(NamedTuple):
     """A sparse vector with distinct `features`, and the number of its class."""
@@ -20,14 +23,17 @@ class Example(NamedTuple):
 
 @dataclass(frozen=True)
 class Ftrl:
-    """A feature's learning rate is `alpha / (beta + sqrt(its sum of squared gradients))`."""
+    """A feature's learning rate is `alpha / (beta + sqrt(its sum of squared gradients))`.
+
+    Training runs for whole epochs, so it sees every example, and for at least `min_steps` batches.
+    """
 
     alpha: float = 2.0
     beta: float = 0.1
     l1: float = 0.02
     l2: float = 0.01
     batch_size: int = 32
-    n_steps: int = 500
+    min_steps: int = 500
 
     def fit(self, examples: Sequence[Example], n_classes: int) -> tuple[np.ndarray, np.ndarray]:
         """The sorted features that keep a weight, and their weights for each class."""
@@ -35,7 +41,8 @@ class Ftrl:
         pull = np.zeros((len(known), n_classes), np.float32)
         squares = np.zeros_like(pull)
         shuffled = np.random.default_rng(0).permutation(len(examples))
-        for numbers in np.resize(shuffled, (self.n_steps, self.batch_size)):
+        stream = np.tile(shuffled, math.ceil(self.min_steps * self.batch_size / len(examples)))
+        for numbers in (stream[step] for step in slices(len(stream), self.batch_size)):
             features, values, labels = zip(*(examples[number] for number in numbers))
             present, columns = np.unique(np.concatenate(features), return_inverse=True)
             rows = np.arange(len(numbers))

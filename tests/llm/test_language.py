@@ -1,5 +1,6 @@
 """The sentences here are made up for the tests."""
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -119,3 +120,44 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample, t
     misled = docs.where(is_held_out()).replace("en", "xx", "lang").union(docs.where(~is_held_out()))
     misled.write.parquet(str(tmp_path / "documents.parquet"))
     assert by_id(language_predictions(spark, str(tmp_path))) == predicted
+
+
+def test_every_one_of_40_000_examples_is_learned_from():
+    examples = [Example(np.array([number]), np.ones(1), number % 2) for number in range(40_000)]
+    features, weights = Ftrl().fit(examples, 2)
+    assert len(features) == 40_000 and np.array_equal(weights.argmax(axis=1), features % 2)
+
+
+def test_training_equals_the_published_update_one_example_at_a_time():
+    chance = np.random.default_rng(1)
+    inputs, labels = chance.random((30, 4)), chance.integers(0, 3, 30)
+    learner, pull, squares = Ftrl(l1=0.1, batch_size=1, min_steps=60), Counter(), Counter()
+
+    def weight(key: tuple[int, int]) -> float:
+        rate = (learner.beta + math.sqrt(squares[key])) / learner.alpha + learner.l2
+        return -math.copysign(max(abs(pull[key]) - learner.l1, 0), pull[key]) / rate
+
+    for row in [*np.random.default_rng(0).permutation(30)] * 2:
+        odds = [math.exp(sum(inputs[row, f] * weight((f, c)) for f in range(4))) for c in range(3)]
+        for key in np.ndindex(4, 3):
+            gradient = inputs[row, key[0]] * (odds[key[1]] / sum(odds) - (key[1] == labels[row]))
+            grown = math.sqrt(squares[key] + gradient**2) - math.sqrt(squares[key])
+            pull[key] += gradient - grown / learner.alpha * weight(key)
+            squares[key] += gradient**2
+    _, weights = learner.fit([Example(np.arange(4), *pair) for pair in zip(inputs, labels)], 3)
+    assert weights.ravel() == pytest.approx(list(map(weight, np.ndindex(4, 3))), abs=1e-4)
+
+
+def test_scores_equal_a_plain_softmax_over_tfidf_and_ties_go_to_the_first_language():
+    chance, n = np.random.default_rng(2), 1 << 18
+    idf, weights = 1 + chance.random(n), chance.normal(size=(n, 3))
+    texts = pa.array([text for own in SENTENCES.values() for text in own])
+    model = LanguageModel(tuple(SENTENCES), idf, np.arange(n), weights, temperature=0.7)
+    for text, predicted, score in zip(texts, *model.classify(texts)):
+        _, buckets, counts = ngram_counts(pa.array([text]))
+        vector = [(1 + math.log(count)) * idf[bucket] for bucket, count in zip(buckets, counts)]
+        odds = np.exp(vector @ weights[buckets] / math.hypot(*vector) / 0.7)
+        assert predicted == model.languages[odds.argmax()]
+        assert score == pytest.approx(odds.max() / odds.sum())
+    tied = LanguageModel(("de", "en"), idf, np.arange(n), np.ones((n, 2)))
+    assert set(zip(*tied.classify(texts))) == {("de", 0.5)}
