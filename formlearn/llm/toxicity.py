@@ -98,7 +98,8 @@ class ToxicityModel:
         A span is a sentence's `start`, exclusive `end` and own `score`, in characters from 0. A
         flagged document lists its sentences that reach the threshold, or else its worst ones. A
         null or empty text gets the base rate and no spans. Repeated rows stay, an empty table
-        stays empty, and the results replace columns of the same name.
+        stays empty, and the results replace columns of the same name. A long text is read whole,
+        in about 20 times its size, and its length alone doesn't raise its score.
         """
         predicted = (F.col("score") >= threshold).cast("int")
         scored = self._scored(docs, threshold, text).withColumn("predicted", predicted)
@@ -138,16 +139,16 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_documents: int = 12_000,
     max_bytes: int = 64 << 20,
-    max_terms: int = 100_000,
     learner: NoisyOr = NoisyOr(),
 ) -> ToxicityModel:
     """Learn from `docs` (`doc_id`, `text`) and `labels` (`doc_id`, `toxic` as 0 or 1).
 
     The sample holds at most `max_documents` whole texts and `max_bytes`, half of each for either
     label, and is weighted back to the labels' true shares. Exact and near copies count once, so
-    that a much-copied toxic page doesn't discredit its harmless words. At most `max_terms` terms
-    get a weight. Null labels and labels without a document are ignored, and a document labelled
-    both ways is toxic. Unless both labels occur there is nothing to learn, and every score is 0.
+    that a much-copied toxic page doesn't discredit its harmless words. Every term of the sample
+    that leans towards toxic texts is weighed, so those two bounds also bound the model. Null labels
+    and labels without a document are ignored, and a document labelled both ways is toxic. Unless
+    both labels occur there is nothing to learn, and every score is 0.
     """
     known = materialize(
         labels.groupBy("doc_id")
@@ -164,7 +165,7 @@ def fit_toxicity_model(
     sample = sampling.trim(texts.join(F.broadcast(drawn), "doc_id"), 2, max_documents, max_bytes)
     sample = sampling.without_echoes(sample)
 
-    spellings, doubts = _leaning_terms(sample, max_terms)
+    spellings, doubts = _leaning_terms(sample)
     if not spellings:
         return blank
     weights, leak = learner.fit(_bags(sample, spellings, counts), doubts)
@@ -172,7 +173,7 @@ def fit_toxicity_model(
     return ToxicityModel(terms, weights[weights > 0], leak)
 
 
-def _leaning_terms(sample: DataFrame, max_terms: int) -> tuple[list[bytes], np.ndarray]:
+def _leaning_terms(sample: DataFrame) -> tuple[list[bytes], np.ndarray]:
     """Terms at least three times as common in toxic documents, and the doubt about each.
 
     The doubt is the log-likelihood ratio that the luckiest of so many terms would reach by chance,
@@ -209,7 +210,7 @@ def _leaning_terms(sample: DataFrame, max_terms: int) -> tuple[list[bytes], np.n
     leans = (toxic >= 2) & (toxic / all_toxic >= 3 * clean / all_clean)
     leaning = frequencies.where(leans & (ratio >= _MIN_LOG_LIKELIHOOD_RATIO))
     doubted = leaning.select("term", (math.log(n_terms) / ratio).alias("doubt"))
-    surest = doubted.orderBy("doubt", "term").limit(max_terms).collect()
+    surest = doubted.orderBy("doubt", "term").collect()
     return [row.term for row in surest], np.array([row.doubt for row in surest])
 
 
