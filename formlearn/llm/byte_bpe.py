@@ -146,7 +146,8 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", verify: bool = F
 def decode(rows: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame:
     """Add `decoded`, the bytes that each list of ids spells; they needn't be valid UTF-8.
 
-    A null list counts as empty. A list with a null or unknown id gives null.
+    A null list counts as empty. A list with a null or unknown id gives null. Repeated rows stay, an
+    empty table stays empty, and the result replaces a column of the same name.
     """
     vocabulary = _shared_vocabulary(rows.sparkSession, rank_file)
 
@@ -162,6 +163,8 @@ def round_trip(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame
     """`encode` and `decode` in one pass, adding `n_tokens`, `packed_ids` and `decoded`.
 
     `packed_ids` holds the ids as little-endian unsigned 32-bit integers, as training reads them.
+    Null counts as the empty text. Repeated rows stay, an empty table stays empty, and the results
+    replace columns of the same name. A long text of any script is encoded in pieces, exactly.
     """
     vocabulary = _shared_vocabulary(docs.sparkSession, rank_file)
 

@@ -20,7 +20,12 @@ ID = np.dtype("<u4")
 # How much text to hand to `PieceCache.encode` at a time.
 BATCH_BYTES = 16 << 20
 # A piece may end before these characters.
-GAPS, MARKS = " \n", ".,;:!?#$%&*"
+GAPS, MARKS = " \n", ".,;:!?#$%&*、。！，？"
+# What any version of Unicode takes for white space beyond ASCII.
+_WIDE_SPACES = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F]
+_WIDE_SPACES += [0x205F, 0x3000]
+# Where hiragana, katakana and the common Han characters begin and end. All are letters.
+_WIDE_LETTER_EDGES = [0x3041, 0x3097, 0x30A1, 0x30FB, 0x4E00, 0x9FA6]
 
 _OTHER, _GAP, _VISIBLE, _MARK, _LETTER = range(5)
 _KIND_OF = {
@@ -86,10 +91,22 @@ def _piece_starts(content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     # The characters from À to ÿ share their first byte, and all but × and ÷ are letters.
     follows_letter[1:] |= (content[:-2] == 0xC3) & (content[1:-1] | 0x20 != 0xB7)
     follows_visible = follows_letter | (before >= _VISIBLE)
-    # No two-byte character from À on is white space.
-    follows_visible[1:] |= (content[:-2] >= 0xC3) & (content[:-2] <= 0xDF)
     is_start = np.zeros(len(content) + 1, bool)
     is_start[1:-1] = ((here == _GAP) & follows_visible) | ((here == _MARK) & follows_letter)
+    is_start[_cuts_after_wide_characters(content)] = True
     is_start[2:-1] |= is_start[1:-2] & (content[1:-1] == ord("\n")) & (kinds[2:] == _LETTER)
     is_start[text_starts] = True
     return np.flatnonzero(is_start)
+
+
+def _cuts_after_wide_characters(content: np.ndarray) -> np.ndarray:
+    """The same two kinds of cut after characters of several bytes."""
+    is_wide = content >= 0x80
+    codes = np.frombuffer(content[is_wide].tobytes().decode().encode("utf-32-le"), "<u4")
+    starts = np.flatnonzero(content >= 0xC0)
+    ends = starts + 2 + (codes >= 0x800) + (codes >= 0x10000)
+    next_byte = content.take(ends, mode="clip")
+    following = np.where(np.roll(starts, -1) == ends, np.roll(codes, -1), next_byte)
+    before_gap, before_mark = (np.isin(following, [*map(ord, kind)]) for kind in (GAPS, MARKS))
+    is_letter = np.searchsorted(_WIDE_LETTER_EDGES, codes, "right") % 2 == 1
+    return ends[before_gap & ~np.isin(codes, _WIDE_SPACES) | before_mark & is_letter]

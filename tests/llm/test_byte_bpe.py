@@ -110,3 +110,11 @@ def test_the_report_digests_the_sample(spark, sample):
         for text, ids in zip(texts, library_ids(ranks_of(), texts))
     ]
     assert [row[1:] for row in by_id(bpe_round_trip(spark, sample))] == expected
+
+
+def test_the_round_trip_takes_nulls_repeats_and_clashing_names(spark):
+    docs = with_clashing_columns(documents(spark, [None, "", "a b", "a b"], ids=[1, 2, 3, 3]))
+    done = byte_bpe.round_trip(docs, tokenizer_path(RANK_FILE))
+    assert_keeps_other_columns(done, docs, ["n_tokens", "packed_ids", "decoded"])
+    expected = [(0, b""), (0, b""), (2, b"a b"), (2, b"a b")]
+    assert [(row.n_tokens, row.decoded) for row in by_id(done)] == expected
