@@ -74,7 +74,13 @@ class PrunedScan:
             stop = start + min(max(start, 2 * self._k), _WIDEST_STRIP)
             bounds = sketches[active] @ self._sketches[start:stop].T
             rows, columns = np.nonzero(bounds >= needed[active, None])
-            fresh = self._multiply(queries, active[rows], start + columns, floors)
+            rows, columns = active[rows], start + columns
+            if self._skip_same_id:
+                is_other = self._candidates.ids[columns] != queries.ids[rows]
+                rows, columns = rows[is_other], columns[is_other]
+            risky = lengths[rows] * self._lengths[columns] * (1 + SLACK) >= 2**63
+            _require_64_bits(queries.values[rows[risky]], self._candidates.values[columns[risky]])
+            fresh = self._multiply(queries, rows, columns, floors)
             best = self._keep_best(Matches(*map(np.concatenate, zip(best, fresh))), floors)
             start = stop
         return best
@@ -89,8 +95,6 @@ class PrunedScan:
         self.n_multiplied += len(rows)
         ids = self._candidates.ids[columns]
         is_match = scores >= floors[rows]
-        if self._skip_same_id:
-            is_match &= ids != queries.ids[rows]
         return Matches(rows[is_match], ids[is_match], scores[is_match])
 
     def _keep_best(self, matches: Matches, floors: np.ndarray) -> Matches:
@@ -102,4 +106,10 @@ class PrunedScan:
         return Matches(*(column[order[ranks < self._k]] for column in matches))
 
 
+def _require_64_bits(left: np.ndarray, right: np.ndarray) -> None:
+    scores = (left.astype(object) * right.astype(object)).sum(axis=1)
+    if any(abs(score) >= 2**63 for score in scores):
+        raise ValueError("An inner product of these vectors doesn't fit 64 bits.")
+
+
 _NO_MATCHES = Matches(*np.empty((3, 0), np.int64))

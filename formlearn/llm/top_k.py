@@ -47,8 +47,8 @@ def top_inner_products(
     Both tables have a `vec_id` and an integer `vector`; other columns are ignored. Ties go to the
     smaller id, and a query with fewer candidates gets them all. A row with a null id, vector or
     component takes no part. Of rows with one id, the smallest vector counts once. Shorter vectors
-    are padded with zeros, and an empty table gives no rows. Vectors so long that a score might
-    not fit 64 bits are an error.
+    are padded with zeros, and an empty table gives no rows. A score that has to be computed
+    and doesn't fit 64 bits is an error.
 
     The other settings change only the cost. The partial sums cover the singular directions with
     `head_energy` of the squared length, and a block holds up to `block_values` components.
@@ -61,8 +61,6 @@ def top_inner_products(
     candidates = materialize(distinct.drop("copy"))
     _, query_width, longest_query = _extent(queries)
     n_candidates, candidate_width, longest_candidate = _extent(candidates)
-    if longest_query * longest_candidate * (1 + SLACK) >= 2**63:
-        raise ValueError("These vectors' inner products might not fit 64 bits.")
 
     width = max(query_width, candidate_width, 1)
     cores = queries.sparkSession.sparkContext.defaultParallelism

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from formlearn.llm import queries_sql
 from formlearn.llm.pruned_scan import PrunedScan, Vectors
@@ -67,10 +68,16 @@ def test_odd_rows(spark):
 
 def test_scores_that_would_overflow_are_refused(spark):
     table = small_table(spark, [(1, [2**40]), (2, [2**40])], SCHEMA)
-    with pytest.raises(ValueError, match="64 bits"):
+    with pytest.raises(PythonException, match="ValueError: .* 64 bits"):
         top_inner_products(table, table, 1)
 
 
+def test_very_long_vectors_are_searched_as_long_as_their_scores_fit(spark):
+    vectors = {0: [64 * 10**8, 0], 1: [64, 3], 2: [-5, 64], 3: [7, 7], 4: [1, 2**40]}
+    table = small_table(spark, vectors.items(), SCHEMA)
+    assert rows_of(top_inner_products(table, table, 20)) == brute_force(vectors, vectors, 20)
+
+
 def test_quantizing_rounds_down_and_voids_what_is_not_finite(spark):
     rows = small_table(spark, [([0.5, -0.01, math.nan, -math.inf, None],)], "e array<float>")
     assert rows.select(quantize("e", 64)).first()[0] == [32, -1, None, None, None]
