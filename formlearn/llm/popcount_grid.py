@@ -100,16 +100,10 @@ def spanning_links(
         .where("count > 1")
         .select("cell", F.ceil(F.col("count") / block_rows).cast("int").alias("n_blocks"))
     )
-    blocks = placed.join(shared_cells.hint("merge"), "cell").select(
-        *placed.columns,
-        F.pmod(F.hash("fingerprint"), "n_blocks").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"),
-    )
     tiles = (
-        blocks.select(*placed.columns, F.least("own", "other"), F.greatest("own", "other"))
-        .toDF("node", "fingerprint", *_TILE)
+        dealt_to_tiles(placed, shared_cells)
         .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE)
+        .sortWithinPartitions(*_TILE, "own")
         .withColumn("counts", segment_counts(F.col("fingerprint")))
     )
 
@@ -120,6 +114,22 @@ def spanning_links(
     return tiles.mapInArrow(link, "a long, b long")
 
 
+def dealt_to_tiles(placed: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each point once for every tile of its `own` block, given its cell's `n_blocks`.
+
+    The blocks of a crowded cell are spread over tasks first, so that no task repeats a whole cell.
+    """
+    n_tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        placed.join(cells.hint("merge"), "cell")
+        .withColumn("own", F.pmod(F.hash("fingerprint"), "n_blocks"))
+        .repartition(n_tasks, "cell", "own")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .select("own", *placed.columns, F.least("own", "other"), F.greatest("own", "other"))
+        .toDF("own", "node", "fingerprint", *_TILE)
+    )
+
+
 def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
     return np.logical_or.reduce([run_starts(rows[name].to_numpy()) for name in _TILE])
 
@@ -136,15 +146,23 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _link_tiles(rows: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    """Compare each point with those before it in its tile, and link it to its group's first."""
+    """Link each point to the first of its group in the tile.
+
+    In a tile of one block, a point is compared with those before it. In a tile of two, the points
+    of the second are compared with those of the first.
+    """
     counts, bits = (rows[name].to_numpy().view(np.uint64) for name in ("counts", "fingerprint"))
-    n_before = places_in_runs(_tile_starts(rows))
-    roots = np.arange(len(rows))
-    waiting = np.arange(len(rows))
-    for gap in range(1, n_before.max(initial=0) + 1):
-        waiting = waiting[n_before[waiting] >= gap]
-        near = waiting[np.bitwise_count(counts[waiting] ^ counts[waiting - gap]) <= max_distance]
-        near = near[np.bitwise_count(bits[near] ^ bits[near - gap]) <= max_distance]
-        merge_locally(roots, near, near - gap)
+    opens_tile, own = _tile_starts(rows), rows["own"].to_numpy()
+    n_before, n_before_in_block = map(places_in_runs, (opens_tile, opens_tile | run_starts(own)))
+    is_mixed = rows["first_block"].to_numpy() != rows["second_block"].to_numpy()
+    n_partners = n_before - n_before_in_block * is_mixed
+    roots, waiting = np.arange(len(rows)), np.arange(len(rows))
+    first = waiting - n_before
+    for place in range(n_partners.max(initial=0)):
+        waiting = waiting[n_partners[waiting] > place]
+        apart = np.bitwise_count(counts[waiting] ^ counts[first[waiting] + place])
+        near = waiting[apart <= max_distance]
+        near = near[np.bitwise_count(bits[near] ^ bits[first[near] + place]) <= max_distance]
+        merge_locally(roots, near, first[near] + place)
     nodes, joined = rows["node"].to_numpy(), np.flatnonzero(roots != np.arange(len(rows)))
     return pa.record_batch({"a": nodes[joined], "b": nodes[roots[joined]]})

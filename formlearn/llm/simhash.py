@@ -52,8 +52,8 @@ def near_duplicate_groups(
     Fingerprints within `max_distance` bits are linked, and `component_id` is the smallest id that
     a document reaches by links. Null and wordless texts have the fingerprint 0 and link like any
     other. A repeated row is one more copy. A row with a null id is left out, other columns are
-    ignored, and an empty table gives no rows. `kept_groups` only changes the cost: see
-    `spanning_links`.
+    ignored, and an empty table gives no rows. A long text is hashed whole, in about 10 times its
+    size. `kept_groups` only changes the cost: see `spanning_links`.
     """
 
     def fingerprints(texts: pa.Array) -> list:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from formlearn.llm.components import connected_components
 from formlearn.llm.popcount_grid import (
     cheapest_kept_groups,
+    dealt_to_tiles,
     grid_masks,
     segment_counts,
     spanning_links,
@@ -110,6 +111,19 @@ def test_a_dense_group_is_linked_without_listing_its_pairs(spark):
     assert spanning_links(points, 3, kept_groups=1).count() < 4 * 64
 
 
+def test_no_task_repeats_most_of_a_crowded_cell(spark):
+    placed = spark.range(60_000).selectExpr("id AS node", "xxhash64(id) AS fingerprint", "7 cell")
+    dealt = dealt_to_tiles(placed, small_table(spark, [(7, 59)], "cell int, n_blocks int"))
+    per_task = dealt.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(n for _, n in per_task) == 60_000 * 59
+    assert max(n for _, n in per_task) < 60_000 * 59 / 3
+
+
+def test_of_two_alike_texts_with_one_id_the_smaller_stays(spark):
+    kept = drop_near_duplicates(documents(spark, ["same row", "SAME ROW"], ids=[4, 4]))
+    assert [row.text for row in kept.collect()] == ["SAME ROW"]
+
+
 def test_a_long_chain_and_a_hub_become_two_components(spark):
     nodes = random.Random(0).sample(range(200), 200)
     links = [*itertools.pairwise(nodes), *((900, spoke) for spoke in range(500, 800)), (7, 7)]
