@@ -43,6 +43,7 @@ class Mix:
     docs: DataFrame
     sized: DataFrame
     placements: DataFrame
+    n_shards: int
 
     def usage(self) -> DataFrame:
         """Per document: `doc_id`, `size`, `source_size`, `target`, `taken` words and `shards`."""
@@ -59,14 +60,15 @@ class Mix:
         )
 
     def documents(self, whole: bool = False, with_places: bool = True) -> DataFrame:
-        """The drawn rows in their shuffled order; `with_places` adds `shard` and `epoch`.
+        """The drawn rows, one shuffled shard per partition; `with_places` adds `shard` and `epoch`.
 
         At most one draw per source straddles the target. Its text is cut there, or with `whole`
         it stays uncut if at least half of it is wanted and is left out otherwise.
         """
         draws = self.placements.where("2 * taken >= size") if whole else self.placements
         drawn = set_aside(self.docs, **_identity()).join(draws, _IDENTITY)
-        once = first_per_group(drawn, [*_IDENTITY, "epoch"], ["slot"])
+        dealt = drawn.selectExpr("*", "int(shard) AS part").repartitionById(self.n_shards, "part")
+        once = first_per_group(dealt, ["part", "slot", *_IDENTITY, "epoch"], ["taken"])
         if not whole:
             text = aside_name(self.docs, "text")
             pieces = F.split(text, f"(?<={NON_SPACE})(?={SPACE})")
@@ -74,7 +76,7 @@ class Mix:
             is_cut = F.col("taken") < F.col("size")
             once = once.withColumn(text, F.when(is_cut, head).otherwise(F.col(text)))
         places = ["shard", "epoch"] if with_places else []
-        return restore(once.orderBy("shard", "slot"), self.docs, places)
+        return restore(once.sortWithinPartitions("part", "slot"), self.docs, places)
 
 
 def plan_mix(
@@ -86,17 +88,22 @@ def plan_mix(
     block_words: int = 1 << 12,
     seed: int = 0,
     max_sources: int = 100_000,
+    min_shards: int = 1,
 ) -> Mix:
     """Plan a mix of `docs` (`doc_id`, `source`, `text`) with `share` of all their words.
 
     `weights` maps sources to weights, or makes that map from the sorted sources; a source without
     a weight isn't drawn. Every source yields its `capped_targets` to the nearest word, and its
     documents are drawn equally often, give or take one. Only the rows and the seed decide the mix.
+    Shards hold about `shard_words`, or less to make `min_shards`. A mix of over half a billion
+    blocks can't be dealt, so there blocks get longer than `block_words`. That changes which shard
+    a document goes to, but not what is drawn.
 
     Null is a source like any other and sorts last. A null or wordless text has size 0 and is never
-    drawn. Rows equal in id, source and text are one document. Other columns are carried along,
-    and an empty table gives an empty mix. More than `max_sources` sources are an error, because
-    their totals are collected and broadcast.
+    drawn. A long text stays in one piece, in the shard of the block that it starts in. Rows equal
+    in id, source and text are one document. Other columns are carried along, and an empty table
+    gives an empty mix. More than `max_sources` sources are an error, because their totals are
+    collected and broadcast.
     """
     spark = docs.sparkSession
     measured = materialize(
@@ -121,10 +128,11 @@ def plan_mix(
 
     block_words = max(block_words, 2 * sum(wanted) // MAX_BLOCKS + 1)
     quotas = [-(-n_words // block_words) for n_words in wanted]
-    shards = deal_blocks(spark, quotas, max(1, -(-sum(wanted) // shard_words)), seed)
+    n_shards = max(min_shards, -(-sum(wanted) // shard_words))
+    shards = deal_blocks(spark, quotas, n_shards, seed)
     # Spark would take the blocks for as few rows as there are shards, and broadcast them.
     placements = _draws(sized, block_words, seed).join(shards.hint("merge"), ["source_no", "block"])
-    return Mix(docs, sized, placements.drop("source_no", "block"))
+    return Mix(docs, sized, placements.drop("source_no", "block"), n_shards)
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Callable[[list[Source]], Weights]:

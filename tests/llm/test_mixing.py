@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from formlearn.llm.mixing import capped_targets, cyclic_weights, plan_mix
@@ -16,6 +17,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
+from tests.support import physical_plan
 
 
 def skewed_corpus(spark):
@@ -71,6 +73,37 @@ def test_the_mixed_texts_meet_every_target_to_the_word(spark):
     assert by_id(plan_mix(docs.repartition(7, "text"), **settings).usage()) == usage
 
 
+def test_targets_and_taken_words_equal_a_plain_resharing(spark):
+    docs = skewed_corpus(spark)
+    given, weights = by_id(docs), {"big": 1, "mid": 2, "tiny": 3, None: 2}
+    sizes, capped = Counter(), set()
+    for doc in given:
+        sizes[doc.source] += len(words_of(doc.text))
+    for _ in weights:
+        rest = sizes.total() - sum(3 * sizes[name] for name in capped)
+        per_weight = rest / sum(weights[name] for name in weights.keys() - capped)
+        capped |= {name for name in weights if weights[name] * per_weight > 3 * sizes[name]}
+    targets = {name: min(weights[name] * per_weight, 3 * sizes[name]) for name in weights}
+
+    taken = Counter()
+    for doc, used in zip(given, by_id(plan_mix(docs, weights).usage()), strict=True):
+        size, target = len(words_of(doc.text)), targets[doc.source]
+        assert used[1:4] == pytest.approx((size, sizes[doc.source], target))
+        full_passes = round(target) // sizes[doc.source]
+        assert full_passes * size <= used.taken <= min(full_passes + 1, 3) * size
+        taken[doc.source] += used.taken
+    assert taken == {name: round(target) for name, target in targets.items()}
+
+
+def test_each_written_file_is_one_shard_and_no_text_is_sorted_globally(spark, tmp_path):
+    mix = plan_mix(skewed_corpus(spark), cyclic_weights([1]), block_words=100, min_shards=5)
+    assert "rangepartitioning" not in physical_plan(mix.documents())
+    mix.documents().write.parquet(str(tmp_path / "mix"))
+    parts = sorted((tmp_path / "mix").glob("*.parquet"))
+    shards = [pq.read_table(part)["shard"].unique().to_pylist() for part in parts]
+    assert shards == [[0], [1], [2], [3], [4]]
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, LONG_TEXT, "no id"]
     docs = documents(spark, texts, ids=[*range(len(texts) - 1), None])
