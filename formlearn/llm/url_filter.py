@@ -6,25 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlearn.llm.columns import ascii_lower, computed_once, restore, set_aside, text_or_empty
-from formlearn.llm.url_model import UrlModel, fit_url_model
+from formlearn.llm.url_model import FALSE_BLOCK_RATE, UrlModel, fit_url_model
 from formlearn.llm.url_rules import ALLOW, BLOCK, Rule, apply_rule_table, apply_rules
 
+# A host's last label, and a folder of two letters right after it.
+_ENDING_AND_LANGUAGE = r"\A([^/]*://[^/?#]*)\.[^./?#]*+(?:/[A-Za-z]{2}(?=/))?"
+
 
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[Rule] | DataFrame,
     model: UrlModel | None = None,
-    threshold: float = 0.5,
+    false_block_rate: float = FALSE_BLOCK_RATE,
     url: str = "url",
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict`, and the model's `log_ratio` and `p_reject`.
 
     The host runs from the first "://" to a "/", "?" or "#" and is lower-cased; the path follows,
     up to a "?" or "#". The longest fitting rule decides, and of equally long ones a blocking one.
-    Any other URL is blocked if `p_reject` exceeds `threshold`. Without a `model`, one is fitted on
-    the URLs that the rules decide; if those don't show both verdicts, the rest are allowed.
     A long list of rules is best given as a table with the columns `verdict`, `host` and `path`.
 
+    Any other URL is blocked if its ratio is above the cutoff of `model`. Without one, a model with
+    that `false_block_rate` is fitted on the URLs that the rules decide. It sees no top-level domain
+    or language folder, since from broad rules it would learn nothing else. If blocked and allowed
+    URLs look alike without those, the rest are allowed.
+
     A URL that is null or lacks "://" has an empty host and path, and goes to the model. Repeated
     rows stay, an empty table stays empty, and the results replace columns of the same name.
     """
@@ -35,7 +41,10 @@ def judge_urls(
     )
     apply = apply_rule_table if isinstance(rules, DataFrame) else apply_rules
     ruled = apply(parsed, rules)
-    model = model or fit_url_model(ruled.withColumn("is_rejected", F.col("ruling") == BLOCK))
-    by_model = F.when(F.col("p_reject") > threshold, BLOCK).otherwise(ALLOW)
+    if model is None:
+        ruled = ruled.withColumn("url", F.regexp_replace("url", _ENDING_AND_LANGUAGE, "$1"))
+        examples = ruled.withColumn("is_rejected", F.col("ruling") == BLOCK)
+        model = fit_url_model(examples, false_block_rate=false_block_rate)
+    by_model = F.when(F.col("log_ratio") > model.cutoff, BLOCK).otherwise(ALLOW)
     judged = model.score(ruled).withColumn("verdict", F.coalesce("ruling", by_model))
     return restore(judged, pages, ["host", "path", "rule", "verdict", "log_ratio", "p_reject"])

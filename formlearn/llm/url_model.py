@@ -3,9 +3,15 @@
 Each model is a variable-order Markov chain with Witten-Bell smoothing: a context is trusted as far
 as its counts deserve, and otherwise gives way to the next shorter one. The counts cover every
 labelled URL and stay in a Spark table. Everything here is a built-in DataFrame operation.
+
+Hosts are dealt into folds, and a URL is scored by the counts of the folds other than its own. So a
+host is never condemned for resembling itself, and labelled URLs score just as unlabelled ones do.
+N-grams and contexts begin with the digit of the fold that they serve.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,29 +20,35 @@ from formlearn.llm.columns import ascii_lower, restore, set_aside, text_or_empty
 from formlearn.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from formlearn.runtime import materialize
 
+FALSE_BLOCK_RATE = 0.05
+
 _START, _END = "\x02", "\x03"
 # Visible ASCII without capitals and the digits 1 to 9, a space for all else, and the end mark.
 _N_SYMBOLS = 94 - 26 - 9 + 2
 _SIDES = ("rejected", "accepted")
-_CALIBRATION_FOLDS = 5
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """`contexts` holds both models' counts of the symbols after each context seen."""
+    """`contexts` holds both models' counts of the symbols after each context seen.
+
+    A URL should be blocked if its `log_ratio` is above `cutoff`.
+    """
 
     contexts: DataFrame
     order: int
-    slope: float = 1.0
-    midpoint: float = 0.0
+    n_folds: int
     max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    slope: float = 0.0
+    midpoint: float = 0.0
+    cutoff: float = math.inf
 
     def score(self, rows: DataFrame, url: str = "url") -> DataFrame:
         """Add `log_ratio` and `p_reject`, which is over a half if a URL looks rejected.
 
         `log_ratio` is the log-likelihood per character under the rejected model, minus that
         under the accepted one. A null URL counts as empty. Repeated rows stay, an empty table
-        stays empty, and the results replace columns of the same name.
+        stays empty, and the results replace columns of the same name. A long URL counts whole.
         """
         work = set_aside(rows, spelling=_spelling(url)).withColumn("digest", _digest())
         ratios = materialize(self._log_ratios(work.select("spelling").distinct()))
@@ -48,7 +60,7 @@ class UrlModel:
     def _log_ratios(self, spellings: DataFrame) -> DataFrame:
         """`digest` and `log_ratio` of distinct spellings. Each n-gram is worked out only once."""
         events = spellings.withColumn("digest", _digest())
-        events = events.select("digest", _ngrams(self.order))
+        events = _ngrams(events, "digest", self.order, self.n_folds)
         ngrams = materialize(self._ngram_ratios(events.select("ngram").distinct()))
         scored = lookup_join(events, ngrams, ["ngram"], "digest", "inner", self.max_broadcast_rows)
         # Whole billionths add up to the same sum in any order.
@@ -77,35 +89,35 @@ def fit_url_model(
     label: str = "is_rejected",
     order: int = 4,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    false_block_rate: float = FALSE_BLOCK_RATE,
+    n_folds: int = 5,
 ) -> UrlModel:
     """Count contexts of up to `order` characters in all URLs with a true or false `label`.
 
     The scheme and letter case are ignored and all digits are alike; URLs that are then equal count
-    once. A fifth of them, scored by counts of the rest, calibrates the ratio: the two labels'
-    ratios are taken as equally likely normal distributions of one variance. If that fifth can't
-    show a difference the ratio is used as it is, and without both labels every URL gets a half.
+    once. Their own ratios calibrate the model, as two equally likely normal distributions. The
+    cutoff lies midway between those, or higher if more than `false_block_rate` of the accepted one
+    would be blocked. If they are less than half a standard deviation apart, blocking would be by
+    chance and there is no cutoff. Unless rejected URLs score higher at all, every URL gets a half.
+    With one fold nothing is held out, which makes the calibration too sure of itself.
     """
+    if not 1 <= n_folds <= 10:
+        raise ValueError("n_folds must be from 1 to 10.")
     examples = materialize(
         labelled.select(_spelling(url).alias("spelling"), F.col(label).alias("is_rejected"))
         .dropna()
         .distinct()
     )
-    contexts = _count_contexts(examples, order)
-    if examples.select("is_rejected").distinct().count() < 2:
-        return UrlModel(contexts, order, 0.0, 0.0, max_broadcast_rows)
-
-    is_held_out = F.pmod(F.xxhash64("spelling"), _CALIBRATION_FOLDS) == 0
-    held_out = examples.where(is_held_out)
-    partial = _count_contexts(examples.where(~is_held_out), order)
-    scored = UrlModel(partial, order, max_broadcast_rows=max_broadcast_rows).score(
-        held_out, "spelling"
-    )
-    moments = scored.groupBy("is_rejected").agg(F.avg("log_ratio"), F.var_pop("log_ratio"))
-    match sorted(moments.collect()):
+    model = UrlModel(_count_contexts(examples, order, n_folds), order, n_folds, max_broadcast_rows)
+    by_label = model.score(examples, "spelling").groupBy("is_rejected")
+    match sorted(by_label.agg(F.avg("log_ratio"), F.var_pop("log_ratio")).collect()):
         case [(_, low, low_variance), (_, high, high_variance)] if high > low:
-            slope = (high - low) / max((low_variance + high_variance) / 2, 1e-3)
-            return UrlModel(contexts, order, slope, (low + high) / 2, max_broadcast_rows)
-    return UrlModel(contexts, order, max_broadcast_rows=max_broadcast_rows)
+            variance, midpoint = max((low_variance + high_variance) / 2, 1e-3), (low + high) / 2
+            model = replace(model, slope=(high - low) / variance, midpoint=midpoint)
+            safe = low + NormalDist().inv_cdf(1 - false_block_rate) * math.sqrt(low_variance)
+            if high - low >= math.sqrt(variance) / 2:
+                return replace(model, cutoff=max(midpoint, safe))
+    return model
 
 
 def _spelling(url: str) -> Column:
@@ -119,15 +131,23 @@ def _digest() -> Column:
     return F.unhex(F.md5("spelling"))
 
 
-def _ngrams(order: int) -> Column:
-    """A row for each character of `spelling` and for its end, with the characters before."""
+def fold_of(spelling: str, n_folds: int) -> Column:
+    """The fold of a spelling's host."""
+    return F.crc32(F.regexp_extract(spelling, "^[^/?#]*", 0)) % n_folds
+
+
+def _ngrams(spellings: DataFrame, keep: str, order: int, n_folds: int) -> DataFrame:
+    """An `ngram` for each character of `spelling` and for its end, with the characters before."""
     padded = F.concat(F.lit(_START * order), "spelling", F.lit(_END))
-    return F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{order + 1}}}))."))).alias("ngram")
+    each = F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{order + 1}}})).")))
+    folded = spellings.withColumn("fold", fold_of("spelling", n_folds).cast("string"))
+    return folded.select(keep, "fold", each).select(keep, F.concat("fold", "col").alias("ngram"))
 
 
 def _with_contexts(ngrams: DataFrame, order: int) -> DataFrame:
     """A row for each suffix of what comes before an n-gram's last `symbol`."""
-    suffixes = [F.substring("ngram", order + 1 - size, size) for size in range(order + 1)]
+    fold = F.substring("ngram", 1, 1)
+    suffixes = [F.concat(fold, F.substring("ngram", -1 - size, size)) for size in range(order + 1)]
     return ngrams.select(
         "*",
         F.substring("ngram", -1, 1).alias("symbol"),
@@ -135,13 +155,16 @@ def _with_contexts(ngrams: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _count_contexts(examples: DataFrame, order: int) -> DataFrame:
+def _count_contexts(examples: DataFrame, order: int, n_folds: int) -> DataFrame:
     """Per `context`: a map of `counts` by symbol, and each side's `total` and `n_kinds`."""
     is_rejected = F.col("is_rejected")
+    served = f"(int(left(ngram, 1)) + further) % {n_folds}"
     ngrams = (
-        examples.select("is_rejected", _ngrams(order))
+        _ngrams(examples, "is_rejected", order, n_folds)
         .groupBy("ngram")
         .agg(F.count_if(is_rejected).alias("rejected"), F.count_if(~is_rejected).alias("accepted"))
+        .withColumn("further", F.expr(f"explode(sequence(1, {max(1, n_folds - 1)}))"))
+        .withColumn("ngram", F.expr(f"concat({served}, substring(ngram, 2))"))
     )
     sums = [F.sum(side).alias(side) for side in _SIDES]
     followers = _with_contexts(ngrams, order).groupBy("context", "symbol").agg(*sums)

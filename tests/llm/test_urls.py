@@ -2,6 +2,8 @@
 
 import math
 import random
+import statistics
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -47,7 +49,7 @@ def test_ratios_equal_two_plain_markov_models(spark, max_broadcast_rows):
     bad, good = ["bet00.biz/win", "bets.biz/0"], ["news.org/a", "wiki.org/bet", "new.org"]
     rows = [*((f"HTTP://{url}", True) for url in bad), *((url, False) for url in 2 * good)]
     labelled = small_table(spark, [*rows, ("x.com", None)], "url string, is_rejected boolean")
-    model = fit_url_model(labelled, order=3, max_broadcast_rows=max_broadcast_rows)
+    model = fit_url_model(labelled, order=3, max_broadcast_rows=max_broadcast_rows, n_folds=1)
 
     spellings = {"https://BET77.org/é": "bet00.org/ ", "wiki.biz": "wiki.biz", None: ""}
     expected = [
@@ -58,6 +60,43 @@ def test_ratios_equal_two_plain_markov_models(spark, max_broadcast_rows):
     assert [row.log_ratio for row in scored] == pytest.approx(expected, abs=1e-8)
 
 
+def test_calibration_equals_a_plain_version_that_holds_out_whole_hosts(spark):
+    chance = random.Random(1)
+    stems = {True: ["bet", "win", "top", "go"], False: ["news", "wiki", "top", "go"]}
+    hosts = {"".join(chance.choices(stems[side], k=2)): side for side in [True, False] * 15}
+    examples = {f"{host}/{page}": side for host, side in hosts.items() for page in "ab"}
+
+    def fold(spelling: str) -> int:
+        return zlib.crc32(spelling.partition("/")[0].encode()) % 5
+
+    def ratio(spelling: str) -> float:
+        others = [known for known in examples if fold(known) != fold(spelling)]
+        bad, good = ([known for known in others if examples[known] == side] for side in stems)
+        return plain_log_likelihood(bad, spelling, 4) - plain_log_likelihood(good, spelling, 4)
+
+    high, low = ([ratio(known) for known in examples if examples[known] == side] for side in stems)
+    midpoint = (statistics.mean(high) + statistics.mean(low)) / 2
+    variance = (statistics.pvariance(high) + statistics.pvariance(low)) / 2
+    slope = (statistics.mean(high) - statistics.mean(low)) / variance
+    cutoff = max(midpoint, statistics.mean(low) + 1.6448536 * statistics.pstdev(low))
+
+    unruled = ["".join(chance.choices(stems[True] + stems[False], k=3)) + "/a" for _ in range(40)]
+    urls = [f"http://{spelling.replace('/', '.com/de/')}" for spelling in unruled]
+    for spelling, side in examples.items():
+        urls.append(f"http://{spelling.replace('/', '.biz/' if side else '.org/')}")
+    judged = by_id(judge_urls(pages(spark, urls), [Rule(BLOCK, "biz"), Rule(ALLOW, "org")]))
+    for row, expected in zip(judged, map(ratio, unruled)):
+        assert row.p_reject == pytest.approx(1 / (1 + math.exp(slope * (midpoint - expected))))
+        assert row.verdict == (BLOCK if expected > cutoff else ALLOW)
+    assert {row.verdict for row in judged[:40]} == {BLOCK, ALLOW}
+
+
+def test_of_equally_long_rules_the_blocking_one_decides(spark):
+    url = small_table(spark, [("a.net", "/xy")], "host string, path string")
+    rules = [Rule(ALLOW, "a.net", "/"), Rule(BLOCK, "net", "/xy")]
+    assert apply_rules(url, rules).first()[2:] == ("net/xy", BLOCK)
+
+
 @pytest.mark.parametrize("max_broadcast_rows", [0, 100_000])
 def test_a_table_of_rules_decides_like_the_same_rules_in_a_list(spark, max_broadcast_rows):
     chance = random.Random(0)
@@ -135,5 +174,6 @@ def test_the_report_judges_every_page_without_python(spark, sample):
     assert not any(step in physical_plan(verdicts) for step in ("Python", "Arrow", "html"))
     rows = verdicts.collect()
     assert len(rows) == spark.read.parquet(f"{sample}/pages.parquet").count()
-    agreed = [(row.p_reject > 0.5) == (row.verdict == BLOCK) for row in rows if row.rule]
-    assert sum(agreed) > 0.95 * len(agreed)
+    # The rules block a folder of every .com host, which says nothing about its other pages.
+    unruled = [row.verdict for row in rows if not row.rule and row.host.endswith(".com")]
+    assert unruled.count(ALLOW) > 0.8 * len(unruled)
