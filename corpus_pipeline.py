@@ -1,13 +1,14 @@
 """From raw documents to a shuffled, weighted mix of token ids.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of tables, and works on all
-that the stage before it kept. All but the last return the columns that they were given. The
-operators in `formlearn.llm` say what becomes of null, empty and repeated rows.
+that the stage before it kept. All but the last return the columns that they were given, whatever
+their names. Every stage reads long texts whole and turns an empty table into an empty one.
 
 From the command line: `python corpus_pipeline.py TABLES OUTPUT`, or the same with `spark-submit`.
 """
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,31 +24,55 @@ from formlearn.llm.toxicity import fit_toxicity_model
 from formlearn.llm.vocabularies import tokenizer_path
 from formlearn.runtime import scratch_path
 from formlearn.session import build_session
+from formlearn.sources.commits import RunFolder, digest_of
+
+# Even a small mix comes in enough files for the last stage to use many cores.
+MIN_SHARDS = 32
+
+_log = logging.getLogger(__name__)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents flags. Null and empty texts stay."""
+    """Drop what a model of the folder's labelled documents flags.
+
+    Null and empty texts stay, and so do the repeats of a clean row.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return fit_toxicity_model(read_corpus(spark, sf_dir, "documents"), labels).keep(docs)
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that fit none of the languages in `lang` clearly."""
+    """Drop texts without letters, and those that fit none of the languages in `lang` clearly.
+
+    So null and empty texts go. If no row has a `lang`, all others stay. Repeats are judged alike.
+    """
     return fit_language_model(docs).keep(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of exact or near copies."""
+    """Keep the document with the smallest id from each group of exact or near copies.
+
+    A repeated row stays once, texts without words are one group, and rows without an id go.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw whole documents to the sources' weights, shuffled; each comes up to three times."""
-    return plan_mix(docs, SOURCE_WEIGHTS).documents(whole=True, with_places=False)
+    """Draw whole documents to the sources' weights, shuffled; each comes up to three times.
+
+    Each partition is one shard. Null is a source like any other, a repeated row counts once, and
+    texts without words are never drawn.
+    """
+    mix = plan_mix(docs, SOURCE_WEIGHTS, min_shards=MIN_SHARDS)
+    return mix.documents(whole=True, with_places=False)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every row's text by its `ids`, checked by decoding, and their number `n_tokens`."""
+    """Replace every row's text by its `ids`, checked by decoding, and their number `n_tokens`.
+
+    Given columns of those two names are replaced too. A null or empty text has no ids, and
+    repeated rows stay.
+    """
     encoded = byte_bpe.encode(docs, tokenizer_path(RANK_FILE), verify=True)
     return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("long"))
 
@@ -64,16 +89,26 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the table `documents`, and return the last one's result.
 
-    Each stage writes a new table of its name under `output`, by default in the shared folder.
+    Each stage writes a table of its name under `output`, by default in the shared folder. A table
+    appears only once it is complete, so a stopped run resumes at the first stage without one. An
+    `output` that holds the run of other input files is refused.
     """
-    folder = output or scratch_path(spark, "corpus")
+    folder = RunFolder(spark, output or scratch_path(spark, "corpus"), _digest(spark, sf_dir))
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = folder.write(name, lambda draft: stage(spark, docs, sf_dir).write.parquet(draft))
+        _log.info("The stage %s is finished: %s", name, path)
+        docs = spark.read.parquet(path)
     return docs
 
 
+def _digest(spark: SparkSession, sf_dir: str) -> str:
+    """Stands for the names, sizes and times of the input files, none of which is opened."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return digest_of(files.select("path", "length", "modificationTime"))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a mix of token ids.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
