@@ -2,9 +2,11 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from formlearn.runtime import small_table
-from tests.llm.support import by_id, documents, with_clashing_columns
+from tests.llm.support import LONG_TEXT, ODD_TEXTS, by_id, documents, with_clashing_columns
 from tests.llm.test_byte_bpe import library_ids, ranks_of
 
 
@@ -41,6 +43,37 @@ def test_each_stage_acts_on_all_that_the_last_one_kept(spark, sample, tmp_path):
     assert [row.ids for row in rows] == library_ids(ranks_of(), [texts[row.doc_id] for row in rows])
 
 
+def test_odd_texts_run_through_and_a_stopped_run_resumes(spark, tmp_path, monkeypatch):
+    texts, output = [*ODD_TEXTS, LONG_TEXT], str(tmp_path / "out")
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = small_table(spark, [], "doc_id long, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    started = []
+
+    def watched(name: str, stage):
+        def run_stage(*given):
+            started.append(name)
+            if len(started) == 4:
+                raise InterruptedError
+            return stage(*given)
+
+        return name, run_stage
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+    rows = by_id(corpus_pipeline.run(spark, str(tmp_path), output))
+    assert started == [*names[:4], *names[3:]]
+    assert spark.read.parquet(f"{output}/language_id").count() == len(texts) - 3
+    assert [row.doc_id for row in rows] == [*range(3, 11), 12]
+    assert [row.ids for row in rows] == library_ids(ranks_of(), [texts[row.doc_id] for row in rows])
+
+    labels.write.mode("append").parquet(str(tmp_path / "labels.parquet"))
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path, monkeypatch, capsys):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     small_table(spark, [], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
