@@ -24,17 +24,27 @@ from formlearn.llm.columns import (
 SYMBOL = r"[#*$%&|<>]"
 LINE_FAULTS = ("navigation", "boilerplate", "punctuation")
 
-# Lines that are no more than the caption of a link or button.
+# Lines that are no more than the caption of a link or button, in English, German, French and
+# Spanish.
 NAVIGATION_LABELS = (
     "back to top", "click here", "contact us", "continue reading", "home", "load more", "log in",
     "menu", "next", "previous", "read more", "search", "share", "sign in", "sign up",
     "skip to content",
+    "anmelden", "hier klicken", "mehr laden", "menü", "nach oben", "startseite", "weiterlesen",
+    "accueil", "cliquez ici", "en savoir plus", "haut de page", "lire la suite", "se connecter",
+    "haz clic aquí", "iniciar sesión", "inicio", "leer más", "menú", "volver arriba",
 )
-# Phrases of notices that sites put around their content.
+# Phrases of notices that sites put around their content, in the same languages.
 BOILERPLATE_PHRASES = (
     "©", "all rights reserved", "cookie policy", "copyright (c)", "enable javascript",
-    "licensed under", "lorem ipsum", "our newsletter", "privacy policy",
-    "spdx-license-identifier", "terms of service", "terms of use", "use cookies", "uses cookies",
+    "licensed under", "lorem ipsum", "our newsletter", "privacy policy", "site uses cookies",
+    "spdx-license-identifier", "terms of service", "terms of use", "we use cookies",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "verwendet cookies",
+    "wir verwenden cookies",
+    "mentions légales", "nous utilisons des cookies", "politique de confidentialité",
+    "site utilise des cookies", "tous droits réservés",
+    "aviso legal", "política de privacidad", "todos los derechos reservados", "utiliza cookies",
+    "utilizamos cookies",
 )
 
 _SEPARATOR = r"[|•·]|\s[>»›/]\s"
@@ -71,18 +81,22 @@ class QualityRules:
         length, n_separators = F.length(line), F.regexp_count(line, F.lit(_SEPARATOR))
         is_menu = (n_separators >= 2) & (length <= self.max_menu_item_chars * (n_separators + 1))
         is_label = F.btrim(F.lower(line), F.lit(" .…!:<>«»")).isin(*self.navigation_labels)
-        mentions = (F.lower(line).contains(phrase) for phrase in self.boilerplate_phrases)
+        # Inside a lambda, the line is lower-cased once instead of once per phrase.
+        is_notice = F.exists(F.array(F.lower(line)), lambda lowered: self._has_phrase(lowered))
         is_short = length <= self.max_notice_chars
         clutter_limit = F.greatest(length * self.max_clutter_share, F.lit(2))
         # Nearly every line closes with a full stop, which spares searching its second half.
         is_prose = line.endswith(".") | F.right(line, F.ceil(length / 2)).rlike(_SENTENCE_END)
         return (
             F.when(is_menu | (is_short & is_label), "navigation")
-            .when(is_short & reduce(or_, mentions, F.lit(False)), "boilerplate")
+            .when(is_short & is_notice, "boilerplate")
             .when(~is_prose, "punctuation")
             .when(F.regexp_count(line, F.lit(_CLUTTER)) > clutter_limit, "punctuation")
         )
 
+    def _has_phrase(self, lowered: Column) -> Column:
+        return reduce(or_, map(lowered.contains, self.boilerplate_phrases), F.lit(False))
+
 
 def judge_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text"
@@ -99,7 +113,8 @@ def judge_quality(
     - `kept`: not `base_failed`, and no more than `max_lost_share` was lost.
 
     Null counts as the empty text, which has all measures 0 and isn't kept. Repeated rows stay, an
-    empty table stays empty, and the results replace columns of the same name.
+    empty table stays empty, and the results replace columns of the same name. A long text is
+    judged whole in one task, which sorts its three-word windows in memory.
     """
     return restore(_judged(docs, rules, text), docs, _RESULTS)
 

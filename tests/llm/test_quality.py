@@ -62,6 +62,14 @@ def test_each_line_gets_its_fault(spark):
         "Read more...": "navigation",
         "© 2020 Nobody. All Rights Reserved.": "boilerplate",
         "We use cookies to improve this site.": "boilerplate",
+        "This website uses cookies.": "boilerplate",
+        "Bakers often use cookies as a pie crust.": None,
+        "Alle Rechte vorbehalten.": "boilerplate",
+        "TOUS DROITS RÉSERVÉS.": "boilerplate",
+        "Lea nuestra política de privacidad.": "boilerplate",
+        "Weiterlesen…": "navigation",
+        "Lire la suite !": "navigation",
+        "Leer más...": "navigation",
         "Ok. a heading without any full stop": "punctuation",
         "BUY!! NOW!! CHEAP!!": "punctuation",
         "one### two$$$ three%%% four.": "punctuation",
