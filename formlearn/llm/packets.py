@@ -31,11 +31,28 @@ def levels_of(root: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[list[Lev
     levels, node = [], root
     for labels in columns:
         n_bits = int(labels.max(initial=0)).bit_length()
-        keys, node = np.unique_inverse(node << n_bits | labels)
+        keys, node = _distinct(node << n_bits | labels)
         levels.append(Level(keys >> n_bits, keys & (1 << n_bits) - 1))
     return levels, node
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct non-negative keys in order, and each key's place among them.
+
+    NumPy sorts values several times faster than positions, so a key carries its position in its
+    lowest bits wherever both fit one word.
+    """
+    n_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + n_bits > 64:
+        return np.unique_inverse(keys)
+    tagged = (keys << n_bits | np.arange(len(keys))).view(np.uint64)
+    tagged.sort()
+    ordered, places = (tagged >> n_bits).view(np.int64), np.empty_like(keys)
+    is_new = run_starts(ordered)
+    places[tagged.view(np.int64) & (1 << n_bits) - 1] = np.cumsum(is_new) - 1
+    return ordered[np.flatnonzero(is_new)], places
+
+
 def paths_of(levels: Sequence[Level]) -> list[np.ndarray]:
     """For each node of the last level, its root and then the labels on the way down to it."""
     node, *path = levels[-1]
