@@ -14,12 +14,14 @@ whose path ends there. N-grams go to the shards; the model stays where it is.
 """
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlearn.llm.batches import Batches, per_worker, rebatched
@@ -49,6 +51,9 @@ from formlearn.operators.matrices import with_columns
 from formlearn.runtime import scratch_path
 from formlearn.sources import files
 
+PRIOR = 256.0
+STEPS_PER_DECADE = 256
+SHARD_TOKENS = 2**20
 BLOCK_BYTES = 6 << 20
 
 _MAX_HOT_PAIRS = 2**20
@@ -140,14 +145,17 @@ class NgramModel:
         )
         with working_folder(docs.sparkSession) as work:
             with working_folder(docs.sparkSession) as draft:
-                blocks = stored(in_blocks(docs, block_bytes), f"{draft}/blocks")
-                n_blocks = blocks.count()
-                encoded = stored(vocabulary.encode(blocks, n_blocks, block_bytes), f"{work}/ids")
-            scored = stored(self._scored(encoded, n_blocks, block_bytes))
-        return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+                blocks = stored(in_blocks(docs, F.lit(False), block_bytes), f"{draft}/blocks")
+                encoded = vocabulary.encode(blocks, blocks.count(), block_bytes)
+                encoded = stored(encoded, f"{work}/ids")
+            return self.score_blocks(encoded, block_bytes)
+
+    def score_blocks(self, encoded: DataFrame, block_bytes: int) -> DataFrame:
+        """`score` for stored blocks of this model's ids.
 
-    def _scored(self, encoded: DataFrame, n_blocks: int, block_bytes: int) -> DataFrame:
-        """A block scores its tokens as the outline alone would, and the shards send corrections."""
+        A block scores its tokens as the outline alone would, and the shards send corrections.
+        """
+        n_blocks = encoded.count()
         outline = per_worker(encoded.sparkSession, _Outline, *_fields(self.outline))
 
         def ask(batches: Batches) -> Batches:
@@ -178,7 +186,8 @@ class NgramModel:
         )
         summaries = encoded.mapInArrow(summarize, f"{_SUMMARY}, block long, place long, steps long")
         paired = summaries.groupBy("block").cogroup(answers.groupBy("block"))
-        return paired.applyInArrow(correct, f"{_SUMMARY}, score double")
+        scored = stored(paired.applyInArrow(correct, f"{_SUMMARY}, score double"))
+        return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
 def _summary(outline: _Outline, block: pa.RecordBatch) -> pa.RecordBatch:
@@ -224,9 +233,9 @@ def _corrections(outline: _Outline, trie: Trie, packets: pa.RecordBatch) -> pa.R
 def fit_ngram_model(
     docs: DataFrame,
     path: str | None = None,
-    prior: float = 256.0,
-    steps_per_decade: int = 256,
-    shard_tokens: int = 2**20,
+    prior: float = PRIOR,
+    steps_per_decade: int = STEPS_PER_DECADE,
+    shard_tokens: int = SHARD_TOKENS,
     block_bytes: int = BLOCK_BYTES,
 ) -> NgramModel:
     """Count all words, pairs and triples of `docs` (`doc_id`, `text`) and store their model.
@@ -238,6 +247,40 @@ def fit_ngram_model(
     An empty table gives a model that knows nothing and scores every text 0. `shard_tokens` and
     `block_bytes` bound a task's memory and change no score.
     """
+    settings = prior, steps_per_decade, shard_tokens, block_bytes
+    with _fitted(docs, F.lit(False), path, *settings) as (model, _):
+        return model
+
+
+def fit_and_score(
+    docs: DataFrame,
+    held_out: Column,
+    path: str | None = None,
+    prior: float = PRIOR,
+    steps_per_decade: int = STEPS_PER_DECADE,
+    shard_tokens: int = SHARD_TOKENS,
+    block_bytes: int = BLOCK_BYTES,
+) -> tuple[NgramModel, DataFrame]:
+    """`fit_ngram_model` on the rows that aren't `held_out`, and its `score` of all rows.
+
+    The texts are read, cut into words and looked up once for both. Null isn't held out.
+    """
+    settings = prior, steps_per_decade, shard_tokens, block_bytes
+    with _fitted(docs, held_out, path, *settings) as (model, encoded):
+        return model, model.score_blocks(encoded, block_bytes)
+
+
+@contextmanager
+def _fitted(
+    docs: DataFrame,
+    held_out: Column,
+    path: str | None,
+    prior: float,
+    steps_per_decade: int,
+    shard_tokens: int,
+    block_bytes: int,
+) -> Iterator[tuple[NgramModel, DataFrame]]:
+    """The stored model, and all texts as blocks of its ids, which are removed afterwards."""
     spark = docs.sparkSession
     if prior <= 0 or steps_per_decade < 1:
         raise ValueError("The prior and the steps per decade must be positive.")
@@ -246,20 +289,26 @@ def fit_ngram_model(
     path = files.make_folder(spark, path or scratch_path(spark, "ngram-model"))
     with working_folder(spark) as work:
         with working_folder(spark) as draft:
-            blocks = stored(in_blocks(docs, block_bytes), f"{draft}/blocks")
+            blocks = stored(in_blocks(docs, held_out, block_bytes), f"{draft}/blocks")
             vocabulary = learn_vocabulary(blocks, f"{path}/words", draft, shard_tokens // 4)
             encoded = stored(vocabulary.encode(blocks, blocks.count(), block_bytes), f"{work}/ids")
-        encoded, frequencies = encoded.drop("doc_ids"), vocabulary.frequencies
-        hot = _hot_contexts(encoded, frequencies, shard_tokens // 8)
+        learned = encoded.where("n_learned > 0").drop("doc_ids")
+        frequencies = vocabulary.frequencies
+        hot = _hot_contexts(learned, frequencies, shard_tokens // 8)
         n_shards = 1 + frequencies.n_tokens // shard_tokens
         outline = _Outline(*frequencies, *hot, n_shards, prior, steps_per_decade)
         shards = Shards(files.make_folder(spark, f"{path}/ngrams"), n_shards)
-        stored(_write_shards(encoded, outline, shards, shard_tokens), f"{path}/sizes")
+        stored(_write_shards(learned, outline, shards, shard_tokens), f"{path}/sizes")
+
+        # This comes last, so that a model whose fit was stopped can't be loaded.
+        about = {"n_word_shards": vocabulary.shards.n_shards, "outline": _fields(outline)}
+        files.write_text(spark, f"{path}/model.json", json.dumps(about, default=np.ndarray.tolist))
+        yield NgramModel(path, vocabulary.shards.n_shards, outline), encoded
+
 
-    # This comes last, so that a model whose fit was stopped can't be loaded.
-    about = {"n_word_shards": vocabulary.shards.n_shards, "outline": _fields(outline)}
-    files.write_text(spark, f"{path}/model.json", json.dumps(about, default=np.ndarray.tolist))
-    return NgramModel(path, vocabulary.shards.n_shards, outline)
+def _learned_tokens(blocks: Batches) -> Iterator[np.ndarray]:
+    for block in one_by_one(blocks):
+        yield unpack_varints(block["tokens"])[: block["n_learned"][0].as_py()]
 
 
 def _fields(outline: _Outline) -> list:
@@ -274,8 +323,7 @@ def _hot_contexts(
     n_hot = int(frequencies.first_ids[1:][frequencies.counts[1:] <= limit][0])
 
     def count(batches: Batches) -> Batches:
-        for block in one_by_one(batches):
-            w = unpack_varints(block["tokens"])
+        for w in _learned_tokens(batches):
             both = np.flatnonzero(np.maximum(np.roll(w, 1), w) < n_hot)
             yield pa.record_batch([*np.unique_counts(w[both - 1] * n_hot + w[both])], ["pair", "n"])
 
@@ -291,8 +339,8 @@ def _write_shards(
     shared = per_worker(encoded.sparkSession, _Outline, *_fields(outline))
 
     def count(batches: Batches) -> Batches:
-        for block in one_by_one(batches):
-            levels, leaf = shared().tree_of(unpack_varints(block["tokens"]))
+        for tokens in _learned_tokens(batches):
+            levels, leaf = shared().tree_of(tokens)
             counts = np.bincount(leaf)
             yield to_packets(0, [*levels, Level(np.arange(len(counts)), counts)])
 

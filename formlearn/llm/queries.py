@@ -10,7 +10,7 @@ from formlearn.llm import byte_bpe
 from formlearn.llm.divergence import audit_sources
 from formlearn.llm.language import fit_language_model
 from formlearn.llm.mixing import cyclic_weights, plan_mix
-from formlearn.llm.ngram_model import fit_ngram_model
+from formlearn.llm.ngram_model import fit_and_score
 from formlearn.llm.quality import judge_quality
 from formlearn.llm.simhash import near_duplicate_groups
 from formlearn.llm.tables import read_corpus
@@ -115,8 +115,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every text's probability under a trigram model of six sevenths of the documents."""
     docs, held_out = read_corpus(spark, folder, "documents"), is_held_out(one_in=7)
-    model = fit_ngram_model(docs.where(~held_out))
-    return model.score(docs).select(
+    model, scores = fit_and_score(docs, held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

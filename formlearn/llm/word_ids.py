@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlearn.llm.batches import Batches, rebatched, split_words
@@ -59,20 +59,22 @@ class Frequencies(NamedTuple):
         return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
 
 
-def in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+def in_blocks(docs: DataFrame, held_out: Column, block_bytes: int) -> DataFrame:
     """A row per `block` of whole texts, which must be stored for its number to stay the same.
 
     `words` has the block's distinct hashes by falling `counts`. `tokens` packs each word's place
-    there, from 1, with `END` after each text. A to Z are lower-cased.
+    there, from 1, with `END` after each text. A to Z are lower-cased. The `held_out` texts add
+    nothing to the counts, and come after the `n_learned` tokens of the others.
     """
 
     def cut(batches: Batches) -> Batches:
         for batch in rebatched(batches, "text", block_bytes):
+            batch, n_docs = batch.sort_by("held_out"), batch["held_out"].false_count
             found, offsets = split_words(pc.ascii_lower(batch["text"]))
             found = found.cast(pa.binary()).dictionary_encode()
             spellings, codes = found.dictionary.to_numpy(False), found.indices.to_numpy()
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64) >> 2
-            counts = np.bincount(codes)
+            counts = np.bincount(codes[: offsets[n_docs]], minlength=len(hashes))
             order = np.argsort(-counts)
             tokens = np.insert((np.argsort(order) + 1)[codes], offsets[1:], END)
             yield pa.record_batch(
@@ -81,13 +83,19 @@ def in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                     "words": to_lists(hashes.view(np.int64)[order], [len(order)]),
                     "counts": to_lists(counts[order], [len(order)]),
                     "tokens": pack_varints(tokens, [0, len(tokens)]),
+                    "n_learned": [offsets[n_docs] + n_docs],
                 }
             )
         pa.default_memory_pool().release_unused()
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-    schema = "doc_ids array<long>, words array<long>, counts array<long>, tokens binary"
-    return texts.mapInArrow(cut, schema).withColumn("block", F.monotonically_increasing_id())
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        text_or_empty("text").alias("text"),
+        held_out.eqNullSafe(True).alias("held_out"),
+    )
+    lists = "doc_ids array<long>, words array<long>, counts array<long>"
+    blocks = texts.mapInArrow(cut, f"{lists}, tokens binary, n_learned long")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def one_by_one(batches: Batches) -> Batches:
@@ -103,7 +111,7 @@ class Vocabulary:
     frequencies: Frequencies
 
     def encode(self, blocks: DataFrame, n_blocks: int, block_bytes: int) -> DataFrame:
-        """`block`, `doc_ids` and `tokens` of stored blocks, with ids in place of the own places."""
+        """Stored blocks without their lists of words, and with ids as their `tokens`."""
         n_shards, unknown_id = self.shards.n_shards, self.frequencies.unknown_id
 
         def in_asking_order(block: pa.RecordBatch) -> tuple[np.ndarray, Level]:
@@ -129,7 +137,7 @@ class Vocabulary:
             ids[order + 1] = unpack_varints(answers.sort_by("shard")["ids"].combine_chunks())
             tokens = ids[unpack_varints(block["tokens"])]
             packed = pack_varints(tokens, [0, len(tokens)])
-            return own.select(["block", "doc_ids"]).append_column("tokens", packed)
+            return own.select(["block", "doc_ids", "n_learned"]).append_column("tokens", packed)
 
         asks = blocks.select("block", "words").mapInArrow(ask, packet_schema(1))
         replies = "block long, shard long, ids binary"
@@ -137,7 +145,8 @@ class Vocabulary:
         n_tasks = max(blocks.sparkSession.sparkContext.defaultParallelism, n_blocks // 4)
         sides = (side.repartition(n_tasks, "block") for side in (blocks.drop("counts"), answers))
         paired = next(sides).groupBy("block").cogroup(next(sides).groupBy("block"))
-        return paired.applyInArrow(translate, "block long, doc_ids array<long>, tokens binary")
+        schema = "block long, doc_ids array<long>, n_learned long, tokens binary"
+        return paired.applyInArrow(translate, schema)
 
 
 def _hashes_per_shard(n_shards: int) -> int:
@@ -151,10 +160,11 @@ def learn_vocabulary(blocks: DataFrame, folder: str, work: str, shard_words: int
     """
     spark = blocks.sparkSession
     listed = blocks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "n")
-    counted = stored(listed.groupBy("word").agg(F.sum("n").alias("n")), f"{work}/counts")
+    learned = listed.where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = stored(learned, f"{work}/counts")
     classes = counted.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     counts, sizes = (column.to_numpy() for column in classes.columns)
-    n_docs = blocks.agg(F.sum(F.size("doc_ids"))).first()[0] or 0
+    n_docs = (blocks.agg(F.sum("n_learned")).first()[0] or 0) - counts @ sizes
     frequencies = Frequencies(np.cumsum([0, 1, *sizes]), np.array([n_docs, *counts, 0]))
     shards = Shards(files.make_folder(spark, folder), 1 + frequencies.n_distinct // shard_words)
     span, shared = _hashes_per_shard(shards.n_shards), spark.sparkContext.broadcast((counts, sizes))

@@ -11,9 +11,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from formlearn.llm.elias_fano import EliasFano, PackedInts
-from formlearn.llm.ngram_model import NgramModel, fit_ngram_model
+from formlearn.llm.ngram_model import NgramModel, fit_and_score, fit_ngram_model
 from formlearn.llm.packets import from_packets, levels_of, paths_of, to_packets
 from formlearn.llm.queries import language_model_scores
 from formlearn.llm.tries import Shards, encode_trie
@@ -105,6 +106,25 @@ def test_paths_survive_packets_and_are_found_in_a_mapped_trie(tmp_path):
         assert np.array_equal(trie.values[depth - 1][nodes[nodes >= 0]], -labels)
 
 
+@pytest.mark.parametrize("n_bits", [1, 53, 54, 55, 62])
+def test_distinct_labels_are_numbered_whether_or_not_their_places_fit_beside_them(n_bits):
+    labels = 2**n_bits - 1 - np.random.default_rng(3).integers(0, 2, 1000) * 2 ** (n_bits - 1)
+    (level,), leaf = levels_of(np.zeros(1000, int), [labels])
+    assert level.label.tolist() == sorted(set(labels.tolist()))
+    assert np.array_equal(level.label[leaf], labels)
+
+
+@pytest.mark.parametrize("n_learned", [0, 8])
+def test_held_out_texts_are_scored_but_teach_nothing(spark, n_learned):
+    texts = [*ODD_TEXTS, "only held out", "only held out", *ODD_TEXTS]
+    docs, held_out = documents(spark, texts), F.when(F.col("doc_id") >= n_learned, True)
+    model, scores = fit_and_score(with_clashing_columns(docs), held_out, block_bytes=64)
+    plain = PlainModel(texts[:n_learned])
+    assert model.train_tokens == plain.as_context[()]
+    for row, text in zip(by_id(scores), texts, strict=True):
+        plain.check(row, text)
+
+
 def test_the_report_equals_the_formulas_without_the_held_out_texts(spark, sample):
     texts, rows = sample_texts(sample), by_id(language_model_scores(spark, sample))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 7 == 2) for row in rows)
