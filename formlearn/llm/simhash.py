@@ -17,7 +17,7 @@ from formlearn.llm.batches import with_kernel
 from formlearn.llm.columns import aside_name, restore, set_aside, text_or_empty
 from formlearn.llm.components import connected_components
 from formlearn.llm.popcount_grid import spanning_links
-from formlearn.operators.joins import salted_join
+from formlearn.operators.joins import MAX_BROADCAST_ROWS, lookup_join, salted_join
 from formlearn.operators.ranking import first_per_group
 from formlearn.runtime import materialize
 
@@ -78,14 +78,27 @@ def group_fingerprints(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, kept_groups: int | None = None
+    docs: DataFrame,
+    shingle_words: int = 3,
+    max_distance: int = 3,
+    kept_groups: int | None = None,
+    max_broadcast_ids: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """One unchanged row for each of the `near_duplicate_groups`: that with the smallest id.
 
-    Of rows that share this id, the one with the smallest text stays.
+    Of rows that share this id, the one with the smallest text stays. While at most
+    `max_broadcast_ids` ids go or are repeated, only the texts of repeated ids are shuffled.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, kept_groups)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    work = set_aside(docs, doc_id=F.col("doc_id").cast("long"))
-    kept = work.join(firsts, "doc_id")
-    return restore(first_per_group(kept, ["doc_id"], [aside_name(docs, "text")]), docs)
+    per_id = groups.groupBy("doc_id").agg(
+        F.expr("bool_or(doc_id = component_id) AS is_first"), F.count("*").alias("n_rows")
+    )
+    exceptions = materialize(per_id.where("NOT is_first OR n_rows > 1").drop("n_rows"))
+
+    work = set_aside(docs, doc_id=F.col("doc_id").cast("long")).where("doc_id IS NOT NULL")
+    text = aside_name(docs, "text")
+    marked = lookup_join(work, exceptions, ["doc_id"], text, "left", max_broadcast_ids)
+    kept = marked.where("is_first IS NULL")
+    if not exceptions.where("is_first").isEmpty():
+        kept = kept.unionByName(first_per_group(marked.where("is_first"), ["doc_id"], [text]))
+    return restore(kept, docs)

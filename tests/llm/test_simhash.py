@@ -28,6 +28,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
+from tests.support import physical_plan
 from tests.support import spark_setting
 
 
@@ -124,6 +125,21 @@ def test_of_two_alike_texts_with_one_id_the_smaller_stays(spark):
     assert [row.text for row in kept.collect()] == ["SAME ROW"]
 
 
+@pytest.mark.parametrize("max_broadcast_ids", [0, 100])
+def test_copies_go_alike_with_and_without_a_broadcast(spark, max_broadcast_ids):
+    texts = ["a b c", "A B C", "d e f", "d e f", "g h i", "a b c", "j k l"]
+    docs = documents(spark, texts, ids=[1, 2, 3, 3, 4, 2, None])
+    kept = drop_near_duplicates(docs, max_broadcast_ids=max_broadcast_ids)
+    assert [row[:2] for row in by_id(kept)] == [(1, "a b c"), (3, "d e f"), (4, "g h i")]
+
+
+def test_a_few_copies_go_without_shuffling_any_text(spark, sample):
+    kept = drop_near_duplicates(spark.read.parquet(f"{sample}/documents.parquet"))
+    assert "hashpartitioning" not in physical_plan(kept)
+    groups = brute_force_groups(list(map(plain_fingerprint, sample_texts(sample))), 3)
+    assert [row.doc_id for row in by_id(kept)] == sorted(set(groups))
+
+
 def test_a_long_chain_and_a_hub_become_two_components(spark):
     nodes = random.Random(0).sample(range(200), 200)
     links = [*itertools.pairwise(nodes), *((900, spoke) for spoke in range(500, 800)), (7, 7)]
