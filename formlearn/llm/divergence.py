@@ -80,8 +80,15 @@ def _totals(docs: DataFrame, stripes: DataFrame) -> DataFrame:
 
 
 def _in_buckets(stripes: DataFrame, totals: DataFrame, bucket_counts: int) -> DataFrame:
-    """Each language's stripes dealt into buckets, each of which also gets a copy of the totals."""
-    sized = totals.withColumn("n_buckets", F.expr(f"1 + n_counts div {bucket_counts}"))
+    """Each language's stripes dealt into buckets, each of which also gets a copy of the totals.
+
+    A language that would fit one bucket is still spread over the shuffle's partitions, as long as a
+    bucket holds several times more counts than the pairs of sources that it returns.
+    """
+    n_partitions = int(stripes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    worthwhile = f"least({n_partitions}, n_counts div (4L * size(sources) * size(sources)))"
+    n_buckets = F.expr(f"greatest(1 + n_counts div {bucket_counts}, {worthwhile})")
+    sized = totals.withColumn("n_buckets", n_buckets)
     placed = lookup_join(stripes, sized.select("lang", "n_buckets"), ["lang"], "term")
     own = placed.withColumn("bucket", F.pmod(F.xxhash64("term"), "n_buckets"))
     copies = sized.withColumn("bucket", F.expr("explode(sequence(0L, n_buckets - 1))"))
