@@ -30,9 +30,8 @@ def sample_folder(name: str) -> str:
 def duck_rows(folder: str, statement: str) -> pa.Table:
     """Run SQL in DuckDB with the tables of `folder` as views."""
     with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as database:
-        for name in TABLE_SCHEMAS:
-            if Path(folder, f"{name}.parquet").exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(statement).to_arrow_table()
 
 
