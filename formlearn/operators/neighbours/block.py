@@ -33,7 +33,7 @@ class Hits(NamedTuple):
     squared_distance: np.ndarray
 
 
-_NO_HITS = Hits(np.empty(0, int), np.empty(0, int), np.empty(0))
+NO_HITS = Hits(np.empty(0, int), np.empty(0, int), np.empty(0))
 
 
 def group_copies(vectors: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,11 +94,11 @@ class Block:
         scores = np.empty(min(len(queries), _QUERIES_PER_STEP) * len(self._slabs[0][1]), np.float32)
         found = []
         for step in slices(len(queries), _QUERIES_PER_STEP):
-            best = _NO_HITS
+            best = NO_HITS
             for slab in self._slabs:
                 query, row = self._candidates(queries[step], bounds[step], *slab, scores)
                 measured = Hits(query, row, self._measure(queries[step], query, row))
-                best = _nearest_of([best, measured], self._ids, self._k, bounds[step])
+                best = nearest_of([best, measured], self._ids, self._k, bounds[step])
             found.append(best._replace(query=best.query + step.start))
         return Hits(*map(np.concatenate, zip(*found)))
 
@@ -109,7 +109,7 @@ class Block:
 
         Of this block's equal vectors, only the `k` with the lowest ids get hits.
         """
-        sides = [([_NO_HITS], self._ids, bounds.copy()), ([_NO_HITS], ids, own_bounds.copy())]
+        sides = [([NO_HITS], self._ids, bounds.copy()), ([NO_HITS], ids, own_bounds.copy())]
         for step, (rows, screen) in product(slices(len(ids), _QUERIES_PER_STEP), self._slabs):
             coarse, lengths = self._coarse(vectors[step])
             lower = np.column_stack([coarse, np.ones(len(coarse), np.float32)]) @ screen.T
@@ -123,8 +123,8 @@ class Block:
                 within = np.flatnonzero(distance <= limits[query])
                 held.append(Hits(query[within], row[within], distance[within]))
                 if sum(len(hits.row) for hits in held[1:]) > _MAX_UNSORTED_HITS:
-                    held[:] = [_nearest_of(held, row_ids, self._k, limits)]
-        return [_nearest_of(held, row_ids, self._k, limits) for held, row_ids, limits in sides]
+                    held[:] = [nearest_of(held, row_ids, self._k, limits)]
+        return [nearest_of(held, row_ids, self._k, limits) for held, row_ids, limits in sides]
 
     def _coarse(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         centred = np.clip(vectors - self._centre, -_SCREEN_RANGE, _SCREEN_RANGE)
@@ -168,7 +168,7 @@ class Block:
         return distance.round(DISTANCE_DECIMALS)
 
 
-def _nearest_of(found: list[Hits], ids: np.ndarray, k: int, bounds: np.ndarray) -> Hits:
+def nearest_of(found: list[Hits], ids: np.ndarray, k: int, bounds: np.ndarray) -> Hits:
     """Each query's first `k` hits. Where it has that many, its bound is tightened in place."""
     query, row, distance = map(np.concatenate, zip(*found))
     order = np.lexsort((ids[row], distance, query))

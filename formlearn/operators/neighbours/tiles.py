@@ -4,11 +4,13 @@ With well over a hundred features, geometry rules out almost no part of the trai
 query meets every block. What can be saved is traffic: vectors travel sparse, equal queries travel
 once, and a tile serves all views. A query also carries its k-th distance so far, and tiles answer
 only with what beats it. Blocks are random samples, so after m of them another one has about k / m
-such hits. Each round quadruples the blocks met, and thus returns about 3k hits per query.
+such hits. A round at most quadruples the blocks met, and thus returns up to about 3k hits per
+query. Late rounds meet a fixed number of blocks, so that none copies the queries without bound.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,37 +20,47 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from formlearn.operators.joins import MAX_TILE_TASKS, salted_join, visit_blocks
-from formlearn.operators.matrices import pack_sparse, to_matrix, unpack_sparse, with_columns
+from formlearn.operators.matrices import pack_sparse, to_matrix, with_columns
 from formlearn.operators.neighbours import hit_lists
-from formlearn.operators.neighbours.block import Block, View, narrowed
-from formlearn.operators.neighbours.hit_lists import Bounds
+from formlearn.operators.neighbours.block import View
+from formlearn.operators.neighbours.sides import Side
 from formlearn.operators.ranking import first_per_group
 from formlearn.runtime import materialize
 
 _HITS_PER_TILE = 2**22
 _GROWTH_PER_ROUND = 4
+_MAX_BLOCKS_PER_ROUND = 64
+# A tile's time, all of which a lost executor wastes, grows with the square of this.
+_MAX_PARTS_PER_SIDE = 4
+# What a row takes in a task beside its vector: ids, label and bounds.
+_ROW_BYTES = 64
 
 
 class TileIndex:
-    """The `n_rows` rows `(row_id, label, features)` of `train`, hashed into stored blocks."""
+    """The `n_rows` rows `(row_id, label, features)` of `train`, hashed into stored blocks.
+
+    A block takes the memory of `block_rows` dense rows. It has more rows if they are sparse.
+    """
 
     def __init__(self, train: DataFrame, k: int, width: int, n_rows: int, block_rows: int):
-        self._k, self._width, self._block_rows = k, width, block_rows
-        self._n_blocks = math.ceil(n_rows / block_rows)
-        block = F.pmod(F.xxhash64("row_id"), self._n_blocks)
-        self._blocks = materialize(packed(train, width).withColumn("block", block))
+        self._k, self._width, self._dense_rows = k, width, block_rows
+        stored = materialize(packed(train, width))
+        self._n_blocks = math.ceil(n_rows / self._side_rows(stored))
+        self._blocks = stored.withColumn("block", F.pmod(F.xxhash64("row_id"), self._n_blocks))
 
     def search(self, queries: DataFrame, views: Sequence[View]) -> DataFrame:
         """Each query's `neighbours` by `view_no`."""
-        lane_rows = min(self._block_rows, 1 + _HITS_PER_TILE // (self._k * len(views)))
+        shape = self._k, self._width, self._dense_rows
 
-        def visit(visitors: DataFrame, blocks: range) -> DataFrame:
+        def visit(lane_rows: int, visitors: DataFrame, blocks: range) -> DataFrame:
             visits = visitors.withColumn("block", _each_of(blocks))
             members = self._blocks.where(F.col("block").between(blocks[0], blocks[-1]))
-            return hits_in_blocks(visits, members, views, self._k, self._width, lane_rows)
+            return hits_in_blocks(visits, members, views, *shape, lane_rows)
 
         def find(distinct: DataFrame) -> DataFrame:
-            return self._in_rounds(materialize(distinct), visit, self._n_blocks)
+            visitors = materialize(distinct)
+            lane_rows = min(self._side_rows(visitors), 1 + _HITS_PER_TILE // (self._k * len(views)))
+            return self._in_rounds(visitors, partial(visit, lane_rows), self._n_blocks)
 
         return once_per_vector(queries, self._width, find)
 
@@ -65,24 +77,34 @@ class TileIndex:
         answers = of_vector.selectExpr("digest AS visitor", "neighbours")
         return once_per_vector(rows, self._width, lambda _: answers)
 
+    def _side_rows(self, stored: DataFrame) -> int:
+        """How many of these rows one side of a tile takes, by their measured sparse size."""
+        n_rows, mean_bytes = stored.agg(F.count("*"), F.avg(F.octet_length("vector"))).first()
+        fitting = int((8 * self._width + _ROW_BYTES) / ((mean_bytes or 0) + _ROW_BYTES))
+        # Sides grow only while two of them still make a tile for every core.
+        cores = stored.sparkSession.sparkContext.defaultParallelism
+        spare = n_rows // (self._dense_rows * math.ceil(math.sqrt(cores)))
+        return self._dense_rows * max(1, min(fitting, spare, _MAX_PARTS_PER_SIDE))
+
     def _in_rounds(
         self, visitors: DataFrame, visit: Callable[[DataFrame, range], DataFrame], n_steps: int
     ) -> DataFrame:
         best, done = hit_lists.merged(visit(visitors, range(1)), self._k), 1
         while done < n_steps:
-            best, steps = materialize(best), range(done, min(n_steps, done * _GROWTH_PER_ROUND))
+            stop = min(n_steps, done * _GROWTH_PER_ROUND, done + _MAX_BLOCKS_PER_ROUND)
+            best, steps = materialize(best), range(done, stop)
             bounded = materialize(hit_lists.with_bounds(visitors, best, self._k))
-            best, done = hit_lists.merged(best.union(visit(bounded, steps)), self._k), steps.stop
+            best, done = hit_lists.merged(best.union(visit(bounded, steps)), self._k), stop
         return hit_lists.as_neighbours(best)
 
     def _meet(self, members: DataFrame, offsets: range) -> DataFrame:
         """The hit lists of the tiles in which each block meets the one `offsets` further on."""
-        k, width, n_blocks = self._k, self._width, self._n_blocks
+        shape, n_blocks = (self._k, self._width, self._dense_rows), self._n_blocks
         schema = hit_lists.list_schema(members, members)
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def compare(rows: pa.Table) -> pa.Table:
-            found = [lists.cast(arrow_schema) for lists in _mutual_hits(rows, k, width)]
+            found = [lists.cast(arrow_schema) for lists in _mutual_hits(rows, *shape)]
             return pa.concat_tables([arrow_schema.empty_table(), *found])
 
         hosts = f"explode(array_distinct(array(block, pmod(block - offset, {n_blocks}))))"
@@ -99,21 +121,13 @@ class TileIndex:
         )
 
 
-def _mutual_hits(rows: pa.Table, k: int, width: int) -> Iterator[pa.Table]:
+def _mutual_hits(rows: pa.Table, k: int, width: int, dense_rows: int) -> list[pa.Table]:
     is_host = pc.field("block") == pc.field("host")
     hosts, guests = rows.filter(is_host), rows.filter(~is_host)
-    if not len(hosts):
-        return
-    vectors, own_bounds = unpack_sparse(hosts["vector"], width), Bounds.of(hosts, 0)
-    block = Block(hosts["row_id"].to_numpy(), vectors, k)
+    side = partial(Side, k=k, width=width, dense_rows=dense_rows, view=range(width))
     if rows["offset"][0].as_py() == 0:
-        yield hit_lists.as_lists(block.nearest(vectors), own_bounds, hosts, hosts, 0)
-    elif len(guests):
-        others = guests["row_id"].to_numpy(), unpack_sparse(guests["vector"], width)
-        bounds = Bounds.of(guests, 0)
-        of_guests, of_hosts = block.nearest_both_ways(*others, bounds[0], own_bounds[0])
-        yield hit_lists.as_lists(of_guests, bounds, guests, hosts, 0)
-        yield hit_lists.as_lists(of_hosts, own_bounds, hosts, guests, 0)
+        return [side(hosts).meet_itself()]
+    return side(hosts).meet(side(guests)) if len(hosts) and len(guests) else []
 
 
 def _each_of(numbers: range) -> Column:
@@ -146,18 +160,25 @@ def once_per_vector(
 
 
 def hits_in_blocks(
-    visits: DataFrame, blocks: DataFrame, views: Sequence[View], k: int, width: int, lane_rows: int
+    visits: DataFrame,
+    blocks: DataFrame,
+    views: Sequence[View],
+    k: int,
+    width: int,
+    dense_rows: int,
+    lane_rows: int | None = None,
 ) -> DataFrame:
-    """For each visit and view, the list of the block's `k` nearest rows within any `bounds`."""
+    """For each visit and view, the list of the block's `k` nearest rows within any `bounds`.
+
+    A tile unpacks `dense_rows` of each side at a time, and takes that many visits or `lane_rows`.
+    """
 
     def compare(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        train, queries = (unpack_sparse(side["vector"], width) for side in (members, visitors))
         found = []
         for view_no, view in enumerate(views):
-            block = Block(members["row_id"].to_numpy(), narrowed(train, view), k)
-            bounds = Bounds.of(visitors, view_no)
-            hits = block.nearest(narrowed(queries, view), bounds.squared_distance)
-            found.append(hit_lists.as_lists(hits, bounds, visitors, members, view_no))
+            shape = k, width, dense_rows, view, view_no
+            found.append(Side(visitors, *shape).visit(Side(members, *shape)))
         return pa.concat_tables(found)
 
-    return visit_blocks(visits, blocks, compare, hit_lists.list_schema(visits, blocks), lane_rows)
+    schema = hit_lists.list_schema(visits, blocks)
+    return visit_blocks(visits, blocks, compare, schema, lane_rows or dense_rows)

@@ -3,6 +3,7 @@ from collections import Counter
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from formlearn.operators.matrices import pack_sparse, unpack_sparse
 from formlearn.operators.neighbours import block, hit_lists, tiles, tuning
 from formlearn.operators.neighbours.block import Block
 from formlearn.operators.neighbours.index import NeighbourIndex
+from formlearn.operators.neighbours.sides import Side
 from formlearn.operators.neighbours.tuning import search_k
 from formlearn.operators.neighbours.voting import vote_for_each_k
 from formlearn.plans import neighbours
@@ -141,6 +143,54 @@ def test_training_rows_find_their_own_neighbours_exactly(spark, kind, n, block_r
     assert _found(index.search(rows, is_train=rows.row_id < n)) == expected
 
 
+def _side(ids: np.ndarray, points: np.ndarray, k: int, dense_rows: int) -> Side:
+    rows = pa.table({"visitor": ids, "row_id": ids, "label": ids, "vector": pack_sparse(points)})
+    return Side(rows, k, points.shape[1], dense_rows, range(points.shape[1]))
+
+
+def _assert_exact(lists: pa.Table, own, members, k: int) -> None:
+    """Compare the list of each vector's copy with the lowest id, which is its last one."""
+    found = {
+        row["visitor"]: list(zip(row["squared_distance"], row["row_id"]))
+        for row in lists.to_pylist()
+    }
+    for vector, visitor in dict(zip(map(tuple, own[1]), own[0])).items():
+        assert found[visitor] == brute_force(*members, np.array(vector), k)
+
+
+@settings(max_examples=40, deadline=None, database=None)
+@given(AWKWARD_POINTS, st.integers(1, 20), st.integers(1, 5))
+def test_sides_of_several_parts_are_exact(points, k, n_parts):
+    ids = np.arange(len(points))[::-1]
+    left, right = ((ids[side::2], points[side::2]) for side in (0, 1))
+    side = partial(_side, k=k, dense_rows=math.ceil(len(left[0]) / n_parts))
+    _assert_exact(side(*left).visit(side(*right)), left, right, k)
+    _assert_exact(side(*left).meet_itself(), left, left, k)
+    of_right, of_left = side(*left).meet(side(*right))
+    _assert_exact(of_left, left, right, k)
+    _assert_exact(of_right, right, left, k)
+
+
+def test_sparse_rows_make_fewer_blocks_and_rounds_stay_short(spark, monkeypatch):
+    n_blocks = 3 + math.isqrt(spark.sparkContext.defaultParallelism)
+    chance, n = np.random.default_rng(5), 4 * 20 * n_blocks
+    points, ids = chance.binomial(2, 0.02, (n + 5, 80)).astype(float), np.arange(n + 5)
+    rows = vector_rows(spark, ids, ids % 3, points)
+    rounds, each_of = [], tiles._each_of
+
+    def recording(blocks):
+        rounds.append(len(blocks))
+        return each_of(blocks)
+
+    monkeypatch.setattr(tiles, "_each_of", recording)
+    monkeypatch.setattr(tiles, "_MAX_BLOCKS_PER_ROUND", 2)
+    index = tiles.TileIndex(rows.where(rows.row_id < n), 7, 80, n, block_rows=20)
+    expected = [brute_force(ids[:n], points[:n], query, 7) for query in points]
+    assert _found(index.search(rows, [range(80)])) == expected
+    assert sum(rounds) == n_blocks and max(rounds) == 2
+    assert _found(index.search_own(rows.where(rows.row_id < n))) == expected[:n]
+
+
 def test_each_pair_of_training_blocks_meets_once(spark, monkeypatch):
     n_tiles, mutual_hits = spark.sparkContext.accumulator(0), tiles._mutual_hits
 
