@@ -1,5 +1,7 @@
 """Streaming jobs under shuffled arrival and crashes on both sides of a batch's commit."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tests.support import (
     rows_of,
     stopped_before_commit,
 )
+from tests.test_compressed_exports import write_compressed
 from tests.test_csv import HEADERS, RECORD, csv_of
 
 FEEDS = {
@@ -129,3 +132,17 @@ def test_files_that_a_stream_passes_over_stay_quarantined_until_renamed(spark, t
     assert state() == (0, [("file is empty",), ("file name starts with _ or .",)])
     (inbox / "_late.csv").rename(inbox / "late.csv")
     assert state() == (1, [("file is empty",)])
+
+
+def test_an_old_archive_that_is_moved_in_late_is_loaded(spark, tmp_path):
+    inbox, archive = tmp_path / "inbox", tmp_path / "old.csv.gz"
+    inbox.mkdir()
+    (inbox / "new.csv").write_text(csv_of([HEADERS, RECORD]))
+    write_compressed(archive, csv_of([HEADERS, RECORD, RECORD]))
+    os.utime(archive, (1, 1))
+
+    job = forms.ExportIngest(spark, str(tmp_path / "job"), CODEBOOK)
+    job.load_new(str(inbox))
+    archive.rename(inbox / archive.name)
+    job.load_new(str(inbox))
+    assert (job.read().count(), job.quarantine().count()) == (3, 0)
