@@ -41,8 +41,8 @@ def audit_sources(
 
     Ranks count from 1 by falling value, and ties go to the item that is smaller in UTF-8. A null
     `text`, `lang` or `source` is "". A source without terms is still compared, repeated rows count
-    again, other columns are ignored, and an empty table gives no rows. A long text is folded
-    whole, in about 20 times its size. `max_held_counts` bounds a task's memory, never the result.
+    again, other columns are ignored, and an empty table gives no rows. A very long text is folded
+    in pieces, and still counts as one. `max_held_counts` bounds a task's memory, never the result.
     """
     stripes = stored(term_stripes(docs, min_documents, max_held_counts))
 

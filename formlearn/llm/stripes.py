@@ -4,6 +4,7 @@ Each partition folds its documents into stripes and spills them into the shuffle
 too many. So a term costs one row per spill, however often it occurs and whichever source is hot.
 """
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ _TERM_BYTES = np.array(
     [byte if byte > 127 else byte | 32 if chr(byte).isalpha() else 32 for byte in range(256)],
     np.uint8,
 )
+_TERM_END = re.compile(rb"[^A-Za-z\x80-\xFF]|\Z")
 
 
 class _Coded(NamedTuple):
@@ -54,7 +56,10 @@ def term_stripes(
     def fold(batches: Batches) -> Batches:
         held = []
         for batch in rebatched(batches, "text", min(_TEXT_BYTES_AT_ONCE, 4 * max_held_counts)):
-            held.append(_stripes_of(batch))
+            is_long = pc.binary_length(batch["text"]).to_numpy() > _TEXT_BYTES_AT_ONCE
+            held += [_stripes_of_long_text(batch.slice(row, 1)) for row in np.flatnonzero(is_long)]
+            if not is_long.all():
+                held.append(_stripes_of(batch.filter(~is_long)))
             if sum(map(_n_counts, held)) > max_held_counts:
                 held = [_merged(held)]
                 if 2 * _n_counts(held[0]) > max_held_counts:
@@ -95,6 +100,23 @@ def _stripes_of(docs: pa.RecordBatch) -> pa.RecordBatch:
     return _summed(langs, _Coded(term, terms.names), np.ones_like(own), own, sources, counts)
 
 
+def _stripes_of_long_text(doc: pa.RecordBatch) -> pa.RecordBatch:
+    """`_stripes_of` one document, piece by piece, in the memory that its distinct terms take."""
+    content, _ = joined_bytes(doc["text"])
+    names, held, start = doc.drop_columns("text"), [], 0
+    while start < len(content):
+        stop = _TERM_END.search(content.data, start + _TEXT_BYTES_AT_ONCE).start()
+        piece = byte_runs(content, np.array([start, stop]))
+        held.append(_stripes_of(names.append_column("text", piece)))
+        if sum(map(len, held)) > 2 * len(held[0]):
+            held = [_merged(held)]
+        start = stop
+    stripes = _merged(held)
+    # However many pieces hold a term, they are one document.
+    ones = pa.array(np.ones(len(stripes), np.int64))
+    return stripes.set_column(stripes.schema.get_field_index("n_docs"), "n_docs", ones)
+
+
 def _merged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     stripes = pa.concat_batches(parts)
     return _summed(

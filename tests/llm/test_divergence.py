@@ -2,16 +2,18 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from formlearn.llm.divergence import audit_sources, billionths
 from formlearn.llm.queries import source_divergences
 from formlearn.llm.queries_sql import SOURCE_DIVERGENCES
-from formlearn.llm.stripes import term_stripes
+from formlearn.llm.stripes import _stripes_of_long_text, term_stripes
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, garbled_texts, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -52,7 +54,9 @@ def test_odd_rows_give_what_sql_gives(odd_corpus, max_held_counts):
     ]
 
 
-def test_merged_stripes_hold_exact_counts(odd_corpus):
+@pytest.mark.parametrize("piece_bytes", [4 << 20, 150], ids=["whole texts", "texts in pieces"])
+def test_merged_stripes_hold_exact_counts(odd_corpus, monkeypatch, piece_bytes):
+    monkeypatch.setattr("formlearn.llm.stripes._TEXT_BYTES_AT_ONCE", piece_bytes)
     n_docs, counts = Counter(), defaultdict(Counter)
     for doc in odd_corpus.collect():
         for term, n in Counter(_terms(doc.text)).items():
@@ -64,6 +68,31 @@ def test_merged_stripes_hold_exact_counts(odd_corpus):
     assert {stripe[:2]: dict(zip(stripe.sources, stripe.counts)) for stripe in stripes} == counts
 
 
+def _counts_by_pieces(text: pa.Array) -> dict[str, tuple]:
+    stripes = _stripes_of_long_text(pa.record_batch({"lang": [""], "source": [""], "text": text}))
+    return {row["term"]: (row["n_docs"], *row["counts"]) for row in stripes.to_pylist()}
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7])
+def test_no_cut_falls_inside_a_term(monkeypatch, piece_bytes):
+    monkeypatch.setattr("formlearn.llm.stripes._TEXT_BYTES_AT_ONCE", piece_bytes)
+    for text in filter(None, [*ODD_TEXTS, *garbled_texts(40, 60)]):
+        expected = {term: (1, n) for term, n in Counter(_terms(text)).items()}
+        assert _counts_by_pieces(pa.array([text])) == expected
+
+
+def test_folding_a_long_text_takes_less_memory_than_the_text(monkeypatch):
+    monkeypatch.setattr("formlearn.llm.stripes._TEXT_BYTES_AT_ONCE", 1 << 16)
+    text = pa.array(["Été, one 1 two one " * 400_000])
+    tracemalloc.start()
+    try:
+        counts, (_, peak) = _counts_by_pieces(text), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counts == {"Été": (1, 400_000), "one": (1, 800_000), "two": (1, 400_000)}
+    assert peak < text.nbytes / 2
+
+
 def test_a_case_worked_by_hand_with_tied_terms(spark):
     docs = documents(spark, ["B a", "c, c"], ["en", "en"], ["one", "two"], ids=[1, 1])
     # The smoothed counts of a, b and c are 3, 3, 2 in "one", 2, 2, 4 in "two" and 3, 3, 4 in all.
