@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from formlearn.llm import ntt
-from formlearn.llm.batches import offsets_of, split_words, with_kernel
+from formlearn.llm.batches import byte_runs, joined_bytes, offsets_of, split_words, with_kernel
 from formlearn.llm.columns import restore, set_aside, text_or_empty
 from formlearn.operators.matrices import run_starts, slices, to_lists
 
@@ -23,6 +23,7 @@ MIN_RUN_WORDS = 12
 
 _RESULTS = "runs array<struct<start: long, length: long, period: long>>, collapsed_text string"
 _VALUES_PER_TRANSFORM = 2**16
+_WHITE_SPACE = list(b" \t\n\v\f\r")
 
 
 class _Seeds(NamedTuple):
@@ -33,15 +34,18 @@ class _Seeds(NamedTuple):
     size: int
 
 
-def find_periodic_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+def find_periodic_runs(
+    docs: DataFrame, min_words: int = MIN_RUN_WORDS, keep_layout: bool = False
+) -> DataFrame:
     """Add each `text`'s `runs` and its `collapsed_text`, in one scan and without a shuffle.
 
     A run is a stretch of words with smallest period q, at least max(`min_words`, 2q) long, that
     no neighbouring word extends. `runs` lists them all, nested and overlapping ones too, by
     `start` (a word number from 0) and then `period`. `collapsed_text` joins by single spaces the
-    words that no run holds after its first period.
+    words that no run holds after its first period. With `keep_layout`, only the other words and
+    the white space before each are cut out, so lines stay and a text without runs is unchanged.
 
-    A null or blank text has no runs and collapses to "". Repeated rows are each answered, and an
+    A null text counts as "", and a blank one has no runs. Repeated rows are each answered, and an
     empty table gives none. A long text is searched whole, in O(n log² n) time and a few hundred
     bytes per word. The two results replace columns of their names, and all others pass through.
     """
@@ -60,14 +64,28 @@ def find_periodic_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataF
         edges = start + period, start + length
         opened, closed = (np.bincount(edge, minlength=len(words) + 1) for edge in edges)
         is_kept = np.cumsum(opened - closed)[:-1] == 0
-        kept = to_lists(words.filter(is_kept), np.diff(offsets_of(is_kept)[offsets]))
         runs = to_lists(entries, np.bincount(text_no[start], minlength=len(texts)))
+        if keep_layout:
+            return runs, _in_own_layout(texts, is_kept)
+        kept = to_lists(words.filter(is_kept), np.diff(offsets_of(is_kept)[offsets]))
         return runs, pc.binary_join(kept, pa.scalar(" ", words.type))
 
     work = with_kernel(set_aside(docs, text=text_or_empty("text")), "text", search, _RESULTS)
     return restore(work, docs, ["runs", "collapsed_text"])
 
 
+def _in_own_layout(texts: pa.Array, is_kept: np.ndarray) -> pa.Array:
+    """The texts without the words that aren't kept, each with the white space before it."""
+    content, bounds = joined_bytes(texts)
+    is_space = np.isin(content, _WHITE_SPACE)
+    is_break = np.append(is_space, True)
+    is_break[bounds] = True
+    word_ends = 1 + np.flatnonzero(~is_space & is_break[1:])
+    # A text's first word is always kept, and with it the white space where two texts meet.
+    stays = np.repeat(np.append(is_kept, True), np.diff(word_ends, prepend=0, append=len(content)))
+    return byte_runs(content[stays], offsets_of(stays)[bounds]).cast(pa.string())
+
+
 def runs_in(spellings: np.ndarray, text_no: np.ndarray, min_words: int) -> np.ndarray:
     """The rows `start`, `length` and `period` of all runs in some texts that lie end to end."""
     codes, longest_gap = _codes_and_gaps(spellings, text_no)

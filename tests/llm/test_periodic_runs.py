@@ -1,6 +1,7 @@
 """Periodic runs. All texts, the looping ones included, are made up."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -32,9 +33,9 @@ def plain_runs(words: list, min_words: int = 12) -> list[tuple[int, int, int]]:
     return sorted(runs, key=lambda run: (run[0], run[2]))
 
 
-def plain_collapse(words: list[str], runs: list[tuple[int, int, int]]) -> str:
+def plain_collapse(words: list[str], runs: list[tuple[int, int, int]], between: str = " ") -> str:
     dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
-    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+    return between.join(word for at, word in enumerate(words) if at not in dropped)
 
 
 def _looping(chance: random.Random, depth: int = 3) -> list[int]:
@@ -112,6 +113,21 @@ def test_each_text_gets_its_own_runs_and_loses_its_repeats(spark):
         assert row.collapsed_text == plain_collapse(words_of(text), row.runs)
 
 
+def test_the_layout_can_be_kept_around_the_cuts(spark):
+    chance, gaps = random.Random(2), [" ", "\n", "\r\n\t", "\v\f"]
+    loops = [
+        "".join(chance.choice(gaps) + "aAé"[word] for word in _looping(chance)) for _ in range(60)
+    ]
+    looped = " Title\n\n" + "    say it again\n" * 5 + "End.\n"
+    texts = [looped, *ODD_TEXTS, *loops, *map(str.strip, loops), LONG_TEXT]
+    rows = by_id(find_periodic_runs(documents(spark, texts), keep_layout=True))
+    assert rows[0].collapsed_text == " Title\n\n    say it again\nEnd.\n"
+    for row, text in zip(rows, texts, strict=True):
+        spaced_words = re.findall(r"\s*\S+|\s+", text or "", re.ASCII)
+        assert row.collapsed_text == plain_collapse(spaced_words, row.runs, between="")
+        assert row.runs or row.collapsed_text == (text or "")
+
+
 def test_a_very_long_period_is_found(spark):
     row = find_periodic_runs(documents(spark, [f"Start {LONG_TEXT}\n{LONG_TEXT} end"])).first()
     assert row.runs == [(1, 240_000, 120_000)]
