@@ -289,3 +289,9 @@ def test_the_default_grid_varies_its_last_parameter_fastest():
     points = [point.parameters for point in ForestGrid().points()]
     assert (points[0], points[1], points[-1]) == ((8, 6, 2, 1), (8, 6, 2, 2), (300, None, 20, 12))
     assert set(Counter(points).values()) == {1} and len(points) == 1280
+
+
+def test_rows_travel_to_a_partitioned_forest_without_their_zeros(rows, forest):
+    ballot = scoring.Ballot([SETTINGS], forest.labels, out_of_bag=False)
+    vectors = scoring._start_at_roots(rows, ballot, forest).select("vector").collect()
+    assert sum(len(row.vector) for row in vectors) == 8 * (np.count_nonzero(VECTORS) + len(IDS))
