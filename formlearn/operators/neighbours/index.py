@@ -26,15 +26,18 @@ from formlearn.runtime import materialize
 MAX_BROADCAST_BYTES = 192 * 2**20
 # The dense size of the training rows that one task holds in a partitioned search.
 BLOCK_BYTES = 96 * 2**20
+# Up to this size, it is cheaper for every task to drop surplus copies than for Spark to do it once.
+_MAX_COPIES_BYTES = 4 * 2**20
 
 
 class NeighbourIndex:
     """Finds each query's `k` nearest among training rows `(row_id, label, features)`.
 
     A training set within `max_broadcast_bytes` is sent to every task, and queries are answered
-    where they lie. A larger one is first rid of the copies that can never be neighbours; if it
-    is still too large, it is searched in tiles. All of this is exact. Passing `recall` asks for
-    an approximate search at any size; `CellIndex` explains it and `calibration_queries`.
+    where they lie. One that is larger, or mostly copies, is first rid of the copies that can never
+    be neighbours; if it is still too large, it is searched in tiles. All of this is exact. Passing
+    `recall` asks for an approximate search at any size; `CellIndex` explains it and
+    `calibration_queries`.
     """
 
     def __init__(
@@ -53,12 +56,13 @@ class NeighbourIndex:
         self._recall, self._calibration_queries = recall, calibration_queries
         self._block_rows = block_rows or BLOCK_BYTES // (8 * (width + 8))
         self._train = train.select("row_id", "label", "features")
-        self._n_rows, n_bytes = self._measure()
+        self._n_rows, n_bytes, n_distinct = self._measure()
         if self._n_rows < k:
             raise ValueError(f"{k} neighbours need at least {k} training rows, not {self._n_rows}.")
-        if n_bytes > max_broadcast_bytes:
+        is_mostly_copies = n_bytes > _MAX_COPIES_BYTES and 2 * k * n_distinct < self._n_rows
+        if n_bytes > max_broadcast_bytes or (is_mostly_copies and recall is None):
             self._train = materialize(_first_copies(self._train, k))
-            self._n_rows, n_bytes = self._measure()
+            self._n_rows, n_bytes, _ = self._measure()
         self._is_small = recall is None and n_bytes <= max_broadcast_bytes
 
     def search(self, queries: DataFrame, is_train: Column | None = None) -> DataFrame:
@@ -89,9 +93,11 @@ class NeighbourIndex:
             results.append(found.withColumn("view_no", F.lit(view_no)))
         return reduce(DataFrame.unionByName, results)
 
-    def _measure(self) -> tuple[int, int]:
+    def _measure(self) -> tuple[int, int, int]:
+        """The training rows, their bytes, and roughly how many different vectors they have."""
         row_bytes = 8 * (self.width + 2) + F.octet_length(F.col("label").cast("string"))
-        return tuple(self._train.agg(F.count("*"), F.sum(row_bytes)).first())
+        n_distinct = F.approx_count_distinct(F.xxhash64("features"))
+        return tuple(self._train.agg(F.count("*"), F.sum(row_bytes), n_distinct).first())
 
     @cached_property
     def _tiles(self) -> TileIndex:

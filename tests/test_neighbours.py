@@ -377,3 +377,12 @@ def test_model_comparison_equals_brute_force(spark, sample):
         "knn_basic": sum(row.label == data.predict(row.row_id, 3, basic) for row in test),
         "knn_tuned": sum(row.label == data.predict(row.row_id, best_k) for row in test),
     }
+
+
+def test_surplus_copies_are_not_broadcast_even_if_they_would_fit(spark):
+    rows = spark.range(200_000).selectExpr(
+        "id AS row_id", "'x' AS label", "array(double(id % 5), double(id % 4)) AS features"
+    )
+    index = NeighbourIndex(rows, 3, 2)
+    assert _found(index.search(rows.where("row_id = 107"))) == [[(0, 7), (0, 27), (0, 47)]]
+    assert sorted(index._shared.value[0]) == list(range(60))
