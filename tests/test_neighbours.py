@@ -379,6 +379,19 @@ def test_model_comparison_equals_brute_force(spark, sample):
     }
 
 
+def test_a_busy_cell_answers_a_bounded_lane_of_visitors_at_a_time(spark, monkeypatch):
+    lane_sizes, visit_blocks = [], tiles.visit_blocks
+
+    def recording(*given):
+        lane_sizes.append(given[-1])
+        return visit_blocks(*given)
+
+    monkeypatch.setattr(tiles, "visit_blocks", recording)
+    rows = vector_rows(spark, range(40), "x" * 40, np.eye(40, 170))
+    assert NeighbourIndex(rows, 15, 170, recall=0.9).search(rows).count() == 40
+    assert max(lane_sizes) * 170 * 8 <= 16 * 2**20
+
+
 def test_surplus_copies_are_not_broadcast_even_if_they_would_fit(spark):
     rows = spark.range(200_000).selectExpr(
         "id AS row_id", "'x' AS label", "array(double(id % 5), double(id % 4)) AS features"
