@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from formlearn.operators.neighbours import block
 from formlearn.operators.neighbours.block import Block
 from tests.test_neighbours import brute_force
 
@@ -36,3 +37,21 @@ def test_equal_queries_are_screened_once_and_keep_their_own_bounds(screened):
     queries = chance.integers(0, 2, (400, 3)).astype(float)
     _check(chance.normal(size=(200, 3)), queries, 5, chance.choice([0, 0.2, 0.5, np.inf], 400))
     assert sum(screened) == 8 * 200
+
+
+def _rated(n_rows: int, n_weights: int) -> np.ndarray:
+    """Five ratings, a few of them far out of range, and some small sparse weights."""
+    chance = np.random.default_rng(2)
+    weights = chance.poisson(0.1, (n_rows, n_weights)) * 0.3
+    points = np.hstack([chance.integers(1, 6, (n_rows, 5)), weights])
+    points[::301, 0] = 2**31 - 1
+    return points
+
+
+@pytest.mark.parametrize("n_weights", [0, 10, 60])
+def test_queries_pass_by_rows_whose_ratings_are_out_of_reach(n_weights, screened, monkeypatch):
+    monkeypatch.setattr(block, "_ROWS_PER_BOX", 100, raising=False)
+    queries, train = np.split(_rated(3400, n_weights), [400])
+    _check(train, queries, 4)
+    assert sum(screened) < len(queries) * len(train) / 2
+    _check(train, queries, 4, np.resize([0, 1, 2, np.inf], len(queries)))
