@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from formlearn.operators.neighbours import block
+from formlearn.operators.neighbours import block, lanes
 from formlearn.operators.neighbours.block import Block
 from tests.test_neighbours import brute_force
 
@@ -55,3 +55,28 @@ def test_queries_pass_by_rows_whose_ratings_are_out_of_reach(n_weights, screened
     _check(train, queries, 4)
     assert sum(screened) < len(queries) * len(train) / 2
     _check(train, queries, 4, np.resize([0, 1, 2, np.inf], len(queries)))
+
+
+@pytest.mark.parametrize("kind", ["counts", "weights"])
+def test_rare_words_share_coordinates_without_hiding_a_neighbour(kind, monkeypatch):
+    chance, widths, near = np.random.default_rng(3), [], lanes.Lanes.near
+
+    def recording(self, queries, *bounds, **how):
+        pairs = near(self, queries, *bounds, **how)
+        if pairs and how:
+            widths.append(queries.pooled.shape[1])
+        return pairs
+
+    monkeypatch.setattr(lanes.Lanes, "near", recording)
+    monkeypatch.setattr(lanes, "_MAX_FLAGGED_SHARE", 1)
+    monkeypatch.setattr(lanes, "_COST_OF_MEASURING", 1, raising=False)
+    points = chance.poisson(2 / np.arange(2, 202), (1500, 200)).astype(float)
+    if kind == "weights":
+        points *= chance.random(points.shape)
+    # Pooling would hide a pair with negative values, and overflow on one with many rare words.
+    points[[1, 101], 150] = -3
+    points[[2, 102], 170:] = 1 if kind == "counts" else 0.4
+    queries, train = np.split(points, [100])
+    bounds = np.array([brute_force(range(1400), train, query, 3)[-1][0] for query in queries])
+    _check(train, queries, 3, bounds)
+    assert widths and max(widths) < 100
