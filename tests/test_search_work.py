@@ -5,7 +5,7 @@ import pytest
 
 from formlearn.operators.neighbours import block, lanes
 from formlearn.operators.neighbours.block import Block
-from tests.test_neighbours import brute_force
+from tests.test_neighbours import _check_both_ways, brute_force
 
 
 @pytest.fixture
@@ -80,3 +80,17 @@ def test_rare_words_share_coordinates_without_hiding_a_neighbour(kind, monkeypat
     bounds = np.array([brute_force(range(1400), train, query, 3)[-1][0] for query in queries])
     _check(train, queries, 3, bounds)
     assert widths and max(widths) < 100
+
+
+@pytest.mark.parametrize("n_weights", [0, 60])
+def test_two_blocks_meet_only_where_either_is_within_reach(n_weights, monkeypatch):
+    n_pairs, near = [], lanes.Lanes.near
+
+    def counting(self, queries, bounds, own_bounds, **how):
+        n_pairs.append(len(bounds) * len(own_bounds))
+        return near(self, queries, bounds, own_bounds, **how)
+
+    monkeypatch.setattr(lanes.Lanes, "near", counting)
+    monkeypatch.setattr(block, "_ROWS_PER_BOX", 40, raising=False)
+    _check_both_ways(_rated(2400, n_weights), 3)
+    assert sum(n_pairs) < 1200 * 1200 / 2
