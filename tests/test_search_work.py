@@ -1,5 +1,7 @@
 """Work that an exact neighbour search saves without losing a neighbour."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -94,3 +96,17 @@ def test_two_blocks_meet_only_where_either_is_within_reach(n_weights, monkeypatc
     monkeypatch.setattr(block, "_ROWS_PER_BOX", 40, raising=False)
     _check_both_ways(_rated(2400, n_weights), 3)
     assert sum(n_pairs) < 1200 * 1200 / 2
+
+
+def test_screening_for_both_sides_makes_no_copies_of_the_scores():
+    points = np.random.default_rng(4).poisson(0.4, (12_256, 48)).astype(float)
+    grid = lanes.Grid(points[:500])
+    packed, queries = lanes.Lanes(grid, grid.snap(points[256:])), grid.snap(points[:256])
+    tracemalloc.start()
+    try:
+        assert packed.near(queries, np.full(256, 12.0), np.full(12_000, 13.0))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    score_bytes = 256 * 12_000 // 6 * 8
+    assert peak < 2 * score_bytes
