@@ -2,8 +2,10 @@
 
 import pytest
 
+from formlearn.operators.neighbours import index
 from formlearn.operators.neighbours.index import NeighbourIndex
 from formlearn.plans import neighbours
+from tests.test_neighbours import _found
 
 
 @pytest.fixture
@@ -22,3 +24,14 @@ def searches(monkeypatch) -> list[tuple[int, int]]:
 def test_the_compared_baseline_indexes_only_its_own_features(spark, awkward, searches):
     neighbours.model_comparison(spark, awkward)
     assert sorted(searches) == [(9, 9), (169, 169), (169, 169)]
+
+
+def test_a_set_with_few_copies_is_not_sorted_to_drop_them(spark, monkeypatch):
+    monkeypatch.delattr(index, "_first_copies")
+    rows = spark.range(200).selectExpr(
+        "id AS row_id", "'x' AS label", "array(double(greatest(id, 4))) AS features"
+    )
+    tiled = NeighbourIndex(rows, 2, 1, max_broadcast_bytes=0, block_rows=100)
+    expected = [[(0, 0), (0, 1)]] * 5 + [[(0, 5), (1, 0)]]
+    expected += [[(0, row_id), (1, row_id - 1)] for row_id in range(6, 200)]
+    assert _found(tiled.search(rows, rows["label"] == "x")) == expected
