@@ -157,23 +157,32 @@ def compare_encoder_fits(features: FeatureSet, codebook: Codebook, k: int) -> Da
     Refitting lets a column mean different words in train and held-out rows. Where it even changes
     the number of columns, nothing can be predicted and the scores are null.
     """
-    index = train_index(features, k)
+    spark, index = features.parsed.sparkSession, train_index(features, k)
+    trials = [(split, fitted_on) for split in ("val", "test") for fitted_on in ("train", split)]
 
-    def score(trial: tuple[str, str]) -> tuple:
-        split, fitted_on = trial
+    def encode(trial_no: int) -> tuple[int, DataFrame]:
+        split, fitted_on = trials[trial_no]
         rows, encoder = features.parsed.where(F.col("split") == split), features.encoder
         if fitted_on == split:
             encoder = Encoder.fit(rows, encoder.recipe, codebook)
-        if encoder.width != index.width:
-            return *trial, encoder.width, rows.count(), None, None
-        predictions = vote(index.search(encoder.vectorize(rows, ["label"])), k)
-        return *trial, encoder.width, *metrics.accuracy(predictions, []).first()
+        vectors = encoder.vectorize(rows, ["label"])
+        return encoder.width, vectors.withColumn("trial_no", F.lit(trial_no))
+
+    # In one search for all trials, a row that both encoders turn into one vector is asked once.
+    encoded = in_parallel(spark, encode, range(len(trials)))
+    asked = reduce(DataFrame.unionByName, (rows for width, rows in encoded if width == index.width))
+    predictions = materialize(vote(index.search(asked), k).drop("neighbours"))
+
+    def score(trial_no: int) -> tuple:
+        width, rows = encoded[trial_no]
+        if width != index.width:
+            return *trials[trial_no], width, rows.count(), None, None
+        own = predictions.where(F.col("trial_no") == trial_no)
+        return *trials[trial_no], width, *metrics.accuracy(own, []).first()
 
-    spark = features.parsed.sparkSession
-    trials = [(split, fitted_on) for split in ("val", "test") for fitted_on in ("train", split)]
     return small_table(
         spark,
-        in_parallel(spark, score, trials),
+        in_parallel(spark, score, range(len(trials))),
         "split string, fitted_on string, n_features int, n_rows bigint, n_correct bigint, "
         "accuracy double",
     )

@@ -35,3 +35,8 @@ def test_a_set_with_few_copies_is_not_sorted_to_drop_them(spark, monkeypatch):
     expected = [[(0, 0), (0, 1)]] * 5 + [[(0, 5), (1, 0)]]
     expected += [[(0, row_id), (1, row_id - 1)] for row_id in range(6, 200)]
     assert _found(tiled.search(rows, rows["label"] == "x")) == expected
+
+
+def test_all_encoders_share_one_search(spark, awkward, searches):
+    assert neighbours.knn_encoder_refit_cost(spark, awkward).count() == 4
+    assert len(searches) == 1
