@@ -342,7 +342,10 @@ class Block:
 def nearest_of(found: list[Hits], ids: np.ndarray, k: int, bounds: np.ndarray) -> Hits:
     """Each query's first `k` hits. Where it has that many, its bound is tightened in place."""
     query, row, distance = map(np.concatenate, zip(*found))
-    order = np.lexsort((ids[row], distance, query))
+    order, places = np.argsort(ids[row]), np.arange(len(row))
+    # Sorting keys with their places in the low digits is stable, and much faster than a lexsort.
+    for key in (np.unique_inverse(distance).inverse_indices, query):
+        order = order[np.sort(key[order] * len(order) + places) % len(order)]
     rank = places_in_runs(run_starts(query[order]))
     last = order[rank == k - 1]
     np.minimum.at(bounds, query[last], distance[last])

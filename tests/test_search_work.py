@@ -110,3 +110,14 @@ def test_screening_for_both_sides_makes_no_copies_of_the_scores():
         tracemalloc.stop()
     score_bytes = 256 * 12_000 // 6 * 8
     assert peak < 2 * score_bytes
+
+
+def test_hits_are_ranked_by_distance_and_id_without_a_lexsort(monkeypatch):
+    monkeypatch.delattr(np, "lexsort")
+    chance = np.random.default_rng(5)
+    query, row = np.divmod(chance.permutation(20 * 50), 50)
+    ids, distance = (chance.permutation(50) - 25) * 2**57, chance.choice([0, 0.5, np.inf], 1000)
+    hits = block.nearest_of([block.Hits(query, row, distance)], ids, 40, np.full(20, np.inf))
+    ranked = sorted(zip(query, distance, ids[row]))
+    expected = [hit for place, hit in enumerate(ranked) if place % 50 < 40]
+    assert list(zip(hits.query, hits.squared_distance, ids[hits.row])) == expected
